@@ -94,7 +94,7 @@ def with_as_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def summarize_runs(
-    kept: DataFrame, runs: DataFrame, rules: Rules, files: DataFrame | None, gated: bool
+    kept: DataFrame, runs: DataFrame, rules: Rules, files: DataFrame | None, stopped: Column
 ) -> DataFrame:
     """One run-log row per run, with zeros for a run without rows.
 
@@ -103,23 +103,22 @@ def summarize_runs(
         runs: The runs to report on.
         rules: The tests to count.
         files: The header verdicts of the runs' files, if the rows came from files.
-        gated: Whether a rejected file or a null or negative row fails its run.
+        stopped: Whether a run has failed, going by its other columns.
     """
     row_counts = kept.groupBy(RUN_ID).agg(F.sum(COPIES).alias("input_rows"), *rule_counts(rules))
     counts = _with_file_counts(runs, files).join(row_counts, RUN_ID, "left").fillna(0)
 
     total, valid = F.col("row_count"), F.col("valid_count")
-    passed = (F.col("null_count") == 0) & (F.col("negative_count") == 0)
-    stopped = F.lit(gated) & (~passed | (F.col("rejected_files") > 0))
-    return counts.withColumns(
+    metrics = counts.withColumns(
         {
             "total": total,
             "duplicate_count": F.col("input_rows") - total,
             "failed": total - valid,
-            "passed": passed,
-            STATUS: F.when(stopped, FAILED).when(valid > 0, SUCCESS).otherwise(PARTIAL_SUCCESS),
+            "passed": (F.col("null_count") == 0) & (F.col("negative_count") == 0),
         }
-    ).select(*RUN_LOG_COLUMNS)
+    )
+    status = F.when(stopped, FAILED).when(valid > 0, SUCCESS).otherwise(PARTIAL_SUCCESS)
+    return metrics.withColumn(STATUS, status).select(*RUN_LOG_COLUMNS)
 
 
 def stopped_runs(run_log: DataFrame) -> DataFrame:

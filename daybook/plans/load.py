@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID, Feed
@@ -28,20 +28,32 @@ log = logging.getLogger(__name__)
 
 
 class Policy(enum.StrEnum):
-    """What bad input does to a run.
+    """What bad input does to a run. Files with a bad header are set aside under every policy.
 
     Attributes:
         FILTER: Deduplicate, set invalid rows aside and load the rest.
         RULES_FIRST: Like ``FILTER``, but an invalid copy never displaces a valid one, so the
             loaded keys do not depend on how the input is cut into runs.
-        STRICT: Load nothing if a file was rejected or a kept row is null or negative. Otherwise
-            load every kept row, even a stale, undated or NaN one.
+        GATED: Load nothing if a kept row is null or negative. Otherwise load every kept row,
+            even a stale, undated or NaN one.
+        STRICT: Like ``GATED``, and a file with a bad header stops its run too.
     """
 
     FILTER = "filter"
     RULES_FIRST = "rules-first"
+    GATED = "gated"
     STRICT = "strict"
 
+    @property
+    def is_gated(self) -> bool:
+        """Whether a run is loaded either in full or not at all."""
+        return self in (Policy.GATED, Policy.STRICT)
+
+    def stops(self) -> Column:
+        """Whether a run is stopped, going by its counts in the run log."""
+        bad_rows = F.lit(self.is_gated) & ~F.col("passed")
+        return bad_rows | (F.col("rejected_files") > 0) if self is Policy.STRICT else bad_rows
+
 
 class RunStoppedError(RuntimeError):
     """A gate stopped the runs in ``run_ids``. Their bad rows and audit rows are stored."""
@@ -74,13 +86,12 @@ def load(
         MissingColumnsError: ``rows`` lacks a required column; nothing was written.
         RunStoppedError: Some runs were stopped; all others were loaded.
     """
-    rules = _rules_by_run(store.feed)
     with _checked(store, rows, runs, policy, files) as (kept, run_log):
-        if policy is Policy.STRICT:
+        if policy.is_gated:
             stopped = sorted(run_id for (run_id,) in stopped_runs(run_log).collect())
             loadable = kept.where(~F.col(RUN_ID).isin(stopped))
         else:
-            stopped, loadable = [], kept.where(rules.is_valid)
+            stopped, loadable = [], kept.where(_rules_by_run(store.feed).is_valid)
         added = merge(store.cleaned, loadable, store.feed, by_run=True)
         store.run_log.replace(run_log, runs)
     if stopped:
@@ -107,7 +118,7 @@ def audit(
     # A critical payload column is tested on the survivor, which all of the payload decides.
     unused = untested if len(untested) == len(feed.payload) - 1 else ()
     kept = _kept(conform(rows, feed.staged_columns).drop(*unused), runs, feed, policy)
-    run_log = summarize_runs(kept, runs, _rules_by_run(feed), files, policy is Policy.STRICT)
+    run_log = summarize_runs(kept, runs, _rules_by_run(feed), files, policy.stops())
     store.run_log.replace(run_log, runs)
 
 
@@ -142,11 +153,10 @@ def _checked(
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Deduplicate once, save the quarantine, and offer the kept rows and the runs' log rows."""
     feed, rules = store.feed, _rules_by_run(store.feed)
-    gated = policy is Policy.STRICT
     with cached(_kept(conform(rows, feed.staged_columns), runs, feed, policy)) as kept:
-        bad = offenders(kept, rules, GATE_REASONS if gated else ALL_REASONS)
+        bad = offenders(kept, rules, GATE_REASONS if policy.is_gated else ALL_REASONS)
         store.quarantine.replace(bad, runs)
-        yield kept, summarize_runs(kept, runs, rules, files, gated)
+        yield kept, summarize_runs(kept, runs, rules, files, policy.stops())
 
 
 def _kept(rows: DataFrame, runs: DataFrame, feed: Feed, policy: Policy) -> DataFrame:

@@ -80,11 +80,11 @@ def create_or_merge(table: DayTable, rows: DataFrame, feed: Feed) -> int:
     return table.append(to_stored_layout(deduplicate(rows.select(*feed.columns), feed), feed))
 
 
-def upsert(table: DayTable, rows: DataFrame, rules: Rules) -> None:
+def upsert(table: DayTable, rows: DataFrame, rules: Rules) -> int:
     """Merge so that the newest valid version of each day key replaces the stored one.
 
     Newest means highest run, then latest time. Only the files that hold a changed row are
-    rewritten, so applying the same rows again writes no data.
+    rewritten. Returns the number of rows inserted or updated, which is 0 the second time.
     """
     table.recover()
     changes = materialize(_changes(table, rows, rules))
@@ -97,6 +97,7 @@ def upsert(table: DayTable, rows: DataFrame, rules: Rules) -> None:
         .join(updates.select(*packed_key(table.key)), PACKED_KEY, "left_anti")
     )
     table.rewrite(table.spread(changes.unionByName(unchanged.select(changes.columns))), old_files)
+    return changes.count()
 
 
 def _changes(table: DayTable, rows: DataFrame, rules: Rules) -> DataFrame:

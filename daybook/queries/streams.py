@@ -52,15 +52,15 @@ def stream_timed_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the unattended gate over the recorded files, and give its run log.
 
     Each batch takes whatever has landed and is loaded in full, or else is stopped, retried twice
-    and logged as failed. The first recorded run arrives alone and the others in two heaps.
+    and logged as failed. The files of the first recorded run land first, then all others.
     """
     recording = Recording(spark, sf_dir)
     store = recording.store_with_history()
     stream_deliveries(
         recording.deliveries(),
         store,
-        lambda: start_loading(store, _REPLAY, Policy.STRICT, AS_OF_DAY),
-        stops=(0.0, 0.5),
+        lambda: start_loading(store, _REPLAY, Policy.GATED, AS_OF_DAY),
+        stops=[0.0],
     )
     return store.run_log.read().drop("source_path")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID
 from daybook.sources import storage
-from daybook.sources.files import FILE_NAME, PATH, join_path, move_files, sha256
+from daybook.sources.files import FILE_NAME, PATH, join_path, move_files, sha256, spread_files
 from daybook.sources.landing import csv_files, run_folder
 
 
@@ -23,7 +23,7 @@ def archive_files(files: DataFrame, archive: str, retired: str) -> None:
 
     # A name occurs at most once per run, which bounds the window.
     is_latest = F.col(RUN_ID) == F.max(RUN_ID).over(Window.partitionBy(FILE_NAME))
-    files = files.withColumn("is_latest", is_latest)
+    files = spread_files(files, FILE_NAME).withColumn("is_latest", is_latest)
     move_files(
         files,
         source=F.when(F.col("is_latest"), archived).otherwise(F.col(PATH)),

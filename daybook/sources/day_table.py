@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.sources import storage
-from daybook.sources.files import FILE_NAME, FOLDER, join_path, list_files, move_files, scanned_path
+from daybook.sources.files import (
+    FILE_NAME,
+    FOLDER,
+    join_path,
+    list_files,
+    move_files,
+    scanned_path,
+    spread_files,
+)
 from daybook.sources.tables import Table
 
 # The path of a data file below the table's root.
@@ -105,7 +113,8 @@ class DayTable(Table):
             incoming = dataclasses.replace(self, path=f"{self._pending}/incoming")
             outgoing = self.spark.read.schema(f"{FILE} string").parquet(f"{self._pending}/outgoing")
             _move_between(incoming.files(), incoming.path, self.path)
-            _move_between(outgoing, self.path, storage.dated_folder(self.retired))
+            retired = storage.dated_folder(self.retired)
+            _move_between(spread_files(outgoing, FILE), self.path, retired)
         storage.set_aside(self._pending, self.retired)
 
     @property

@@ -48,10 +48,14 @@ def scanned_path(levels: int = 1) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def spread_files(files: DataFrame, by: str) -> DataFrame:
+    """Spread a list of files over all cores; Spark would take so few bytes for one task's work."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, by)
+
+
 def move_files(files: DataFrame, source: Column, target: Column) -> None:
     """Move one file or folder per row, on the executors. Finished moves are skipped."""
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    files.select(source, target).repartition(tasks).foreach(lambda pair: storage.move(*pair))
+    files.select(source, target).foreach(lambda pair: storage.move(*pair))
 
 
 def write_files(files: DataFrame, path: Column, content: Column) -> None:

@@ -1,14 +1,107 @@
-"""Helpers for comparing results."""
+"""Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
-from datetime import UTC, datetime
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from daybook import Store
 
 TABLES = ("load_runs", "landing_files", "staged_transactions", "cleaned_history", "events")
+AS_OF = date(2025, 5, 25)
+HEADER = "transaction_id,customer_id,product_id,amount,transaction_date"
+INSTANT = pa.timestamp("us", "UTC")
+STAGED_SCHEMA = pa.schema(
+    {
+        "transaction_id": pa.string(),
+        "customer_id": pa.string(),
+        "product_id": pa.string(),
+        "amount": pa.float64(),
+        "transaction_date": INSTANT,
+        "run_id": pa.int64(),
+    }
+)
+
+
+def local_session(shared_folder: Path) -> SparkSession:
+    """A session with Spark's defaults, in a time zone far from UTC: neither may matter."""
+    settings = {
+        "spark.checkpoint.dir": str(shared_folder),
+        "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    spark = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings within a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def at(text: str) -> datetime:
+    """A UTC time in the form in which ``rows_of`` gives it."""
+    return datetime.fromisoformat(text)
+
+
+def sale(
+    transaction: str | None = "T1",
+    customer: str | None = "C1",
+    product: str | None = "P1",
+    amount: float | None = 10.0,
+    time: str | None = "2025-05-20 10:00",
+    run: int = 1,
+) -> tuple:
+    """One staged row, valid unless the arguments say otherwise."""
+    return transaction, customer, product, amount, time and at(time), run
+
+
+def staged(spark: SparkSession, *sales: tuple) -> DataFrame:
+    """Staged rows as a DataFrame."""
+    return spark.createDataFrame(arrow_table(sales, STAGED_SCHEMA))
+
+
+def arrow_table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
+    """Tuples as an Arrow table."""
+    return pa.Table.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
+
+
+def land(store: Store, name: str, *lines: str) -> Path:
+    """Put a file with the given lines into the landing folder."""
+    path = Path(store.landing, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("\n".join(lines).encode())
+    return path
+
+
+def files_below(folder: str, pattern: str = "*") -> dict[str, bytes]:
+    """The content of each file in or below ``folder``, by its relative path."""
+    paths = (path for path in Path(folder).rglob(pattern) if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
+
+
+def values(frame: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or tuples of several."""
+    rows = sorted(rows_of(frame.select(*columns)), key=_sort_key)
+    return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
