@@ -20,14 +20,14 @@ log = logging.getLogger(__name__)
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def stored_near(table: DayTable, rows: DataFrame) -> DataFrame:
+def stored_near(table: DayTable, rows: DataFrame, with_file: bool = False) -> DataFrame:
     """The stored rows that may share a key with ``rows``, and few others.
 
     Only the folders of the batch's days are read. A small batch also screens the stored rows
     by key hash within the scan, so that a large day is not shuffled for a few late rows.
     """
     rows_per_day = _rows_per_day(rows, table.day) if table.exists() else {}
-    stored = table.read_days(rows_per_day)
+    stored = table.read_days(rows_per_day, with_file)
     if sum(rows_per_day.values()) > MAX_BROADCAST_KEYS:
         return stored
     hashes = rows.select(key_hash(table.key).alias(KEY_HASH))
@@ -91,7 +91,7 @@ def upsert(table: DayTable, rows: DataFrame, rules: Rules) -> int:
     updates = changes.where(F.col(FILE).isNotNull())
     old_files = updates.select(FILE).distinct()
     unchanged = (
-        table.read_days(_rows_per_day(updates, table.day))
+        table.read_days(_rows_per_day(updates, table.day), with_file=True)
         .join(old_files, FILE, "left_semi")
         .select("*", *packed_key(table.key))
         .join(updates.select(*packed_key(table.key)), PACKED_KEY, "left_anti")
@@ -111,7 +111,7 @@ def _changes(table: DayTable, rows: DataFrame, rules: Rules) -> DataFrame:
 
     year, month, _ = table.levels
     old = F.struct(*feed.payload, year, month, FILE).alias("old")
-    stored = stored_near(table, valid).select(*packed_key(table.key), old)
+    stored = stored_near(table, valid, with_file=True).select(*packed_key(table.key), old)
     is_new = F.col("old").isNull()
     differs = any_of(~F.col(name).eqNullSafe(F.col("old")[name]) for name in feed.payload)
     same_folder = {n: F.when(is_new, F.col(n)).otherwise(F.col("old")[n]) for n in (year, month)}

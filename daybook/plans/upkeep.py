@@ -52,7 +52,7 @@ def compact(table: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     if sizes:
         slots = fragmented.select(F.col(FOLDER).alias("_folder"), "_slots")
         folder = F.substring_index(FILE, "/", len(table.levels))
-        rows = table.read_folders(sizes).join(slots, folder == F.col("_folder"))
+        rows = table.read_folders(sizes, with_file=True).join(slots, folder == F.col("_folder"))
         cores = table.spark.sparkContext.defaultParallelism
         tasks = max(cores, math.ceil(sum(sizes.values()) / target_bytes))
         slotted = rows.repartition(tasks, *table.levels, F.pmod(key_hash(table.key), "_slots"))

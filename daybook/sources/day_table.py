@@ -71,21 +71,24 @@ class DayTable(Table):
             F.concat_ws("/", FOLDER, FILE_NAME).alias(FILE),
         )
 
-    def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        """The rows of some day folders, each with its file. No other folder is even listed."""
+    def read_folders(self, folders: Iterable[str], with_file: bool = False) -> DataFrame:
+        """The rows of some day folders, if asked with their ``FILE``. No others are even listed."""
         paths = [f"{self.path}/{folder}" for folder in folders]
+        if not with_file:
+            return self._scan(paths)
         file = scanned_path(len(self.levels) + 1) if paths else F.lit(None).cast("string")
         return self._scan(paths).withColumn(FILE, file)
 
-    def read_days(self, days: Container[str | None]) -> DataFrame:
-        """The rows of the given ISO dates, each with its file. None stands for undated rows."""
-        return self.read_folders(f for f, day in self.day_folders().items() if day in days)
+    def read_days(self, days: Container[str | None], with_file: bool = False) -> DataFrame:
+        """The rows of the given ISO dates; None stands for undated rows."""
+        folders = (folder for folder, day in self.day_folders().items() if day in days)
+        return self.read_folders(folders, with_file)
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """The rows from ``first`` through ``last``."""
         folders = self.day_folders().items()
-        wanted = (f for f, day in folders if day and str(first) <= day <= str(last))
-        return self.read_folders(wanted).where(F.col(self.day).between(first, last)).drop(FILE)
+        wanted = (folder for folder, day in folders if day and str(first) <= day <= str(last))
+        return self.read_folders(wanted).where(F.col(self.day).between(first, last))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for writing: small days get one file each, and large days are split."""

@@ -7,10 +7,10 @@ was cut off is finished from its manifest after the restart.
 
 import dataclasses
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,5 +116,5 @@ def _retry(watch: Watch, attempt: Callable[[int], None]) -> None:
             return attempt(number)
         except Exception as error:
             log.warning("attempt %d failed: %s", number, error)
-            time.sleep(watch.retry_delay.total_seconds() * 2 ** (number - 1))
+            sleep(watch.retry_delay.total_seconds() * 2 ** (number - 1))
     return attempt(watch.retries + 1)
