@@ -4,8 +4,8 @@ from daybook.feed import TRANSACTIONS, Feed
 from daybook.functions.rules import Rules
 from daybook.operators.audit import Run
 from daybook.operators.columns import MissingColumnsError
-from daybook.plans.load import Policy, RunStoppedError
-from daybook.plans.runs import run_backlog, run_landing, run_staged
+from daybook.plans.load import Policy, RunStoppedError, load
+from daybook.plans.runs import run_backlog, run_landing
 from daybook.session import session_builder
 from daybook.sources.store import Store
 from daybook.streaming.landing import Watch, start_loading
@@ -20,9 +20,9 @@ __all__ = [
     "RunStoppedError",
     "Store",
     "Watch",
+    "load",
     "run_backlog",
     "run_landing",
-    "run_staged",
     "session_builder",
     "start_loading",
 ]

@@ -1,6 +1,7 @@
 """The command line. Each command prints its report as one JSON object."""
 
 import argparse
+import functools
 import json
 import logging
 import os
@@ -10,15 +11,18 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlsplit
 
+from pyspark.sql import DataFrame, SparkSession
+
 from daybook.feed import TRANSACTIONS, Feed
 from daybook.functions.days import today
 from daybook.functions.rules import Rules
 from daybook.operators.audit import DEFAULT_RUN_DATE, FAILED, STATUS, Run
 from daybook.operators.columns import MissingColumnsError, conform
 from daybook.plans import runs, upkeep
-from daybook.plans.ingest import staged_rows
-from daybook.plans.load import Policy, RunStoppedError, rescue_stopped_runs
+from daybook.plans.ingest import processed_stage, stage_landing, staged_rows
+from daybook.plans.load import Policy, RunStoppedError, check, load, rescue_stopped_runs
 from daybook.plans.merge import upsert
+from daybook.queries.catalog import JOBS
 from daybook.session import session_builder
 from daybook.sources.store import Store
 from daybook.streaming.landing import Watch, start_loading
@@ -27,6 +31,7 @@ _Report = dict[str, object]
 _Command = Callable[[Store, argparse.Namespace], _Report]
 
 _ZONES = ("landing", "archive", "invalid", "cleaned")
+_PREVIEW_ROWS = 5
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -34,10 +39,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("daybook").setLevel(logging.INFO)
-    zones = {name: getattr(args, name) for name in _ZONES}
-    store = Store(session_builder().getOrCreate(), args.root, args.feed, **zones)
     try:
-        report = args.command(store, args)
+        report = args.command(session_builder().getOrCreate(), args)
     except MissingColumnsError as error:
         print(error, file=sys.stderr)
         return 1
@@ -45,17 +48,37 @@ def main(argv: Sequence[str] | None = None) -> int:
     return int(report.get(STATUS) == FAILED)
 
 
+def _in_store(command: _Command, spark: SparkSession, args: argparse.Namespace) -> _Report:
+    zones = {name: getattr(args, name) for name in _ZONES}
+    return command(Store(spark, args.root, args.feed, **zones), args)
+
+
 def _run(store: Store, args: argparse.Namespace) -> _Report:
     """Take the CSV files in the landing folder through to the cleaned table."""
     run = Run(args.run_id, args.as_of or today(), args.run_date, store.landing)
     return _report_run(store, run, lambda: runs.run_landing(store, run, args.policy))
 
 
+def _ingest(store: Store, args: argparse.Namespace) -> _Report:
+    """Only stage and archive the waiting CSV files; the stage replaces the previous one."""
+    if not stage_landing(store, args.run_id):
+        return {"file_count": 0}
+    stage = processed_stage(store)
+    return {"staged": stage.path, **_preview(stage.read())}
+
+
+def _check(store: Store, args: argparse.Namespace) -> _Report:
+    """Write the quarantine and the run log for a staged batch, without loading it."""
+    run = Run(args.run_id, args.as_of or today(), args.run_date, args.staged)
+    check(store, store.spark.read.parquet(args.staged), run, args.policy)
+    return store.run_log.read_run(run.run_id).first().asDict()
+
+
 def _load(store: Store, args: argparse.Namespace) -> _Report:
     """Load a batch that is already staged as Parquet."""
     run = Run(args.run_id, args.as_of or today(), args.run_date, args.staged)
     rows = store.spark.read.parquet(args.staged)
-    return _report_run(store, run, lambda: runs.run_staged(store, rows, run, args.policy))
+    return _report_run(store, run, lambda: load(store, rows, run, args.policy))
 
 
 def _watch(store: Store, args: argparse.Namespace) -> _Report:
@@ -80,7 +103,7 @@ def _upsert(store: Store, args: argparse.Namespace) -> _Report:
 def _rescue(store: Store, args: argparse.Namespace) -> _Report:
     """Load the valid rows of the ingested runs that a gate has stopped."""
     rescued = rescue_stopped_runs(store, staged_rows(store), args.as_of or today())
-    return {"loaded_rows": rescued.count()}
+    return {"loaded_rows": rescued.read().count()}
 
 
 def _rebuild(store: Store, args: argparse.Namespace) -> _Report:
@@ -100,6 +123,17 @@ def _compact(store: Store, _: argparse.Namespace) -> _Report:
     return {"files_before": before or 0, "files_after": after or 0}
 
 
+def _job(spark: SparkSession, args: argparse.Namespace) -> _Report:
+    """Run a ready-made job over a recording and store its result as Parquet."""
+    JOBS[args.name](spark, args.recording).write.parquet(args.output)
+    return _preview(spark.read.parquet(args.output))
+
+
+def _preview(rows: DataFrame) -> _Report:
+    shown = rows.limit(_PREVIEW_ROWS).toJSON().collect()
+    return {"row_count": rows.count(), "preview": [json.loads(row) for row in shown]}
+
+
 def _report_run(store: Store, run: Run, carry_out: Callable[[], int | None]) -> _Report:
     try:
         added = carry_out()
@@ -116,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, command: _Command) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        sub.set_defaults(command=command)
+        sub.set_defaults(command=functools.partial(_in_store, command))
         sub.add_argument("root", type=_folder, help="the folder that holds all zones of the feed")
         for zone in _ZONES:
             sub.add_argument(f"--{zone}", type=_folder, help=f"default: ROOT/{zone}")
@@ -124,32 +158,47 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--as-of", type=date.fromisoformat, help="default: today, in UTC")
         return sub
 
-    run, load, watch = add("run", _run), add("load", _load), add("watch", _watch)
-    for sub in (load, add("upsert", _upsert)):
+    running = add("run", _run)
+    _add_watch_arguments(add("watch", _watch))
+    ingesting, checking, loading = add("ingest", _ingest), add("check", _check), add("load", _load)
+    for sub in (checking, loading, add("upsert", _upsert)):
         sub.add_argument("staged", type=_folder, help="a Parquet file or folder of typed rows")
     add("rescue", _rescue)
     add("rebuild", _rebuild)
     add("expire", _expire)
     add("compact", _compact)
+    _add_job_arguments(commands.add_parser("job", help=_job.__doc__, description=_job.__doc__))
 
     started = int(f"{datetime.now(UTC):%Y%m%d%H%M%S}")
-    for sub in (run, load):
+    for sub in (running, ingesting, checking, loading):
+        sub.add_argument("--run-id", type=int, default=started, help="repeat one to retry its run")
+    for sub in (running, checking, loading):
         sub.add_argument("--policy", type=Policy, choices=Policy, default=Policy.FILTER)
         sub.add_argument("--run-date", default=DEFAULT_RUN_DATE, help="a label for the run log")
-        sub.add_argument("--run-id", type=int, default=started, help="repeat one to retry its run")
-
-    watch.add_argument("--policy", type=Policy, choices=Policy, default=Policy.RULES_FIRST)
-    watch.add_argument("--every", type=float, default=Watch.every.total_seconds(), help="seconds")
-    watch.add_argument("--drain", action="store_true", help="end once no file is waiting")
-    watch.add_argument("--max-files", type=int, help="about how many files a batch takes")
-    watch.add_argument("--first-run-id", type=int, default=Watch.first_run_id)
-    watch.add_argument("--retries", type=int, default=Watch.retries)
-    watch.add_argument(
-        "--retry-delay", type=float, default=Watch.retry_delay.total_seconds(), help="seconds"
-    )
     return parser
 
 
+def _add_watch_arguments(parser: argparse.ArgumentParser) -> None:
+    every, retry_delay = Watch.every.total_seconds(), Watch.retry_delay.total_seconds()
+    parser.add_argument("--policy", type=Policy, choices=Policy, default=Policy.RULES_FIRST)
+    parser.add_argument("--every", type=float, default=every, help="seconds between batches")
+    parser.add_argument("--drain", action="store_true", help="end once no file is waiting")
+    parser.add_argument("--max-files", type=int, help="about how many files a batch takes")
+    parser.add_argument("--first-run-id", type=int, default=Watch.first_run_id)
+    parser.add_argument("--retries", type=int, default=Watch.retries)
+    parser.add_argument("--retry-delay", type=float, default=retry_delay, help="seconds")
+
+
+def _add_job_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_job)
+    parser.add_argument("name", choices=JOBS, metavar="NAME", help="one of the jobs below")
+    parser.add_argument("recording", type=_folder, help="the folder of the recorded tables")
+    parser.add_argument("output", type=_folder, help="a new folder for the result")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    summaries = (f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
+    parser.epilog = "\n".join(summaries)
+
+
 def _folder(text: str) -> str:
     return text if urlsplit(text).scheme else os.path.abspath(text)
 

@@ -1,13 +1,13 @@
 """Composite keys in which null is a value like any other."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KEY_HASH = "_key_hash"
-KEY_FIELDS = "_key"
-PACKED_KEY = [KEY_HASH, KEY_FIELDS]
+_PREFIX = "_key_prefix"
+_FIELDS = "_key"
+PACKED_KEY = [_PREFIX, _FIELDS]
 
 
 def key_hash(key: Sequence[str], seed: int = 0) -> Column:
@@ -19,7 +19,12 @@ def packed_key(key: Sequence[str]) -> list[Column]:
     """A key as the two columns named in ``PACKED_KEY``, to group and join by.
 
     The struct makes the comparison exact, with nulls equal. Unlike ``eqNullSafe`` it is the
-    same expression in a grouping and in a join, so the two share one shuffle. The hash in
-    front decides nearly every sort comparison, which ids with a common prefix would not.
+    same expression in a grouping and in a join, so the two share one shuffle. The short hash
+    in front decides nearly every sort comparison, which ids with a common prefix would not.
     """
-    return [key_hash(key).alias(KEY_HASH), F.struct(*key).alias(KEY_FIELDS)]
+    return [F.hash(*key).alias(_PREFIX), F.struct(*key).alias(_FIELDS)]
+
+
+def unpacked(names: Iterable[str]) -> dict[str, Column]:
+    """The named parts of a packed key, so that they need not travel through a shuffle twice."""
+    return {name: F.col(f"{_FIELDS}.`{name}`") for name in names}

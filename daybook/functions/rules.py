@@ -1,9 +1,9 @@
 """The quality rules of a feed as boolean columns."""
 
-import functools
 import operator
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import cached_property, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ ALL_REASONS = (*GATE_REASONS, NAN_AMOUNT, STALE_DATE, NULL_DATE)
 
 def any_of(tests: Iterable[Column]) -> Column:
     """True if one of ``tests`` is."""
-    return functools.reduce(operator.or_, tests, F.lit(False))
+    return reduce(operator.or_, tests, F.lit(False))
 
 
 class Rules:
@@ -32,37 +32,68 @@ class Rules:
 
     No test is ever null, so each can be negated and counted, and each is made of plain
     comparisons that Spark can push down to a Parquet scan.
-
-    Attributes:
-        cutoff: The first day that is not too old.
-        is_stale: Dated before the cutoff.
-        is_fresh: Dated at or after the cutoff, the future included.
-        is_undated: Neither stale nor fresh.
-        is_negative: The amount is below zero.
-        is_non_negative: The amount is zero or more; NaN counts as more.
-        is_nan: The amount is present but not a number.
-        has_null: A critical field is null. Blank text is not null.
-        is_complete: Every critical field is present and the amount is not NaN.
-        is_valid: The row breaks no rule.
-        breaks: The test behind each of ``ALL_REASONS``.
     """
 
     def __init__(self, feed: Feed, as_of: date | Column) -> None:
-        amount, time = F.col(feed.amount), F.col(feed.time)
         self.feed = feed
-        self.cutoff = F.date_sub(F.lit(as_of), feed.max_age_days)
-        first_instant = utc_midnight(self.cutoff)
-
-        self.is_stale = time.isNotNull() & (time < first_instant)
-        self.is_fresh = time.isNotNull() & (time >= first_instant)
-        self.is_undated = time.isNull()
-        self.is_negative = amount.isNotNull() & (amount < 0)
-        self.is_non_negative = amount.isNotNull() & (amount >= 0)
-        self.is_nan = F.isnan(amount)
-        self.has_null = any_of(F.isnull(name) for name in feed.critical)
-        self.is_complete = ~self.has_null & ~self.is_nan
-        self.is_valid = self.is_complete & ~self.is_negative & self.is_fresh
-        self.breaks = {
+        self._as_of = as_of
+        self._amount = F.col(feed.amount)
+        self._time = F.col(feed.time)
+
+    @cached_property
+    def cutoff(self) -> Column:
+        """The first day that is not too old."""
+        return F.date_sub(F.lit(self._as_of), self.feed.max_age_days)
+
+    @cached_property
+    def is_stale(self) -> Column:
+        """Dated before the cutoff."""
+        return self._time.isNotNull() & (self._time < utc_midnight(self.cutoff))
+
+    @cached_property
+    def is_fresh(self) -> Column:
+        """Dated at or after the cutoff, the future included."""
+        return self._time.isNotNull() & (self._time >= utc_midnight(self.cutoff))
+
+    @cached_property
+    def is_undated(self) -> Column:
+        """Neither stale nor fresh."""
+        return self._time.isNull()
+
+    @cached_property
+    def is_negative(self) -> Column:
+        """The amount is below zero."""
+        return self._amount.isNotNull() & (self._amount < 0)
+
+    @cached_property
+    def is_non_negative(self) -> Column:
+        """The amount is zero or more; NaN counts as more."""
+        return self._amount.isNotNull() & (self._amount >= 0)
+
+    @cached_property
+    def is_nan(self) -> Column:
+        """The amount is present but not a number."""
+        return F.isnan(self._amount)
+
+    @cached_property
+    def has_null(self) -> Column:
+        """A critical field is null. Blank text is not null."""
+        return any_of(F.isnull(name) for name in self.feed.critical)
+
+    @cached_property
+    def is_complete(self) -> Column:
+        """Every critical field is present and the amount is not NaN."""
+        return ~self.has_null & ~self.is_nan
+
+    @cached_property
+    def is_valid(self) -> Column:
+        """The row breaks no rule."""
+        return self.is_complete & ~self.is_negative & self.is_fresh
+
+    @cached_property
+    def breaks(self) -> dict[str, Column]:
+        """The test behind each of ``ALL_REASONS``."""
+        return {
             NULL_RECORDS: self.has_null,
             NEGATIVE_AMOUNT: self.is_negative,
             NAN_AMOUNT: self.is_nan,

@@ -1,7 +1,7 @@
 """Learning each product's usual amounts from the history, and scoring new rows with them.
 
-The models are tables with one row per product. They are joined like any other table, so Spark
-broadcasts one only if its stored size allows that.
+The models are tables with one row per product. A model is broadcast only if its measured size
+allows that.
 """
 
 from dataclasses import dataclass
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.amounts import is_finite
+from daybook.operators.joins import look_up
 from daybook.operators.sketches import QUANTILE_ACCURACY
 
 
@@ -45,7 +46,7 @@ class AmountRanges(_PerProduct):
     def outliers(self, rows: DataFrame, model: DataFrame, limit: float = 4.0) -> DataFrame:
         """The rows more than ``limit`` deviations from their product's mean, with ``score``."""
         score = F.try_divide(F.log(self.amount) - F.col("log_mean"), F.col("log_deviation"))
-        scored = self._priced(rows).join(model, self.product).withColumn("score", score)
+        scored = look_up(self._priced(rows), model, [self.product]).withColumn("score", score)
         return scored.where(F.abs("score") > limit).select(*rows.columns, "score")
 
 
@@ -95,10 +96,10 @@ class ExpectedAmounts(_PerProduct):
             F.max_by("median", F.struct("sales", product)).alias("_by_spelling")
         )
         overall = model.where(product.isNull()).select("median").scalar()
-        return (
-            rows.withColumns({"_spelling": spelling, "_overall": overall})
-            .join(by_id, self.product, "left")
-            .join(by_spelling, "_spelling", "left")
-            .withColumn("expected_amount", F.coalesce("_by_id", "_by_spelling", "_overall"))
-            .withColumn("baseline_amount", F.coalesce("_by_id", "_overall"))
+        known = look_up(rows, by_id, [self.product], "left").withColumn("_spelling", spelling)
+        return look_up(known, by_spelling, ["_spelling"], "left").withColumns(
+            {
+                "expected_amount": F.coalesce("_by_id", "_by_spelling", overall),
+                "baseline_amount": F.coalesce("_by_id", overall),
+            }
         )

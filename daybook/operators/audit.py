@@ -1,16 +1,17 @@
 """Runs, their metrics and their audit status."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.feed import RUN_ID
+from daybook.feed import RUN_ID, Feed
 from daybook.functions.days import utc_day
 from daybook.functions.rules import Rules
-from daybook.operators.columns import ACCEPTED
+from daybook.operators.columns import ACCEPTED, conform
 from daybook.operators.dedup import COPIES
+from daybook.operators.joins import look_up
 from daybook.operators.quality import rule_counts
 
 AS_OF = "as_of"
@@ -62,19 +63,9 @@ class Run:
     source_path: str = ""
     attempt: int = 1
 
-    def labels(self) -> list[Column]:
-        """Everything but the id, as constant columns."""
-        return [
-            F.lit(self.as_of).alias(AS_OF),
-            F.lit(self.run_date).alias("run_date"),
-            F.lit(self.source_path).alias("source_path"),
-            F.lit(self.attempt).alias("attempt"),
-        ]
 
-    def frame(self, spark: SparkSession) -> DataFrame:
-        """This run in the form in which the jobs take any number of runs."""
-        run_id = F.lit(self.run_id).cast("bigint").alias(RUN_ID)
-        return spark.range(1, numPartitions=1).select(run_id, *self.labels())
+# One run, or a table of any number of them with the columns that ``scheduled_runs`` gives.
+Runs = Run | DataFrame
 
 
 def scheduled_runs(schedule: DataFrame) -> DataFrame:
@@ -88,9 +79,24 @@ def scheduled_runs(schedule: DataFrame) -> DataFrame:
     )
 
 
+def runs_like(run: Run, ids: DataFrame) -> DataFrame:
+    """A table of runs that have the given ids and are otherwise like ``run``."""
+    labels = {name: F.lit(value) for name, value in asdict(run).items() if name != RUN_ID}
+    return ids.select(RUN_ID).withColumns(labels)
+
+
+def assign_runs(rows: DataFrame, runs: Runs, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``runs`` take, each with its run and ``as_of`` day, and the runs as a table."""
+    if isinstance(runs, DataFrame):
+        return with_as_of(conform(rows, feed.staged_columns), runs), runs
+    labels = {RUN_ID: F.lit(runs.run_id).cast("bigint"), AS_OF: F.lit(runs.as_of)}
+    only_id = rows.sparkSession.range(runs.run_id, runs.run_id + 1, numPartitions=1).toDF(RUN_ID)
+    return conform(rows, feed.columns).withColumns(labels), runs_like(runs, only_id)
+
+
 def with_as_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows of the listed runs, each with the ``as_of`` day of its run."""
-    return rows.join(runs.select(RUN_ID, AS_OF), RUN_ID).select(*rows.columns, AS_OF)
+    return look_up(rows, runs.select(RUN_ID, AS_OF), [RUN_ID]).select(*rows.columns, AS_OF)
 
 
 def summarize_runs(

@@ -39,7 +39,8 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
             return read_as_utc(F.col(name).cast("timestamp_ntz"))
         return F.col(name).cast(kind)
 
-    return rows.select(*(typed(name, kind).alias(name) for name, kind in columns.items()))
+    retyped = {name: typed(name, kind) for name, kind in columns.items() if actual[name] != kind}
+    return rows.select(*columns).withColumns(retyped)
 
 
 def check_headers(files: DataFrame, required: Sequence[str]) -> DataFrame:

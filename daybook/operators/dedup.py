@@ -6,22 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.feed import Feed
-from daybook.functions.keys import KEY_FIELDS, PACKED_KEY, packed_key
+from daybook.functions.keys import PACKED_KEY, packed_key, unpacked
 
 # How many input rows a kept row stands for, itself included.
 COPIES = "_copies"
 
 
-def keep_first(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    unless_in: DataFrame | None = None,
-) -> DataFrame:
+def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key, with the number of the key's rows in ``COPIES``.
 
     Rows are ranked ascending with nulls last, by ``order`` and then by their other columns.
-    Nulls in a key are equal. Keys that occur in ``unless_in`` are left out.
+    Nulls in a key are equal. The result also has ``PACKED_KEY``, on which it can be joined
+    without being shuffled again.
 
     This is an aggregate, not a window: every input partition sends at most one row per key
     into the shuffle, so a key may hold any share of the rows.
@@ -29,12 +25,10 @@ def keep_first(
     columns = [name for name in rows.columns if name != COPIES]
     ranked = [*order, *(name for name in columns if name not in (*key, *order))]
     first = rows.groupBy(*packed_key(key)).agg(
-        _lowest(ranked).alias("first"), F.count("*").alias(COPIES)
+        _lowest(ranked).alias("_first"), F.count("*").alias(COPIES)
     )
-    if unless_in is not None:
-        first = first.join(unless_in.select(*packed_key(key)), PACKED_KEY, "left_anti")
-    fields = (F.col(KEY_FIELDS if name in key else "first")[name].alias(name) for name in columns)
-    return first.select(*fields, COPIES)
+    fields = unpacked(key) | {name: F.col(f"_first.`{name}`") for name in ranked}
+    return first.select(*(fields[name] for name in columns), COPIES, *PACKED_KEY)
 
 
 def deduplicate(rows: DataFrame, feed: Feed, within: Sequence[str] = ()) -> DataFrame:
@@ -44,7 +38,7 @@ def deduplicate(rows: DataFrame, feed: Feed, within: Sequence[str] = ()) -> Data
     with a null or NaN amount never displaces a usable one.
     """
     order = [name for name in feed.payload if name in rows.columns]
-    return keep_first(rows, [*within, *feed.key], order)
+    return keep_first(rows, [*within, *feed.key], order).drop(*PACKED_KEY)
 
 
 def _lowest(columns: Sequence[str]) -> Column:
@@ -52,5 +46,5 @@ def _lowest(columns: Sequence[str]) -> Column:
     if len(columns) == 1:
         # A plain minimum lets Spark aggregate by hashing; that of a struct needs sorted input.
         return F.struct(F.min(columns[0]).alias(columns[0]))
-    nulls_last = (term for name in columns for term in (F.isnull(name), F.col(name)))
+    nulls_last = (term for name in columns for term in (F.isnull(name), name))
     return F.min(F.struct(*nulls_last))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.feed import Feed
 from daybook.functions.amounts import finite_total
 from daybook.functions.days import utc_midnight
+from daybook.functions.keys import packed_key
 from daybook.functions.rules import Rules
 
 
@@ -54,36 +55,32 @@ def calendar_gaps(history: DataFrame, feed: Feed, as_of: date) -> DataFrame:
 def period_totals(history: DataFrame, feed: Feed, owner: str) -> DataFrame:
     """Rows, distinct owners and money per day, month and year, and overall.
 
-    The table is first reduced to one row per day and owner; only that is repeated per level.
+    Rows and money add up from daily totals. Owners do not, so each is reduced to the set of its
+    days, whose size the calendar bounds, and counted once in every period that the set touches.
     """
-    per_owner_day = (
-        history.dropna(subset=[feed.day])
-        .groupBy(feed.day, owner)
-        .agg(F.count("*").alias("rows"), finite_total(F.col(feed.amount)).alias("money"))
+    dated = history.dropna(subset=[feed.day])
+    per_day = dated.groupBy(feed.day).agg(
+        F.array(feed.day).alias("days"),
+        F.count("*").alias("rows"),
+        finite_total(F.col(feed.amount)).alias("money"),
     )
-    day = F.col(feed.day)
-    starts = {
-        "day": day,
-        "month": F.trunc(day, "month"),
-        "year": F.trunc(day, "year"),
-        "all": F.lit(None).cast("date"),
-    }
-    pairs = (term for grain, start in starts.items() for term in (F.lit(grain), start))
-    per_level = per_owner_day.select(
-        owner, "rows", "money", F.stack(F.lit(len(starts)), *pairs).alias("grain", "start")
+    per_owner = (
+        dated.dropna(subset=[owner])
+        .groupBy(*packed_key([owner]))
+        .agg(F.collect_set(feed.day).alias("days"), F.lit(1).alias("owners"))
     )
     # This neutral row gives an empty table its overall total too.
-    nothing = history.sparkSession.range(1, numPartitions=1).select(
-        F.lit("all").alias("grain"), F.lit(0).alias("rows"), F.lit(0.0).alias("money")
-    )
+    nothing = history.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("grain"))
     totals = (
-        per_level.unionByName(nothing, allowMissingColumns=True)
+        _per_period(per_day.unionByName(per_owner, allowMissingColumns=True))
+        .unionByName(nothing, allowMissingColumns=True)
         .groupBy("grain", "start")
         .agg(
             F.sum("rows").alias("row_count"),
-            F.count_distinct(owner).alias("owner_count"),
+            F.sum("owners").alias("owner_count"),
             F.sum("money").alias("amount_total"),
         )
+        .fillna(0)
     )
     grain = F.col("grain")
     period = (
@@ -95,6 +92,23 @@ def period_totals(history: DataFrame, feed: Feed, owner: str) -> DataFrame:
     return totals.select(grain, period.alias("period"), "row_count", "owner_count", "amount_total")
 
 
+def _per_period(rows: DataFrame) -> DataFrame:
+    """Repeat each row for the ``grain`` and ``start`` of every period that its ``days`` touch."""
+    months = F.array_distinct(F.transform("days", lambda day: F.trunc(day, "month")))
+    starts = {
+        "day": F.col("days"),
+        "month": F.col("months"),
+        "year": F.array_distinct(F.transform("months", lambda month: F.trunc(month, "year"))),
+        "all": F.array(F.lit(None).cast("date")),
+    }
+    pairs = (term for grain, each in starts.items() for term in (F.lit(grain), each))
+    return (
+        rows.withColumn("months", months)
+        .select("*", F.stack(F.lit(len(starts)), *pairs).alias("grain", "starts"))
+        .withColumn("start", F.explode("starts"))
+    )
+
+
 def day_sizes(history: DataFrame, day: str) -> DataFrame:
     """The ``row_count`` of each day; undated rows form one null day."""
     return history.groupBy(day).agg(F.count("*").alias("row_count"))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from daybook.feed import Feed
 from daybook.functions.amounts import is_finite
-from daybook.operators.skew import with_group_min, with_group_size
+from daybook.operators.joins import look_up
+from daybook.operators.skew import with_group_min
 from daybook.session import materialize
 
 LINKS_PER_CHUNK = 1_000_000
@@ -37,28 +38,26 @@ def link_retries(
     links = _links(complete, content, owner, record_id)
     stars = _to_stars(_collapse_in_tasks(links, links_per_chunk))
 
-    leaves = with_group_size(stars, ["owner", "parent"], "child", "leaf_count")
-    roots = leaves.withColumn("child", F.col("parent")).distinct()
-    return leaves.unionByName(roots).select(
+    groups = materialize(stars.groupBy("owner", "parent").agg(F.count("*").alias("leaves")))
+    members = look_up(stars, groups, ["owner", "parent"])
+    return members.unionByName(groups.withColumn("child", F.col("parent"))).select(
         F.col("owner").alias(owner),
         F.col("child").alias(record_id),
         F.col("parent").alias("group_id"),
-        (F.col("leaf_count") + 1).alias("group_size"),
+        (F.col("leaves") + 1).alias("group_size"),
     )
 
 
 def _links(rows: DataFrame, content: list[str], owner: str, record_id: str) -> DataFrame:
     """Links ``(owner, child, parent)``, with ``parent < child`` here and in every later step."""
-    # Written out, this side has a known size: Spark broadcasts it if it is small, and otherwise
-    # can split the partitions of a frequent content.
     shared = materialize(
-        rows.groupBy(F.xxhash64(*content), *content)
+        rows.groupBy(F.hash(*content), *content)
         .agg(F.min(record_id).alias("parent"), F.max(record_id).alias("last"))
         .where(F.col("parent") != F.col("last"))
         .select(*content, "parent")
     )
     return (
-        rows.join(shared, content)
+        look_up(rows, shared, content)
         .select(F.col(owner).alias("owner"), F.col(record_id).alias("child"), "parent")
         .where(F.col("child") != F.col("parent"))
         .distinct()

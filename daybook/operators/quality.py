@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.feed import RUN_ID
 from daybook.functions.keys import key_hash
 from daybook.functions.rules import ALL_REASONS, GATE_REASONS, Rules, any_of
+from daybook.operators.joins import narrow_to
 
 REASON = "reason"
 ROUTE = "route"
@@ -82,8 +83,10 @@ def track_corrections(rows: DataFrame, rules: Rules) -> DataFrame:
     """
     feed = rules.feed
     amount = F.col(feed.amount)
+    identified = rows.dropna(subset=list(feed.ids))
+    faults = identified.where(~rules.is_non_negative)
     per_run = (
-        rows.dropna(subset=list(feed.ids))
+        narrow_to(identified, faults, feed.key, faults.count())
         .groupBy(*feed.key, RUN_ID)
         .agg(
             F.bool_or(~rules.is_non_negative).alias("faulty"),

@@ -6,49 +6,38 @@ from pyspark.sql import functions as F
 from daybook.feed import RUN_ID, Feed
 from daybook.functions.amounts import finite_or_zero, finite_total
 from daybook.functions.days import utc_day
-from daybook.functions.keys import KEY_HASH, PACKED_KEY, packed_key
+from daybook.functions.keys import PACKED_KEY, packed_key, unpacked
 from daybook.functions.rules import Rules, any_of
+from daybook.operators.joins import look_up, salted_join
 from daybook.operators.layout import TIME, by_day
-from daybook.operators.sketches import frequent_values
-from daybook.operators.skew import SLICE, mark_first
+from daybook.operators.skew import SLICE, crowded_keys, mark_first
 
-# A day key is too crowded for one task if it has this share of a batch and this many rows.
-CROWDED_SHARE = 0.001
-CROWDED_ROWS = 100_000
 
-
-def row_outcomes(
-    rows: DataFrame, history: DataFrame, rules: Rules, crowded_rows: int = CROWDED_ROWS
-) -> DataFrame:
+def row_outcomes(rows: DataFrame, history: DataFrame, rules: Rules) -> DataFrame:
     """Every input row with the stage at which a load drops it, or 'loaded', in ``outcome``.
 
     A row's fate depends only on the rows of its day key, so ordinary keys take one shuffle.
     The rows of crowded keys stay spread over the cluster and are ranked slice by slice.
     """
     feed = rules.feed
-    keyed = by_day(rows, feed).select("*", *packed_key(feed.day_key))
+    keyed = _pack_day_key(rows.withColumn("_valid", rules.is_valid), feed)
     stored = history.select(*packed_key(feed.day_key), F.lit(True).alias("_stored"))
 
-    frequent = frequent_values(keyed, KEY_HASH, CROWDED_SHARE)
-    crowded = [key for key, count in frequent.collect() if count >= crowded_rows]
-    is_crowded = F.col(KEY_HASH).isin(crowded)
-
-    explained = _outcomes(keyed.where(~is_crowded).repartition(*PACKED_KEY), stored, rules)
-    if crowded:
+    is_crowded = crowded_keys(keyed, PACKED_KEY)
+    ordinary = keyed if is_crowded is None else keyed.where(~is_crowded)
+    explained = _outcomes(ordinary.repartition(*PACKED_KEY), stored, feed)
+    if is_crowded is not None:
         sliced = keyed.where(is_crowded).withColumn(SLICE, F.spark_partition_id())
-        explained = explained.unionByName(_outcomes(sliced, stored.where(is_crowded), rules))
-    return explained.select(*rows.columns, "outcome")
+        # The history has each key once, and the number of crowded keys is bounded.
+        few_stored = F.broadcast(stored.where(is_crowded))
+        explained = explained.unionByName(_outcomes(sliced, few_stored, feed))
+    return _unpack_day_key(explained, feed).select(*rows.columns, "outcome")
 
 
-def _outcomes(keyed: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
-    feed = rules.feed
-    rows = keyed.drop(feed.day).withColumnRenamed(TIME, feed.time)
-    rows = mark_first(rows, [*PACKED_KEY, feed.time], [*feed.payload, RUN_ID], "_kept")
-    rows = rows.withColumn("_dropped", ~(F.col("_kept") & rules.is_valid))
-    rows = mark_first(rows, PACKED_KEY, ["_dropped", feed.time], "_earliest")
-    if SLICE in rows.columns:
-        # The history has each key once, and at most 1 / CROWDED_SHARE keys are crowded.
-        stored = F.broadcast(stored)
+def _outcomes(keyed: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
+    rows = mark_first(keyed, [*PACKED_KEY, TIME], [*feed.payload, RUN_ID], "_kept")
+    rows = rows.withColumn("_dropped", ~(F.col("_kept") & F.col("_valid")))
+    rows = mark_first(rows, PACKED_KEY, ["_dropped", TIME], "_earliest")
     outcome = (
         F.when(~F.col("_kept"), "duplicate")
         .when(F.col("_dropped"), "rejected")
@@ -106,11 +95,12 @@ def count_stages(rows: DataFrame, runs: DataFrame, history: DataFrame, feed: Fee
     The runs merge in the order of their ids, without quality rules. All are counted at once,
     because a key is added by the lowest run that has it.
     """
-    per_key = rows.join(runs, RUN_ID, "left_semi").groupBy(RUN_ID, *feed.key).count()
+    listed = look_up(rows, runs.select(RUN_ID), [RUN_ID], "left_semi")
+    per_key = listed.groupBy(RUN_ID, *feed.key).count()
     delivered = per_key.groupBy(RUN_ID).agg(
         F.sum("count").alias("input_rows"), F.count("*").alias("deduplicated_rows")
     )
-    day_keys = by_day(rows.join(runs, RUN_ID, "left_semi"), feed).select(*feed.day_key, RUN_ID)
+    day_keys = by_day(listed, feed).select(*feed.day_key, RUN_ID)
     added = (
         _per_day_key(day_keys, history, feed, F.min(RUN_ID).alias(RUN_ID))
         .where(~F.col("stored"))
@@ -127,17 +117,21 @@ def count_stages(rows: DataFrame, runs: DataFrame, history: DataFrame, feed: Fee
 def contradictions(rows: DataFrame, history: DataFrame, feed: Feed) -> DataFrame:
     """The distinct rows whose key is stored with other values, beside the ``stored_`` ones."""
     stored_names = {name: f"stored_{name}" for name in feed.columns if name in feed.payload}
-    stored = history.select(*packed_key(feed.day_key), *stored_names)
-    differs = any_of(~F.col(new).eqNullSafe(F.col(old)) for new, old in stored_names.items())
-    return (
-        by_day(rows, feed)
-        .select("*", *packed_key(feed.day_key))
-        .join(stored.withColumnsRenamed(stored_names), PACKED_KEY)
-        .where(differs)
-        .withColumn(feed.time, F.col(TIME))
-        .select(*rows.columns, *stored_names.values())
-        .distinct()
+    stored = history.withColumnsRenamed(stored_names).select(
+        *packed_key(feed.day_key), *stored_names.values()
     )
+    differs = any_of(~F.col(new).eqNullSafe(F.col(old)) for new, old in stored_names.items())
+    pairs = salted_join(_pack_day_key(rows, feed), stored, PACKED_KEY).where(differs)
+    return _unpack_day_key(pairs, feed).select(*rows.columns, *stored_names.values()).distinct()
+
+
+def _pack_day_key(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Rows with ``PACKED_KEY`` in place of their ids, and with their time in ``TIME``."""
+    return by_day(rows, feed).select("*", *packed_key(feed.day_key)).drop(*feed.day_key)
+
+
+def _unpack_day_key(rows: DataFrame, feed: Feed) -> DataFrame:
+    return rows.withColumns(unpacked(feed.ids)).withColumnRenamed(TIME, feed.time)
 
 
 def _per_day_key(rows: DataFrame, history: DataFrame, feed: Feed, *values: Column) -> DataFrame:

@@ -13,6 +13,8 @@ from daybook.functions.keys import key_hash
 _LOG_BUCKETS = 15
 # A quantile is off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 10_000
+# Spark's summary of frequent values finds none that is rarer than this.
+LOWEST_SHARE = 0.0002
 
 
 def estimate_distinct(rows: DataFrame, owner: str, key: Sequence[str]) -> DataFrame:
@@ -27,16 +29,17 @@ def estimate_distinct(rows: DataFrame, owner: str, key: Sequence[str]) -> DataFr
         F.hll_sketch_agg(owner_hash, _LOG_BUCKETS).alias("owners"),
         F.hll_sketch_agg(key_hash(key), _LOG_BUCKETS).alias("keys"),
     )
-    overall = per_run.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
-        F.hll_union_agg("owners").alias("owners"),
-        F.hll_union_agg("keys").alias("keys"),
-    )
-    return per_run.unionByName(overall, allowMissingColumns=True).select(
-        RUN_ID,
-        F.col("rows").alias("row_count"),
-        F.hll_sketch_estimate("owners").alias("owner_count"),
-        F.hll_sketch_estimate("keys").alias("key_count"),
+    own_and_overall = per_run.withColumn(RUN_ID, F.explode(F.array(RUN_ID, F.lit(None))))
+    # This neutral row gives an empty input its overall row too.
+    nothing = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
+    return (
+        own_and_overall.unionByName(nothing, allowMissingColumns=True)
+        .groupBy(RUN_ID)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("owners")).alias("owner_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("key_count"),
+        )
     )
 
 
@@ -59,9 +62,13 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     A second pass counts just those, so neither pass shuffles one row per distinct value.
     """
     values = rows.select(column).where(F.col(column).isNotNull())
-    candidates = values.stat.freqItems([column], share / 2).first()[0]
-    candidate = F.when(F.col(column).isin(candidates), F.col(column)).alias(column)
-    counts = values.groupBy(candidate).agg(F.count("*").alias("row_count"))
+    summary = values.freqItems([column], share / 2)
+    candidates = F.broadcast(summary.select(F.explode(summary[0]).alias("_candidate")))
+    counts = (
+        values.join(candidates, F.col(column) == F.col("_candidate"), "left")
+        .groupBy(F.col("_candidate").alias(column))
+        .agg(F.count("*").alias("row_count"))
+    )
     # One row per candidate and one for all other values, which bounds the window.
     shares = counts.withColumn("_all", F.sum("row_count").over(Window.partitionBy()))
     is_frequent = F.col("row_count") / F.col("_all") >= share

@@ -1,30 +1,48 @@
-"""Per-group values for groups of any size.
+"""Finding crowded keys, and per-group values for groups of any size.
 
 A plain window sends a whole group to one task. These helpers first work on slices of a group
 and then on one row per slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.keys import key_hash
+from daybook.operators.sketches import LOWEST_SHARE, frequent_values
+
 SLICE = "_slice"
 SLICES_PER_GROUP = 4096
+# A key with fewer rows than this is never worth splitting.
+MIN_CROWDED_ROWS = 5_000
+
+
+def task_count(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
-_Aggregate = Callable[[Column], Column]
+def crowded_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A test for the keys that would each fill half a task or more; None if there is none.
+
+    Only the hashes of these keys are collected, at most ``1 / LOWEST_SHARE`` of them.
+    """
+    digest = key_hash(key)
+    share = max(0.5 / task_count(rows), LOWEST_SHARE)
+    frequent = frequent_values(rows.select(digest.alias("digest")), "digest", share)
+    crowded = [value for value, count in frequent.collect() if count >= MIN_CROWDED_ROWS]
+    return digest.isin(crowded) if crowded else None
 
 
 def with_group_min(
     rows: DataFrame, group: Sequence[str], spread_by: str, value: Column, name: str
 ) -> DataFrame:
     """Add the lowest ``value`` of each row's group. ``spread_by`` must vary within a group."""
-    return _with_group_value(rows, group, spread_by, value, F.min, name)
-
-
-def with_group_size(rows: DataFrame, group: Sequence[str], spread_by: str, name: str) -> DataFrame:
-    """Add the number of rows in each row's group. ``spread_by`` must vary within a group."""
-    return _with_group_value(rows, group, spread_by, F.lit(1), F.sum, name)
+    sliced = rows.withColumn(SLICE, F.pmod(F.xxhash64(spread_by), F.lit(SLICES_PER_GROUP)))
+    per_slice = sliced.groupBy(*group, SLICE).agg(F.min(value).alias(name))
+    per_group = per_slice.withColumn(name, F.min(name).over(Window.partitionBy(*group)))
+    return sliced.join(per_group, [*group, SLICE]).select(*rows.columns, name)
 
 
 def mark_first(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -36,25 +54,17 @@ def mark_first(rows: DataFrame, group: Sequence[str], order: Sequence[str], name
     ranking = [F.asc_nulls_last(column) for column in order]
     if SLICE not in rows.columns:
         return rows.withColumn(name, _is_first(group, ranking))
-    rows = rows.withColumn(name, _is_first([*group, SLICE], ranking))
-    rows = rows.withColumn("_beaten_in", F.when(~F.col(name), F.col(SLICE)))
-    wins_again = _is_first([*group, "_beaten_in"], ranking)
-    return rows.withColumn(name, F.col(name) & wins_again).drop("_beaten_in")
+    # Copies compress so well that Spark, going by bytes, would gather them in a few tasks again.
+    tasks, in_slice, across = task_count(rows), [*group, SLICE], [*group, "_beaten_in"]
+    return (
+        rows.repartition(tasks, *in_slice)
+        .withColumn(name, _is_first(in_slice, ranking))
+        .withColumn("_beaten_in", F.when(~F.col(name), F.col(SLICE)))
+        .repartition(tasks, *across)
+        .withColumn(name, F.col(name) & _is_first(across, ranking))
+        .drop("_beaten_in")
+    )
 
 
 def _is_first(group: Sequence[str], ranking: Sequence[Column]) -> Column:
     return F.row_number().over(Window.partitionBy(*group).orderBy(*ranking)) == 1
-
-
-def _with_group_value(
-    rows: DataFrame,
-    group: Sequence[str],
-    spread_by: str,
-    value: Column,
-    aggregate: _Aggregate,
-    name: str,
-) -> DataFrame:
-    sliced = rows.withColumn(SLICE, F.pmod(F.xxhash64(spread_by), F.lit(SLICES_PER_GROUP)))
-    per_slice = sliced.groupBy(*group, SLICE).agg(aggregate(value).alias(name))
-    per_group = per_slice.withColumn(name, aggregate(F.col(name)).over(Window.partitionBy(*group)))
-    return sliced.join(per_group, [*group, SLICE]).select(*rows.columns, name)

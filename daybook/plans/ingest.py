@@ -1,20 +1,24 @@
 """From landed CSV files to a typed stage, taking each file exactly once."""
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID
 from daybook.functions.lines import header_names, raw_fields
 from daybook.operators.columns import ACCEPTED, HEADER, MISSING_COLUMNS
+from daybook.operators.joins import look_up
 from daybook.sources import landing, storage
 from daybook.sources.archive import archive_files
-from daybook.sources.files import FILE_NAME, PATH, join_path, move_files
+from daybook.sources.files import FILE_NAME, PATH, join_path, move_files, spread_files
 from daybook.sources.landing import LINE
 from daybook.sources.store import Store
 from daybook.sources.tables import Stage, read_parquet
 
+log = logging.getLogger(__name__)
+
 MANIFEST_COLUMNS = {
     RUN_ID: "bigint",
     FILE_NAME: "string",
@@ -25,18 +29,25 @@ MANIFEST_COLUMNS = {
     ACCEPTED: "boolean",
 }
 
+_PROCESSED = "processed"
+
 
 @dataclass(frozen=True)
 class Batch:
-    """The stored state of the files that are ingested together under one name."""
+    """The stored state of the files that are ingested together under one name.
+
+    The rows get a folder of their own, unless ``shared_stage`` names one whose content they
+    replace.
+    """
 
     store: Store
     name: str
+    shared_stage: str | None = None
 
     @classmethod
-    def of_run(cls, store: Store, run_id: int) -> "Batch":
+    def of_run(cls, store: Store, run_id: int, shared_stage: str | None = None) -> "Batch":
         """The batch of a run that is carried out on its own."""
-        return cls(store, f"run-{run_id}")
+        return cls(store, f"run-{run_id}", shared_stage)
 
     @property
     def manifest(self) -> Stage:
@@ -46,7 +57,13 @@ class Batch:
     @property
     def stage(self) -> Stage:
         """The typed rows, each with its run and file."""
-        return self.store.stage(f"batches/{self.name}/rows", _row_columns(self.store))
+        name = self.shared_stage or f"batches/{self.name}/rows"
+        return self.store.stage(name, _row_columns(self.store))
+
+    @property
+    def staged_mark(self) -> str:
+        """A file that exists once the rows are staged, so that the files may be archived."""
+        return f"{self.store.root}/batches/{self.name}/staged"
 
     def holding(self, accepted: bool) -> str:
         """Where files wait between the landing folder and the archive."""
@@ -60,6 +77,11 @@ def staged_rows(store: Store) -> DataFrame:
     return read_parquet(store.spark, folders, _row_columns(store))
 
 
+def processed_stage(store: Store) -> Stage:
+    """The typed rows that ``stage_landing`` took last."""
+    return store.stage(_PROCESSED, _row_columns(store))
+
+
 def waiting_files(store: Store, run_id: int) -> DataFrame:
     """The CSV files that are in the landing folder now, as the files of one run."""
     files = landing.csv_files(store.spark, store.landing)
@@ -88,28 +110,38 @@ def ingest(batch: Batch, waiting: DataFrame, check_headers: bool = True) -> bool
         if waiting.isEmpty():
             return False
         batch.manifest.replace(landing.inspect_headers(waiting, store.feed))
-    if not batch.stage.exists():
+    if not storage.exists(batch.staged_mark):
         _stage(batch, check_headers)
-    accepted, rejected = (
-        landing.csv_files_by_run(store.spark, batch.holding(kind)) for kind in (True, False)
-    )
-    archive_files(accepted.unionByName(rejected), store.archive, store.retired)
+        storage.publish(batch.staged_mark)
+    held = batch.manifest.read().withColumn(PATH, _held_path(batch, check_headers))
+    archive_files(held, store.archive, store.retired)
     return True
 
 
+def stage_landing(store: Store, run_id: int, check_headers: bool = True) -> bool:
+    """Ingest the landing folder as a step of its own, in place of the batch taken before."""
+    batch = Batch.of_run(store, run_id, shared_stage=_PROCESSED)
+    return ingest(batch, waiting_files(store, run_id), check_headers)
+
+
 def _stage(batch: Batch, check_headers: bool) -> None:
-    store = batch.store
+    store, manifest = batch.store, batch.manifest.read()
     accepted, rejected = batch.holding(True), batch.holding(False)
-    place = (landing.run_folder(), F.col(FILE_NAME))
-    is_read = F.col(ACCEPTED) if check_headers else F.lit(True)
-    target = F.when(is_read, join_path(accepted, *place)).otherwise(join_path(rejected, *place))
-    move_files(batch.manifest.read(), F.col(PATH), target)
+    move_files(spread_files(manifest, FILE_NAME), F.col(PATH), _held_path(batch, check_headers))
 
     if storage.exists(rejected):
-        runs = batch.manifest.read().select(RUN_ID).distinct()
+        runs = manifest.select(RUN_ID).distinct()
         store.rejected_files.replace(landing.read_lines(store.spark, rejected), runs)
     storage.make_folder(accepted)
-    batch.stage.replace(landing.read_rows_by_run(store.spark, accepted, store.feed))
+    count = batch.stage.replace(landing.read_rows_by_run(store.spark, accepted, store.feed))
+    log.info("staged %d rows in %s", count, batch.stage.path)
+
+
+def _held_path(batch: Batch, check_headers: bool) -> Column:
+    """Where each file of the manifest waits. Files that are not to be read wait apart."""
+    place = (landing.run_folder(), F.col(FILE_NAME))
+    accepted, rejected = (join_path(batch.holding(kind), *place) for kind in (True, False))
+    return F.when(F.col(ACCEPTED), accepted).otherwise(rejected) if check_headers else accepted
 
 
 def recover_reordered(batch: Batch) -> Stage:
@@ -127,7 +159,7 @@ def recover_reordered(batch: Batch) -> Stage:
         .where(~F.col(ACCEPTED) & (F.col(MISSING_COLUMNS) == ""))
         .select(*file, HEADER, positions.alias("positions"))
     )
-    lines = reordered.join(store.rejected_files.read(), file)
+    lines = look_up(store.rejected_files.read(), reordered, file).select(*reordered.columns, LINE)
 
     # A header that is repeated amid the data is a data line, so only one copy of it goes.
     like_header = F.col(LINE) == F.col(HEADER)

@@ -1,7 +1,7 @@
 """From typed rows to the cleaned table: deduplicate, check, quarantine, merge and audit.
 
-Every job here takes any number of runs. A backlog of runs is one pass over its rows with the
-same result as running them in the order of their ids, and the stored days are read only once.
+Every job here takes one run or a table of many. A backlog of runs is one pass over its rows with
+the same result as running them in the order of their ids, and the stored days are read only once.
 """
 
 import enum
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID, Feed
 from daybook.functions.rules import ALL_REASONS, GATE_REASONS, Rules
-from daybook.operators.audit import AS_OF, stopped_runs, summarize_runs, with_as_of
+from daybook.operators.audit import AS_OF, Runs, assign_runs, stopped_runs, summarize_runs
 from daybook.operators.columns import conform
 from daybook.operators.dedup import deduplicate
+from daybook.operators.joins import look_up
 from daybook.operators.quality import offenders
 from daybook.plans.merge import merge, new_rows
-from daybook.session import cached, materialize
+from daybook.session import cached, temporary_table
 from daybook.sources.store import Store
 from daybook.sources.tables import Stage
 
@@ -66,7 +67,7 @@ class RunStoppedError(RuntimeError):
 def load(
     store: Store,
     rows: DataFrame,
-    runs: DataFrame,
+    runs: Runs,
     policy: Policy = Policy.FILTER,
     files: DataFrame | None = None,
 ) -> int:
@@ -77,8 +78,9 @@ def load(
 
     Args:
         store: Where to write.
-        rows: Typed rows with a ``run_id``. Rows of other runs than ``runs`` are ignored.
-        runs: From ``Run.frame`` or ``scheduled_runs``.
+        rows: Typed rows.
+        runs: One ``Run``, which takes all rows, or a table from ``scheduled_runs``, in which
+            each run takes the rows with its ``run_id``.
         policy: What bad input does to a run.
         files: The header verdicts of the runs' files, if the rows came from files.
 
@@ -86,6 +88,7 @@ def load(
         MissingColumnsError: ``rows`` lacks a required column; nothing was written.
         RunStoppedError: Some runs were stopped; all others were loaded.
     """
+    rows, runs = assign_runs(rows, runs, store.feed)
     with _checked(store, rows, runs, policy, files) as (kept, run_log):
         if policy.is_gated:
             stopped = sorted(run_id for (run_id,) in stopped_runs(run_log).collect())
@@ -99,8 +102,9 @@ def load(
     return added
 
 
-def check(store: Store, rows: DataFrame, runs: DataFrame, policy: Policy = Policy.FILTER) -> None:
+def check(store: Store, rows: DataFrame, runs: Runs, policy: Policy = Policy.FILTER) -> None:
     """Write the quarantine and the run log as ``load`` would, and leave the table alone."""
+    rows, runs = assign_runs(rows, runs, store.feed)
     with _checked(store, rows, runs, policy, None) as (_, run_log):
         store.run_log.replace(run_log, runs)
 
@@ -108,16 +112,18 @@ def check(store: Store, rows: DataFrame, runs: DataFrame, policy: Policy = Polic
 def audit(
     store: Store,
     rows: DataFrame,
-    runs: DataFrame,
+    runs: Runs,
     policy: Policy = Policy.FILTER,
     files: DataFrame | None = None,
 ) -> None:
     """Write only the run log. This reads no more columns than the rules need."""
     feed = store.feed
-    untested = set(feed.payload) - {feed.amount, *feed.critical}
-    # A critical payload column is tested on the survivor, which all of the payload decides.
-    unused = untested if len(untested) == len(feed.payload) - 1 else ()
-    kept = _kept(conform(rows, feed.staged_columns).drop(*unused), runs, feed, policy)
+    rows, runs = assign_runs(rows, runs, feed)
+    details = set(feed.payload) - {feed.amount}
+    # A critical detail is tested on the survivor, which all of the payload decides.
+    if details.isdisjoint(feed.critical):
+        rows = rows.drop(*details)
+    kept = _kept(rows, feed, policy)
     run_log = summarize_runs(kept, runs, _rules_by_run(feed), files, policy.stops())
     store.run_log.replace(run_log, runs)
 
@@ -130,20 +136,21 @@ def store_deduplicated(store: Store, rows: DataFrame) -> Stage:
     return stage
 
 
-def rescue_stopped_runs(store: Store, rows: DataFrame, as_of: date) -> DataFrame:
+def rescue_stopped_runs(store: Store, rows: DataFrame, as_of: date) -> Stage:
     """Load the valid ``rows`` of the runs that the run log shows as stopped.
 
-    Keys that other runs have loaded in the meantime are not doubled. Returns the added rows,
-    each with its run.
+    Keys that other runs have loaded in the meantime are not doubled. Returns the stage that
+    records the added rows, each with its run.
     """
-    feed = store.feed
+    feed, is_valid = store.feed, Rules(store.feed, as_of).is_valid
     stopped = stopped_runs(store.run_log.read())
-    blocked = conform(rows, feed.staged_columns).join(stopped, RUN_ID, "left_semi")
-    valid = deduplicate(blocked, feed, within=[RUN_ID]).where(Rules(feed, as_of).is_valid)
-    with cached(valid):
-        rescued = new_rows(store.cleaned, valid, feed, by_run=True)
-        rescued = materialize(rescued.select(*feed.stored_columns, RUN_ID))
-    store.cleaned.append(rescued)
+    blocked = look_up(conform(rows, feed.staged_columns), stopped, [RUN_ID], "left_semi")
+    valid = deduplicate(blocked, feed, within=[RUN_ID]).where(is_valid)
+
+    rescued = store.stage("rescued", {**feed.stored_columns, RUN_ID: "bigint"})
+    source = blocked.where(is_valid)
+    rescued.replace(new_rows(store.cleaned, valid, feed, by_run=True, source=source))
+    log.info("rescued %d rows", store.cleaned.append(rescued.read()))
     return rescued
 
 
@@ -152,15 +159,15 @@ def _checked(
     store: Store, rows: DataFrame, runs: DataFrame, policy: Policy, files: DataFrame | None
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Deduplicate once, save the quarantine, and offer the kept rows and the runs' log rows."""
-    feed, rules = store.feed, _rules_by_run(store.feed)
-    with cached(_kept(conform(rows, feed.staged_columns), runs, feed, policy)) as kept:
+    rules = _rules_by_run(store.feed)
+    with temporary_table(_kept(rows, store.feed, policy)) as kept:
         bad = offenders(kept, rules, GATE_REASONS if policy.is_gated else ALL_REASONS)
         store.quarantine.replace(bad, runs)
-        yield kept, summarize_runs(kept, runs, rules, files, policy.stops())
+        with cached(summarize_runs(kept, runs, rules, files, policy.stops())) as run_log:
+            yield kept, run_log
 
 
-def _kept(rows: DataFrame, runs: DataFrame, feed: Feed, policy: Policy) -> DataFrame:
-    rows = with_as_of(rows, runs)
+def _kept(rows: DataFrame, feed: Feed, policy: Policy) -> DataFrame:
     if policy is Policy.RULES_FIRST:
         judged = rows.withColumn("_valid", _rules_by_run(feed).is_valid)
         return deduplicate(judged, feed, within=[RUN_ID, AS_OF, "_valid"]).drop("_valid")

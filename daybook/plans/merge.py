@@ -7,61 +7,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID, Feed
-from daybook.functions.keys import KEY_HASH, PACKED_KEY, key_hash, packed_key
+from daybook.functions.keys import PACKED_KEY, packed_key
 from daybook.functions.rules import Rules, any_of
 from daybook.operators.dedup import deduplicate, keep_first
+from daybook.operators.joins import look_up, narrow_to
 from daybook.operators.layout import TIME, by_day, to_stored_layout, with_year_and_month
-from daybook.session import materialize
+from daybook.session import temporary_table
 from daybook.sources.day_table import FILE, DayTable
 
 log = logging.getLogger(__name__)
 
-# Up to this many rows, the 8-byte key hashes of a batch are broadcast.
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 def stored_near(table: DayTable, rows: DataFrame, with_file: bool = False) -> DataFrame:
-    """The stored rows that may share a key with ``rows``, and few others.
+    """The stored rows that may share a key with ``rows``, whose keys are read for this.
 
     Only the folders of the batch's days are read. A small batch also screens the stored rows
     by key hash within the scan, so that a large day is not shuffled for a few late rows.
     """
     rows_per_day = _rows_per_day(rows, table.day) if table.exists() else {}
     stored = table.read_days(rows_per_day, with_file)
-    if sum(rows_per_day.values()) > MAX_BROADCAST_KEYS:
-        return stored
-    hashes = rows.select(key_hash(table.key).alias(KEY_HASH))
-    return stored.join(F.broadcast(hashes), key_hash(table.key) == F.col(KEY_HASH), "left_semi")
+    return narrow_to(stored, rows, table.key, sum(rows_per_day.values()))
+
 
+def unstored(
+    table: DayTable, rows: DataFrame, order: Sequence[str], source: DataFrame | None = None
+) -> DataFrame:
+    """The first row by ``order`` of each key that ``table`` lacks, ready to be appended.
 
-def unstored(table: DayTable, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first row by ``order`` of each key that ``table`` lacks, ready to be appended."""
+    If ``rows`` are costly to compute, pass as ``source`` cheap rows that have all their keys.
+    """
     table.recover()
-    new = keep_first(rows, table.key, order, unless_in=stored_near(table, rows))
+    stored = stored_near(table, rows if source is None else source)
+    first = keep_first(rows, table.key, order)
+    new = first.join(stored.select(*packed_key(table.key)), PACKED_KEY, "left_anti")
     return with_year_and_month(new, table.levels)
 
 
-def new_rows(table: DayTable, rows: DataFrame, feed: Feed, by_run: bool = False) -> DataFrame:
-    """What merging ``rows`` into the cleaned table adds.
+def new_rows(
+    table: DayTable,
+    rows: DataFrame,
+    feed: Feed,
+    by_run: bool = False,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """What merging ``rows`` into the cleaned table adds; ``source`` is as in ``unstored``.
 
     A new day key gets its earliest row, then the one with the lowest payload. With ``by_run``
     the lowest run comes before that, as if the runs were merged one after another.
     """
     precedence = [RUN_ID] if by_run else []
     dated = by_day(rows.select(*feed.columns, *precedence), feed)
-    return unstored(table, dated, [*precedence, TIME, *feed.payload])
+    dated_source = None if source is None else by_day(source, feed)
+    return unstored(table, dated, [*precedence, TIME, *feed.payload], dated_source)
 
 
-def merge(table: DayTable, rows: DataFrame, feed: Feed, by_run: bool = False) -> int:
+def merge(
+    table: DayTable,
+    rows: DataFrame,
+    feed: Feed,
+    by_run: bool = False,
+    source: DataFrame | None = None,
+) -> int:
     """Append the ``new_rows`` of a batch and return their number.
 
     Stored files are not touched, and a batch that is merged again adds nothing.
     """
-    added = table.append(new_rows(table, rows, feed, by_run))
+    added = table.append(new_rows(table, rows, feed, by_run, source))
     log.info("added %d rows to %s", added, table.path)
     return added
 
 
+def merge_valid(table: DayTable, rows: DataFrame, rules: Rules) -> int:
+    """Deduplicate ``rows`` and merge the valid ones, without quarantine or run log."""
+    feed = rules.feed
+    valid = deduplicate(rows.select(*feed.columns), feed).where(rules.is_valid)
+    return merge(table, valid, feed, source=rows.where(rules.is_valid))
+
+
 def merge_and_count(table: DayTable, rows: DataFrame, feed: Feed) -> int:
     """Like ``merge``, but return the table's size, which takes a look at every file's footer."""
     merge(table, rows, feed)
@@ -87,17 +109,18 @@ def upsert(table: DayTable, rows: DataFrame, rules: Rules) -> int:
     rewritten. Returns the number of rows inserted or updated, which is 0 the second time.
     """
     table.recover()
-    changes = materialize(_changes(table, rows, rules))
-    updates = changes.where(F.col(FILE).isNotNull())
-    old_files = updates.select(FILE).distinct()
-    unchanged = (
-        table.read_days(_rows_per_day(updates, table.day), with_file=True)
-        .join(old_files, FILE, "left_semi")
-        .select("*", *packed_key(table.key))
-        .join(updates.select(*packed_key(table.key)), PACKED_KEY, "left_anti")
-    )
-    table.rewrite(table.spread(changes.unionByName(unchanged.select(changes.columns))), old_files)
-    return changes.count()
+    with temporary_table(_changes(table, rows, rules)) as changes:
+        updates = changes.where(F.col(FILE).isNotNull())
+        old_files = updates.select(FILE).distinct()
+        same_days = table.read_days(_rows_per_day(updates, table.day), with_file=True)
+        unchanged = (
+            look_up(same_days, old_files, [FILE], "left_semi")
+            .select("*", *packed_key(table.key))
+            .join(updates.select(*packed_key(table.key)), PACKED_KEY, "left_anti")
+            .select(changes.columns)
+        )
+        table.rewrite(table.spread(changes.unionByName(unchanged)), old_files)
+        return changes.count()
 
 
 def _changes(table: DayTable, rows: DataFrame, rules: Rules) -> DataFrame:
@@ -117,7 +140,6 @@ def _changes(table: DayTable, rows: DataFrame, rules: Rules) -> DataFrame:
     same_folder = {n: F.when(is_new, F.col(n)).otherwise(F.col("old")[n]) for n in (year, month)}
     return (
         with_year_and_month(newest, table.levels)
-        .select("*", *packed_key(table.key))
         .join(stored, PACKED_KEY, "left")
         .where(is_new | differs)
         .withColumns(same_folder)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID
 from daybook.functions.rules import Rules
-from daybook.operators.audit import Run
+from daybook.operators.audit import Run, Runs, runs_like
 from daybook.operators.columns import ACCEPTED
-from daybook.operators.dedup import deduplicate
+from daybook.operators.joins import look_up
 from daybook.plans.ingest import Batch, ingest, waiting_files
 from daybook.plans.load import Policy, load
-from daybook.plans.merge import merge
-from daybook.session import cached, materialize
+from daybook.plans.merge import merge_valid
+from daybook.session import materialize, temporary_table
 from daybook.sources import landing
 from daybook.sources.files import FILE_NAME
 from daybook.sources.store import Store
@@ -27,7 +27,7 @@ def run_landing(store: Store, run: Run, policy: Policy = Policy.FILTER) -> int |
     batch = Batch.of_run(store, run.run_id)
     if not ingest(batch, waiting_files(store, run.run_id)):
         return None
-    return load_batch(batch, run.frame(store.spark), policy)
+    return load_batch(batch, run, policy)
 
 
 def run_backlog(store: Store, runs: DataFrame, name: str, policy: Policy = Policy.FILTER) -> int:
@@ -42,24 +42,18 @@ def ingest_backlog(store: Store, runs: DataFrame, name: str) -> Batch:
     """Ingest the ``run_id=N`` folders of ``runs`` as one batch; other runs' files stay."""
     batch = Batch(store, name)
     waiting = landing.csv_files_by_run(store.spark, store.landing)
-    ingest(batch, waiting.join(runs, RUN_ID, "left_semi"))
+    ingest(batch, look_up(waiting, runs.select(RUN_ID), [RUN_ID], "left_semi"))
     return batch
 
 
-def load_batch(batch: Batch, runs: DataFrame, policy: Policy) -> int:
+def load_batch(batch: Batch, runs: Runs, policy: Policy) -> int:
     """Load a batch that has been ingested, and return the number of rows added."""
     return load(batch.store, batch.stage.read(), runs, policy, batch.manifest.read())
 
 
-def run_staged(store: Store, rows: DataFrame, run: Run, policy: Policy = Policy.FILTER) -> int:
-    """Load rows that are typed already as one run, and return the number of rows added."""
-    labelled = rows.withColumn(RUN_ID, F.lit(run.run_id))
-    return load(store, labelled, run.frame(store.spark), policy)
-
-
 def runs_found_in(rows: DataFrame, as_of: date) -> DataFrame:
     """The runs that staged rows name, for when there is no schedule; all are as of one day."""
-    return materialize(rows.select(RUN_ID).distinct().select(RUN_ID, *Run(0, as_of).labels()))
+    return runs_like(Run(0, as_of), materialize(rows.select(RUN_ID).distinct()))
 
 
 def closing_report(store: Store, run_id: int, loaded_rows: int) -> DataFrame:
@@ -72,21 +66,11 @@ def closing_report(store: Store, run_id: int, loaded_rows: int) -> DataFrame:
     )
 
 
-def merge_valid(store: Store, rows: DataFrame, as_of: date) -> int:
-    """Deduplicate ``rows`` and merge the valid ones, without quarantine or run log."""
-    feed = store.feed
-    valid = deduplicate(rows.select(*feed.columns), feed).where(Rules(feed, as_of).is_valid)
-    if not store.cleaned.exists():
-        return merge(store.cleaned, valid, feed)
-    # Finding the stored rows to compare with reads the batch two more times.
-    with cached(valid):
-        return merge(store.cleaned, valid, feed)
-
-
 def rebuild(store: Store, as_of: date) -> int:
     """Fill the cleaned table from the archive, as after losing it. The archive is only read."""
     spark, feed = store.spark, store.feed
     files = landing.inspect_headers(landing.csv_files(spark, store.archive), feed)
-    rejected = materialize(files.where(~F.col(ACCEPTED)).select(FILE_NAME))
-    rows = landing.read_rows(spark, store.archive, feed).join(rejected, FILE_NAME, "left_anti")
-    return merge_valid(store, rows, as_of)
+    rows = landing.read_rows(spark, store.archive, feed)
+    with temporary_table(files.where(~F.col(ACCEPTED)).select(FILE_NAME)) as rejected:
+        accepted = look_up(rows, rejected, [FILE_NAME], "left_anti")
+        return merge_valid(store.cleaned, accepted, Rules(feed, as_of))

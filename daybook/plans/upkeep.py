@@ -50,7 +50,7 @@ def compact(table: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     # One row per day folder, so the calendar bounds their number.
     sizes = dict(fragmented.select(FOLDER, "bytes").collect())
     if sizes:
-        slots = fragmented.select(F.col(FOLDER).alias("_folder"), "_slots")
+        slots = F.broadcast(fragmented.select(F.col(FOLDER).alias("_folder"), "_slots"))
         folder = F.substring_index(FILE, "/", len(table.levels))
         rows = table.read_folders(sizes, with_file=True).join(slots, folder == F.col("_folder"))
         cores = table.spark.sparkContext.defaultParallelism

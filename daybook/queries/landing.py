@@ -7,7 +7,7 @@ from daybook.feed import RUN_ID, TRANSACTIONS
 from daybook.operators.columns import ACCEPTED, MISSING_COLUMNS
 from daybook.operators.duplicates import resent_deliveries
 from daybook.operators.quality import count_by_file
-from daybook.plans.ingest import Batch, ingest, recover_reordered, waiting_files
+from daybook.plans.ingest import Batch, ingest, processed_stage, recover_reordered, stage_landing
 from daybook.queries import sql
 from daybook.queries.recording import (
     Recording,
@@ -38,9 +38,8 @@ INGEST_LANDING_FILES_SQL = f"WITH {sql.LANDED} SELECT {sql.FIELDS} FROM landed"
 def ingest_landing_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage every data line of every CSV file as Parquet, damaged ones with nulls."""
     store = _landed(Recording(spark, sf_dir))
-    batch = Batch.of_run(store, 1)
-    ingest(batch, waiting_files(store, 1), check_headers=False)
-    return batch.stage.read().select(*TRANSACTIONS.columns)
+    stage_landing(store, run_id=1, check_headers=False)
+    return processed_stage(store).read().select(*TRANSACTIONS.columns)
 
 
 MALFORMED_LINES_SQL = f"""

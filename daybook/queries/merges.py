@@ -9,10 +9,9 @@ from daybook.operators.history import day_sizes, folder_changes
 from daybook.operators.key_screen import screen_keys
 from daybook.operators.layout import by_day, combine, to_stored_layout
 from daybook.plans.learning import learn_stored_keys
-from daybook.plans.merge import create_or_merge, merge_and_count, upsert
-from daybook.plans.runs import merge_valid
+from daybook.plans.merge import create_or_merge, merge_and_count, merge_valid, upsert
 from daybook.queries import sql
-from daybook.queries.recording import AS_OF_DAY, Recording, batch_rules
+from daybook.queries.recording import Recording, batch_rules
 from daybook.session import materialize
 
 DERIVE_PARTITION_COLUMNS_SQL = f"WITH {sql.STAGED} SELECT {sql.STORED_FIELDS} FROM staged"
@@ -97,10 +96,9 @@ GROUP BY transaction_date
 def partition_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load a batch with late rows and say which day folders it creates, extends or leaves."""
     recording = Recording(spark, sf_dir)
-    store = recording.store_with_history()
-    table = store.cleaned
+    table = recording.store_with_history().cleaned
     before = materialize(day_sizes(table.read(), table.day))
-    merge_valid(store, recording.batch(), AS_OF_DAY)
+    merge_valid(table, recording.batch(), batch_rules())
     return folder_changes(before, day_sizes(table.read(), table.day), table.day)
 
 
@@ -118,11 +116,11 @@ UNION ALL SELECT 2, old_rows + new_rows, 0, old_rows + new_rows FROM sizes
 def replay_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the same batch twice and show that the second load leaves the table as it was."""
     recording = Recording(spark, sf_dir)
-    store, batch = recording.store_with_history(), recording.batch()
-    sizes = [store.cleaned.read().count()]
+    table, batch = recording.store_with_history().cleaned, recording.batch()
+    sizes = [table.read().count()]
     for _ in range(2):
-        merge_valid(store, batch, AS_OF_DAY)
-        sizes.append(store.cleaned.read().count())
+        merge_valid(table, batch, batch_rules())
+        sizes.append(table.read().count())
     attempts = [(n, old, new - old, new) for n, (old, new) in enumerate(pairwise(sizes), start=1)]
     columns = "attempt int, rows_before bigint, rows_added bigint, rows_after bigint"
     return spark.createDataFrame(attempts, columns)

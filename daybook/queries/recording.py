@@ -129,7 +129,9 @@ def stream_deliveries(
         start().awaitTermination()
 
 
-def stream_rows(rows: DataFrame, store: Store, start: Callable[[DataFrame], StreamingQuery]) -> None:
+def stream_rows(
+    rows: DataFrame, store: Store, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
     """Deliver all ``rows`` in random waves, and run the stream to its end after each."""
     outbox, inbox = f"{store.root}/outbox", f"{store.root}/inbox"
     rows.withColumn("wave", F.floor(F.rand(0) * WAVES)).write.parquet(outbox, partitionBy="wave")

@@ -79,7 +79,7 @@ def manual_run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     recording = Recording(spark, sf_dir)
     store = recording.store_with_history()
     run = Run(1, AS_OF_DAY, run_date="20250525", source_path=sf_dir)
-    report = runs.closing_report(store, run.run_id, runs.run_staged(store, recording.batch(), run))
+    report = runs.closing_report(store, run.run_id, load(store, recording.batch(), run))
     counts = ["valid_count", "null_count", "negative_count", "stale_count"]
     return report.select("run_date", *counts, "loaded_rows", "table_rows")
 
@@ -173,7 +173,7 @@ def recover_blocked_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     store, staged = recording.store_with_history(), recording.staged()
     with contextlib.suppress(RunStoppedError):
         load(store, staged, runs.runs_found_in(staged, AS_OF_DAY), Policy.STRICT)
-    return rescue_stopped_runs(store, staged, AS_OF_DAY)
+    return rescue_stopped_runs(store, staged, AS_OF_DAY).read()
 
 
 REBUILD_FROM_ARCHIVE_SQL = f"""
@@ -226,5 +226,5 @@ def configured_feed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the same load on another feed, an ``events`` table, by changing only its settings."""
     recording = Recording(spark, sf_dir)
     store = recording.empty_store(EVENTS)
-    runs.run_staged(store, recording.table("events"), Run(1, date(2024, 1, 31), source_path=sf_dir))
+    load(store, recording.table("events"), Run(1, date(2024, 1, 31), source_path=sf_dir))
     return store.cleaned.read()

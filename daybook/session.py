@@ -9,12 +9,18 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.sources import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Results do not depend on these; they only make the jobs run well.
 RECOMMENDED_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
@@ -51,10 +57,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy outlives any executor, and its real size lets Spark choose joins well.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _copy(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed only within a block."""
+    with storage.temporary_folder(_shared_folder(rows.sparkSession)) as folder:
+        yield _copy(rows, f"{folder}/rows")
 
 
 @contextmanager
@@ -67,6 +77,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _copy(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

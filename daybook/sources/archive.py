@@ -1,35 +1,24 @@
 """The raw archive: every ingested file, unchanged, under its own name."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID
 from daybook.sources import storage
-from daybook.sources.files import FILE_NAME, PATH, join_path, move_files, sha256, spread_files
-from daybook.sources.landing import csv_files, run_folder
+from daybook.sources.files import FILE_NAME, PATH, join_path, sha256, spread_files
+from daybook.sources.landing import csv_files
 
 
 def archive_files(files: DataFrame, archive: str, retired: str) -> None:
-    """Move the listed files of one or more runs into ``archive``.
+    """Move the listed files of one or more runs into ``archive``, on the executors.
 
-    For each name the archive ends up with the delivery of the highest run. The deliveries that
-    this replaces are kept in ``retired``. They are moved first, so if the job stops, it can be
-    repeated on the files that are left.
+    The deliveries of a name, at most one per run, enter in the order of their runs. The one
+    that each replaces is kept in ``retired``. If the job stops, it can be repeated.
     """
     storage.make_folder(archive)
-    replaced = storage.dated_folder(retired)
-    name = F.col(FILE_NAME)
-    archived = join_path(archive, name)
-
-    # A name occurs at most once per run, which bounds the window.
-    is_latest = F.col(RUN_ID) == F.max(RUN_ID).over(Window.partitionBy(FILE_NAME))
-    files = spread_files(files, FILE_NAME).withColumn("is_latest", is_latest)
-    move_files(
-        files,
-        source=F.when(F.col("is_latest"), archived).otherwise(F.col(PATH)),
-        target=join_path(replaced, F.when(~F.col("is_latest"), run_folder()), name),
-    )
-    move_files(files.where("is_latest"), source=F.col(PATH), target=archived)
+    in_order = spread_files(files, FILE_NAME).sortWithinPartitions(RUN_ID)
+    moves = in_order.select(PATH, join_path(archive, F.col(FILE_NAME)))
+    moves.foreach(lambda pair: storage.replace(*pair, retired))
 
 
 def describe_archive(spark: SparkSession, archive: str) -> DataFrame:

@@ -106,7 +106,7 @@ class DayTable(Table):
         until ``recover`` has finished the exchange.
         """
         self._write(rows, f"{self._pending}/incoming", self.levels)
-        old_files.select(FILE).write.parquet(f"{self._pending}/outgoing")
+        old_files.select(FILE).write.parquet(f"{self._pending}/outgoing", mode="append")
         storage.publish(f"{self._pending}/ready")
         self.recover()
 

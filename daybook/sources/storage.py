@@ -1,8 +1,8 @@
 """Operations on single files and folders, for use both in a job and inside its tasks.
 
-Nothing here deletes or overwrites stored data. Every move may be repeated safely, so a task that
-is retried after its executor was lost does no harm. Like Spark's own commit protocol, this needs
-a file system that renames atomically, such as HDFS or a shared POSIX mount.
+Stored data is never deleted or overwritten. Every move may be repeated safely, so a task that is
+retried after its executor was lost does no harm. On HDFS and shared POSIX mounts a folder moves
+atomically. Object stores cannot rename, so there it moves file by file.
 """
 
 import codecs
@@ -12,6 +12,8 @@ import posixpath
 import re
 import sys
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -23,6 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<host>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 _CHUNK_BYTES = 1 << 20
+# Hadoop's schemes that Arrow knows under another name, and Arrow's names for object stores.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_OBJECT_STORES = ("s3", "gcs")
 
 _systems: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 
@@ -62,10 +67,15 @@ def move(source: str, target: str) -> None:
     (system, inner_source), (target_system, inner_target) = _resolve(source), _resolve(target)
     if not system.equals(target_system):
         raise ValueError(f"cannot move between file systems: {source} to {target}")
-    if exists(target) or not exists(source):
-        return
-    system.create_dir(posixpath.dirname(inner_target))
-    system.move(inner_source, inner_target)
+    kind = system.get_file_info(inner_source).type
+    if kind == arrow_fs.FileType.Directory and system.type_name in _OBJECT_STORES:
+        for info in system.get_file_info(arrow_fs.FileSelector(inner_source, recursive=True)):
+            if info.is_file:
+                below = info.path.removeprefix(inner_source)
+                move(source + below, target + below)
+    elif kind != arrow_fs.FileType.NotFound and not exists(target):
+        system.create_dir(posixpath.dirname(inner_target))
+        system.move(inner_source, inner_target)
 
 
 def dated_folder(parent: str) -> str:
@@ -78,6 +88,27 @@ def set_aside(path: str, retired: str) -> None:
     move(path, f"{dated_folder(retired)}/{posixpath.basename(path)}")
 
 
+def replace(source: str, target: str, retired: str) -> None:
+    """Move ``source`` to ``target`` after setting aside what is there, unless it has moved."""
+    if exists(source):
+        set_aside(target, retired)
+        move(source, target)
+
+
+@contextmanager
+def temporary_folder(parent: str) -> Iterator[str]:
+    """Make a new folder in ``parent``, and remove that folder at the end of the block."""
+    own_folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, inner = _resolve(own_folder)
+    system.create_dir(inner)
+    try:
+        yield own_folder
+    finally:
+        # After a failure, tasks that are being cancelled may still write here.
+        with suppress(OSError):
+            system.delete_dir(inner)
+
+
 def draft_of(path: str) -> str:
     """A new hidden path beside ``path``, to write to before renaming."""
     return f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
@@ -126,7 +157,7 @@ def _resolve(path: str) -> tuple[arrow_fs.FileSystem, str]:
     uri = _URI.fullmatch(path)
     if uri is None:
         return arrow_fs.LocalFileSystem(), path
-    root = f"{uri['scheme']}://{uri['host'] or ''}/"
+    root = f"{_SCHEMES.get(uri['scheme'], uri['scheme'])}://{uri['host'] or ''}/"
     if root not in _systems:
         _systems[root] = arrow_fs.FileSystem.from_uri(root)
     system, prefix = _systems[root]

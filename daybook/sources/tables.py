@@ -65,8 +65,7 @@ class Stage(Table):
         """
         draft = storage.draft_of(self.path)
         count = self._write(rows, draft)
-        storage.set_aside(self.path, self.retired)
-        storage.move(draft, self.path)
+        storage.replace(draft, self.path, self.retired)
         return count
 
 
@@ -84,7 +83,7 @@ class RunTable(Table):
     def replace(self, rows: DataFrame, runs: DataFrame) -> None:
         """Make ``rows`` the content of ``runs``, even of those that now have no rows."""
         if self.exists():
-            for (run_id,) in runs.select(RUN_ID).toLocalIterator():
+            for (run_id,) in runs.select(RUN_ID).collect():
                 storage.set_aside(self._folder(run_id), self.retired)
         levels = (RUN_ID, *self.split_by)
         self._write(rows.hint("rebalance", *levels), self.path, levels)

@@ -10,18 +10,18 @@ from daybook.feed import Feed, ddl
 
 
 def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
-    """A reader that takes up to ``max_files`` new files per batch, however old they are."""
-    # By default Spark ignores files that are a week older than the newest one.
-    reader = spark.readStream.option("maxFileAge", "365000d")
+    """A reader that takes up to ``max_files`` new files per batch."""
+    reader = spark.readStream
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
 def staged_stream(
     spark: SparkSession, folder: str, feed: Feed, max_files: int | None = None
 ) -> DataFrame:
-    """The typed rows of the Parquet files that arrive in or below ``folder``."""
+    """The typed rows of the Parquet files that arrive in or below ``folder``, however old."""
     reader = file_stream(spark, max_files).schema(ddl(feed.staged_columns))
-    return reader.parquet(folder, recursiveFileLookup=True)
+    # By default Spark ignores files that are a week older than the newest one.
+    return reader.option("maxFileAge", "365000d").parquet(folder, recursiveFileLookup=True)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:

@@ -28,7 +28,8 @@ from daybook.streaming.control import file_stream, for_each_batch
 
 log = logging.getLogger(__name__)
 
-_ARRIVAL_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_LANDED = "modificationTime"
+_ARRIVAL_COLUMNS = f"path string, {_LANDED} timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class Watch:
     Attributes:
         every: The time between batches. None takes what is waiting and then ends.
         max_files: About how many files a batch takes; the others wait for the next batch.
-        first_run_id: The run id of the stream's first batch. Later ones count up from it.
+        first_run_id: The run id of the stream's first batch. Each later batch, also one that
+            finds no file, counts up from it.
         retries: How often a run that fails is tried again.
         retry_delay: The wait before the first retry. It doubles with each further one.
     """
@@ -72,7 +74,7 @@ def start_loading(
     def attempt(run: Run, files: DataFrame) -> None:
         batch = Batch.of_run(store, run.run_id)
         if ingest(batch, files):
-            load_batch(batch, run.frame(store.spark), policy)
+            load_batch(batch, run, policy)
 
     def run_files(run_id: int, files: DataFrame) -> None:
         run = Run(run_id, as_of or today(), source_path=store.landing)
@@ -87,26 +89,36 @@ def start_loading(
 def _on_arrival(
     store: Store, watch: Watch, handle: Callable[[int, DataFrame], None]
 ) -> StreamingQuery:
-    """Call ``handle`` with a run id and that run's files whenever files have landed."""
+    """Call ``handle`` with a run id and the files that are due, once per batch."""
 
     def handle_batch(arrivals: DataFrame, batch_id: int) -> None:
-        # Spark never reports an empty file or a name that it has seen before. A batch therefore
-        # takes all files that had landed by the time of the newest one reported.
-        newest = arrivals.agg(F.max(F.unix_seconds("modificationTime"))).first()[0]
-        is_due = (F.unix_seconds("modified_at") <= F.lit(newest)) | (F.col("byte_count") == 0)
         run_id = watch.first_run_id + batch_id
-        handle(run_id, waiting_files(store, run_id).where(is_due))
+        files = waiting_files(store, run_id)
+        reported, newest = arrivals.agg(F.count(_LANDED), F.max(F.unix_millis(_LANDED))).first()
+        if reported == watch.max_files:
+            files = files.where(F.unix_millis("modified_at") <= newest)
+        handle(run_id, files)
 
     storage.make_folder(store.landing)
-    arrivals = (
-        file_stream(store.spark, watch.max_files)
+    arrivals = _arrivals(store, watch.max_files)
+    return for_each_batch(arrivals, handle_batch, store.checkpoint("landing"), watch.every)
+
+
+def _arrivals(store: Store, max_files: int | None) -> DataFrame:
+    """A stream with the time of each new file, and with one null per trigger.
+
+    Spark never reports an empty file, a name that it has seen before or a file that is a week
+    older than the newest. The null starts a batch all the same, which then finds such files.
+    """
+    files = (
+        file_stream(store.spark, max_files)
         .format("binaryFile")
         .schema(_ARRIVAL_COLUMNS)
-        .options(pathGlobFilter=f"*{CSV_SUFFIX}", ignoreMissingFiles=True)
+        .options(pathGlobFilter=f"*{CSV_SUFFIX}", ignoreMissingFiles=True, maxCachedFiles=0)
         .load(store.landing)
-        .select("modificationTime")
     )
-    return for_each_batch(arrivals, handle_batch, store.checkpoint("landing"), watch.every)
+    ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return files.select(_LANDED).union(ticks.select(F.lit(None)))
 
 
 def _retry(watch: Watch, attempt: Callable[[int], None]) -> None:

@@ -13,7 +13,7 @@ from daybook.functions.rules import Rules
 from daybook.operators.layout import with_year_and_month
 from daybook.operators.quality import rule_counts
 from daybook.plans.merge import stored_near
-from daybook.session import cached
+from daybook.session import temporary_table
 from daybook.sources.day_table import DayTable
 from daybook.sources.store import Store
 from daybook.sources.tables import BATCH_ID, Snapshots
@@ -60,15 +60,13 @@ def start_daily_totals(
     feed, totals = store.feed, daily_totals_table(store)
     counted = {name: feed.columns[name] for name in (*feed.key, feed.amount)}
     ledger = store.keyed_stage("daily_totals_ledger", {**counted, BATCH_ID: "bigint"})
-    changes = store.stage("daily_totals_changes", {**ledger.columns, _PREVIOUS: "double"})
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= totals.latest_batch():
             return
-        with cached(batch):
-            changes.replace(_new_or_lower(batch, batch_id, ledger, feed))
-        ledger.append(changes.read())
-        totals.publish(_adjust(totals.read(), changes.read(), feed), batch_id)
+        with temporary_table(_new_or_lower(batch, batch_id, ledger, feed)) as changes:
+            ledger.append(changes)
+            totals.publish(_adjust(totals.read(), changes, feed), batch_id)
 
     valid = stream.where(Rules(feed, as_of).is_valid)
     dated = valid.select(*counted, utc_day(feed.time).alias(ledger.day))

@@ -132,6 +132,7 @@ def _deliveries(rng: random.Random) -> pa.Table:
     often_sent = HEADER + body(150)
     reordered = 'transaction_date,"note, free",transaction_id,amount,product_id,customer_id,amount'
     quoted = ",".join(f'"{name}"' for name in HEADER.split(","))
+    spotless = f"{HEADER}\nT60,C1,P1,NaN,\nT61,C1,,0,1999-01-01\nT1,C1,P1,2,2025-05-20"
     files = [
         (1, "a.csv", often_sent),
         (2, "a.csv", often_sent),
@@ -152,7 +153,7 @@ def _deliveries(rng: random.Random) -> pa.Table:
         (3, "semicolons.csv", (HEADER + body(5)).replace(",", ";").replace('"', "")),
         (3, "reordered.csv", f'{reordered}\n2025-05-20,"a,b",T1,5,"P,1",C1,6\n{reordered}\n,\nx'),
         (1, "swapped.csv", "customer_id,transaction_id" + HEADER[26:] + body(20, "\r\n")),
-        (4, "spotless.csv", f"{HEADER}\nT60,C1,P1,NaN,\nT61,C1,,0,1999-01-01\nT1,C1,P1,2,2025-05-20"),
+        (4, "spotless.csv", spotless),
         (4, "header_only.csv", HEADER),
         (5, "later.csv", f"{HEADER}\nT61,C1,P9,3,1999-01-01"),
         (9, "unlisted.csv", f"{HEADER}\nT70,C1,P1,1,2025-05-20"),

@@ -49,6 +49,28 @@ def test_a_table_is_loaded_corrected_compacted_and_expired(store, command, tmp_p
     assert command("expire", "--as-of", "2028-01-01") == (0, {"expired_rows": 2})
 
 
+def test_the_steps_can_be_run_one_by_one(store, command):
+    assert command("ingest") == (0, {"file_count": 0})
+    land(store, "a.csv", HEADER, "T0,C1,P1,-5,2025-05-20")
+    _, first = command("ingest", "--run-id", 1)
+    status, report = command("check", first["staged"], "--policy", "gated", "--run-id", 1)
+    assert (status, report["negative_count"]) == (1, 1)
+
+    land(store, "a.csv", HEADER, "T1,C1,P1,5,2025-05-20")
+    _, second = command("ingest", "--run-id", 2)
+    assert second["staged"] == first["staged"]
+    assert [row["transaction_id"] for row in second["preview"]] == ["T1"]
+    assert command("check", second["staged"], "--policy", "gated", "--run-id", 2)[0] == 0
+    assert not store.cleaned.exists()
+    assert command("load", second["staged"], "--run-id", 2)[1]["loaded_rows"] == 1
+
+
+def test_a_ready_made_job_stores_its_result(command, awkward_recording, tmp_path, capsys):
+    assert cli.main(["job", "preview_rows", awkward_recording, str(tmp_path / "result")]) == 0
+    assert json.loads(capsys.readouterr().out)["row_count"] == 5
+    assert list(tmp_path.glob("result/*.parquet"))
+
+
 def test_a_batch_without_a_required_column_fails_the_command(store, command, tmp_path):
     staged(store.spark, sale()).drop("amount").write.parquet(str(tmp_path / "batch"))
     assert command("load", tmp_path / "batch") == (1, {})

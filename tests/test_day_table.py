@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from daybook import TRANSACTIONS, Rules
-from daybook.plans import merge as merge_module
+from daybook.operators import joins
 from daybook.plans.merge import create_or_merge, merge, merge_and_count, upsert
 from daybook.plans.upkeep import compact, expire
 from daybook.sources import day_table, storage
@@ -37,11 +37,11 @@ def data_files(table: DayTable) -> dict[str, bytes]:
     return files_below(table.path, "*.parquet")
 
 
-@pytest.mark.parametrize(("adaptive", "broadcast_limit"), [("true", 100), ("false", 0)])
+@pytest.mark.parametrize(("adaptive", "broadcast_limit"), [("true", 1600), ("false", 0)])
 def test_a_merge_adds_only_new_keys_and_touches_no_file(
     table, monkeypatch, adaptive, broadcast_limit
 ):
-    monkeypatch.setattr(merge_module, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     stored = [sale("T1"), sale(None, None, time=None)]
     late = [sale("T2", amount=9.0, time="2025-05-20 08:00"), sale("T2", amount=1.0)]
     with settings(table.spark, {"spark.sql.adaptive.enabled": adaptive}):

@@ -62,8 +62,8 @@ def test_keys_that_differ_in_any_way_stay_apart(spark):
 
 
 def test_only_a_later_run_with_a_usable_amount_corrects_a_fault(spark):
-    amounts = [(1, 3.0), (2, None), (2, 4.0), (3, math.nan), (4, 9.0), (4, 8.0), (5, 1.0), (6, -1.0)]
-    rows = staged(spark, *(sale(amount=amount, run=run) for run, amount in amounts))
+    amounts = {1: [3.0], 2: [None, 4.0], 3: [math.nan], 4: [9.0, 8.0], 5: [1.0], 6: [-1.0]}
+    rows = staged(spark, *(sale(amount=a, run=run) for run, each in amounts.items() for a in each))
     cases = track_corrections(rows, Rules(TRANSACTIONS, AS_OF))
     found = values(cases, "run_id", "corrected_run_id", "corrected_amount")
     assert found == [(2, 4, 8.0), (6, None, None)]

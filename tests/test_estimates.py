@@ -31,7 +31,7 @@ def test_distinct_estimates_are_within_five_percent(spark, folder):
         FROM staged_transactions GROUP BY ROLLUP (run_id)""",
         folder,
     )
-    result = {run: counts for run, *counts in rows_of(profiles.approx_distinct_counts(spark, folder))}
+    result = {run: rest for run, *rest in rows_of(profiles.approx_distinct_counts(spark, folder))}
 
     assert len(result) == len(exact)
     for run, row_count, *distinct in exact:
@@ -52,7 +52,8 @@ def test_quantile_estimates_are_amounts_of_nearly_the_right_rank(spark, folder):
         count, *estimates = result[run]
         assert count == len(amounts)
         for quantile, estimate in zip((0.01, 0.5, 0.99), estimates, strict=True):
-            first, last = bisect.bisect_left(amounts, estimate) + 1, bisect.bisect(amounts, estimate)
+            first = bisect.bisect_left(amounts, estimate) + 1
+            last = bisect.bisect(amounts, estimate)
             slack = 0.001 * count + 1
             assert first <= last
             assert first - slack <= quantile * count <= last + slack
@@ -67,7 +68,8 @@ def test_frequent_values_are_found_exactly_at_the_threshold(spark):
 
 def test_the_key_screen_misses_no_stored_key_and_passes_few_new_ones(spark, folder):
     _, exact = run_sql(
-        f"WITH {sql.STAGED} SELECT DISTINCT {sql.DAY_KEY}, {sql.is_stored('s')} FROM staged s", folder
+        f"WITH {sql.STAGED} SELECT DISTINCT {sql.DAY_KEY}, {sql.is_stored('s')} FROM staged s",
+        folder,
     )
     result = rows_of(merges.approx_stored_key_screen(spark, folder))
     answers = {row[:3]: row[3] for row in result}
@@ -85,7 +87,8 @@ def test_the_stored_key_summary_is_small_and_enough_to_screen_a_later_batch(stor
 
     assert sum(map(len, files_below(store.root, "*.parquet").values())) < 4 * 20_000
     summary = learning.stored_model(store, learning.STORED_KEYS)
-    assert set(values(screen_keys(history, TRANSACTIONS.day_key, summary), "maybe_stored")) == {True}
+    screened = screen_keys(history, TRANSACTIONS.day_key, summary)
+    assert set(values(screened, "maybe_stored")) == {True}
 
 
 def test_the_sample_holds_twenty_different_bad_rows_per_run_and_rule(spark, folder):
@@ -160,7 +163,8 @@ def test_unseen_products_fall_back_to_another_spelling_and_then_to_all_sales(sto
     model = learning.stored_model(store, learning.EXPECTED_AMOUNTS)
 
     unpriced = rows.withColumn("amount", F.lit(None).cast("double"))
-    assert dict(values(amounts.predict(unpriced, model), "product_id", "expected_amount")) == expected
+    predicted = values(amounts.predict(unpriced, model), "product_id", "expected_amount")
+    assert dict(predicted) == expected
     assert "error on 5 rows: 0.0, baseline 1.12" in caplog.text
     untrained = amounts.fit(history.limit(0))
     assert values(amounts.predict(rows, untrained), "expected_amount") == [None] * 5

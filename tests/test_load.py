@@ -7,16 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from daybook import (
-    MissingColumnsError,
-    Policy,
-    Run,
-    RunStoppedError,
-    Store,
-    run_landing,
-    run_staged,
-)
-from daybook.plans.load import load, store_deduplicated
+from daybook import MissingColumnsError, Policy, Run, RunStoppedError, Store, load, run_landing
+from daybook.plans.load import store_deduplicated
 from daybook.plans.runs import rebuild
 from daybook.queries.recording import Recording
 from daybook.sources.day_table import DayTable
@@ -83,7 +75,7 @@ def test_a_filtering_run_sets_bad_rows_aside_and_loads_the_rest(spark, tmp_path)
 
 
 def test_the_gate_saves_the_evidence_and_leaves_the_table_alone(store):
-    run_staged(store, staged(store.spark), RUN)
+    load(store, staged(store.spark), RUN)
     land(store, "dirty.csv", HEADER, *DIRTY_LINES)
 
     with pytest.raises(RunStoppedError) as stop:
@@ -92,7 +84,8 @@ def test_the_gate_saves_the_evidence_and_leaves_the_table_alone(store):
     assert stop.value.run_ids == [2]
     assert not store.cleaned.exists()
     assert set(values(store.quarantine.read(), "reason")) == {"negative_amount", "null_records"}
-    assert values(store.run_log.read(), "run_id", "status") == [(1, "partial_success"), (2, "failed")]
+    statuses = values(store.run_log.read(), "run_id", "status")
+    assert statuses == [(1, "partial_success"), (2, "failed")]
 
 
 def test_a_run_that_passes_the_gate_is_loaded_in_full(store):
@@ -113,22 +106,22 @@ def test_only_the_strict_policy_stops_at_a_bad_header(store, policy, loaded):
 
 @pytest.mark.parametrize(("policy", "loaded"), [(Policy.FILTER, 0), (Policy.RULES_FIRST, 1)])
 def test_a_negative_copy_costs_its_key_unless_rules_come_first(store, policy, loaded):
-    assert run_staged(store, staged(store.spark, sale(), sale(amount=-1.0)), RUN, policy) == loaded
+    assert load(store, staged(store.spark, sale(), sale(amount=-1.0)), RUN, policy) == loaded
     assert values(store.quarantine.read(), "amount") == [-1.0]
 
 
 def test_a_batch_without_a_required_column_writes_nothing(store):
     with pytest.raises(MissingColumnsError, match="amount"):
-        run_staged(store, staged(store.spark, sale()).drop("amount"), RUN)
+        load(store, staged(store.spark, sale()).drop("amount"), RUN)
     assert not Path(store.root).exists()
 
 
 def test_repeating_a_run_replaces_only_its_own_records(store):
     bad = staged(store.spark, sale(amount=None))
-    run_staged(store, bad, RUN)
-    run_staged(store, bad, Run(2, AS_OF))
+    load(store, bad, RUN)
+    load(store, bad, Run(2, AS_OF))
 
-    run_staged(store, staged(store.spark, sale()), dataclasses.replace(RUN, attempt=2))
+    load(store, staged(store.spark, sale()), dataclasses.replace(RUN, attempt=2))
 
     assert values(store.quarantine.read(), "run_id") == [2]
     assert values(store.run_log.read(), "run_id", "attempt", "null_count") == [(1, 2, 0), (2, 1, 1)]
@@ -144,10 +137,10 @@ def test_a_run_that_stopped_within_its_load_is_finished_by_a_retry(store, monkey
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DayTable, "append", append_one_and_stop)
-        run_staged(store, rows, RUN)
+        load(store, rows, RUN)
     assert store.run_log.read().isEmpty()
 
-    assert run_staged(store, rows, RUN) == 1
+    assert load(store, rows, RUN) == 1
     assert values(store.cleaned.read(), "transaction_id") == ["T1", "T2"]
     assert (store.quarantine.read().count(), store.run_log.read().count()) == (1, 1)
 
@@ -179,7 +172,7 @@ def test_a_lost_table_is_rebuilt_from_the_unchanged_archive(store, tmp_path):
 
 def test_the_age_limit_counts_days_and_ignores_the_label(store):
     rows = staged(store.spark, sale("T1", time="2022-03-01"), sale("T2", time="2022-03-02"))
-    run_staged(store, rows, Run(1, date(2024, 3, 1), run_date="19990101"))
+    load(store, rows, Run(1, date(2024, 3, 1), run_date="19990101"))
     assert values(store.cleaned.read(), "transaction_id") == ["T2"]
 
 

@@ -2,22 +2,10 @@
 
 import pytest
 
-from daybook.queries import (
-    duplicates,
-    history,
-    landing,
-    merges,
-    profiles,
-    quality,
-    reconciliation,
-    runs,
-    sql,
-    streams,
-)
+from daybook.queries import sql, streams
+from daybook.queries.catalog import MODULES
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
-MODULES = (landing, duplicates, quality, profiles, merges, reconciliation, history, runs, streams)
-
 STATED_JOBS = [
     pytest.param(getattr(module, name.removesuffix("_SQL").lower()), text, id=name[:-4].lower())
     for module in MODULES

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook import TRANSACTIONS
+from daybook.operators import joins, skew
 from daybook.operators.dedup import deduplicate
 from daybook.operators.layout import by_day
 from daybook.operators.reconcile import row_outcomes
@@ -13,10 +14,15 @@ from daybook.plans import merge
 from daybook.queries import quality
 from daybook.queries.reconciliation import ROW_DISPOSITION_SQL
 from daybook.queries.recording import Recording, batch_rules
-from tests.support import assert_matches_sql, sale, settings, staged, values
-
-# Plans as they would be for inputs too large to broadcast or to coalesce.
-LARGE_INPUT = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+from tests.support import (
+    LARGE_INPUT,
+    assert_matches_sql,
+    largest_share,
+    sale,
+    settings,
+    staged,
+    values,
+)
 
 
 @pytest.fixture
@@ -28,12 +34,6 @@ def plan_of(capsys):
     return explain
 
 
-def largest_share(frame: DataFrame) -> float:
-    """The share of the rows that the fullest partition holds."""
-    sizes = frame.rdd.glom().map(len).collect()
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize(
     ("job", "pushed"),
     [
@@ -68,7 +68,7 @@ def test_a_merge_reads_the_keys_of_its_own_days_only(store, plan_of):
 def test_a_large_batch_is_not_broadcast_and_is_shuffled_once(store, plan_of, monkeypatch):
     batch = staged(store.spark, sale("T1"), sale("T2"))
     merge.merge(store.cleaned, batch, TRANSACTIONS)
-    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 16)
 
     with settings(store.spark, LARGE_INPUT):
         plan = plan_of(merge.new_rows(store.cleaned, batch, TRANSACTIONS))
@@ -85,15 +85,17 @@ def test_a_group_with_all_rows_gets_its_minimum_without_meeting_in_one_task(spar
 
 
 def test_the_copies_of_one_row_are_explained_by_many_tasks(store):
-    rows = staged(store.spark, *[sale()] * 4000).repartition(64)
+    rows = staged(store.spark, *[sale()] * 8000).repartition(64)
     with settings(store.spark, LARGE_INPUT):
-        outcomes = row_outcomes(rows, store.cleaned.read(), batch_rules(), crowded_rows=1000)
-        assert values(outcomes, "outcome") == ["duplicate"] * 3999 + ["loaded"]
+        outcomes = row_outcomes(rows, store.cleaned.read(), batch_rules())
+        assert values(outcomes, "outcome") == ["duplicate"] * 7999 + ["loaded"]
         assert largest_share(outcomes) < 0.3
 
 
-def test_crowded_keys_get_the_same_outcomes_as_ordinary_ones(spark, awkward_recording):
+def test_crowded_keys_get_the_same_outcomes_as_ordinary_ones(spark, awkward_recording, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_CROWDED_ROWS", 3)
     recording = Recording(spark, awkward_recording)
     rows = recording.staged().repartition(5)
-    outcomes = row_outcomes(rows, recording.history(), batch_rules(), crowded_rows=3)
+    with settings(spark, {"spark.sql.shuffle.partitions": "250"}):
+        outcomes = row_outcomes(rows, recording.history(), batch_rules())
     assert_matches_sql(outcomes, ROW_DISPOSITION_SQL, awkward_recording)

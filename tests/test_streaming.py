@@ -58,6 +58,17 @@ def test_every_delivery_is_ingested_once_however_old_and_whatever_its_name(store
     assert not files_below(store.landing)
 
 
+@pytest.mark.parametrize(("name", "age"), [("a.csv", 0), ("ancient.csv", 10**9)])
+def test_a_resent_or_very_old_file_does_not_wait_for_another_arrival(store, name, age):
+    land(store, "a.csv", HEADER, line("T1"))
+    landing.start_ingesting(store, DRAIN).awaitTermination()
+
+    os.utime(land(store, name, HEADER, line("T2")), (0, time.time() - age))
+    landing.start_ingesting(store, DRAIN).awaitTermination()
+
+    assert values(staged_rows(store), "transaction_id") == ["T1", "T2"]
+
+
 def test_a_batch_that_was_cut_off_after_archiving_is_not_ingested_again(store, monkeypatch):
     land(store, "a.csv", HEADER, line("T1"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -82,7 +93,8 @@ def test_the_timed_gate_retries_a_bad_batch_twice_and_goes_on(store, monkeypatch
     watch = Watch(every=timedelta(milliseconds=200), max_files=1)
     stream = start_loading(store, watch, Policy.GATED, AS_OF)
     try:
-        stream.processAllAvailable()
+        while len(stream.recentProgress) < 2:
+            stream.awaitTermination(1)
     finally:
         stream.stop()
 
