@@ -101,25 +101,22 @@ def resent_deliveries(deliveries: DataFrame) -> DataFrame:
             (F.col("content") == "").alias("is_empty"),
         )
     )
-    place = F.col("place")
-    files = with_group_min(files, ["digest"], "file_id", place, "first_content")
-
-    # A name occurs at most once per run, which bounds these windows.
-    first_name = F.min(place).over(Window.partitionBy("file_name"))
-    first_both = F.min(place).over(Window.partitionBy("file_name", "digest"))
-    files = files.withColumn("first_name", first_name).withColumn("first_both", first_both)
-
-    firsts = {
-        "repeat": F.col("first_both"),
-        "renamed": F.when(~F.col("is_empty"), F.col("first_content")),
-        "changed": F.col("first_name"),
+    traits = {
+        "repeat": F.concat("digest", "file_name"),
+        "renamed": F.when(~F.col("is_empty"), F.col("digest")),
+        "changed": F.col("file_name"),
     }
-    matches = (
-        F.when(
-            first < place,
-            F.struct(F.lit(kind).alias("kind"), first["file_id"].alias("earlier_file_id")),
+    each = (
+        F.struct(F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), trait.alias("trait"))
+        for rank, (kind, trait) in enumerate(traits.items())
+    )
+    per_trait = files.select("*", F.inline(F.array(*each))).dropna(subset=["trait"])
+    firsts = with_group_min(per_trait, ["rank", "trait"], "file_id", F.col("place"), "first")
+    return (
+        firsts.where(F.col("first") < F.col("place"))
+        .groupBy("file_id", "file_name")
+        .agg(
+            F.min_by("kind", "rank").alias("kind"),
+            F.min_by("first.file_id", "rank").alias("earlier_file_id"),
         )
-        for kind, first in firsts.items()
     )
-    matched = files.withColumn("match", F.coalesce(*matches)).where(F.col("match").isNotNull())
-    return matched.select("file_id", "file_name", "match.*")

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from daybook.functions.keys import key_hash
 from daybook.operators.columns import conform
@@ -20,13 +21,15 @@ def fits_broadcast(side: DataFrame) -> bool:
 
     Measuring evaluates ``side``, which should therefore be stored or cheap to compute.
     """
-    texts = (name for name, kind in side.dtypes if kind == "string")
-    fields = F.lit(_BYTES_PER_FIELD * (len(side.columns) + 1))
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fields)
-    (size,) = side.agg(F.sum(row_bytes)).first()
+    (size,) = side.agg(F.sum(_bytes(F.struct("*"), side.schema))).first()
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """``side``, marked for broadcast if it fits. This is for joins in which no key is crowded."""
+    return F.broadcast(side) if fits_broadcast(side) else side
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     """Leave out, within their scan, ``rows`` whose key is not among the ``count`` wanted rows.
 
@@ -62,3 +65,18 @@ def look_up(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner"
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     return salted_join(rows, table, on, how)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how much room a value takes in a broadcast row."""
+    slot = F.lit(_BYTES_PER_FIELD)
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum(_bytes(value[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            content = F.reduce(value, slot, lambda size, item: size + _bytes(item, kind.elementType))
+        case _:
+            return slot
+    return slot + F.zeroifnull(content)

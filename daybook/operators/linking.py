@@ -1,151 +1,119 @@
 """Grouping records that were retried under new ids, over chains of any length.
 
 This is connected components. Records that share a row's content are linked to the lowest id
-among them, never pairwise. Each task then collapses the links that it holds, which finishes every
-owner whose links fit in one task. The links of larger owners go through alternating large-star
-and small-star steps (Kiveris et al., 2014), of which a chain needs logarithmically many.
+among them, never pairwise. The links are cut into tasks of a fixed size, and each task labels
+the parts of groups that it sees. Parts that meet in an id are then linked in turn, and so on until
+one task is enough. Labels are drawn by lot, so each level is expected to leave at most three
+quarters of the ids, whatever the shape of the groups (Bögeholz, Brand and Todor, 2020).
 """
 
-import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.feed import Feed
 from daybook.functions.amounts import is_finite
 from daybook.operators.joins import look_up
-from daybook.operators.skew import with_group_min
 from daybook.session import materialize
 
-LINKS_PER_CHUNK = 1_000_000
+LINKS_PER_TASK = 250_000
 
 
 def link_retries(
-    rows: DataFrame, feed: Feed, owner: str, record_id: str, links_per_chunk: int = LINKS_PER_CHUNK
+    rows: DataFrame, feed: Feed, owner: str, record_id: str, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
     """One row per record that is linked to another, with ``group_id`` and ``group_size``.
 
     Two records of an owner are linked if a row of each agrees in everything but ``record_id``.
     A group is named after its lowest id. Rows with a null or a non-finite amount link nothing.
-    ``links_per_chunk`` bounds what a task holds in memory and does not change the result.
+    ``links_per_task`` bounds what a task holds in memory and does not change the result.
     """
     complete = rows.dropna(subset=list(feed.columns)).where(is_finite(F.col(feed.amount)))
     content = [name for name in feed.columns if name != record_id]
-    links = _links(complete, content, owner, record_id)
-    stars = _to_stars(_collapse_in_tasks(links, links_per_chunk))
-
-    groups = materialize(stars.groupBy("owner", "parent").agg(F.count("*").alias("leaves")))
-    members = look_up(stars, groups, ["owner", "parent"])
-    return members.unionByName(groups.withColumn("child", F.col("parent"))).select(
-        F.col("owner").alias(owner),
-        F.col("child").alias(record_id),
-        F.col("parent").alias("group_id"),
-        (F.col("leaves") + 1).alias("group_size"),
+    members = _label(_links(complete, content, owner, record_id), links_per_task)
+    groups = members.groupBy("owner", "label").agg(
+        F.min("id").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return look_up(members, materialize(groups), ["owner", "label"]).select(
+        F.col("owner").alias(owner), F.col("id").alias(record_id), "group_id", "group_size"
     )
 
 
 def _links(rows: DataFrame, content: list[str], owner: str, record_id: str) -> DataFrame:
-    """Links ``(owner, child, parent)``, with ``parent < child`` here and in every later step."""
+    """Links ``(owner, hub, id)`` from the lowest id of each shared content to all of its ids."""
     shared = materialize(
         rows.groupBy(F.hash(*content), *content)
-        .agg(F.min(record_id).alias("parent"), F.max(record_id).alias("last"))
-        .where(F.col("parent") != F.col("last"))
-        .select(*content, "parent")
+        .agg(F.min(record_id).alias("hub"), F.max(record_id).alias("last"))
+        .where(F.col("hub") != F.col("last"))
+        .select(*content, "hub")
     )
-    return (
-        look_up(rows, shared, content)
-        .select(F.col(owner).alias("owner"), F.col(record_id).alias("child"), "parent")
-        .where(F.col("child") != F.col("parent"))
-        .distinct()
+    return look_up(rows, shared, content).select(
+        F.col(owner).alias("owner"), "hub", F.col(record_id).alias("id")
     )
 
 
-def _collapse_in_tasks(links: DataFrame, links_per_chunk: int) -> DataFrame:
-    """Replace each chunk of links by links to the lowest id that is reachable within it."""
-
-    def collapse(chunk: pa.Table) -> pa.Table:
-        ids = pa.chunked_array(chunk["child"].chunks + chunk["parent"].chunks)
-        owners = pa.chunked_array(chunk["owner"].chunks * 2)
-        owner_rank, id_rank = (pc.rank(c, tiebreaker="dense").to_numpy() for c in (owners, ids))
-        codes = owner_rank * np.uint64(len(ids) + 1) + id_rank
-        _, position, ends = np.unique(codes, return_index=True, return_inverse=True)
-        children, parents = np.split(ends, 2)
-
-        root = np.arange(len(position))
-        while (root[children] != root[parents]).any():
-            pairs = np.sort([root[children], root[parents]], axis=0)
-            np.minimum.at(root, pairs[1], pairs[0])
-            while (root != root[root]).any():
-                root = root[root]
-
-        is_leaf = root != np.arange(len(root))
-        leaf, lowest = position[is_leaf], position[root[is_leaf]]
-        return pa.table([owners.take(leaf), ids.take(leaf), ids.take(lowest)], schema=chunk.schema)
-
-    def collapse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, links_per_chunk):
-                held.append(batch.slice(start, links_per_chunk))
-                size += held[-1].num_rows
-                if size >= links_per_chunk:
-                    yield from collapse(pa.Table.from_batches(held)).to_batches()
-                    held, size = [], 0
-        if held:
-            yield from collapse(pa.Table.from_batches(held)).to_batches()
-
-    by_owner = links.hint("rebalance", "owner").sortWithinPartitions("owner")
-    return by_owner.mapInArrow(collapse_chunks, links.schema)
-
-
-def _to_stars(links: DataFrame) -> DataFrame:
-    """Reshape links until each child points at the lowest id of its group."""
-    finished = []
-    while True:
-        links = materialize(links)
-        open_owners = materialize(_owners_without_stars(links))
-        if open_owners.isEmpty():
-            return functools.reduce(DataFrame.unionByName, finished, links)
-        finished.append(links.join(open_owners, "owner", "left_anti"))
-        links = _small_star(materialize(_large_star(links.join(open_owners, "owner", "left_semi"))))
-
-
-def _owners_without_stars(links: DataFrame) -> DataFrame:
-    """The owners with a child that has a second parent or children of its own."""
-    return (
-        _neighbours(links)
-        .groupBy("owner", "node")
-        .agg(F.count("*").alias("degree"), F.bool_or(F.col("other") < F.col("node")).alias("child"))
-        .where(F.col("child") & (F.col("degree") > 1))
-        .select("owner")
-        .distinct()
+def _label(links: DataFrame, links_per_task: int, level: int = 0) -> DataFrame:
+    """A stored table ``(owner, id, label)`` in which connected ids share their label."""
+    links = materialize(links.where(F.col("hub") != F.col("id")).distinct())
+    tasks = math.ceil(links.count() / links_per_task)
+    if tasks <= 1:
+        return materialize(_label_within_tasks(links.coalesce(1), level))
+
+    # Ranges keep the links of an ordinary owner together, and split a large owner or group.
+    parts = _label_within_tasks(links.repartitionByRange(tasks, *links.columns), level)
+    # An id has at most one row per task, and a part lies in one task, which bounds the windows.
+    by_id = Window.partitionBy("owner", "id").orderBy(_lot("label", level), "label")
+    by_part = Window.partitionBy("owner", "part", "task")
+    chosen = materialize(
+        parts.withColumns({"part": F.col("label"), "task": F.spark_partition_id()}).withColumns(
+            {"label": F.first("label").over(by_id), "rank": F.row_number().over(by_id)}
+        )
+    )
+    bridges = chosen.select(
+        "owner", F.min("label").over(by_part).alias("hub"), F.col("label").alias("id")
     )
+    merged = _label(bridges, links_per_task, level + 1).toDF("owner", "label", "merged")
+    members = look_up(chosen.where(F.col("rank") == 1), merged, ["owner", "label"], "left")
+    return materialize(members.select("owner", "id", F.coalesce("merged", "label").alias("label")))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point the higher neighbours of each id at the lowest id in its neighbourhood."""
-    node, other = F.col("node"), F.col("other")
-    around = with_group_min(_neighbours(links), ["owner", "node"], "other", other, "lowest")
-    return (
-        around.where(other > node)
-        .select("owner", other.alias("child"), F.least(node, "lowest").alias("parent"))
-        .distinct()
-    )
+def _lot(name: str, level: int) -> Column:
+    return F.xxhash64(F.lit(level), name)
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Point each id, and its other parents, at its lowest parent."""
-    parent, lowest = F.col("parent"), F.col("lowest")
-    around = with_group_min(links, ["owner", "child"], "parent", parent, "lowest")
-    child = F.when(parent == lowest, F.col("child")).otherwise(parent)
-    return around.select("owner", child.alias("child"), lowest.alias("parent")).distinct()
+def _label_within_tasks(links: DataFrame, level: int) -> DataFrame:
+    """Label each id with the one that has the lowest lot among those its task connects it to."""
 
+    # Nested functions travel with the task, so executors need not have the package installed.
+    def numbered(values: pa.ChunkedArray) -> np.ndarray:
+        return values.combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
 
-def _neighbours(links: DataFrame) -> DataFrame:
-    """Each link seen from both of its ends."""
-    both_ways = F.stack(F.lit(2), "child", "parent", "parent", "child")
-    return links.select("owner", both_ways.alias("node", "other"))
+    def lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        root = np.arange(count)
+        while (root[left] != root[right]).any():
+            lower, higher = np.sort([root[left], root[right]], axis=0)
+            np.minimum.at(root, higher, lower)
+            while (root != root[root]).any():
+                root = root[root]
+        return root
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        ends = pa.Table.from_batches(held)
+        codes = numbered(ends["owner"]) * len(ends) + numbered(ends["id"])
+        _, first_end, node_of_end = np.unique(codes, return_index=True, return_inverse=True)
+        by_lot = np.argsort(ends["lot"].to_numpy()[first_end])
+        nodes = ends.select(["owner", "id"]).take(first_end[by_lot])
+        place = np.argsort(by_lot)[node_of_end]
+        root = lowest_connected(len(nodes), place[0::2], place[1::2])
+        yield from nodes.append_column("label", nodes["id"].take(root)).to_batches()
+
+    # The two ends of a link are consecutive rows.
+    ends = links.select("owner", F.explode(F.array("hub", "id")).alias("id"))
+    labelled = ends.withColumn("label", F.col("id")).schema
+    return ends.withColumn("lot", _lot("id", level)).mapInArrow(label, labelled)

@@ -10,6 +10,7 @@ from daybook.feed import RUN_ID
 from daybook.functions.lines import header_names, raw_fields
 from daybook.operators.columns import ACCEPTED, HEADER, MISSING_COLUMNS
 from daybook.operators.joins import look_up
+from daybook.session import meanwhile
 from daybook.sources import landing, storage
 from daybook.sources.archive import archive_files
 from daybook.sources.files import FILE_NAME, PATH, join_path, move_files, spread_files
@@ -129,11 +130,14 @@ def _stage(batch: Batch, check_headers: bool) -> None:
     accepted, rejected = batch.holding(True), batch.holding(False)
     move_files(spread_files(manifest, FILE_NAME), F.col(PATH), _held_path(batch, check_headers))
 
-    if storage.exists(rejected):
-        runs = manifest.select(RUN_ID).distinct()
-        store.rejected_files.replace(landing.read_lines(store.spark, rejected), runs)
+    def set_rejected_aside() -> None:
+        if storage.exists(rejected):
+            runs = manifest.select(RUN_ID).distinct()
+            store.rejected_files.replace(landing.read_lines(store.spark, rejected), runs)
+
     storage.make_folder(accepted)
-    count = batch.stage.replace(landing.read_rows_by_run(store.spark, accepted, store.feed))
+    with meanwhile(store.spark, set_rejected_aside):
+        count = batch.stage.replace(landing.read_rows_by_run(store.spark, accepted, store.feed))
     log.info("staged %d rows in %s", count, batch.stage.path)
 
 

@@ -7,7 +7,7 @@ the same result as running them in the order of their ids, and the stored days a
 import enum
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from daybook.operators.dedup import deduplicate
 from daybook.operators.joins import look_up
 from daybook.operators.quality import offenders
 from daybook.plans.merge import merge, new_rows
-from daybook.session import cached, temporary_table
+from daybook.session import cached, meanwhile, temporary_table
 from daybook.sources.store import Store
 from daybook.sources.tables import Stage
 
@@ -88,25 +88,24 @@ def load(
         MissingColumnsError: ``rows`` lacks a required column; nothing was written.
         RunStoppedError: Some runs were stopped; all others were loaded.
     """
-    rows, runs = assign_runs(rows, runs, store.feed)
-    with _checked(store, rows, runs, policy, files) as (kept, run_log):
+    with _audited(store, rows, runs, policy, files) as (kept, stopped):
         if policy.is_gated:
-            stopped = sorted(run_id for (run_id,) in stopped_runs(run_log).collect())
             loadable = kept.where(~F.col(RUN_ID).isin(stopped))
         else:
-            stopped, loadable = [], kept.where(_rules_by_run(store.feed).is_valid)
+            loadable = kept.where(_rules_by_run(store.feed).is_valid)
         added = merge(store.cleaned, loadable, store.feed, by_run=True)
-        store.run_log.replace(run_log, runs)
     if stopped:
         raise RunStoppedError(stopped)
     return added
 
 
-def check(store: Store, rows: DataFrame, runs: Runs, policy: Policy = Policy.FILTER) -> None:
-    """Write the quarantine and the run log as ``load`` would, and leave the table alone."""
-    rows, runs = assign_runs(rows, runs, store.feed)
-    with _checked(store, rows, runs, policy, None) as (_, run_log):
-        store.run_log.replace(run_log, runs)
+def check(store: Store, rows: DataFrame, runs: Runs, policy: Policy = Policy.FILTER) -> list[int]:
+    """Write the quarantine and the run log as ``load`` would, and leave the table alone.
+
+    Returns the ids of the runs that ``load`` would stop.
+    """
+    with _audited(store, rows, runs, policy, None) as (_, stopped):
+        return stopped
 
 
 def audit(
@@ -155,16 +154,24 @@ def rescue_stopped_runs(store: Store, rows: DataFrame, as_of: date) -> Stage:
 
 
 @contextmanager
-def _checked(
-    store: Store, rows: DataFrame, runs: DataFrame, policy: Policy, files: DataFrame | None
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Deduplicate once, save the quarantine, and offer the kept rows and the runs' log rows."""
+def _audited(
+    store: Store, rows: DataFrame, runs: Runs, policy: Policy, files: DataFrame | None
+) -> Iterator[tuple[DataFrame, list[int]]]:
+    """Deduplicate once, save the quarantine, and offer the kept rows and the stopped runs' ids.
+
+    The run log is written last, and only if the block succeeds, so it lists finished runs only.
+    """
+    rows, runs = assign_runs(rows, runs, store.feed)
     rules = _rules_by_run(store.feed)
-    with temporary_table(_kept(rows, store.feed, policy)) as kept:
+    with ExitStack() as held:
+        kept = held.enter_context(temporary_table(_kept(rows, store.feed, policy)))
         bad = offenders(kept, rules, GATE_REASONS if policy.is_gated else ALL_REASONS)
-        store.quarantine.replace(bad, runs)
-        with cached(summarize_runs(kept, runs, rules, files, policy.stops())) as run_log:
-            yield kept, run_log
+        with meanwhile(store.spark, lambda: store.quarantine.replace(bad, runs)):
+            summary = summarize_runs(kept, runs, rules, files, policy.stops())
+            run_log = held.enter_context(cached(summary))
+            stopped = sorted(run_id for (run_id,) in stopped_runs(run_log).collect())
+        yield kept, stopped
+        store.run_log.replace(run_log, runs)
 
 
 def _kept(rows: DataFrame, feed: Feed, policy: Policy) -> DataFrame:

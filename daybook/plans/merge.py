@@ -10,10 +10,10 @@ from daybook.feed import RUN_ID, Feed
 from daybook.functions.keys import PACKED_KEY, packed_key
 from daybook.functions.rules import Rules, any_of
 from daybook.operators.dedup import deduplicate, keep_first
-from daybook.operators.joins import look_up, narrow_to
+from daybook.operators.joins import broadcast_if_small, narrow_to
 from daybook.operators.layout import TIME, by_day, to_stored_layout, with_year_and_month
 from daybook.session import temporary_table
-from daybook.sources.day_table import FILE, DayTable
+from daybook.sources.day_table import FILE_ID, DayTable
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +24,10 @@ def stored_near(table: DayTable, rows: DataFrame, with_file: bool = False) -> Da
     Only the folders of the batch's days are read. A small batch also screens the stored rows
     by key hash within the scan, so that a large day is not shuffled for a few late rows.
     """
-    rows_per_day = _rows_per_day(rows, table.day) if table.exists() else {}
-    stored = table.read_days(rows_per_day, with_file)
+    if not table.exists():
+        return table.read_folders([], with_file)
+    rows_per_day = _rows_per_day(rows, table.day)
+    stored = table.read_folders(table.folders_of(rows_per_day), with_file)
     return narrow_to(stored, rows, table.key, sum(rows_per_day.values()))
 
 
@@ -110,15 +112,18 @@ def upsert(table: DayTable, rows: DataFrame, rules: Rules) -> int:
     """
     table.recover()
     with temporary_table(_changes(table, rows, rules)) as changes:
-        updates = changes.where(F.col(FILE).isNotNull())
-        old_files = updates.select(FILE).distinct()
-        same_days = table.read_days(_rows_per_day(updates, table.day), with_file=True)
+        updates = changes.where(F.col(FILE_ID).isNotNull())
+        folders = table.folders_of(_rows_per_day(updates, table.day))
+        touched = broadcast_if_small(updates.select(FILE_ID).distinct())
+        replaced = broadcast_if_small(updates.select(*packed_key(table.key)))
         unchanged = (
-            look_up(same_days, old_files, [FILE], "left_semi")
+            table.read_folders(folders, with_file=True)
+            .join(touched, FILE_ID, "left_semi")
             .select("*", *packed_key(table.key))
-            .join(updates.select(*packed_key(table.key)), PACKED_KEY, "left_anti")
+            .join(replaced, PACKED_KEY, "left_anti")
             .select(changes.columns)
         )
+        old_files = table.files(folders).join(touched, FILE_ID, "left_semi")
         table.rewrite(table.spread(changes.unionByName(unchanged)), old_files)
         return changes.count()
 
@@ -133,7 +138,7 @@ def _changes(table: DayTable, rows: DataFrame, rules: Rules) -> DataFrame:
     newest = keep_first(ranked, table.key, [*ranks, *feed.payload])
 
     year, month, _ = table.levels
-    old = F.struct(*feed.payload, year, month, FILE).alias("old")
+    old = F.struct(*feed.payload, year, month, FILE_ID).alias("old")
     stored = stored_near(table, valid, with_file=True).select(*packed_key(table.key), old)
     is_new = F.col("old").isNull()
     differs = any_of(~F.col(name).eqNullSafe(F.col("old")[name]) for name in feed.payload)
@@ -143,7 +148,7 @@ def _changes(table: DayTable, rows: DataFrame, rules: Rules) -> DataFrame:
         .join(stored, PACKED_KEY, "left")
         .where(is_new | differs)
         .withColumns(same_folder)
-        .select(*table.columns, F.col("old")[FILE].alias(FILE))
+        .select(*table.columns, F.col("old")[FILE_ID].alias(FILE_ID))
     )
 
 

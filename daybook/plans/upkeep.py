@@ -7,9 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.keys import key_hash
+from daybook.functions.keys import PACKED_KEY, key_hash, packed_key
+from daybook.operators.joins import look_up
+from daybook.session import materialize
 from daybook.sources import storage
-from daybook.sources.day_table import FILE, DayTable
+from daybook.sources.day_table import DayTable
 from daybook.sources.files import FOLDER
 
 log = logging.getLogger(__name__)
@@ -40,9 +42,10 @@ def compact(table: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     a small one becomes a single file. Returns ``files_before`` and ``files_after`` per day.
     """
     table.recover()
-    before = table.files()
+    folders = table.day_folders()
+    before = materialize(table.files(folders))
     fragmented = (
-        before.groupBy(FOLDER)
+        before.groupBy(FOLDER, table.day)
         .agg(F.count("*").alias("files"), F.sum("byte_count").alias("bytes"))
         .withColumn("_slots", F.ceil(F.col("bytes") / target_bytes))
         .where(F.col("files") > F.col("_slots"))
@@ -50,21 +53,21 @@ def compact(table: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     # One row per day folder, so the calendar bounds their number.
     sizes = dict(fragmented.select(FOLDER, "bytes").collect())
     if sizes:
-        slots = F.broadcast(fragmented.select(F.col(FOLDER).alias("_folder"), "_slots"))
-        folder = F.substring_index(FILE, "/", len(table.levels))
-        rows = table.read_folders(sizes, with_file=True).join(slots, folder == F.col("_folder"))
+        per_day = fragmented.groupBy(*packed_key([table.day])).agg(F.max("_slots").alias("_slots"))
+        stored = table.read_folders(sizes).select("*", *packed_key([table.day]))
+        rows = look_up(stored, per_day, PACKED_KEY)
         cores = table.spark.sparkContext.defaultParallelism
         tasks = max(cores, math.ceil(sum(sizes.values()) / target_bytes))
         slotted = rows.repartition(tasks, *table.levels, F.pmod(key_hash(table.key), "_slots"))
-        table.rewrite(slotted, before.join(fragmented, FOLDER, "left_semi"))
+        table.rewrite(slotted, before.where(F.col(FOLDER).isin(list(sizes))))
 
-    def count_files(files: DataFrame, name: str) -> DataFrame:
-        return files.groupBy(F.struct(table.day).alias("day")).agg(F.count("*").alias(name))
-
-    counts = count_files(before, "files_before").join(
-        count_files(table.files(), "files_after"), "day"
+    is_old = F.col("_is_old")
+    both = before.withColumn("_is_old", F.lit(True)).unionByName(
+        table.files(folders).withColumn("_is_old", F.lit(False))
+    )
+    return both.groupBy(table.day).agg(
+        F.count_if(is_old).alias("files_before"), F.count_if(~is_old).alias("files_after")
     )
-    return counts.select("day.*", "files_before", "files_after")
 
 
 def _is_before(day: str | None, cutoff: str) -> bool:

@@ -20,7 +20,7 @@ from daybook.feed import RUN_ID, TRANSACTIONS, Feed
 from daybook.functions.rules import Rules
 from daybook.operators.audit import scheduled_runs
 from daybook.operators.columns import conform
-from daybook.session import scratch_folder
+from daybook.session import scratch_folder, tune
 from daybook.sources import storage
 from daybook.sources.files import FILE_NAME, join_path, write_files
 from daybook.sources.landing import run_folder
@@ -41,6 +41,9 @@ class Recording:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def table(self, name: str) -> DataFrame:
         """One table, as it is stored."""
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")

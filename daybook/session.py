@@ -3,34 +3,52 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Results do not depend on these; they only make the jobs run well.
-RECOMMENDED_SETTINGS = {
+# Settings for a session that Daybook starts itself. No result depends on them.
+START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
+_MIN_LISTING_TASKS = 8
+
 
 def session_builder(app_name: str = "daybook") -> SparkSession.Builder:
     """A session builder with the recommended settings; the master is left to the caller."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+    return SparkSession.builder.appName(app_name).config(map=START_SETTINGS)
+
+
+def tune(spark: SparkSession) -> None:
+    """Fit a session to many small files and uneven keys, keeping whatever its owner has set."""
+    listing_tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+    defaults = {
+        # Spark reckons 4 MB per file, so a task would take only 32 deliveries of a few kilobytes.
+        "spark.sql.files.openCostInBytes": "512k",
+        # Spark would start one task per day folder, and one per file of a stream's batch.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+        # Ids and dates compress so well that a megabyte of shuffle is already much work.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
+    }
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -43,7 +61,7 @@ def qualify(spark: SparkSession, path: str) -> str:
         return path
     if not path.startswith("/"):
         raise ValueError(f"expected an absolute path or a URI, got {path!r}")
-    default = spark.sql("SET fs.defaultFS").first().value
+    default = _default_file_system(spark)
     return path if default.startswith("file:") else default.rstrip("/") + path
 
 
@@ -77,6 +95,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], object]) -> Iterator[None]:
+    """Carry out ``step`` beside a block, so that a small job does not leave the cluster idle.
+
+    The block ends only when both are over, and fails if either does.
+    """
+    with ThreadPoolExecutor(max_workers=1) as thread:
+        outcome = thread.submit(inheritable_thread_target(spark)(step))
+        yield
+        outcome.result()
+
+
+@functools.lru_cache(maxsize=1)
+def _default_file_system(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first().value
+
+
 def _copy(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

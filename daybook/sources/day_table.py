@@ -1,28 +1,20 @@
 """A keyed Parquet table in year/month/day folders."""
 
-import dataclasses
 from collections.abc import Container, Iterable
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.sources import storage
-from daybook.sources.files import (
-    FILE_NAME,
-    FOLDER,
-    join_path,
-    list_files,
-    move_files,
-    scanned_path,
-    spread_files,
-)
-from daybook.sources.tables import Table
-
-# The path of a data file below the table's root.
+from daybook.sources.files import FOLDER, join_path, move_files, scanned_path, spread_files
+from daybook.sources.tables import Table, no_rows
+
+# The path of a data file below the table's root, and a number that stands for it in its rows.
 FILE = "_file"
+FILE_ID = "_file_id"
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -62,27 +54,25 @@ class DayTable(Table):
         days = {folder: unquote(folder.rpartition("=")[2]) for folder in folders}
         return {folder: None if day == _NULL_FOLDER else day for folder, day in days.items()}
 
-    def files(self) -> DataFrame:
-        """One row per data file, with its day, ``folder``, ``byte_count`` and path."""
-        return list_files(self.spark, self.path, self.day_folders()).select(
-            F.substring_index(FOLDER, "=", -1).try_cast("date").alias(self.day),
-            FOLDER,
-            "byte_count",
-            F.concat_ws("/", FOLDER, FILE_NAME).alias(FILE),
-        )
+    def folders_of(self, days: Container[str | None]) -> list[str]:
+        """The folders of the given ISO dates; None stands for undated rows."""
+        return [folder for folder, day in self.day_folders().items() if day in days]
+
+    def files(self, folders: Iterable[str]) -> DataFrame:
+        """The data files of some day folders: day, folder, size, ``FILE`` and ``FILE_ID``."""
+        files = self._list([f"{self.path}/{folder}" for folder in folders])
+        folder = F.substring_index(FILE, "/", len(self.levels))
+        day = F.substring_index(folder, "=", -1).try_cast("date")
+        return files.withColumns({FOLDER: folder, self.day: day})
 
     def read_folders(self, folders: Iterable[str], with_file: bool = False) -> DataFrame:
-        """The rows of some day folders, if asked with their ``FILE``. No others are even listed."""
+        """The rows of some day folders, if asked with their ``FILE_ID``. No others are listed."""
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not with_file:
             return self._scan(paths)
-        file = scanned_path(len(self.levels) + 1) if paths else F.lit(None).cast("string")
-        return self._scan(paths).withColumn(FILE, file)
-
-    def read_days(self, days: Container[str | None], with_file: bool = False) -> DataFrame:
-        """The rows of the given ISO dates; None stands for undated rows."""
-        folders = (folder for folder, day in self.day_folders().items() if day in days)
-        return self.read_folders(folders, with_file)
+        if not paths:
+            return no_rows(self.spark, {**self.columns, FILE_ID: "bigint"})
+        return self._scan(paths).withColumn(FILE_ID, _file_id())
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """The rows from ``first`` through ``last``."""
@@ -113,9 +103,9 @@ class DayTable(Table):
     def recover(self) -> None:
         """Finish a rewrite that is ready, or abandon one that is not. Writers call this first."""
         if storage.exists(f"{self._pending}/ready"):
-            incoming = dataclasses.replace(self, path=f"{self._pending}/incoming")
+            incoming = f"{self._pending}/incoming"
             outgoing = self.spark.read.schema(f"{FILE} string").parquet(f"{self._pending}/outgoing")
-            _move_between(incoming.files(), incoming.path, self.path)
+            _move_between(self._list([incoming]), incoming, self.path)
             retired = storage.dated_folder(self.retired)
             _move_between(spread_files(outgoing, FILE), self.path, retired)
         storage.set_aside(self._pending, self.retired)
@@ -124,6 +114,22 @@ class DayTable(Table):
     def _pending(self) -> str:
         return f"{self.path}/_rewrite"
 
+    def _list(self, paths: list[str]) -> DataFrame:
+        """The data files in and below ``paths``, none of which is opened."""
+        if not paths:
+            return no_rows(self.spark, {FILE: "string", FILE_ID: "bigint", "byte_count": "bigint"})
+        # A task that is retried may have moved some of its files already.
+        reader = self.spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        return reader.load(paths, "binaryFile").select(
+            scanned_path(len(self.levels) + 1).alias(FILE),
+            _file_id().alias(FILE_ID),
+            F.col("length").alias("byte_count"),
+        )
+
+
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path")
+
 
 def _move_between(files: DataFrame, source: str, target: str) -> None:
     move_files(files, join_path(source, F.col(FILE)), join_path(target, F.col(FILE)))

@@ -45,7 +45,9 @@ def join_path(root: str, *parts: Column) -> Column:
 def scanned_path(levels: int = 1) -> Column:
     """In a file scan, the last ``levels`` parts of the path that each row comes from."""
     encoded = F.substring_index("_metadata.file_path", "/", -levels)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    # Decoding costs more than parsing the row, and few paths need it.
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
 def spread_files(files: DataFrame, by: str) -> DataFrame:

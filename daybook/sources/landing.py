@@ -17,9 +17,14 @@ RUN_FOLDER_PREFIX = f"{RUN_ID}="
 LINE = "line"
 DAMAGED_LINE = "_damaged_line"
 
-# The parser gives up on a line with more than maxColumns fields. Its default is too low for a
-# file that has lost its line ends.
-_PARSER_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "maxColumns": str(1 << 18)}
+_PARSER_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "timeZone": "UTC",
+    # The parser gives up on a line with more fields, as in a file that has lost its line ends.
+    "maxColumns": str(1 << 18),
+    # Each file gets a buffer of its own, which by default is far larger than most deliveries.
+    "inputBufferSize": str(1 << 15),
+}
 
 
 def csv_schema(columns: Mapping[str, str]) -> str:

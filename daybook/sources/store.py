@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from daybook.feed import RUN_ID, TRANSACTIONS, Feed
 from daybook.operators.audit import RUN_LOG_COLUMNS
 from daybook.operators.quality import REASON
-from daybook.session import qualify
+from daybook.session import qualify, tune
 from daybook.sources.day_table import DayTable
 from daybook.sources.files import FILE_NAME
 from daybook.sources.landing import LINE
@@ -38,6 +38,7 @@ class Store:
         invalid: str | None = None,
         cleaned: str | None = None,
     ) -> None:
+        tune(spark)
         self.spark = spark
         self.feed = feed
         self.root = qualify(spark, root)

@@ -15,13 +15,18 @@ from daybook.sources import storage
 BATCH_ID = "batch_id"
 
 
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    typed = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
+    return spark.range(1).select(*typed).limit(0)
+
+
 def read_parquet(
     spark: SparkSession, folders: Sequence[str], columns: Mapping[str, str], **options: str
 ) -> DataFrame:
     """The declared ``columns`` of the Parquet files in any number of ``folders``."""
     if not folders:
-        typed = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
-        return spark.range(1).select(*typed).limit(0)
+        return no_rows(spark, columns)
     return spark.read.schema(ddl(columns)).options(**options).parquet(*folders).select(*columns)
 
 

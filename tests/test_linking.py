@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from daybook import TRANSACTIONS
-from daybook.operators.linking import LINKS_PER_CHUNK, link_retries
+from daybook.operators.linking import LINKS_PER_TASK, link_retries
 from daybook.queries.duplicates import linked_duplicate_groups
 from daybook.queries.recording import Recording
 from tests.support import assert_same_rows, rows_of, sale, staged
@@ -39,8 +39,8 @@ def test_recorded_retries_are_grouped_like_brute_force(spark, request, recording
     assert_same_rows(rows_of(linked_duplicate_groups(spark, folder)), expected)
 
 
-@pytest.mark.parametrize("links_per_chunk", [LINKS_PER_CHUNK, 3])
-def test_long_chains_and_hubs_are_followed_even_if_no_task_holds_them(spark, links_per_chunk):
+@pytest.mark.parametrize("links_per_task", [LINKS_PER_TASK, 3])
+def test_long_chains_and_hubs_are_followed_even_if_no_task_holds_them(spark, links_per_task):
     shuffled = random.Random(3).sample([f"T{n}" for n in range(60)], 60)
     sales = [
         *chain("C1", shuffled, "P1"),
@@ -51,6 +51,6 @@ def test_long_chains_and_hubs_are_followed_even_if_no_task_holds_them(spark, lin
         *(sale(f"T{n}", "C5", amount=zero) for n, zero in enumerate([0.0, -0.0])),
     ]
     groups = link_retries(
-        staged(spark, *sales), TRANSACTIONS, "customer_id", "transaction_id", links_per_chunk
+        staged(spark, *sales), TRANSACTIONS, "customer_id", "transaction_id", links_per_task
     )
     assert_same_rows(rows_of(groups), brute_force(sales))
