@@ -6,7 +6,7 @@ import json
 import logging
 import os
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -16,17 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.feed import TRANSACTIONS, Feed
 from daybook.functions.days import today
 from daybook.functions.rules import Rules
-from daybook.operators.audit import DEFAULT_RUN_DATE, FAILED, STATUS, Run
+from daybook.operators.audit import DEFAULT_RUN_DATE, FAILED, STATUS, SUCCESS, Run
 from daybook.operators.columns import MissingColumnsError, conform
-from daybook.plans import runs, upkeep
-from daybook.plans.ingest import processed_stage, stage_landing, staged_rows
+from daybook.plans import ingest, runs, upkeep
 from daybook.plans.load import Policy, RunStoppedError, check, load, rescue_stopped_runs
 from daybook.plans.merge import upsert
+from daybook.plans.reports import REPORTS
 from daybook.queries.catalog import JOBS
 from daybook.session import session_builder
 from daybook.sources.store import Store
 from daybook.streaming.landing import Watch, start_loading
 
+log = logging.getLogger(__name__)
+
 _Report = dict[str, object]
 _Command = Callable[[Store, argparse.Namespace], _Report]
 
@@ -55,15 +57,23 @@ def _in_store(command: _Command, spark: SparkSession, args: argparse.Namespace)
 
 def _run(store: Store, args: argparse.Namespace) -> _Report:
     """Take the CSV files in the landing folder through to the cleaned table."""
-    run = Run(args.run_id, args.as_of or today(), args.run_date, store.landing)
-    return _report_run(store, run, lambda: runs.run_landing(store, run, args.policy))
+    if others := [run_id for run_id in runs.unfinished_runs(store) if run_id != args.run_id]:
+        log.warning("runs %s broke off; the resume command finishes them", others)
+    return _run_landing(store, args, args.run_id)
+
+
+def _resume(store: Store, args: argparse.Namespace) -> _Report:
+    """Finish the runs that took files from the landing folder and then broke off."""
+    reports = [_run_landing(store, args, run_id) for run_id in runs.unfinished_runs(store)]
+    stopped = any(report.get(STATUS) == FAILED for report in reports)
+    return {"resumed": reports, STATUS: FAILED if stopped else SUCCESS}
 
 
 def _ingest(store: Store, args: argparse.Namespace) -> _Report:
     """Only stage and archive the waiting CSV files; the stage replaces the previous one."""
-    if not stage_landing(store, args.run_id):
+    if not ingest.stage_landing(store, args.run_id):
         return {"file_count": 0}
-    stage = processed_stage(store)
+    stage = ingest.processed_stage(store)
     return {"staged": stage.path, **_preview(stage.read())}
 
 
@@ -102,10 +112,16 @@ def _upsert(store: Store, args: argparse.Namespace) -> _Report:
 
 def _rescue(store: Store, args: argparse.Namespace) -> _Report:
     """Load the valid rows of the ingested runs that a gate has stopped."""
-    rescued = rescue_stopped_runs(store, staged_rows(store), args.as_of or today())
+    rescued = rescue_stopped_runs(store, ingest.staged_rows(store), args.as_of or today())
     return {"loaded_rows": rescued.read().count()}
 
 
+def _reorder(store: Store, args: argparse.Namespace) -> _Report:
+    """Stage the rows of a run's rejected files whose columns are merely in another order."""
+    stage = ingest.recover_reordered(ingest.Batch.of_run(store, args.run_id))
+    return {"staged": stage.path, **_preview(stage.read())}
+
+
 def _rebuild(store: Store, args: argparse.Namespace) -> _Report:
     """Fill the cleaned table from the archive."""
     return {"loaded_rows": runs.rebuild(store, args.as_of or today())}
@@ -123,10 +139,19 @@ def _compact(store: Store, _: argparse.Namespace) -> _Report:
     return {"files_before": before or 0, "files_after": after or 0}
 
 
+def _report(store: Store, args: argparse.Namespace) -> _Report:
+    """Make a report on the store and save it as Parquet."""
+    return _save(REPORTS[args.name](store, args.as_of or today()), args.output)
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> _Report:
-    """Run a ready-made job over a recording and store its result as Parquet."""
-    JOBS[args.name](spark, args.recording).write.parquet(args.output)
-    return _preview(spark.read.parquet(args.output))
+    """Run a ready-made job over a recording and save its result as Parquet."""
+    return _save(JOBS[args.name](spark, args.recording), args.output)
+
+
+def _save(result: DataFrame, folder: str) -> _Report:
+    result.write.parquet(folder)
+    return _preview(result.sparkSession.read.parquet(folder))
 
 
 def _preview(rows: DataFrame) -> _Report:
@@ -134,6 +159,11 @@ def _preview(rows: DataFrame) -> _Report:
     return {"row_count": rows.count(), "preview": [json.loads(row) for row in shown]}
 
 
+def _run_landing(store: Store, args: argparse.Namespace, run_id: int) -> _Report:
+    run = Run(run_id, args.as_of or today(), args.run_date, store.landing)
+    return _report_run(store, run, lambda: runs.run_landing(store, run, args.policy))
+
+
 def _report_run(store: Store, run: Run, carry_out: Callable[[], int | None]) -> _Report:
     try:
         added = carry_out()
@@ -158,21 +188,29 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--as-of", type=date.fromisoformat, help="default: today, in UTC")
         return sub
 
-    running = add("run", _run)
+    running, resuming = add("run", _run), add("resume", _resume)
     _add_watch_arguments(add("watch", _watch))
     ingesting, checking, loading = add("ingest", _ingest), add("check", _check), add("load", _load)
     for sub in (checking, loading, add("upsert", _upsert)):
         sub.add_argument("staged", type=_folder, help="a Parquet file or folder of typed rows")
     add("rescue", _rescue)
+    add("reorder", _reorder).add_argument("run_id", type=int, help="the run that took the files")
     add("rebuild", _rebuild)
     add("expire", _expire)
     add("compact", _compact)
-    _add_job_arguments(commands.add_parser("job", help=_job.__doc__, description=_job.__doc__))
+    reporting = add("report", _report)
+    _add_choice(reporting, REPORTS)
+    replaying = commands.add_parser("job", help=_job.__doc__, description=_job.__doc__)
+    replaying.set_defaults(command=_job)
+    _add_choice(replaying, JOBS)
+    replaying.add_argument("recording", type=_folder, help="the folder of the recorded tables")
+    for sub in (reporting, replaying):
+        sub.add_argument("output", type=_folder, help="a new folder for the result")
 
     started = int(f"{datetime.now(UTC):%Y%m%d%H%M%S}")
     for sub in (running, ingesting, checking, loading):
         sub.add_argument("--run-id", type=int, default=started, help="repeat one to retry its run")
-    for sub in (running, checking, loading):
+    for sub in (running, resuming, checking, loading):
         sub.add_argument("--policy", type=Policy, choices=Policy, default=Policy.FILTER)
         sub.add_argument("--run-date", default=DEFAULT_RUN_DATE, help="a label for the run log")
     return parser
@@ -189,13 +227,11 @@ def _add_watch_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--retry-delay", type=float, default=retry_delay, help="seconds")
 
 
-def _add_job_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.set_defaults(command=_job)
-    parser.add_argument("name", choices=JOBS, metavar="NAME", help="one of the jobs below")
-    parser.add_argument("recording", type=_folder, help="the folder of the recorded tables")
-    parser.add_argument("output", type=_folder, help="a new folder for the result")
+def _add_choice(parser: argparse.ArgumentParser, choices: Mapping[str, Callable]) -> None:
+    """Add the argument ``name``, and list the choices with the first lines of their docstrings."""
+    parser.add_argument("name", choices=choices, metavar="NAME", help="one of those listed below")
     parser.formatter_class = argparse.RawDescriptionHelpFormatter
-    summaries = (f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
+    summaries = (f"{name}\n    {make.__doc__.splitlines()[0]}" for name, make in choices.items())
     parser.epilog = "\n".join(summaries)
 
 

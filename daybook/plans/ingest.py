@@ -31,6 +31,7 @@ MANIFEST_COLUMNS = {
 }
 
 _PROCESSED = "processed"
+_RUN_PREFIX = "run-"
 
 
 @dataclass(frozen=True)
@@ -46,9 +47,9 @@ class Batch:
     shared_stage: str | None = None
 
     @classmethod
-    def of_run(cls, store: Store, run_id: int, shared_stage: str | None = None) -> "Batch":
+    def of_run(cls, store: Store, run_id: int) -> "Batch":
         """The batch of a run that is carried out on its own."""
-        return cls(store, f"run-{run_id}", shared_stage)
+        return cls(store, f"{_RUN_PREFIX}{run_id}")
 
     @property
     def manifest(self) -> Stage:
@@ -64,20 +65,26 @@ class Batch:
     @property
     def staged_mark(self) -> str:
         """A file that exists once the rows are staged, so that the files may be archived."""
-        return f"{self.store.root}/batches/{self.name}/staged"
+        return f"{self.store.batches}/{self.name}/staged"
 
     def holding(self, accepted: bool) -> str:
         """Where files wait between the landing folder and the archive."""
-        return f"{self.store.root}/batches/{self.name}/{'accepted' if accepted else 'rejected'}"
+        return f"{self.store.batches}/{self.name}/{'accepted' if accepted else 'rejected'}"
 
 
 def staged_rows(store: Store) -> DataFrame:
     """The typed rows of all batches that have been ingested."""
-    batches = (Batch(store, name) for name in storage.folders_in(f"{store.root}/batches"))
+    batches = (Batch(store, name) for name in storage.folders_in(store.batches))
     folders = [batch.stage.path for batch in batches if batch.stage.exists()]
     return read_parquet(store.spark, folders, _row_columns(store))
 
 
+def started_runs(store: Store) -> set[int]:
+    """The ids of the runs that have claimed files, whether or not they went on to load them."""
+    names = storage.folders_in(store.batches)
+    return {int(n.removeprefix(_RUN_PREFIX)) for n in names if n.startswith(_RUN_PREFIX)}
+
+
 def processed_stage(store: Store) -> Stage:
     """The typed rows that ``stage_landing`` took last."""
     return store.stage(_PROCESSED, _row_columns(store))
@@ -121,7 +128,7 @@ def ingest(batch: Batch, waiting: DataFrame, check_headers: bool = True) -> bool
 
 def stage_landing(store: Store, run_id: int, check_headers: bool = True) -> bool:
     """Ingest the landing folder as a step of its own, in place of the batch taken before."""
-    batch = Batch.of_run(store, run_id, shared_stage=_PROCESSED)
+    batch = Batch(store, f"step-{run_id}", shared_stage=_PROCESSED)
     return ingest(batch, waiting_files(store, run_id), check_headers)
 
 
@@ -135,9 +142,19 @@ def _stage(batch: Batch, check_headers: bool) -> None:
             runs = manifest.select(RUN_ID).distinct()
             store.rejected_files.replace(landing.read_lines(store.spark, rejected), runs)
 
+    def stage_accepted(max_fields: int) -> int:
+        rows = landing.read_rows_by_run(store.spark, accepted, store.feed, max_fields)
+        return batch.stage.replace(rows)
+
     storage.make_folder(accepted)
     with meanwhile(store.spark, set_rejected_aside):
-        count = batch.stage.replace(landing.read_rows_by_run(store.spark, accepted, store.feed))
+        try:
+            count = stage_accepted(landing.USUAL_FIELDS)
+        except Exception as error:
+            if not landing.met_too_many_fields(error):
+                raise
+            log.warning("a line has very many fields; reading %s again with more room", accepted)
+            count = stage_accepted(landing.MOST_FIELDS)
     log.info("staged %d rows in %s", count, batch.stage.path)
 
 

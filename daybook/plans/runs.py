@@ -10,7 +10,7 @@ from daybook.functions.rules import Rules
 from daybook.operators.audit import Run, Runs, runs_like
 from daybook.operators.columns import ACCEPTED
 from daybook.operators.joins import look_up
-from daybook.plans.ingest import Batch, ingest, waiting_files
+from daybook.plans.ingest import Batch, ingest, started_runs, waiting_files
 from daybook.plans.load import Policy, load
 from daybook.plans.merge import merge_valid
 from daybook.session import materialize, temporary_table
@@ -30,6 +30,15 @@ def run_landing(store: Store, run: Run, policy: Policy = Policy.FILTER) -> int |
     return load_batch(batch, run, policy)
 
 
+def unfinished_runs(store: Store) -> list[int]:
+    """The runs that took files and broke off before their audit row, oldest first.
+
+    Later runs do not see those files. Repeating such a run under its id finishes it.
+    """
+    broken_off = started_runs(store) - store.run_log.run_ids()
+    return sorted(run_id for run_id in broken_off if Batch.of_run(store, run_id).manifest.exists())
+
+
 def run_backlog(store: Store, runs: DataFrame, name: str, policy: Policy = Policy.FILTER) -> int:
     """Work off many runs whose files wait in ``run_id=N`` folders of the landing folder.
 

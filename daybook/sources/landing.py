@@ -17,14 +17,12 @@ RUN_FOLDER_PREFIX = f"{RUN_ID}="
 LINE = "line"
 DAMAGED_LINE = "_damaged_line"
 
-_PARSER_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "timeZone": "UTC",
-    # The parser gives up on a line with more fields, as in a file that has lost its line ends.
-    "maxColumns": str(1 << 18),
-    # Each file gets a buffer of its own, which by default is far larger than most deliveries.
-    "inputBufferSize": str(1 << 15),
-}
+# The parser fails on a line with more fields than it has room for, as in a file that has lost its
+# line ends. It sets up that room, and a buffer, anew for each file, which for a small file can
+# cost more than parsing it.
+USUAL_FIELDS = 1 << 12
+MOST_FIELDS = 1 << 18
+_PARSER_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "inputBufferSize": str(1 << 15)}
 
 
 def csv_schema(columns: Mapping[str, str]) -> str:
@@ -66,9 +64,16 @@ def read_rows(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return _scan(spark, folder, csv_schema(feed.columns))
 
 
-def read_rows_by_run(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+def read_rows_by_run(
+    spark: SparkSession, folder: str, feed: Feed, max_fields: int = MOST_FIELDS
+) -> DataFrame:
     """Like ``read_rows`` for the ``run_id=N`` folders of ``folder``; each row gets its run."""
-    return _scan(spark, folder, f"{csv_schema(feed.columns)}, {RUN_ID} bigint")
+    return _scan(spark, folder, f"{csv_schema(feed.columns)}, {RUN_ID} bigint", max_fields)
+
+
+def met_too_many_fields(error: Exception) -> bool:
+    """Whether a job failed because a line had more fields than its reader had room for."""
+    return "MALFORMED_CSV_RECORD" in str(error)
 
 
 def read_malformed_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
@@ -98,9 +103,12 @@ def _only_csv(files: DataFrame) -> DataFrame:
     return files.where(F.col(FILE_NAME).endswith(CSV_SUFFIX))
 
 
-def _scan(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def _scan(
+    spark: SparkSession, folder: str, schema: str, max_fields: int = MOST_FIELDS
+) -> DataFrame:
     reader = spark.read.schema(schema).options(
         header=True,
+        maxColumns=max_fields,
         pathGlobFilter=f"*{CSV_SUFFIX}",
         columnNameOfCorruptRecord=DAMAGED_LINE,
         **_PARSER_OPTIONS,

@@ -20,6 +20,7 @@ class Store:
     Attributes:
         landing: Where senders drop CSV files.
         archive: Ingested files, unchanged.
+        batches: Per run, the list of its files and their typed rows.
         retired: Whatever a job has replaced or expired. Jobs never empty it.
         cleaned: The table in year/month/day folders that the jobs maintain.
         quarantine: Rows that break a rule, by run and rule.
@@ -44,6 +45,7 @@ class Store:
         self.root = qualify(spark, root)
         self.landing = self._zone("landing", landing)
         self.archive = self._zone("archive", archive)
+        self.batches = self._zone("batches")
         self.retired = self._zone("retired")
         self.cleaned = DayTable(
             spark, self._zone("cleaned", cleaned), feed.stored_columns, self.retired, feed.day_key

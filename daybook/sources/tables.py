@@ -13,6 +13,7 @@ from daybook.feed import RUN_ID, ddl
 from daybook.sources import storage
 
 BATCH_ID = "batch_id"
+SNAPSHOTS_KEPT = 30
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -80,6 +81,10 @@ class RunTable(Table):
 
     split_by: tuple[str, ...] = ()
 
+    def run_ids(self) -> set[int]:
+        """The runs that have rows."""
+        return {int(name.removeprefix(f"{RUN_ID}=")) for name in storage.folders_in(self.path)}
+
     def read_run(self, run_id: int) -> DataFrame:
         """The rows of one run, without listing the folders of the others."""
         folder = self._folder(run_id)
@@ -102,8 +107,7 @@ class Snapshots(Table):
 
     def latest_batch(self) -> int:
         """The last batch that was published, or -1."""
-        names = storage.folders_in(self.path)
-        return max((int(name.removeprefix(f"{BATCH_ID}=")) for name in names), default=-1)
+        return max(self._batches(), default=-1)
 
     def read(self) -> DataFrame:
         """The latest snapshot."""
@@ -111,8 +115,17 @@ class Snapshots(Table):
         return self._scan([self._folder(batch_id)] if batch_id >= 0 else [])
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the snapshot of a batch. Readers never see a partly written one."""
+        """Make ``rows`` the snapshot of a batch. Readers never see a partly written one.
+
+        The last few snapshots stay for readers that have opened them; older ones are retired.
+        """
         Stage(self.spark, self._folder(batch_id), self.columns, self.retired).replace(rows)
+        for outdated in self._batches()[:-SNAPSHOTS_KEPT]:
+            storage.set_aside(self._folder(outdated), self.retired)
+
+    def _batches(self) -> list[int]:
+        names = storage.folders_in(self.path)
+        return sorted(int(name.removeprefix(f"{BATCH_ID}=")) for name in names)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_ID}={batch_id}"

@@ -34,3 +34,11 @@ def sample_recording() -> str:
 def awkward_recording(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small recording in which nearly every row and file is an edge case."""
     return awkward.write_recording(tmp_path_factory.mktemp("awkward"), awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_recording(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A recording of runs that found no file, no row and no history."""
+    tables = {name: rows.slice(0, 0) for name, rows in awkward.tables().items()}
+    tables["load_runs"] = awkward.tables()["load_runs"]
+    return awkward.write_recording(tmp_path_factory.mktemp("empty"), tables)

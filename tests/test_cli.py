@@ -5,6 +5,8 @@ import json
 import pytest
 
 from daybook import cli
+from daybook.plans.reports import REPORTS
+from daybook.sources.day_table import DayTable
 from tests.support import HEADER, land, sale, staged, values
 
 
@@ -32,6 +34,54 @@ def test_a_stopped_run_fails_the_command_and_can_be_rescued(store, command):
     assert command("rebuild") == (0, {"loaded_rows": 0})
 
 
+def test_a_run_that_broke_off_is_noticed_and_can_be_resumed(store, command, monkeypatch, caplog):
+    def break_off(*_):
+        raise InterruptedError
+
+    land(store, "a.csv", HEADER, "T1,C1,P1,5,2025-05-20")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DayTable, "append", break_off)
+        command("run", "--run-id", 7)
+    assert command("run") == (0, {"file_count": 0})
+    assert "runs [7] broke off" in caplog.text
+
+    status, report = command("resume")
+    assert (status, [(r["run_id"], r["loaded_rows"]) for r in report["resumed"]]) == (0, [(7, 1)])
+    assert command("resume")[1]["resumed"] == []
+
+
+def test_a_file_in_another_column_order_is_rejected_and_can_be_loaded_later(store, command):
+    header = "amount,transaction_id,customer_id,product_id,transaction_date"
+    land(store, "a.csv", header, "5,T1,C1,P1,2025-05-20")
+    assert command("run", "--run-id", 1)[1]["rejected_files"] == 1
+
+    _, reordered = command("reorder", 1)
+    command("load", reordered["staged"], "--run-id", 2)
+    assert values(store.cleaned.read(), "transaction_id", "amount") == [("T1", 5.0)]
+
+
+def test_every_report_can_be_made_of_a_store(store, command, tmp_path):
+    first = ["T1,C1,P1,5,2025-05-18", "T2,C1,P1,5,2025-05-18", "T3,C1,P1,-1,2025-05-20"]
+    second = ["T1,C1,P1,6,2025-05-18", "T3,C1,P1,1,2025-05-20"]
+    for run_id, lines in enumerate([first, second], start=1):
+        land(store, "a.csv", HEADER, *lines)
+        command("run", "--run-id", run_id)
+
+    sizes = {name: command("report", name, tmp_path / name)[1]["row_count"] for name in REPORTS}
+    assert sizes == {
+        "runs": 2,
+        "files": 2,
+        "columns": 10,
+        "duplicates": 2,
+        "lateness": 4,
+        "corrections": 1,
+        "conflicts": 2,
+        "faults": 1,
+        "gaps": 1,
+        "totals": 5,
+    }
+
+
 def test_a_table_is_loaded_corrected_compacted_and_expired(store, command, tmp_path):
     batch, correction = str(tmp_path / "batch"), str(tmp_path / "correction")
     staged(store.spark, sale("T1"), sale("T2", time="2020-01-01")).write.parquet(batch)

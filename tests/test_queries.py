@@ -14,7 +14,7 @@ STATED_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("recording", ["awkward_recording", "sample_recording"])
+@pytest.mark.parametrize("recording", ["empty_recording", "awkward_recording", "sample_recording"])
 @pytest.mark.parametrize(("job", "statement"), STATED_JOBS)
 def test_job_returns_what_its_sql_states(spark, request, job, statement, recording):
     folder = request.getfixturevalue(recording)

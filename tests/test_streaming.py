@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from daybook import Policy, Store, Watch, start_loading
 from daybook.plans import ingest
 from daybook.plans.ingest import staged_rows
+from daybook.sources import storage, tables
 from daybook.sources.tables import Snapshots
 from daybook.streaming import landing, rows, totals
 from daybook.streaming.control import staged_stream
@@ -138,6 +139,17 @@ def test_quality_counts_do_not_count_a_repeated_batch_twice(store, monkeypatch):
     assert values(table.read(), "row_count", "null_count") == [(3, 1)]
 
 
+def test_only_the_latest_snapshots_stay_in_place(store, monkeypatch):
+    monkeypatch.setattr(tables, "SNAPSHOTS_KEPT", 2)
+    table = store.snapshots("sizes", {"id": "bigint"})
+    for batch_id in (8, 9, 10):
+        table.publish(store.spark.range(batch_id), batch_id)
+
+    assert table.read().count() == 10
+    assert storage.folders_in(table.path) == ["batch_id=10", "batch_id=9"]
+    assert len(storage.folders_in(store.retired)) == 1
+
+
 @pytest.mark.parametrize("publish", [lambda *_: None, Snapshots.publish], ids=["before", "after"])
 def test_daily_totals_follow_lower_amounts_across_a_stop(store, monkeypatch, publish):
     def published() -> list[tuple]:
