@@ -1,8 +1,9 @@
 """Cheap estimates that describe a delivery before it is deduplicated."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID
@@ -11,10 +12,11 @@ from daybook.functions.keys import key_hash
 
 # 2^15 HyperLogLog buckets give a standard error of about 0.6%.
 _LOG_BUCKETS = 15
-# A quantile is off by at most one part in this many of the rows.
-QUANTILE_ACCURACY = 10_000
-# Spark's summary of frequent values finds none that is rarer than this.
-LOWEST_SHARE = 0.0002
+# A KLL sketch of this size misses a rank by less than 0.04% of the rows, 99 times out of 100.
+_QUANTILE_SKETCH_SIZE = 8192
+_MERGE_LANES = 256
+# With this many buckets per possible frequent value, an ordinary bucket is far from frequent.
+_BUCKETS_PER_FREQUENT_VALUE = 16
 
 
 def estimate_distinct(rows: DataFrame, owner: str, key: Sequence[str]) -> DataFrame:
@@ -24,12 +26,12 @@ def estimate_distinct(rows: DataFrame, owner: str, key: Sequence[str]) -> DataFr
     once and only sketches are shuffled.
     """
     owner_hash = F.when(F.col(owner).isNotNull(), F.xxhash64(owner))
-    per_run = rows.groupBy(RUN_ID).agg(
+    per_lane = _by_run_and_lane(rows).agg(
         F.count("*").alias("rows"),
         F.hll_sketch_agg(owner_hash, _LOG_BUCKETS).alias("owners"),
         F.hll_sketch_agg(key_hash(key), _LOG_BUCKETS).alias("keys"),
     )
-    own_and_overall = per_run.withColumn(RUN_ID, F.explode(F.array(RUN_ID, F.lit(None))))
+    own_and_overall = per_lane.withColumn(RUN_ID, F.explode(F.array(RUN_ID, F.lit(None))))
     # This neutral row gives an empty input its overall row too.
     nothing = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
     return (
@@ -44,32 +46,53 @@ def estimate_distinct(rows: DataFrame, owner: str, key: Sequence[str]) -> DataFr
 
 
 def estimate_quantiles(rows: DataFrame, amount: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """Per run, the number of finite amounts and one named column for each quantile of them."""
-    sketch = F.percentile_approx(amount, list(quantiles.values()), QUANTILE_ACCURACY)
+    """Per run, the number of finite amounts and one named column for each quantile of them.
+
+    Each estimate is one of the run's amounts. For large runs it may differ slightly between calls.
+    """
     per_run = (
-        rows.where(is_finite(F.col(amount)))
+        _by_run_and_lane(rows.where(is_finite(F.col(amount))))
+        .agg(F.kll_sketch_agg_double(amount, _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy(RUN_ID)
-        .agg(F.count("*").alias("amount_count"), sketch.alias("estimates"))
+        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
-    named = (F.col("estimates")[index].alias(name) for index, name in enumerate(quantiles))
-    return per_run.select(RUN_ID, "amount_count", *named)
+    estimates = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(quantile)).alias(name)
+        for name, quantile in quantiles.items()
+    )
+    amount_count = F.kll_sketch_get_n_double("sketch").alias("amount_count")
+    return per_run.select(RUN_ID, amount_count, *estimates)
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The values that fill at least ``share`` of a column's non-null rows, with ``row_count``.
 
-    A Misra-Gries summary names at most ``2 / share`` candidates and misses no frequent value.
-    A second pass counts just those, so neither pass shuffles one row per distinct value.
+    A first pass counts rows in a fixed number of hash buckets, as a count-min sketch does. Only
+    a frequent bucket can hold a frequent value, so a second pass counts the values of just those.
+    The counts are exact, yet neither pass shuffles one row per distinct value.
     """
-    values = rows.select(column).where(F.col(column).isNotNull())
-    summary = values.freqItems([column], share / 2)
-    candidates = F.broadcast(summary.select(F.explode(summary[0]).alias("_candidate")))
-    counts = (
-        values.join(candidates, F.col(column) == F.col("_candidate"), "left")
-        .groupBy(F.col("_candidate").alias(column))
-        .agg(F.count("*").alias("row_count"))
+    bucket_count = math.ceil(_BUCKETS_PER_FREQUENT_VALUE / share)
+    values = rows.where(F.col(column).isNotNull()).select(
+        column, F.pmod(F.xxhash64(column), bucket_count).alias("_bucket")
     )
-    # One row per candidate and one for all other values, which bounds the window.
-    shares = counts.withColumn("_all", F.sum("row_count").over(Window.partitionBy()))
+    row_count = F.count("*").alias("row_count")
     is_frequent = F.col("row_count") / F.col("_all") >= share
-    return shares.where(F.col(column).isNotNull() & is_frequent).drop("_all")
+    # The window has one row per bucket, and at most 1 / share of them are broadcast.
+    frequent_buckets = (
+        values.groupBy("_bucket")
+        .agg(row_count)
+        .withColumn("_all", F.sum("row_count").over(Window.partitionBy()))
+        .where(is_frequent)
+        .select("_bucket", "_all")
+    )
+    candidates = values.join(F.broadcast(frequent_buckets), "_bucket")
+    return candidates.groupBy(column, "_all").agg(row_count).where(is_frequent).drop("_all")
+
+
+def _by_run_and_lane(rows: DataFrame) -> GroupedData:
+    """Group for the first of two merging steps.
+
+    Every input task makes one sketch per run. Merged in one step, all sketches of a large run
+    would go to a single task.
+    """
+    return rows.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy(RUN_ID, "_lane")

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.keys import key_hash
-from daybook.operators.sketches import LOWEST_SHARE, frequent_values
+from daybook.operators.sketches import frequent_values
 
 SLICE = "_slice"
 SLICES_PER_GROUP = 4096
-# A key with fewer rows than this is never worth splitting.
+# A key with fewer rows, or with a lower share of all rows, is never worth splitting.
 MIN_CROWDED_ROWS = 5_000
+LOWEST_SHARE = 0.0002
 
 
 def task_count(rows: DataFrame) -> int:
