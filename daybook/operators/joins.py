@@ -75,8 +75,8 @@ def _bytes(value: Column, kind: DataType) -> Column:
             content = F.octet_length(value)
         case StructType():
             content = sum(_bytes(value[field.name], field.dataType) for field in kind)
-        case ArrayType():
-            content = F.reduce(value, slot, lambda size, item: size + _bytes(item, kind.elementType))
+        case ArrayType(elementType=item_kind):
+            content = F.reduce(value, slot, lambda size, item: size + _bytes(item, item_kind))
         case _:
             return slot
     return slot + F.zeroifnull(content)

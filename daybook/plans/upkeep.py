@@ -7,8 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.keys import PACKED_KEY, key_hash, packed_key
-from daybook.operators.joins import look_up
+from daybook.functions.keys import key_hash
 from daybook.session import materialize
 from daybook.sources import storage
 from daybook.sources.day_table import DayTable
@@ -17,6 +16,8 @@ from daybook.sources.files import FOLDER
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
+# A file is small if it has less than this share of the target size.
+_SMALL_SHARE = 0.75
 
 
 def expire(table: DayTable, as_of: date, max_age_days: int) -> int:
@@ -36,30 +37,15 @@ def expire(table: DayTable, as_of: date, max_age_days: int) -> int:
 
 
 def compact(table: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the days that have more files than their size calls for.
+    """Merge the small files of each day that has more of them than their size calls for.
 
-    A day is cut into one slot per ``target_bytes``, so a large day is written by many tasks and
-    a small one becomes a single file. Returns ``files_before`` and ``files_after`` per day.
+    Files of about ``target_bytes`` stay, so a few late rows do not cause a large day to be
+    rewritten. Returns ``files_before`` and ``files_after`` per day.
     """
     table.recover()
     folders = table.day_folders()
     before = materialize(table.files(folders))
-    fragmented = (
-        before.groupBy(FOLDER, table.day)
-        .agg(F.count("*").alias("files"), F.sum("byte_count").alias("bytes"))
-        .withColumn("_slots", F.ceil(F.col("bytes") / target_bytes))
-        .where(F.col("files") > F.col("_slots"))
-    )
-    # One row per day folder, so the calendar bounds their number.
-    sizes = dict(fragmented.select(FOLDER, "bytes").collect())
-    if sizes:
-        per_day = fragmented.groupBy(*packed_key([table.day])).agg(F.max("_slots").alias("_slots"))
-        stored = table.read_folders(sizes).select("*", *packed_key([table.day]))
-        rows = look_up(stored, per_day, PACKED_KEY)
-        cores = table.spark.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(sum(sizes.values()) / target_bytes))
-        slotted = rows.repartition(tasks, *table.levels, F.pmod(key_hash(table.key), "_slots"))
-        table.rewrite(slotted, before.where(F.col(FOLDER).isin(list(sizes))))
+    _merge_small_files(table, before, target_bytes)
 
     is_old = F.col("_is_old")
     both = before.withColumn("_is_old", F.lit(True)).unionByName(
@@ -70,6 +56,32 @@ def compact(table: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     )
 
 
+def _merge_small_files(table: DayTable, files: DataFrame, target_bytes: int) -> None:
+    """Cut each day's small files into one slot per ``target_bytes``, and write a file per slot."""
+    small_limit = math.ceil(target_bytes * _SMALL_SHARE)
+    small = files.where(F.col("byte_count") < small_limit)
+    # One row per day folder, so the calendar bounds what is collected and broadcast from this.
+    fragmented = (
+        small.groupBy(FOLDER, F.col(table.day).alias("_day"))
+        .agg(F.count("*").alias("files"), F.sum("byte_count").alias("bytes"))
+        .withColumn("_slots", F.ceil(F.col("bytes") / target_bytes))
+        .where(F.col("files") > F.col("_slots"))
+    )
+    sizes = dict(fragmented.select(FOLDER, "bytes").collect())
+    if not sizes:
+        return
+    slots = fragmented.groupBy("_day").agg(F.max("_slots").alias("_slots"))
+    cores = table.spark.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(sum(sizes.values()) / target_bytes))
+    slotted = (
+        table.read_folders(sizes)
+        .where(F.col("_metadata.file_size") < small_limit)
+        .join(F.broadcast(slots), F.col(table.day).eqNullSafe(F.col("_day")))
+        .repartition(tasks, *table.levels, F.pmod(key_hash(table.key), "_slots"))
+    )
+    table.rewrite(slotted, small.where(F.col(FOLDER).isin(list(sizes))))
+
+
 def _is_before(day: str | None, cutoff: str) -> bool:
     # ISO dates sort as text, except that years after 9999 begin with a plus sign.
     return day is not None and not day.startswith("+") and day < cutoff

@@ -3,4 +3,13 @@
 Each takes a session and the folder of the recording and returns a DataFrame. Jobs that write do
 so in a new store in the shared folder and return what they read back. Where SQL can state a
 job's result, a ``_SQL`` constant beside the job does so for DuckDB, and the tests compare the two.
+
+All jobs use these words in the same way:
+
+* The *key* of a row is its customer, transaction id and time. In the cleaned table the day takes
+  the place of the time. Nulls in a key are equal, text compares exactly and days are UTC.
+* The *survivor* of a key is its copy with the lowest amount, and then the lowest product id.
+* A row is *valid* if it has a customer and a transaction id, an amount that is neither negative
+  nor NaN, and a date that is at most 730 days old.
+* The *gate* stops a run in which a survivor is null in a critical field or negative.
 """

@@ -13,7 +13,11 @@ DEDUPLICATE_BATCH_SQL = f"WITH {sql.STAGED} SELECT {sql.FIELDS} FROM ({sql.kept(
 
 
 def deduplicate_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep one row per key of a staged batch and store the result as the next stage."""
+    """Keep one row per key of a staged batch and store the result as the next stage.
+
+    The key is the customer, the transaction id and the exact time; nulls in it are equal. No
+    quality rule applies yet. Returns the stage and logs its size.
+    """
     recording = Recording(spark, sf_dir)
     return store_deduplicated(recording.empty_store(), recording.batch()).read()
 
@@ -32,7 +36,12 @@ FROM per_key GROUP BY run_id
 
 
 def duplicate_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count each run's duplicates, its exact copies and the keys that earlier runs brought."""
+    """Count each run's duplicates, its exact copies and the keys that earlier runs brought.
+
+    ``duplicate_count`` is the number of rows that deduplication removes, and ``exact_copies`` is
+    the part of them that loses no information. A high ``seen_before`` points to a delivery that was
+    sent again.
+    """
     return duplicates.count_duplicates(Recording(spark, sf_dir).staged(), TRANSACTIONS)
 
 
@@ -46,7 +55,11 @@ FROM staged GROUP BY {sql.KEY} HAVING versions > 1
 
 
 def conflicting_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the keys where the choice of survivor changes the stored product or amount."""
+    """List the keys where the choice of survivor changes the stored product or amount.
+
+    Each comes with its number of ``copies``, the number of different ``versions`` among them and
+    the range of their finite amounts, which shows how much money is at stake.
+    """
     return duplicates.conflicting_keys(Recording(spark, sf_dir).batch(), TRANSACTIONS)
 
 
@@ -61,7 +74,11 @@ GROUP BY ALL HAVING time_count > 1
 
 
 def same_day_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find transactions that survive deduplication but collapse once the time is dropped."""
+    """Find transactions that survive deduplication but collapse once the time is dropped.
+
+    Returns one row per customer, transaction id and day that has several times, with their number,
+    the first and the last. The cleaned table keeps only one of them.
+    """
     return duplicates.repeats_within_day(Recording(spark, sf_dir).batch(), TRANSACTIONS)
 
 
@@ -76,7 +93,11 @@ GROUP BY transaction_id HAVING customer_count > 1
 
 
 def reused_transaction_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find the transaction ids that several customers share, which the key lets through."""
+    """Find the transaction ids that several customers share, which the key lets through.
+
+    Stored and staged rows are looked at together. Each id comes with its number of customers and
+    the first and last day on which it was used.
+    """
     recording = Recording(spark, sf_dir)
     shared = duplicates.shared_ids(
         recording.history(), recording.batch(), TRANSACTIONS, "transaction_id", "customer_id"
@@ -85,6 +106,11 @@ def reused_transaction_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def linked_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Group the transactions that were retried under new ids, over chains of any length."""
+    """Group the transactions that were retried under new ids, over chains of any length.
+
+    Two transactions of a customer are linked if they have a row with the same product, amount and
+    time, which deduplication by key cannot see. Returns every linked transaction with the lowest id
+    and the size of its group.
+    """
     batch = Recording(spark, sf_dir).batch()
     return link_retries(batch, TRANSACTIONS, owner="customer_id", record_id="transaction_id")

@@ -16,7 +16,11 @@ SELECT * FROM cleaned_history WHERE transaction_date BETWEEN DATE '2025-04-28' A
 
 
 def history_date_range(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Read one week of the stored table without touching the other days."""
+    """Read one week of the stored table without touching the other days.
+
+    The week is 2025-04-28 through 2025-05-04. Only its day folders are listed, and year, month and
+    day come from their names.
+    """
     table = Recording(spark, sf_dir).store_with_history().cleaned
     return table.read_between(date(2025, 4, 28), date(2025, 5, 4))
 
@@ -34,7 +38,12 @@ FROM cleaned_history GROUP BY ALL
 
 
 def history_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count per month the stored rows that break a rule, which the gate has let through."""
+    """Count per month the stored rows that break a rule, which the gate has let through.
+
+    The gate stops only null and negative rows, so stale, undated and NaN ones can be stored.
+    ``invalid_count`` counts a row once however many faults it has. Future rows are counted too but
+    are not invalid.
+    """
     return audit_history(Recording(spark, sf_dir).history(), TRANSACTIONS, AS_OF_DAY)
 
 
@@ -51,7 +60,11 @@ FROM days WINDOW calendar AS (ORDER BY sold_on) QUALIFY day_count > 0
 
 
 def missing_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find the calendar gaps where a daily delivery never came or never loaded."""
+    """Find the calendar gaps where a daily delivery never came or never loaded.
+
+    Returns one row per stretch of empty days between the age limit and ``AS_OF_DAY``. The sizes of
+    the stored days on either side suggest how many rows are missing.
+    """
     return calendar_gaps(Recording(spark, sf_dir).history(), TRANSACTIONS, AS_OF_DAY)
 
 
@@ -68,7 +81,12 @@ UNION ALL SELECT 'day', strftime(transaction_date, '%Y-%m-%d'), {_TOTALS} GROUP
 
 
 def cleaned_period_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give control totals of the cleaned table per day, month and year, and overall."""
+    """Give control totals of the cleaned table per day, month and year, and overall.
+
+    These are for comparing the table with the books. ``grain`` names the level and ``period`` the
+    day, month or year. Rows and finite amounts add up from level to level, and the exact counts of
+    distinct customers do not. Undated rows are left out.
+    """
     totals = period_totals(Recording(spark, sf_dir).history(), TRANSACTIONS, "customer_id")
     return totals.withColumnRenamed("owner_count", "customer_count")
 
@@ -79,7 +97,11 @@ SELECT * FROM cleaned_history WHERE transaction_date IS NULL OR transaction_date
 
 
 def expire_stale_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the days that have aged out from the stored table, and give what remains."""
+    """Take the days that have aged out from the stored table, and give what remains.
+
+    Days more than 730 days before ``AS_OF_DAY`` leave as whole folders, so no file is rewritten.
+    Undated rows stay. The number of expired rows is logged.
+    """
     table = Recording(spark, sf_dir).store_with_history().cleaned
     expire(table, AS_OF_DAY, TRANSACTIONS.max_age_days)
     return table.read()

@@ -27,7 +27,11 @@ CSV_SCAN_TYPED_SQL = f"WITH {sql.LANDED} SELECT file_id, {sql.FIELDS} FROM lande
 
 
 def csv_scan_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Read a landing folder as one typed table, without taking any file out of it."""
+    """Read a landing folder as one typed table, without taking any file out of it.
+
+    This is for a look at what is waiting. Each data line gives a row with its ``file_id`` and its
+    first five fields, whatever the file's header says.
+    """
     rows = landing.read_rows(spark, _landed(Recording(spark, sf_dir)).landing, TRANSACTIONS)
     return rows.select(file_id(), *TRANSACTIONS.columns)
 
@@ -36,7 +40,12 @@ INGEST_LANDING_FILES_SQL = f"WITH {sql.LANDED} SELECT {sql.FIELDS} FROM landed"
 
 
 def ingest_landing_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stage every data line of every CSV file as Parquet, damaged ones with nulls."""
+    """Stage every data line of every CSV file as Parquet, damaged ones with nulls.
+
+    This is the first step of a run on its own: the stage replaces the previous one and the files
+    move to the archive. Headers are skipped unread and fields bind by position. Returns the stage,
+    repeated lines included.
+    """
     store = _landed(Recording(spark, sf_dir))
     stage_landing(store, run_id=1, check_headers=False)
     return processed_stage(store).read().select(*TRANSACTIONS.columns)
@@ -52,7 +61,12 @@ WHERE len(fields) <> 5
 
 
 def malformed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show the damaged lines that ingestion keeps silently, each beside the row it becomes."""
+    """Show the damaged lines that ingestion keeps silently, each beside the row it becomes.
+
+    A line is damaged if it does not have exactly five fields, or if its amount or time is filled in
+    but unreadable. ``line`` is its text as delivered, which is what a sender needs in order to find
+    the fault.
+    """
     store = _landed(Recording(spark, sf_dir))
     damaged = landing.read_malformed_lines(spark, store.landing, TRANSACTIONS)
     return damaged.select(file_id(), LINE, *TRANSACTIONS.columns)
@@ -70,7 +84,12 @@ FROM headers
 
 
 def validate_file_headers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Check each CSV file for the required columns and say which are missing."""
+    """Check each CSV file for the required columns and say which are missing.
+
+    Returns one row per file, empty ones too. ``missing_columns`` joins the absent names with
+    commas. A file that lacks none is still not ``accepted`` unless its header begins with them in
+    the declared order, because its fields would be read into the wrong columns.
+    """
     recording = Recording(spark, sf_dir)
     files = landing.csv_files(spark, _landed(recording).landing)
     verdicts = _as_delivered(landing.inspect_headers(files, TRANSACTIONS), recording)
@@ -92,7 +111,11 @@ GROUP BY ALL
 
 
 def file_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count the bad rows of each accepted file, so that their sender can be found."""
+    """Count the bad rows of each accepted file, so that their sender can be found.
+
+    The counts are of data lines before deduplication, and a line can be in several of them. A file
+    with nothing but a good header gets zeros.
+    """
     recording = Recording(spark, sf_dir)
     folder = _landed(recording).landing
     files = landing.inspect_headers(landing.csv_files(spark, folder), TRANSACTIONS)
@@ -109,7 +132,11 @@ SELECT file_id, h.run_id, line FROM file_lines JOIN headers h USING (file_id) WH
 
 
 def quarantine_rejected_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Send files with a bad header to the invalid zone as raw text, so that none is misread."""
+    """Send files with a bad header to the invalid zone as raw text, so that none is misread.
+
+    Returns the zone: every non-blank line of those files, headers included, with the file and the
+    run that brought it.
+    """
     store = _ingested_by_run(Recording(spark, sf_dir)).store
     return store.rejected_files.read().select(file_id(), RUN_ID, LINE)
 
@@ -120,7 +147,11 @@ WITH {sql.LANDED} SELECT file_id, {sql.FIELDS}, run_id FROM landed WHERE accepte
 
 
 def schema_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give the rows that are passed on once the files with a bad header are set aside."""
+    """Give the rows that are passed on once the files with a bad header are set aside.
+
+    This is the other half of ``quarantine_rejected_files``: the typed stage that deduplication
+    starts from, each row with its file and run.
+    """
     staged = _ingested_by_run(Recording(spark, sf_dir)).stage.read()
     return staged.select(file_id(), *TRANSACTIONS.staged_columns)
 
@@ -137,7 +168,12 @@ SELECT file_id, {sql.TYPED_FIELDS} FROM reordered
 
 
 def recover_reordered_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Read the files whose columns are in another order by their header names."""
+    """Read the files whose columns are in another order by their header names.
+
+    Such files are rejected although nothing is missing. Their lines are taken back from the invalid
+    zone, typed and staged; if a name is repeated, its first position counts. Returns that stage, to
+    which no quality rule has been applied yet.
+    """
     recovered = recover_reordered(_ingested_by_run(Recording(spark, sf_dir)))
     return recovered.read().select(file_id(), *TRANSACTIONS.columns)
 
@@ -150,7 +186,11 @@ QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY run_id DESC) = 1
 
 
 def archive_ingested_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Move each run's CSV files into the archive, unchanged, and list what it then holds."""
+    """Move each run's CSV files into the archive, unchanged, and list what it then holds.
+
+    The archive has one file per name, from the latest run that delivered it. Size and SHA-256 are
+    taken from the archived bytes, so they can be compared with the sender's.
+    """
     archive = describe_archive(spark, store_with_archive(Recording(spark, sf_dir)).archive)
     return archive.select(delivered_name(), "byte_count", "sha256")
 
@@ -178,7 +218,12 @@ FROM firsts WHERE kind IS NOT NULL
 
 
 def resent_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Spot deliveries that repeat an earlier file or would replace it in the archive."""
+    """Spot deliveries that repeat an earlier file or would replace it in the archive.
+
+    ``kind`` is 'repeat' if an earlier file had the same name and content, else 'renamed' if one had
+    the same non-empty content, else 'changed' if one had the same name. ``earlier_file_id`` is the
+    first such file by run, arrival and id.
+    """
     deliveries = Recording(spark, sf_dir).deliveries()
     return resent_deliveries(deliveries.where(F.col(FILE_NAME).endswith(landing.CSV_SUFFIX)))
 

@@ -29,7 +29,11 @@ SELECT * FROM cleaned_history UNION ALL BY NAME SELECT {sql.STORED_FIELDS} FROM
 
 
 def union_history_and_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show stored and staged transactions as one table, before any merging."""
+    """Show stored and staged transactions as one table, before any merging.
+
+    Staged rows take the layout of the cleaned table. Nothing is dropped, so the result is as long
+    as both inputs together.
+    """
     recording = Recording(spark, sf_dir)
     return combine(recording.history(), recording.batch(), TRANSACTIONS)
 
@@ -38,7 +42,11 @@ FIRST_LOAD_SQL = f"WITH {sql.BATCH_LOAD} SELECT {sql.STORED_FIELDS} FROM kept"
 
 
 def first_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Create the cleaned table from a deduplicated batch, with one folder per day."""
+    """Create the cleaned table from a deduplicated batch, with one folder per day.
+
+    There is nothing to merge with, so every survivor is stored, valid or not, and the same ids at
+    two times of a day remain two rows. Returns the new table.
+    """
     recording = Recording(spark, sf_dir)
     table = recording.empty_store().cleaned
     create_or_merge(table, recording.batch(), TRANSACTIONS)
@@ -49,7 +57,11 @@ INCREMENTAL_LOAD_SQL = f"WITH {sql.BATCH_LOAD} {sql.merged('kept')}"
 
 
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge a batch into the history so that each customer, transaction and day appears once."""
+    """Merge a batch into the history so that each customer, transaction and day appears once.
+
+    Stored rows win, and a new key gets its earliest row, however late that has arrived. No quality
+    rule applies. Returns the whole table and logs its size.
+    """
     recording = Recording(spark, sf_dir)
     table = recording.store_with_history().cleaned
     merge_and_count(table, recording.batch(), TRANSACTIONS)
@@ -72,7 +84,11 @@ FROM cleaned_history h FULL JOIN (SELECT {sql.STORED_FIELDS} FROM newest) n USIN
 
 
 def upsert_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge so that the newest valid version of a transaction replaces the stored one."""
+    """Merge so that the newest valid version of a transaction replaces the stored one.
+
+    The newest version is that of the highest run, and within it the latest of its day. Keys that
+    are not stored yet are added, and invalid rows change nothing. Returns the whole table.
+    """
     recording = Recording(spark, sf_dir)
     table = recording.store_with_history().cleaned
     upsert(table, recording.staged(), batch_rules())
@@ -94,7 +110,11 @@ GROUP BY transaction_date
 
 
 def partition_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load a batch with late rows and say which day folders it creates, extends or leaves."""
+    """Load a batch with late rows and say which day folders it creates, extends or leaves.
+
+    Returns one row per day of the table, counted before and after the valid rows are merged.
+    Whoever reads the table need only refresh the days whose ``folder_state`` is not 'untouched'.
+    """
     recording = Recording(spark, sf_dir)
     table = recording.store_with_history().cleaned
     before = materialize(day_sizes(table.read(), table.day))
@@ -114,7 +134,11 @@ UNION ALL SELECT 2, old_rows + new_rows, 0, old_rows + new_rows FROM sizes
 
 
 def replay_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the same batch twice and show that the second load leaves the table as it was."""
+    """Load the same batch twice and show that the second load leaves the table as it was.
+
+    Both loads are carried out in full. Returns one row per ``attempt`` with the size of the stored
+    table before and after it.
+    """
     recording = Recording(spark, sf_dir)
     table, batch = recording.store_with_history().cleaned, recording.batch()
     sizes = [table.read().count()]
@@ -127,7 +151,12 @@ def replay_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_stored_key_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tell from a small summary of the history which keys of a batch are surely new."""
+    """Tell from a small summary of the history which keys of a batch are surely new.
+
+    Returns each distinct customer, transaction id and day of the batch. ``maybe_stored`` comes from
+    a stored Bloom filter alone: it is true for every stored key and for about one new key in 250,
+    so only those need an exact check.
+    """
     recording = Recording(spark, sf_dir)
     summary = learn_stored_keys(recording.empty_store(), recording.history())
     return screen_keys(by_day(recording.batch(), TRANSACTIONS), TRANSACTIONS.day_key, summary)

@@ -36,7 +36,11 @@ COLUMN_PROFILE_SQL = "UNION ALL".join(
 
 
 def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show per run which column causes null failures and which hides blanks or non-numbers."""
+    """Show per run which column causes null failures and which hides blanks or non-numbers.
+
+    Returns one row per run and column with exact counts. ``unusable_count`` is of values that are
+    present but say nothing: text of nothing but spaces, NaN and the infinities.
+    """
     return profile_columns(Recording(spark, sf_dir).staged(), TRANSACTIONS)
 
 
@@ -49,20 +53,33 @@ FROM staged JOIN runs USING (run_id) GROUP BY run_id, days_late
 
 
 def late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show how late each run's rows are, and so how far back its load reaches."""
+    """Show how late each run's rows are, and so how far back its load reaches.
+
+    Returns a histogram per run over ``days_late``, the days from a sale to the start of the run,
+    with each bar's ``share`` of the run. Future rows are negative and undated ones null.
+    """
     recording = Recording(spark, sf_dir)
     return lateness(recording.staged(), recording.runs(), TRANSACTIONS)
 
 
 def approx_distinct_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimate the distinct customers and keys per run and overall."""
+    """Estimate the distinct customers and keys per run and overall.
+
+    Beside the exact ``row_count`` this shows how much of a delivery is duplicates, without the
+    shuffle that deduplication needs. Estimates are typically within 1%. The overall row has a null
+    run.
+    """
     staged = Recording(spark, sf_dir).staged()
     estimates = sketches.estimate_distinct(staged, "customer_id", TRANSACTIONS.key)
     return estimates.withColumnRenamed("owner_count", "customer_count")
 
 
 def approx_amount_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimate each run's low, middle and high amount, to notice a wrong unit or sign."""
+    """Estimate each run's low, middle and high amount, to notice a wrong unit or sign.
+
+    ``p01``, ``p50`` and ``p99`` are percentiles of the run's finite amounts, repeats and negative
+    ones included, and ``amount_count`` is their exact number.
+    """
     quantiles = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
     return sketches.estimate_quantiles(Recording(spark, sf_dir).staged(), "amount", quantiles)
 
@@ -75,7 +92,11 @@ HAVING count(*) * 100 >= (SELECT count(customer_id) FROM staged_transactions)
 
 
 def approx_hot_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find the customer ids with at least 1% of the rows, such as catch-all accounts."""
+    """Find the customer ids with at least 1% of the rows, such as catch-all accounts.
+
+    Rows without a customer do not count. A sketch finds the candidates and a second pass counts
+    them, so ``row_estimate`` is in fact exact.
+    """
     hot = sketches.frequent_values(Recording(spark, sf_dir).staged(), "customer_id", share=0.01)
     return hot.withColumnRenamed("row_count", "row_estimate")
 
@@ -93,7 +114,12 @@ FROM staged JOIN ranges USING (product_id) WHERE isfinite(amount) AND abs(score)
 
 
 def learned_amount_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Flag the rows that pass the sign rule but are implausible for their product."""
+    """Flag the rows that pass the sign rule but are implausible for their product.
+
+    The mean and the deviation of each product's log amount are learned from the history and stored.
+    Returns the staged rows more than four deviations away, such as cents sent as whole units, with
+    that distance as ``score``. Products with fewer than ten sales or only one price are not judged.
+    """
     recording = Recording(spark, sf_dir)
     ranges = AmountRanges(product="product_id", amount="amount")
     model = learning.learn_amount_ranges(recording.empty_store(), recording.history(), ranges)
@@ -101,7 +127,11 @@ def learned_amount_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def learned_expected_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Suggest for every staged row what it should have cost, going by the history."""
+    """Suggest for every staged row what it should have cost, going by the history.
+
+    ``expected_amount`` is a stand-in for a missing or faulty amount and never depends on a staged
+    one. The model is stored, and its error on the staged rows is logged beside that of a baseline.
+    """
     recording = Recording(spark, sf_dir)
     store, staged = recording.empty_store(), recording.staged()
     expected = ExpectedAmounts(product="product_id", amount="amount")

@@ -17,7 +17,11 @@ FILTER_STALE_SQL = f"{_STAGED_WHERE} transaction_date < {sql.CUTOFF}"
 
 
 def filter_stale(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Select the rows that are older than the age limit."""
+    """Select the rows that are older than the age limit.
+
+    The limit is midnight UTC, 730 days before ``AS_OF_DAY``. Undated rows are neither stale nor
+    fresh.
+    """
     return Recording(spark, sf_dir).staged().where(batch_rules().is_stale)
 
 
@@ -33,7 +37,11 @@ FILTER_NULL_CRITICAL_SQL = f"{_STAGED_WHERE} {sql.HAS_NULL}"
 
 
 def filter_null_critical(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Select the rows with a null in a critical field."""
+    """Select the rows with a null in a critical field.
+
+    The critical fields are the customer, the transaction id and the amount. Blank text and NaN are
+    not null.
+    """
     return Recording(spark, sf_dir).staged().where(batch_rules().has_null)
 
 
@@ -49,7 +57,10 @@ FILTER_NON_NEGATIVE_SQL = f"{_STAGED_WHERE} amount >= 0 OR isnan(amount)"
 
 
 def filter_non_negative(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Select the rows whose amount is present and not negative."""
+    """Select the rows whose amount is present and not negative.
+
+    Spark orders NaN above every number, so a NaN amount passes this test.
+    """
     return Recording(spark, sf_dir).staged().where(batch_rules().is_non_negative)
 
 
@@ -75,7 +86,12 @@ FROM staged
 
 
 def rule_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Mark every staged row with the outcome of each single test, for debugging."""
+    """Mark every staged row with the outcome of each single test, for debugging.
+
+    No flag is null. ``is_stale`` and ``is_fresh`` are both false without a date, as are
+    ``is_negative`` and ``is_non_negative`` without an amount. A NaN amount is neither ``has_null``
+    nor ``is_complete``.
+    """
     return quality.flag_rows(Recording(spark, sf_dir).staged(), batch_rules())
 
 
@@ -87,7 +103,11 @@ FROM staged JOIN runs USING (run_id) WHERE transaction_date < cutoff
 
 
 def stale_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the rows that were past the age limit when their own run took them."""
+    """List the rows that were past the age limit when their own run took them.
+
+    ``cutoff_date`` is 730 days before the day on which the run started, and a row is stale if it is
+    dated before that day. Rows of runs that are not in the schedule are left out.
+    """
     recording = Recording(spark, sf_dir)
     return stale_on_arrival(recording.staged(), recording.runs(), TRANSACTIONS)
 
@@ -96,7 +116,11 @@ VALID_RECORDS_SQL = f"WITH {sql.BATCH_LOAD} SELECT {sql.FIELDS} FROM kept WHERE
 
 
 def valid_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give the deduplicated rows that pass all rules, with their times of day."""
+    """Give the deduplicated rows that pass all rules, with their times of day.
+
+    The rules see only the survivor of each key, which has its lowest amount. A negative copy
+    therefore costs the key, while a null or NaN copy does no harm.
+    """
     kept = deduplicate(Recording(spark, sf_dir).batch(), TRANSACTIONS)
     return kept.where(batch_rules().is_valid).drop(COPIES)
 
@@ -114,7 +138,12 @@ FROM runs r LEFT JOIN kept k ON k.run_id = r.run_id GROUP BY r.run_id
 
 
 def quality_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count each run's stale, null and negative rows and decide whether it may be loaded."""
+    """Count each run's stale, null and negative rows and decide whether it may be loaded.
+
+    The counts are of the run's deduplicated rows, as of its own day. A run has ``passed`` if none
+    of them is null or negative; stale rows do not stop it. The offending rows are quarantined
+    first, and the counts come back from the run log.
+    """
     recording = Recording(spark, sf_dir)
     store = recording.empty_store()
     check(store, recording.staged(), recording.runs(), Policy.STRICT)
@@ -130,7 +159,11 @@ UNION ALL SELECT *, 'negative_amount' FROM kept WHERE amount < 0
 
 
 def quarantine_invalid_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Save each run's null and negative rows in the invalid zone, one dataset per rule."""
+    """Save each run's null and negative rows in the invalid zone, one dataset per rule.
+
+    Rows are deduplicated within their run first. Returns the zone, in which a row that breaks both
+    rules appears under each ``reason``.
+    """
     recording = Recording(spark, sf_dir)
     staged, quarantine = recording.staged(), recording.empty_store().quarantine
     kept = deduplicate(staged, TRANSACTIONS, within=[RUN_ID])
@@ -139,6 +172,30 @@ def quarantine_invalid_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+QUARANTINE_WRITE_SQL = f"""
+WITH {sql.STAGED}, {sql.RUNS}, kept AS ({sql.kept_by_run("staged JOIN runs USING (run_id)")})
+SELECT {sql.FIELDS}, run_id, reason FROM (
+    SELECT *, 'null_records' AS reason FROM kept WHERE {sql.HAS_NULL}
+    UNION ALL SELECT *, 'negative_amount' FROM kept WHERE amount < 0
+    UNION ALL SELECT *, 'nan_amount' FROM kept WHERE isnan(amount)
+    UNION ALL SELECT *, 'stale_date' FROM kept WHERE transaction_date < cutoff
+    UNION ALL SELECT *, 'null_date' FROM kept WHERE transaction_date IS NULL
+)
+"""
+
+
+def quarantine_write(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save every row that a filtering run leaves out, under each of the five rules it breaks.
+
+    Unlike ``quarantine_invalid_rows`` this includes the stale, undated and NaN rows, which do not
+    close the gate. Each scheduled run is judged as of its own day. Returns the invalid zone.
+    """
+    recording = Recording(spark, sf_dir)
+    store = recording.empty_store()
+    check(store, recording.staged(), recording.runs(), Policy.FILTER)
+    return store.quarantine.read()
+
+
 QUARANTINE_RESOLUTION_SQL = f"""
 WITH {sql.STAGED}, faults AS (
     SELECT DISTINCT run_id, {sql.KEY} FROM staged
@@ -156,10 +213,19 @@ QUALIFY row_number() OVER (
 
 
 def quarantine_resolution(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Track which null or negative amounts a later run corrected, and which are still open."""
+    """Track which null or negative amounts a later run corrected, and which are still open.
+
+    Returns one row per run and faulty key. ``corrected_run_id`` is the next run that brought the
+    key with a usable amount and ``corrected_amount`` the lowest that it brought; both are null
+    while nobody has.
+    """
     return quality.track_corrections(Recording(spark, sf_dir).staged(), batch_rules())
 
 
 def quarantine_review_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Draw a repeatable random sample of 20 bad rows per run and rule, for a person to read."""
+    """Draw a repeatable random sample of 20 bad rows per run and rule, for a person to read.
+
+    Every distinct null or negative row has the same chance, and smaller groups are given whole.
+    ``population`` is the size of the group that a row stands for.
+    """
     return quality.sample_offenders(Recording(spark, sf_dir).staged(), batch_rules(), size=20)

@@ -28,7 +28,12 @@ FROM judged
 
 
 def row_disposition(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Explain for every delivered row whether a load takes it, or at which stage it drops out."""
+    """Explain for every delivered row whether a load takes it, or at which stage it drops out.
+
+    ``outcome`` is the first of these that applies: 'duplicate' if another copy survives, 'rejected'
+    if the row breaks a rule, 'already_stored' if the history has its key, 'same_day_repeat' if a
+    valid row of the key is earlier that day, and otherwise 'loaded'.
+    """
     recording = Recording(spark, sf_dir)
     return reconcile.row_outcomes(recording.staged(), recording.history(), batch_rules())
 
@@ -49,7 +54,12 @@ FROM outcomes GROUP BY transaction_date
 
 
 def load_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Balance a load per day: money received against money dropped, merged away and stored."""
+    """Balance a load per day: money received against money dropped, merged away and stored.
+
+    ``received_amount`` is the sum of the four other amounts: those of duplicates, of invalid rows,
+    of valid rows whose key was already taken, and of added rows. NaN and infinite amounts count as
+    nothing, and undated rows form one null day.
+    """
     recording = Recording(spark, sf_dir)
     return reconcile.balance_load(recording.batch(), recording.history(), batch_rules())
 
@@ -65,7 +75,12 @@ WHERE h.product_id IS DISTINCT FROM s.product_id OR h.amount IS DISTINCT FROM s.
 
 
 def history_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find the delivered rows that contradict a stored one, which a merge discards silently."""
+    """Find the delivered rows that contradict a stored one, which a merge discards silently.
+
+    Returns each distinct staged row whose customer, transaction id and day are stored with another
+    product or amount, beside the stored values. ``upsert_corrections`` is the job that lets such
+    rows win.
+    """
     recording = Recording(spark, sf_dir)
     return reconcile.contradictions(recording.staged(), recording.history(), TRANSACTIONS)
 
@@ -90,7 +105,11 @@ FROM counts
 
 
 def stage_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give each run's size after deduplication, and the table's size after its merge."""
+    """Give each run's size after deduplication, and the table's size after its merge.
+
+    The scheduled runs are taken in the order of their ids and without quality rules, so
+    ``added_rows`` are the keys that neither the history nor an earlier run has.
+    """
     recording = Recording(spark, sf_dir)
     staged, runs, history = recording.staged(), recording.runs(), recording.history()
     return reconcile.count_stages(staged, runs, history, TRANSACTIONS)

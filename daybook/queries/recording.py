@@ -8,7 +8,7 @@ A recording is a folder with four Parquet tables:
 * ``cleaned_history``: the cleaned table as it was before these runs.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -30,7 +30,7 @@ from daybook.streaming.control import staged_stream
 # The day as of which jobs judge a whole table; jobs that go run by run use each run's own day.
 AS_OF_DAY = date(2025, 5, 25)
 
-# A replayed stream gets its input in this many waves, and is stopped and restarted between them.
+# A stream of rows is replayed in this many waves, and is stopped and restarted between them.
 WAVES = 3
 
 
@@ -116,20 +116,19 @@ def delivered_name() -> Column:
 
 
 def stream_deliveries(
-    deliveries: DataFrame,
-    store: Store,
-    start: Callable[[], StreamingQuery],
-    stops: Sequence[float] = tuple(wave / WAVES for wave in range(1, WAVES)),
+    deliveries: DataFrame, store: Store, start: Callable[[], StreamingQuery], stop_at: float = 0.5
 ) -> None:
-    """Land all deliveries in waves of whole runs, and run the stream to its end after each.
+    """Land all deliveries, some before a stop of the stream and the others before its restart.
 
-    ``stops`` are the shares of the files after which a wave ends.
+    The stop follows the run with which the share ``stop_at`` of the files is reached. A last
+    restart finds no new file.
     """
-    last_runs = set(deliveries.approxQuantile(RUN_ID, list(stops), 0.001))
-    wave = sum(((F.col(RUN_ID) > last).cast("int") for last in last_runs), F.lit(0))
-    for number in range(len(last_runs) + 1):
-        land_by_id(deliveries.where(wave == number), store.landing)
+    (last_run,) = deliveries.agg(F.percentile_approx(RUN_ID, stop_at, 100)).first()
+    is_early = F.col(RUN_ID) <= F.lit(last_run)
+    for wave in (is_early, ~is_early):
+        land_by_id(deliveries.where(wave), store.landing)
         start().awaitTermination()
+    start().awaitTermination()
 
 
 def stream_rows(

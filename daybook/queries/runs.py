@@ -20,7 +20,12 @@ WITH {sql.LANDED}, kept AS ({sql.kept("landed WHERE accepted")})
 
 
 def landing_to_cleaned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Turn landed CSV files into the cleaned table, setting bad files and rows aside."""
+    """Turn landed CSV files into the cleaned table, setting bad files and rows aside.
+
+    This is the whole job, as the ``run`` command does it. One run takes all recorded files, checks
+    their headers, stages and archives them, deduplicates the rows, quarantines the invalid ones,
+    merges the rest into the history and writes its audit row. Returns the whole table.
+    """
     recording = Recording(spark, sf_dir)
     store = recording.store_with_history()
     land_by_id(recording.deliveries(), store.landing)
@@ -39,7 +44,11 @@ WITH {sql.LANDED}, kept AS ({sql.kept_by_run("landed")}), passing AS (
 
 
 def landing_to_cleaned_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load each run's files in full, or stop the run at the schema check or the quality gate."""
+    """Load each run's files in full, or stop the run at the schema check or the quality gate.
+
+    One bad header or one surviving null or negative row keeps a whole run out, and later runs go
+    on. A run that passes is loaded with its stale, undated and NaN rows. Returns the whole table.
+    """
     recording = Recording(spark, sf_dir)
     store = recording.store_with_history()
     land_by_id(recording.deliveries(), store.landing, by_run=True)
@@ -55,7 +64,12 @@ WITH {sql.STAGED}, {sql.RUNS}, kept AS ({sql.kept_by_run("staged JOIN runs USING
 
 
 def scheduled_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clean each run's staged rows as of its own day and merge them into the growing table."""
+    """Clean each run's staged rows as of its own day and merge them into the growing table.
+
+    Invalid rows are quarantined and stop nothing. The first run with a valid row for a key wins, so
+    a key that one run rejects can come with a later one. Every run gets an audit row. Returns the
+    whole table.
+    """
     recording = Recording(spark, sf_dir)
     store = recording.store_with_history()
     load(store, recording.staged(), recording.runs())
@@ -75,7 +89,11 @@ FROM kept
 
 
 def manual_run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load a staged batch as the ``load`` command does, and give its closing report."""
+    """Load a staged batch as the ``load`` command does, and give its closing report.
+
+    Returns one row: the run's label, its counts of valid, null, negative and stale rows after
+    deduplication, the rows that it added and the size of the table.
+    """
     recording = Recording(spark, sf_dir)
     store = recording.store_with_history()
     run = Run(1, AS_OF_DAY, run_date="20250525", source_path=sf_dir)
@@ -106,7 +124,12 @@ FROM metrics
 
 
 def run_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Log each run's total, duplicate, valid, failed, null and negative row counts."""
+    """Log each run's total, duplicate, valid, failed, null and negative row counts.
+
+    ``total`` is the number of rows after deduplication and ``failed`` the part of them that breaks
+    any rule as of the run's day. Every scheduled run gets a row in the run log, with zeros if it
+    was empty.
+    """
     recording = Recording(spark, sf_dir)
     store = recording.empty_store()
     audit(store, recording.staged(), recording.runs())
@@ -126,7 +149,12 @@ FROM metrics
 
 
 def audit_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the closing audit record of every gated run: its label, source and status."""
+    """Write the closing audit record of every gated run: its label, source and status.
+
+    ``status`` is 'failed' if a null or negative row closes the gate, 'success' if the run passes
+    with at least one valid row, and 'partial_success' if it passes with none, as an empty or wholly
+    stale run does.
+    """
     recording = Recording(spark, sf_dir)
     store = recording.empty_store()
     audit(store, recording.staged(), recording.runs(), Policy.STRICT)
@@ -145,7 +173,12 @@ FROM metrics m
 
 
 def landing_run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take every run from its landed files through the checks to its row in the run log."""
+    """Take every run from its landed files through the checks to its row in the run log.
+
+    Returns, per scheduled run, its files and how many were rejected, the rows of the others before
+    and after deduplication, and how many of those were valid. ``status`` is 'success' if any was,
+    else 'partial_success'. The cleaned table is not touched.
+    """
     recording = Recording(spark, sf_dir)
     store, schedule = recording.empty_store(), recording.runs()
     land_by_id(recording.deliveries(), store.landing, by_run=True)
@@ -168,7 +201,12 @@ WHERE NOT {sql.is_stored("candidate")} AND NOT {sql.is_stored("candidate", "load
 
 
 def recover_blocked_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load all runs behind the gate, then rescue the good rows of those that it stopped."""
+    """Load all runs behind the gate, then rescue the good rows of those that it stopped.
+
+    One bad row should not cost a delivery for good. A key that is still missing from the table gets
+    its earliest valid row from the first stopped run that has one. Returns only the rescued rows,
+    each with its run.
+    """
     recording = Recording(spark, sf_dir)
     store, staged = recording.store_with_history(), recording.staged()
     with contextlib.suppress(RunStoppedError):
@@ -184,7 +222,11 @@ SELECT {sql.STORED_FIELDS} FROM ({sql.first_of_day(f"kept WHERE {sql.is_valid()}
 
 
 def rebuild_from_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build the cleaned table anew from the archived files, as after losing it."""
+    """Build the cleaned table anew from the archived files, as after losing it.
+
+    The archive has the latest delivery of each name. Its files with a good header are deduplicated,
+    checked and loaded as one batch, and are not changed. Returns the new table.
+    """
     store = store_with_archive(Recording(spark, sf_dir))
     runs.rebuild(store, AS_OF_DAY)
     return store.cleaned.read()
@@ -223,7 +265,11 @@ QUALIFY row_number() OVER (PARTITION BY user_id, event_id, ts::DATE ORDER BY ts)
 
 
 def configured_feed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the same load on another feed, an ``events`` table, by changing only its settings."""
+    """Run the same load on another feed, an ``events`` table, by changing only its settings.
+
+    ``EVENTS`` names another key, other critical fields and an age limit of 14 days, here as of
+    2024-01-31. Returns the table that the load creates.
+    """
     recording = Recording(spark, sf_dir)
     store = recording.empty_store(EVENTS)
     load(store, recording.table("events"), Run(1, date(2024, 1, 31), source_path=sf_dir))

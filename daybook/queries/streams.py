@@ -21,7 +21,11 @@ STREAM_FILE_INGEST_SQL = f"WITH {sql.LANDED} SELECT file_id, {sql.FIELDS} FROM l
 
 
 def stream_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ingest CSV files as they land, each exactly once across restarts."""
+    """Ingest CSV files as they land, each exactly once across restarts.
+
+    Every batch is staged and its files are archived. Headers are skipped unread. Returns the staged
+    rows of all batches, each with its ``file_id``.
+    """
     store = _ingested_as_stream(Recording(spark, sf_dir))
     return staged_rows(store).select(file_id(), *TRANSACTIONS.columns)
 
@@ -33,13 +37,20 @@ FROM landing_files WHERE ends_with(file_name, '.csv')
 
 
 def ingest_once_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the archive that the ingesting stream leaves: every delivery once, unchanged."""
+    """List the archive that the ingesting stream leaves: every delivery once, unchanged.
+
+    Returns the size and the SHA-256 of each archived file, empty ones included.
+    """
     store = _ingested_as_stream(Recording(spark, sf_dir))
     return describe_archive(spark, store.archive).select(file_id(), "byte_count", "sha256")
 
 
 def stream_landing_to_cleaned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep the cleaned table current as files land, with checks, quarantine and audit."""
+    """Keep the cleaned table current as files land, with checks, quarantine and audit.
+
+    Every batch is a whole run, as in the ``watch`` command. Rules apply before deduplication, so
+    the loaded keys do not depend on where the batches end. Returns the whole table.
+    """
     recording = Recording(spark, sf_dir)
     store = recording.store_with_history()
     stream_deliveries(
@@ -60,13 +71,17 @@ def stream_timed_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
         recording.deliveries(),
         store,
         lambda: start_loading(store, _REPLAY, Policy.GATED, AS_OF_DAY),
-        stops=[0.0],
+        stop_at=0.0,
     )
     return store.run_log.read().drop("source_path")
 
 
 def stream_deduplicate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Drop duplicates from a stream, also when the copy comes batches later."""
+    """Drop duplicates from a stream, also when the copy comes batches later.
+
+    The first batch that brings a key stores it. There is no watermark, so no row is too late and a
+    future date pushes nothing out. Returns the stored stage.
+    """
     recording = Recording(spark, sf_dir)
     store = recording.empty_store()
     stream_rows(recording.staged(), store, lambda stream: rows.start_deduplication(store, stream))
@@ -74,7 +89,11 @@ def stream_deduplicate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge a stream into the cleaned table batch by batch, accepting late rows of any age."""
+    """Merge a stream into the cleaned table batch by batch, accepting late rows of any age.
+
+    The first batch that brings a customer, transaction id and day stores it, and a batch that is
+    delivered again adds nothing. No quality rule applies. Returns the whole table.
+    """
     recording = Recording(spark, sf_dir)
     store = recording.store_with_history()
     stream_rows(recording.staged(), store, lambda stream: rows.start_merging(store, stream))
@@ -93,7 +112,11 @@ UNION ALL SELECT *, 'null_date' FROM staged WHERE transaction_date IS NULL
 
 
 def stream_route_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Route each arriving row to the valid stage, or to the quarantine of every rule it breaks."""
+    """Route each arriving row to the valid stage, or to the quarantine of every rule it breaks.
+
+    Each ``route`` is a folder of its own: 'valid', or the name of one of the five rules. Nothing is
+    deduplicated. Returns the rows of all folders.
+    """
     recording = Recording(spark, sf_dir)
     store, staged = recording.empty_store(), recording.staged()
     stream_rows(staged, store, lambda stream: rows.start_routing(store, stream, AS_OF_DAY))
@@ -111,7 +134,11 @@ FROM staged GROUP BY run_id
 
 
 def stream_quality_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep live counts of each run's null, negative, stale and valid rows."""
+    """Keep live counts of each run's null, negative, stale and valid rows.
+
+    Every arriving row counts, repeats included, so a bad delivery shows before its run is complete.
+    The counts are published after each batch. Returns the last ones.
+    """
     recording = Recording(spark, sf_dir)
     store, staged = recording.empty_store(), recording.staged()
     stream_rows(staged, store, lambda stream: totals.start_quality_counts(store, stream, AS_OF_DAY))
@@ -130,7 +157,11 @@ FROM lowest GROUP BY ALL
 
 
 def stream_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep daily totals of valid, deduplicated rows current as late rows and copies arrive."""
+    """Keep daily totals of valid, deduplicated rows current as late rows and copies arrive.
+
+    A key counts once, with the lowest valid amount seen so far; infinite amounts add nothing. The
+    totals are published after each batch, for past days too. Returns the last ones.
+    """
     recording = Recording(spark, sf_dir)
     store, staged = recording.empty_store(), recording.staged()
     stream_rows(staged, store, lambda stream: totals.start_daily_totals(store, stream, AS_OF_DAY))

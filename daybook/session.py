@@ -61,7 +61,7 @@ def qualify(spark: SparkSession, path: str) -> str:
         return path
     if not path.startswith("/"):
         raise ValueError(f"expected an absolute path or a URI, got {path!r}")
-    default = _default_file_system(spark)
+    default = spark.sql("SET fs.defaultFS").first().value
     return path if default.startswith("file:") else default.rstrip("/") + path
 
 
@@ -107,18 +107,16 @@ def meanwhile(spark: SparkSession, step: Callable[[], object]) -> Iterator[None]
         outcome.result()
 
 
-@functools.lru_cache(maxsize=1)
-def _default_file_system(spark: SparkSession) -> str:
-    return spark.sql("SET fs.defaultFS").first().value
-
-
 def _copy(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or ""
+    if not folder.startswith("/") and not urlsplit(folder).scheme:
+        # Spark resolves a relative setting when it starts.
+        folder = spark.sparkContext.getCheckpointDir() or folder
     if folder:
         return qualify(spark, folder)
     if spark.sparkContext.master.partition("[")[0] != "local":

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook.feed import RUN_ID
 from daybook.sources import storage
 from daybook.sources.files import FILE_NAME, PATH, join_path, sha256, spread_files
-from daybook.sources.landing import csv_files
+from daybook.sources.landing import csv_files, run_folder
 
 
 def archive_files(files: DataFrame, archive: str, retired: str) -> None:
@@ -17,8 +17,9 @@ def archive_files(files: DataFrame, archive: str, retired: str) -> None:
     """
     storage.make_folder(archive)
     in_order = spread_files(files, FILE_NAME).sortWithinPartitions(RUN_ID)
-    moves = in_order.select(PATH, join_path(archive, F.col(FILE_NAME)))
-    moves.foreach(lambda pair: storage.replace(*pair, retired))
+    aside = join_path(storage.dated_folder(retired), run_folder())
+    moves = in_order.select(PATH, join_path(archive, F.col(FILE_NAME)), aside)
+    moves.foreach(lambda paths: storage.replace(*paths))
 
 
 def describe_archive(spark: SparkSession, archive: str) -> DataFrame:

@@ -88,11 +88,12 @@ def set_aside(path: str, retired: str) -> None:
     move(path, f"{dated_folder(retired)}/{posixpath.basename(path)}")
 
 
-def replace(source: str, target: str, retired: str) -> None:
-    """Move ``source`` to ``target`` after setting aside what is there, unless it has moved."""
-    if exists(source):
-        set_aside(target, retired)
-        move(source, target)
+def replace(source: str, target: str, aside: str) -> None:
+    """Move ``source`` to ``target``, after moving what is there into the new folder ``aside``."""
+    # Asked in this order, a second attempt running alongside cannot take the new file for the old.
+    if exists(target) and exists(source):
+        move(target, f"{aside}/{posixpath.basename(target)}")
+    move(source, target)
 
 
 @contextmanager

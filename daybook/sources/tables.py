@@ -71,7 +71,7 @@ class Stage(Table):
         """
         draft = storage.draft_of(self.path)
         count = self._write(rows, draft)
-        storage.replace(draft, self.path, self.retired)
+        storage.replace(draft, self.path, storage.dated_folder(self.retired))
         return count
 
 

@@ -31,7 +31,7 @@ LARGE_INPUT = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive
 
 
 def local_session(shared_folder: Path) -> SparkSession:
-    """A session with Spark's defaults, in a time zone far from UTC: neither may matter."""
+    """A session that retries a failed task, in a time zone far from UTC, which must not matter."""
     settings = {
         "spark.checkpoint.dir": str(shared_folder),
         "spark.driver.memory": "4g",
@@ -41,7 +41,7 @@ def local_session(shared_folder: Path) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

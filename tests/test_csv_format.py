@@ -18,10 +18,12 @@ FIELD = re.compile(r'(?:"([^"]*)"|([^,]*)),')
 NUMBER = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *|NaN|-?Inf")
 TIME = re.compile(r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?")
 
-IDS = ["", " ", "T0000000001", "c001 ", " P7", "Ünï-𝛂", "#1", "NULL", "a;b", "it's", "\u2028", "a\tb"]
-AMOUNTS = ["", "0", "-0", "12.50", " 7 ", "+.5", "3.", "1E3", "2e-400", "1e400", "NaN", "Inf", "-Inf"]
+IDS = ["", " ", "T0000001", "c01 ", " P7", "Ünï-𝛂", "#1", "NULL", "a;b", "it's", "\u2028", "a\tb"]
+DECIMALS = ["0", "-0", "12.50", " 7 ", "+.5", "3.", "1E3", "2e-400", "1e400"]
+AMOUNTS = ["", *DECIMALS, "NaN", "Inf", "-Inf"]
 UNREADABLE = [" ", "n/a", "NULL", "$9.5", "9,50", "1 000", "--1", "1e", "20/05/2025", "12.5%"]
-DAYS = ["2025-05-20", "2024-02-29", "2025-02-29", "2025-02-30", "2025-13-01", "1970-01-01", "2099-12-31"]
+REAL_DAYS = ["2025-05-20", "2024-02-29", "1970-01-01", "2099-12-31"]
+DAYS = [*REAL_DAYS, "2025-02-29", "2025-02-30", "2025-13-01"]
 CLOCKS = ["00:00:00", "23:59:59", "24:00:00", "25:00:00", "10:60:00", "10:00:61"]
 FRACTIONS = ["", "", ".5", ".123", ".000001", ".123456789"]
 OFFSETS = ["", "", "Z", "+00:00", "+14:00", "-09:30"]
@@ -47,7 +49,8 @@ def typed(line: str) -> tuple:
 
 def is_damaged(line: str) -> bool:
     fields = fields_of(line)
-    return len(fields) != 5 or any(t and v is None for t, v in zip(fields, typed(line), strict=True))
+    pairs = zip(fields, typed(line), strict=False)
+    return len(fields) != 5 or any(text and value is None for text, value in pairs)
 
 
 def random_line(rng: random.Random) -> str:

@@ -133,6 +133,19 @@ def test_compaction_joins_small_files_and_splits_a_large_day(table):
     assert_same_rows(rows_of(table.read()), rows)
 
 
+def test_compaction_leaves_files_of_the_right_size_alone(table):
+    add(table, *(sale(f"T{n}") for n in range(3000)))
+    large = data_files(table)
+    for late in ("U1", "U2", "U3"):
+        add(table, sale(late))
+
+    report = compact(table, target_bytes=max(map(len, large.values())))
+
+    assert values(report, "files_before", "files_after") == [(4, 2)]
+    assert large.items() < data_files(table).items()
+    assert table.read().count() == 3003
+
+
 @pytest.mark.parametrize(
     ("owner", "step", "calls"),
     [(storage, "publish", 0), (day_table, "move_files", 0), (day_table, "move_files", 1)],

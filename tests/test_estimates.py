@@ -59,6 +59,17 @@ def test_quantile_estimates_are_amounts_of_nearly_the_right_rank(spark, folder):
             assert first - slack <= quantile * count <= last + slack
 
 
+def test_quantiles_stay_accurate_when_many_full_sketches_are_merged(spark):
+    count = 3_000_017
+    shuffled = (F.col("id") * 7919 % count).cast("double").alias("amount")
+    rows = spark.range(count, numPartitions=40).select(shuffled, F.lit(1).alias("run_id"))
+    quantiles = {"low": 0.01, "middle": 0.5, "high": 0.99}
+
+    ((_, size, *estimates),) = rows_of(sketches.estimate_quantiles(rows, "amount", quantiles))
+    assert size == count
+    assert estimates == pytest.approx([q * count for q in quantiles.values()], abs=0.001 * count)
+
+
 def test_frequent_values_are_found_exactly_at_the_threshold(spark):
     customers = [*["A"] * 100, *[""] * 99, *[None] * 5000, *(f"C{n}" for n in range(9801))]
     random.Random(1).shuffle(customers)

@@ -19,6 +19,15 @@ def test_long_texts_count_against_the_broadcast_limit(spark):
     assert not joins.fits_broadcast(ids.withColumn("text", F.repeat(F.lit("ü"), 10_000)))
 
 
+@pytest.mark.parametrize("nest", [F.struct, F.array])
+def test_nested_texts_count_too(spark, nest):
+    def texts(length: int):
+        return spark.range(1000).select(nest(F.repeat(F.lit("x"), length), F.lit(None)).alias("n"))
+
+    assert joins.fits_broadcast(texts(10))
+    assert not joins.fits_broadcast(texts(20_000))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_crowded_keys_are_joined_by_many_tasks(spark, nothing_fits, how):
     # A third of the rows have a key that the table has, and another third a null key.

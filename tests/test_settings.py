@@ -8,7 +8,7 @@ import pytest
 
 from daybook import TRANSACTIONS, Feed, MissingColumnsError, Store
 from daybook.operators.columns import conform, require_columns
-from daybook.session import materialize, qualify, scratch_folder
+from daybook.session import materialize, qualify, scratch_folder, tune
 from daybook.sources.landing import csv_schema
 from tests.support import at, sale, staged, values
 
@@ -52,6 +52,14 @@ def test_zoneless_times_are_read_as_utc_even_in_a_gap_of_the_session_zone(spark)
     assert values(conform(rows, {"ts": "timestamp"}), "ts") == [at("2024-09-29 02:30:00.000001")]
 
 
+def test_tuning_fills_in_only_what_the_owner_of_a_session_left_unset(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "8m")
+    tune(session)
+    assert session.conf.get("spark.sql.files.openCostInBytes") == "8m"
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     copy = materialize(staged(spark, sale()))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in copy.inputFiles())
@@ -65,6 +73,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
 
 
+def test_a_relative_shared_folder_is_taken_as_spark_has_resolved_it():
+    context = SimpleNamespace(getCheckpointDir=lambda: "hdfs://names/user/etl/scratch/1")
+    session = SimpleNamespace(conf={"spark.checkpoint.dir": "scratch"}, sparkContext=context)
+    assert scratch_folder(session, "table").startswith("hdfs://names/user/etl/scratch/1/table-")
+
+
 def test_plain_paths_belong_to_the_default_file_system(spark):
     spark.conf.set("fs.defaultFS", "hdfs://names:8020")
     try:
