@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from daybook.feed import RUN_ID, Feed
 from daybook.functions.amounts import finite
 from daybook.functions.keys import key_hash
+from daybook.functions.rules import Rules
+from daybook.operators.joins import look_up
 from daybook.operators.layout import TIME, by_day, combine
 from daybook.operators.skew import with_group_min
 from daybook.session import materialize
@@ -68,6 +70,21 @@ def repeats_within_day(rows: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def respelled_keys(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The keys whose ids came in several ``spellings`` that differ only in case or padding.
+
+    The ids are given trimmed and in upper case.
+    """
+    plain_ids = (F.upper(F.trim(name)).alias(name) for name in feed.ids)
+    return (
+        rows.dropna(subset=list(feed.ids))
+        .select(*plain_ids, feed.time, F.struct(*feed.ids).alias("spelling"))
+        .groupBy(*feed.key)
+        .agg(F.count_distinct("spelling").alias("spellings"), F.count("*").alias("copies"))
+        .where(F.col("spellings") > 1)
+    )
+
+
 def shared_ids(
     history: DataFrame, batch: DataFrame, feed: Feed, record_id: str, owner: str
 ) -> DataFrame:
@@ -120,3 +137,22 @@ def resent_deliveries(deliveries: DataFrame) -> DataFrame:
             F.min_by("first.file_id", "rank").alias("earlier_file_id"),
         )
     )
+
+
+def keys_of_replaced_files(rows: DataFrame, files: DataFrame, rules: Rules) -> DataFrame:
+    """The day keys whose valid rows all came in files that a later one of that name replaced.
+
+    ``files`` lists every ingested file, rejected and empty ones too. It and ``rows`` name a file
+    by run and ``file_name``. ``last_run_id`` is the latest run that brought the key.
+    """
+    archived = files.groupBy("file_name").agg(F.max(RUN_ID).alias("_archived_run"))
+    return (
+        look_up(by_day(rows.where(rules.is_valid), rules.feed), archived, ["file_name"])
+        .groupBy(*rules.feed.day_key)
+        .agg(
+            F.max(RUN_ID).alias("last_run_id"),
+            F.bool_and(F.col(RUN_ID) < F.col("_archived_run")).alias("_replaced"),
+        )
+        .where("_replaced")
+        .drop("_replaced")
+    )

@@ -74,11 +74,16 @@ class Batch:
 
 def staged_rows(store: Store) -> DataFrame:
     """The typed rows of all batches that have been ingested."""
-    batches = (Batch(store, name) for name in storage.folders_in(store.batches))
-    folders = [batch.stage.path for batch in batches if batch.stage.exists()]
+    folders = [batch.stage.path for batch in _batches(store) if batch.stage.exists()]
     return read_parquet(store.spark, folders, _row_columns(store))
 
 
+def ingested_files(store: Store) -> DataFrame:
+    """The manifests of all batches as one table."""
+    folders = [batch.manifest.path for batch in _batches(store) if batch.manifest.exists()]
+    return read_parquet(store.spark, folders, MANIFEST_COLUMNS)
+
+
 def started_runs(store: Store) -> set[int]:
     """The ids of the runs that have claimed files, whether or not they went on to load them."""
     names = storage.folders_in(store.batches)
@@ -195,5 +200,9 @@ def recover_reordered(batch: Batch) -> Stage:
     return recovered
 
 
+def _batches(store: Store) -> list[Batch]:
+    return [Batch(store, name) for name in storage.folders_in(store.batches)]
+
+
 def _row_columns(store: Store) -> dict[str, str]:
     return {**store.feed.staged_columns, FILE_NAME: "string"}

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from daybook.feed import RUN_ID
 from daybook.functions.rules import Rules
 from daybook.operators import history, profiles
-from daybook.operators.duplicates import count_duplicates
+from daybook.operators.duplicates import count_duplicates, keys_of_replaced_files, respelled_keys
 from daybook.operators.quality import rule_counts, track_corrections
 from daybook.operators.reconcile import contradictions
-from daybook.plans.ingest import staged_rows
+from daybook.plans.ingest import ingested_files, staged_rows
 from daybook.sources.files import FILE_NAME
 from daybook.sources.store import Store
 
@@ -40,6 +40,11 @@ def duplicates(store: Store, _: date) -> DataFrame:
     return count_duplicates(staged_rows(store), store.feed)
 
 
+def spellings(store: Store, _: date) -> DataFrame:
+    """The copies that escaped deduplication because an id was padded or in another case."""
+    return respelled_keys(staged_rows(store), store.feed)
+
+
 def lateness(store: Store, _: date) -> DataFrame:
     """How many of each run's rows came how many days after their date."""
     return profiles.lateness(staged_rows(store), store.run_log.read(), store.feed)
@@ -55,6 +60,12 @@ def conflicts(store: Store, _: date) -> DataFrame:
     return contradictions(staged_rows(store), store.cleaned.read(), store.feed)
 
 
+def unarchived(store: Store, as_of: date) -> DataFrame:
+    """The keys that a rebuild would lose, because later files took their files' names."""
+    rules = Rules(store.feed, as_of)
+    return keys_of_replaced_files(staged_rows(store), ingested_files(store), rules)
+
+
 def faults(store: Store, as_of: date) -> DataFrame:
     """Per month, the stored rows that break a rule."""
     return history.audit_history(store.cleaned.read(), store.feed, as_of)
@@ -65,13 +76,18 @@ def gaps(store: Store, as_of: date) -> DataFrame:
     return history.calendar_gaps(store.cleaned.read(), store.feed, as_of)
 
 
+def dips(store: Store, as_of: date) -> DataFrame:
+    """The days that have less than half as many rows as those around them."""
+    return history.thin_days(store.cleaned.read(), store.feed, as_of)
+
+
 def totals(store: Store, _: date) -> DataFrame:
     """Rows, money and distinct values of the first id per day, month and year, and overall."""
     return history.period_totals(store.cleaned.read(), store.feed, owner=store.feed.ids[0])
 
 
-_OF_DELIVERIES = (runs, files, columns, duplicates, lateness, corrections, conflicts)
-_OF_THE_TABLE = (faults, gaps, totals)
+_OF_DELIVERIES = (runs, files, columns, duplicates, spellings, lateness, corrections)
+_OF_THE_TABLE = (conflicts, unarchived, faults, gaps, dips, totals)
 
 REPORTS: dict[str, Callable[[Store, date], DataFrame]] = {
     report.__name__: report for report in (*_OF_DELIVERIES, *_OF_THE_TABLE)

@@ -82,6 +82,25 @@ def same_day_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return duplicates.repeats_within_day(Recording(spark, sf_dir).batch(), TRANSACTIONS)
 
 
+RESPELLED_DUPLICATES_SQL = f"""
+WITH {sql.STAGED}
+SELECT upper(trim(s.customer_id, ' ')) AS customer_id,
+    upper(trim(s.transaction_id, ' ')) AS transaction_id, transaction_date,
+    count(DISTINCT (s.customer_id, s.transaction_id)) AS spellings, count(*) AS copies
+FROM staged s WHERE s.customer_id IS NOT NULL AND s.transaction_id IS NOT NULL
+GROUP BY 1, 2, 3 HAVING spellings > 1
+"""
+
+
+def respelled_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the copies that escape deduplication because an id is padded or in another case.
+
+    Keys compare exactly, so each of the ``spellings`` would be loaded as a sale of its own.
+    Returns one row per transaction and time, with its ids trimmed and in upper case.
+    """
+    return duplicates.respelled_keys(Recording(spark, sf_dir).batch(), TRANSACTIONS)
+
+
 REUSED_TRANSACTION_IDS_SQL = f"""
 WITH {sql.STAGED}
 SELECT transaction_id, count(DISTINCT customer_id) AS customer_count,

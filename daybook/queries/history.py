@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.feed import TRANSACTIONS
-from daybook.operators.history import audit_history, calendar_gaps, period_totals
+from daybook.operators.history import audit_history, calendar_gaps, period_totals, thin_days
 from daybook.plans.upkeep import expire
 from daybook.queries import sql
 from daybook.queries.recording import AS_OF_DAY, Recording
@@ -68,6 +68,26 @@ def missing_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     return calendar_gaps(Recording(spark, sf_dir).history(), TRANSACTIONS, AS_OF_DAY)
 
 
+SHORT_DAYS_SQL = f"""
+SELECT transaction_date, count(*) AS row_count,
+    median(count(*)) OVER (
+        ORDER BY transaction_date
+        RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 7 DAY FOLLOWING
+    ) AS usual_rows
+FROM cleaned_history WHERE transaction_date BETWEEN {sql.CUTOFF} AND DATE '2025-05-25'
+GROUP BY transaction_date QUALIFY usual_rows >= 20 AND row_count < usual_rows / 2
+"""
+
+
+def short_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the stored days with far too few rows, where only some shops' files have loaded.
+
+    ``missing_days`` cannot see these. A day is short if it has less than half its ``usual_rows``,
+    the median of the days from a week before it to a week after it.
+    """
+    return thin_days(Recording(spark, sf_dir).history(), TRANSACTIONS, AS_OF_DAY)
+
+
 _TOTALS = """count(*) AS row_count, count(DISTINCT customer_id) AS customer_count,
     coalesce(sum(amount) FILTER (isfinite(amount)), 0) AS amount_total
 FROM cleaned_history WHERE transaction_date IS NOT NULL"""

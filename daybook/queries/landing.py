@@ -1,11 +1,13 @@
 """Jobs over delivered files: reading, checking, staging and archiving them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID, TRANSACTIONS
 from daybook.operators.columns import ACCEPTED, MISSING_COLUMNS
-from daybook.operators.duplicates import resent_deliveries
+from daybook.operators.duplicates import keys_of_replaced_files, resent_deliveries
 from daybook.operators.quality import count_by_file
 from daybook.plans.ingest import Batch, ingest, processed_stage, recover_reordered, stage_landing
 from daybook.queries import sql
@@ -16,6 +18,7 @@ from daybook.queries.recording import (
     file_id,
     land_by_id,
     land_by_name,
+    land_by_run_and_id,
 )
 from daybook.sources import landing, storage
 from daybook.sources.archive import archive_files, describe_archive
@@ -228,6 +231,25 @@ def resent_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return resent_deliveries(deliveries.where(F.col(FILE_NAME).endswith(landing.CSV_SUFFIX)))
 
 
+ARCHIVE_LOSSES_SQL = f"""
+WITH {sql.LANDED}, archived AS (SELECT arg_max(file_id, run_id) FROM headers GROUP BY file_name)
+SELECT {sql.DAY_KEY} AS transaction_date, max(run_id) AS last_run_id
+FROM (FROM landed WHERE accepted AND {sql.is_valid()})
+GROUP BY 1, 2, 3 HAVING NOT bool_or(file_id IN (FROM archived))
+"""
+
+
+def archive_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the transactions that a rebuild would lose because their file's name was reused.
+
+    The archive keeps only the latest file of a name. Returns each customer, transaction id and
+    day whose valid rows came only in replaced files, with the last run that brought it. That
+    run's files are in the retired folder, which should not be cleared before they are saved.
+    """
+    batch = _ingested_by_run(Recording(spark, sf_dir), land_by_name)
+    return keys_of_replaced_files(batch.stage.read(), batch.manifest.read(), batch_rules())
+
+
 def store_with_archive(recording: Recording) -> Store:
     """A new store in which the files of all recorded runs have landed and been archived."""
     store = recording.empty_store()
@@ -245,10 +267,12 @@ def _landed(recording: Recording) -> Store:
     return store
 
 
-def _ingested_by_run(recording: Recording) -> Batch:
+def _ingested_by_run(
+    recording: Recording, land: Callable[[DataFrame, str], None] = land_by_run_and_id
+) -> Batch:
     """All recorded deliveries, checked and ingested under their own runs."""
     store = recording.empty_store()
-    land_by_id(recording.deliveries(), store.landing, by_run=True)
+    land(recording.deliveries(), store.landing)
     batch = Batch(store, "recorded")
     ingest(batch, landing.csv_files_by_run(store.spark, store.landing))
     return batch

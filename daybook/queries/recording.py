@@ -84,15 +84,18 @@ def batch_rules() -> Rules:
     return Rules(TRANSACTIONS, AS_OF_DAY)
 
 
-def land_by_id(deliveries: DataFrame, folder: str, by_run: bool = False) -> None:
-    """Write deliveries as files named after their ids, so that repeated names can lie together.
+def land_by_id(deliveries: DataFrame, folder: str) -> None:
+    """Write deliveries as files named after their ids, so that repeated names can lie together."""
+    write_files(deliveries, join_path(folder, _id_with_ending()), F.col("content"))
 
-    Each keeps its ending. With ``by_run`` the files go into one ``run_id=N`` folder per run.
-    """
-    ending = F.regexp_extract(FILE_NAME, r"\.\w{1,8}\z", 0)
-    name = F.concat(F.col("file_id").cast("string"), ending)
-    place = [run_folder(), name] if by_run else [name]
-    write_files(deliveries, join_path(folder, *place), F.col("content"))
+
+def land_by_run_and_id(deliveries: DataFrame, folder: str) -> None:
+    """Like ``land_by_id``, into one ``run_id=N`` folder per run."""
+    write_files(deliveries, join_path(folder, run_folder(), _id_with_ending()), F.col("content"))
+
+
+def _id_with_ending() -> Column:
+    return F.concat(F.col("file_id").cast("string"), F.regexp_extract(FILE_NAME, r"\.\w{1,8}\z", 0))
 
 
 def file_id() -> Column:

@@ -11,7 +11,7 @@ from daybook.plans import runs
 from daybook.plans.load import Policy, RunStoppedError, audit, load, rescue_stopped_runs
 from daybook.queries import sql
 from daybook.queries.landing import store_with_archive
-from daybook.queries.recording import AS_OF_DAY, Recording, land_by_id
+from daybook.queries.recording import AS_OF_DAY, Recording, land_by_id, land_by_run_and_id
 
 LANDING_TO_CLEANED_SQL = f"""
 WITH {sql.LANDED}, kept AS ({sql.kept("landed WHERE accepted")})
@@ -51,7 +51,7 @@ def landing_to_cleaned_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     recording = Recording(spark, sf_dir)
     store = recording.store_with_history()
-    land_by_id(recording.deliveries(), store.landing, by_run=True)
+    land_by_run_and_id(recording.deliveries(), store.landing)
     with contextlib.suppress(RunStoppedError):
         runs.run_backlog(store, recording.runs(), "recorded", Policy.STRICT)
     return store.cleaned.read()
@@ -181,7 +181,7 @@ def landing_run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     recording = Recording(spark, sf_dir)
     store, schedule = recording.empty_store(), recording.runs()
-    land_by_id(recording.deliveries(), store.landing, by_run=True)
+    land_by_run_and_id(recording.deliveries(), store.landing)
     batch = runs.ingest_backlog(store, schedule, "recorded")
     audit(store, batch.stage.read(), schedule, files=batch.manifest.read())
     delivered = ["file_count", "rejected_files", "input_rows"]

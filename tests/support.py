@@ -36,6 +36,8 @@ def local_session(shared_folder: Path) -> SparkSession:
         "spark.checkpoint.dir": str(shared_folder),
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",

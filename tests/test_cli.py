@@ -73,11 +73,14 @@ def test_every_report_can_be_made_of_a_store(store, command, tmp_path):
         "files": 2,
         "columns": 10,
         "duplicates": 2,
+        "spellings": 0,
         "lateness": 4,
         "corrections": 1,
         "conflicts": 2,
+        "unarchived": 1,
         "faults": 1,
         "gaps": 1,
+        "dips": 0,
         "totals": 5,
     }
 

@@ -1,9 +1,11 @@
 """Every ready-made job against the SQL that states its result."""
 
+from pathlib import Path
+
 import pytest
 
 from daybook.queries import sql, streams
-from daybook.queries.catalog import MODULES
+from daybook.queries.catalog import JOBS, MODULES
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 STATED_JOBS = [
@@ -21,6 +23,11 @@ def test_job_returns_what_its_sql_states(spark, request, job, statement, recordi
     assert_matches_sql(job(spark, folder), statement, folder)
 
 
+def test_the_documentation_lists_every_job():
+    text = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in text] == []
+
+
 def _table_choices(source: str) -> str:
     return f"""SELECT * FROM cleaned_history UNION ALL
     SELECT {sql.STORED_FIELDS} FROM (FROM {source}) s WHERE NOT {sql.is_stored("s")}"""

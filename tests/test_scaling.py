@@ -76,6 +76,22 @@ def test_a_large_batch_is_not_broadcast_and_is_shuffled_once(store, plan_of, mon
     assert plan.count("Exchange") == 2
 
 
+def test_a_day_with_most_rows_is_written_by_many_tasks_and_a_small_day_by_one(store):
+    day = F.when(F.col("id") % 100 == 0, "2025-05-19").otherwise("2025-05-20")
+    rows = store.spark.range(40_000, numPartitions=16).select(
+        *(F.md5(F.col("id").cast("string")).alias(name) for name in list(TRANSACTIONS.columns)[:3]),
+        F.lit(1.0).alias("amount"),
+        F.concat(day, F.lit("T10:00:00Z")).cast("timestamp").alias("transaction_date"),
+    )
+    with settings(store.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        merge.merge(store.cleaned, rows, TRANSACTIONS)
+
+    files = store.cleaned.files(store.cleaned.day_folders()).groupBy("transaction_date").count()
+    (_, small), (_, large) = values(files, "transaction_date", "count")
+    assert small == 1
+    assert large >= 6
+
+
 def test_a_group_with_all_rows_gets_its_minimum_without_meeting_in_one_task(spark):
     rows = spark.range(5, 4005).withColumn("group", (F.col("id") > 0).cast("int"))
     with settings(spark, LARGE_INPUT):
