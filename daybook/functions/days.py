@@ -18,6 +18,11 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 
+def day_or_today(day: date | Column | None) -> Column:
+    """``day``, or without one the UTC date of the query; a stream takes it anew for each batch."""
+    return utc_day(F.current_timestamp()) if day is None else F.lit(day)
+
+
 def utc_midnight(day: Column) -> Column:
     """The first instant of a UTC date."""
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from daybook.feed import Feed
-from daybook.functions.days import utc_midnight
+from daybook.functions.days import day_or_today, utc_midnight
 
 NULL_RECORDS = "null_records"
 NEGATIVE_AMOUNT = "negative_amount"
@@ -28,13 +28,13 @@ def any_of(tests: Iterable[Column]) -> Column:
 
 
 class Rules:
-    """The tests of ``feed`` as of one day, or of a day given per row.
+    """The tests of ``feed`` as of one day, of a day given per row, or else of the current day.
 
     No test is ever null, so each can be negated and counted, and each is made of plain
     comparisons that Spark can push down to a Parquet scan.
     """
 
-    def __init__(self, feed: Feed, as_of: date | Column) -> None:
+    def __init__(self, feed: Feed, as_of: date | Column | None = None) -> None:
         self.feed = feed
         self._as_of = as_of
         self._amount = F.col(feed.amount)
@@ -43,7 +43,7 @@ class Rules:
     @cached_property
     def cutoff(self) -> Column:
         """The first day that is not too old."""
-        return F.date_sub(F.lit(self._as_of), self.feed.max_age_days)
+        return F.date_sub(day_or_today(self._as_of), self.feed.max_age_days)
 
     @cached_property
     def is_stale(self) -> Column:

@@ -102,12 +102,15 @@ class DayTable(Table):
 
     def recover(self) -> None:
         """Finish a rewrite that is ready, or abandon one that is not. Writers call this first."""
-        if storage.exists(f"{self._pending}/ready"):
+        ready = f"{self._pending}/ready"
+        if storage.exists(ready):
             incoming = f"{self._pending}/incoming"
             outgoing = self.spark.read.schema(f"{FILE} string").parquet(f"{self._pending}/outgoing")
             _move_between(self._list([incoming]), incoming, self.path)
             retired = storage.dated_folder(self.retired)
             _move_between(spread_files(outgoing, FILE), self.path, retired)
+            # The mark goes first, because on an object store its folder moves file by file.
+            storage.set_aside(ready, self.retired)
         storage.set_aside(self._pending, self.retired)
 
     @property

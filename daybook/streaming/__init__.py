@@ -1 +1,5 @@
-"""The jobs as Structured Streaming queries."""
+"""The jobs as Structured Streaming queries.
+
+A stream takes a batch ``every`` so often, or without that drains its input and ends. Without an
+``as_of`` day it judges each batch as of the day on which it is taken.
+"""

@@ -25,7 +25,7 @@ def routed_table(store: Store) -> Table:
 
 
 def start_routing(
-    store: Store, stream: DataFrame, as_of: date, every: timedelta | None = None
+    store: Store, stream: DataFrame, as_of: date | None = None, every: timedelta | None = None
 ) -> StreamingQuery:
     """Send each row to the valid stage, or to the quarantine of every rule that it breaks."""
     routed = route_rows(stream, Rules(store.feed, as_of))

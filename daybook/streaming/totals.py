@@ -8,18 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.feed import RUN_ID, Feed
 from daybook.functions.amounts import finite_or_zero
-from daybook.functions.days import utc_day
+from daybook.functions.days import day_or_today, utc_day
 from daybook.functions.rules import Rules
+from daybook.operators.audit import AS_OF
 from daybook.operators.layout import with_year_and_month
 from daybook.operators.quality import rule_counts
 from daybook.plans.merge import stored_near
-from daybook.session import temporary_table
+from daybook.session import settings, temporary_table
 from daybook.sources.day_table import DayTable
 from daybook.sources.store import Store
 from daybook.sources.tables import BATCH_ID, Snapshots
 from daybook.streaming.control import for_each_batch, start
 
 _COUNTS = ("row_count", "null_count", "negative_count", "stale_count", "valid_count")
+_COUNT_STORES = 4
 _PREVIOUS = "_previous_amount"
 
 
@@ -29,13 +31,17 @@ def quality_counts_table(store: Store) -> Snapshots:
 
 
 def start_quality_counts(
-    store: Store, stream: DataFrame, as_of: date, every: timedelta | None = None
+    store: Store, stream: DataFrame, as_of: date | None = None, every: timedelta | None = None
 ) -> StreamingQuery:
     """Count each run's null, negative, stale and valid rows while they are still arriving."""
-    counts = stream.groupBy(RUN_ID).agg(*rule_counts(Rules(store.feed, as_of)))
+    # An aggregate may not read the stream's clock itself.
+    judged = stream.withColumn(AS_OF, day_or_today(as_of))
+    counts = judged.groupBy(RUN_ID).agg(*rule_counts(Rules(store.feed, F.col(AS_OF))))
     writer = counts.writeStream.outputMode("complete")
     writer = writer.foreachBatch(quality_counts_table(store).publish)
-    return start(writer, store.checkpoint("quality_counts"), every)
+    # A stream keeps one state store per shuffle partition for good. This one has a row per run.
+    with settings(stream.sparkSession, {"spark.sql.shuffle.partitions": str(_COUNT_STORES)}):
+        return start(writer, store.checkpoint("quality_counts"), every)
 
 
 def daily_totals_table(store: Store) -> Snapshots:
@@ -50,7 +56,7 @@ def daily_totals_table(store: Store) -> Snapshots:
 
 
 def start_daily_totals(
-    store: Store, stream: DataFrame, as_of: date, every: timedelta | None = None
+    store: Store, stream: DataFrame, as_of: date | None = None, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep, per day, the number of valid keys and the sum of each key's lowest valid amount.
 

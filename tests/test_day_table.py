@@ -10,18 +10,10 @@ from daybook import TRANSACTIONS, Rules
 from daybook.operators import joins
 from daybook.plans.merge import create_or_merge, merge, merge_and_count, upsert
 from daybook.plans.upkeep import compact, expire
+from daybook.session import settings
 from daybook.sources import day_table, storage
 from daybook.sources.day_table import DayTable
-from tests.support import (
-    AS_OF,
-    assert_same_rows,
-    files_below,
-    rows_of,
-    sale,
-    settings,
-    staged,
-    values,
-)
+from tests.support import AS_OF, assert_same_rows, files_below, rows_of, sale, staged, values
 
 
 @pytest.fixture

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from daybook.operators import joins, skew
 from daybook.queries import merges, profiles, quality, reconciliation, runs
-from tests.support import LARGE_INPUT, assert_matches_sql, largest_share, settings, values
+from daybook.session import settings
+from tests.support import LARGE_INPUT, assert_matches_sql, largest_share, values
 
 
 @pytest.fixture

@@ -14,15 +14,8 @@ from daybook.plans import merge
 from daybook.queries import quality
 from daybook.queries.reconciliation import ROW_DISPOSITION_SQL
 from daybook.queries.recording import Recording, batch_rules
-from tests.support import (
-    LARGE_INPUT,
-    assert_matches_sql,
-    largest_share,
-    sale,
-    settings,
-    staged,
-    values,
-)
+from daybook.session import settings
+from tests.support import LARGE_INPUT, assert_matches_sql, largest_share, sale, staged, values
 
 
 @pytest.fixture

@@ -12,8 +12,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from daybook import Policy, Store, Watch, start_loading
+from daybook.functions.days import today
 from daybook.plans import ingest
 from daybook.plans.ingest import staged_rows
+from daybook.session import settings
 from daybook.sources import storage, tables
 from daybook.sources.tables import Snapshots
 from daybook.streaming import landing, rows, totals
@@ -139,6 +141,27 @@ def test_quality_counts_do_not_count_a_repeated_batch_twice(store, monkeypatch):
     assert values(table.read(), "row_count", "null_count") == [(3, 1)]
 
 
+def test_quality_counts_keep_few_state_stores_however_wide_the_session_shuffles(store):
+    with settings(store.spark, {"spark.sql.shuffle.partitions": "5000"}):
+        for _ in range(2):
+            feed(store, totals.start_quality_counts, sale(), as_of=AS_OF)
+        assert store.spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert len(storage.folders_in(f"{store.checkpoint('quality_counts')}/state/0")) == 4
+    assert values(totals.quality_counts_table(store).read(), "valid_count") == [2]
+
+
+def test_without_a_day_streams_judge_rows_as_of_today(store):
+    aged = [sale(f"T{age}", time=str(today() - timedelta(days=age))) for age in (728, 732)]
+    feed(store, rows.start_routing, *aged)
+    feed(store, totals.start_quality_counts)
+    feed(store, totals.start_daily_totals)
+
+    routes = values(rows.routed_table(store).read(), "transaction_id", "route")
+    assert routes == [("T728", "valid"), ("T732", "stale_date")]
+    assert values(totals.quality_counts_table(store).read(), "stale_count") == [1]
+    assert values(totals.daily_totals_table(store).read(), "transaction_count") == [1]
+
+
 def test_only_the_latest_snapshots_stay_in_place(store, monkeypatch):
     monkeypatch.setattr(tables, "SNAPSHOTS_KEPT", 2)
     table = store.snapshots("sizes", {"id": "bigint"})
