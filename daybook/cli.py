@@ -59,7 +59,7 @@ def _run(store: Store, args: argparse.Namespace) -> _Report:
     """Take the CSV files in the landing folder through to the cleaned table."""
     if others := [run_id for run_id in runs.unfinished_runs(store) if run_id != args.run_id]:
         log.warning("runs %s broke off; the resume command finishes them", others)
-    return _run_landing(store, args, args.run_id)
+    return _run_landing(store, args, args.run_id, args.max_files)
 
 
 def _resume(store: Store, args: argparse.Namespace) -> _Report:
@@ -159,9 +159,11 @@ def _preview(rows: DataFrame) -> _Report:
     return {"row_count": rows.count(), "preview": [json.loads(row) for row in shown]}
 
 
-def _run_landing(store: Store, args: argparse.Namespace, run_id: int) -> _Report:
+def _run_landing(
+    store: Store, args: argparse.Namespace, run_id: int, max_files: int | None = None
+) -> _Report:
     run = Run(run_id, args.as_of or today(), args.run_date, store.landing)
-    return _report_run(store, run, lambda: runs.run_landing(store, run, args.policy))
+    return _report_run(store, run, lambda: runs.run_landing(store, run, args.policy, max_files))
 
 
 def _report_run(store: Store, run: Run, carry_out: Callable[[], int | None]) -> _Report:
@@ -189,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     running, resuming = add("run", _run), add("resume", _resume)
+    running.add_argument("--max-files", type=int, help="leave newer files for the next run")
     _add_watch_arguments(add("watch", _watch))
     ingesting, checking, loading = add("ingest", _ingest), add("check", _check), add("load", _load)
     for sub in (checking, loading, add("upsert", _upsert)):
@@ -210,8 +213,11 @@ def _parser() -> argparse.ArgumentParser:
     started = int(f"{datetime.now(UTC):%Y%m%d%H%M%S}")
     for sub in (running, ingesting, checking, loading):
         sub.add_argument("--run-id", type=int, default=started, help="repeat one to retry its run")
-    for sub in (running, resuming, checking, loading):
+    for sub in (running, checking, loading):
         sub.add_argument("--policy", type=Policy, choices=Policy, default=Policy.FILTER)
+    # A default here could load the rows of a run that was meant to be gated.
+    resuming.add_argument("--policy", type=Policy, choices=Policy, required=True)
+    for sub in (running, resuming, checking, loading):
         sub.add_argument("--run-date", default=DEFAULT_RUN_DATE, help="a label for the run log")
     return parser
 

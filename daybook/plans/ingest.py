@@ -13,7 +13,7 @@ from daybook.operators.joins import look_up
 from daybook.session import meanwhile
 from daybook.sources import landing, storage
 from daybook.sources.archive import archive_files
-from daybook.sources.files import FILE_NAME, PATH, join_path, move_files, spread_files
+from daybook.sources.files import BYTE_COUNT, FILE_NAME, PATH, join_path, move_files, spread_files
 from daybook.sources.landing import LINE
 from daybook.sources.store import Store
 from daybook.sources.tables import Stage, read_parquet
@@ -24,7 +24,7 @@ MANIFEST_COLUMNS = {
     RUN_ID: "bigint",
     FILE_NAME: "string",
     PATH: "string",
-    "byte_count": "bigint",
+    BYTE_COUNT: "bigint",
     HEADER: "string",
     MISSING_COLUMNS: "string",
     ACCEPTED: "boolean",

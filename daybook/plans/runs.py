@@ -15,17 +15,22 @@ from daybook.plans.load import Policy, load
 from daybook.plans.merge import merge_valid
 from daybook.session import materialize, temporary_table
 from daybook.sources import landing
-from daybook.sources.files import FILE_NAME
+from daybook.sources.files import FILE_NAME, MODIFIED_AT, spread_files
 from daybook.sources.store import Store
 
 
-def run_landing(store: Store, run: Run, policy: Policy = Policy.FILTER) -> int | None:
-    """Take every CSV file in the landing folder through to the cleaned table.
+def run_landing(
+    store: Store, run: Run, policy: Policy = Policy.FILTER, max_files: int | None = None
+) -> int | None:
+    """Take the CSV files in the landing folder through to the cleaned table.
 
+    With ``max_files`` the run takes the oldest ones, and the others wait for the next run.
     Returns the number of rows added, or None if no file was waiting and nothing was written.
     """
-    batch = Batch.of_run(store, run.run_id)
-    if not ingest(batch, waiting_files(store, run.run_id)):
+    batch, files = Batch.of_run(store, run.run_id), waiting_files(store, run.run_id)
+    if max_files:
+        files = spread_files(files.orderBy(MODIFIED_AT, FILE_NAME).limit(max_files), FILE_NAME)
+    if not ingest(batch, files):
         return None
     return load_batch(batch, run, policy)
 

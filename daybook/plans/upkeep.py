@@ -11,7 +11,7 @@ from daybook.functions.keys import key_hash
 from daybook.session import materialize
 from daybook.sources import storage
 from daybook.sources.day_table import DayTable
-from daybook.sources.files import FOLDER
+from daybook.sources.files import BYTE_COUNT, FOLDER
 
 log = logging.getLogger(__name__)
 
@@ -59,11 +59,11 @@ def compact(table: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame
 def _merge_small_files(table: DayTable, files: DataFrame, target_bytes: int) -> None:
     """Cut each day's small files into one slot per ``target_bytes``, and write a file per slot."""
     small_limit = math.ceil(target_bytes * _SMALL_SHARE)
-    small = files.where(F.col("byte_count") < small_limit)
+    small = files.where(F.col(BYTE_COUNT) < small_limit)
     # One row per day folder, so the calendar bounds what is collected and broadcast from this.
     fragmented = (
         small.groupBy(FOLDER, F.col(table.day).alias("_day"))
-        .agg(F.count("*").alias("files"), F.sum("byte_count").alias("bytes"))
+        .agg(F.count("*").alias("files"), F.sum(BYTE_COUNT).alias("bytes"))
         .withColumn("_slots", F.ceil(F.col("bytes") / target_bytes))
         .where(F.col("files") > F.col("_slots"))
     )

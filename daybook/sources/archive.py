@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID
 from daybook.sources import storage
-from daybook.sources.files import FILE_NAME, PATH, join_path, sha256, spread_files
+from daybook.sources.files import BYTE_COUNT, FILE_NAME, PATH, join_path, sha256, spread_files
 from daybook.sources.landing import csv_files, run_folder
 
 
@@ -24,4 +24,4 @@ def archive_files(files: DataFrame, archive: str, retired: str) -> None:
 
 def describe_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The name, size and SHA-256 of each archived file."""
-    return csv_files(spark, archive).select(FILE_NAME, "byte_count", sha256(PATH).alias("sha256"))
+    return csv_files(spark, archive).select(FILE_NAME, BYTE_COUNT, sha256(PATH).alias("sha256"))

@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.sources import storage
-from daybook.sources.files import FOLDER, join_path, move_files, scanned_path, spread_files
+from daybook.sources.files import (
+    BYTE_COUNT,
+    FOLDER,
+    join_path,
+    move_files,
+    scanned_path,
+    spread_files,
+)
 from daybook.sources.tables import Table, no_rows
 
 # The path of a data file below the table's root, and a number that stands for it in its rows.
@@ -120,13 +127,13 @@ class DayTable(Table):
     def _list(self, paths: list[str]) -> DataFrame:
         """The data files in and below ``paths``, none of which is opened."""
         if not paths:
-            return no_rows(self.spark, {FILE: "string", FILE_ID: "bigint", "byte_count": "bigint"})
+            return no_rows(self.spark, {FILE: "string", FILE_ID: "bigint", BYTE_COUNT: "bigint"})
         # A task that is retried may have moved some of its files already.
         reader = self.spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
         return reader.load(paths, "binaryFile").select(
             scanned_path(len(self.levels) + 1).alias(FILE),
             _file_id().alias(FILE_ID),
-            F.col("length").alias("byte_count"),
+            F.col("length").alias(BYTE_COUNT),
         )
 
 

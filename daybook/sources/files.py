@@ -11,13 +11,15 @@ from daybook.sources import storage
 PATH = "path"
 FOLDER = "folder"
 FILE_NAME = "file_name"
+BYTE_COUNT = "byte_count"
+MODIFIED_AT = "modified_at"
 
 _LISTING = pa.schema(
     [
         (FOLDER, pa.string()),
         (FILE_NAME, pa.string()),
-        ("byte_count", pa.int64()),
-        ("modified_at", pa.timestamp("us", "UTC")),
+        (BYTE_COUNT, pa.int64()),
+        (MODIFIED_AT, pa.timestamp("us", "UTC")),
     ]
 )
 

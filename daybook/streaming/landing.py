@@ -22,6 +22,7 @@ from daybook.plans.ingest import Batch, ingest, waiting_files
 from daybook.plans.load import Policy, RunStoppedError
 from daybook.plans.runs import load_batch
 from daybook.sources import storage
+from daybook.sources.files import MODIFIED_AT
 from daybook.sources.landing import CSV_SUFFIX
 from daybook.sources.store import Store
 from daybook.streaming.control import file_stream, for_each_batch
@@ -96,7 +97,7 @@ def _on_arrival(
         files = waiting_files(store, run_id)
         reported, newest = arrivals.agg(F.count(_LANDED), F.max(F.unix_millis(_LANDED))).first()
         if reported == watch.max_files:
-            files = files.where(F.unix_millis("modified_at") <= newest)
+            files = files.where(F.unix_millis(MODIFIED_AT) <= newest)
         handle(run_id, files)
 
     storage.make_folder(store.landing)

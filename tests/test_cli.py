@@ -45,9 +45,9 @@ def test_a_run_that_broke_off_is_noticed_and_can_be_resumed(store, command, monk
     assert command("run") == (0, {"file_count": 0})
     assert "runs [7] broke off" in caplog.text
 
-    status, report = command("resume")
+    status, report = command("resume", "--policy", "filter")
     assert (status, [(r["run_id"], r["loaded_rows"]) for r in report["resumed"]]) == (0, [(7, 1)])
-    assert command("resume")[1]["resumed"] == []
+    assert command("resume", "--policy", "filter")[1]["resumed"] == []
 
 
 def test_a_file_in_another_column_order_is_rejected_and_can_be_loaded_later(store, command):

@@ -1,12 +1,12 @@
 """Merging into the cleaned table, correcting it and keeping it in shape."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from daybook import TRANSACTIONS, Rules
+from daybook import TRANSACTIONS, Rules, Store
 from daybook.operators import joins
 from daybook.plans.merge import create_or_merge, merge, merge_and_count, upsert
 from daybook.plans.upkeep import compact, expire
@@ -101,6 +101,16 @@ def test_an_upsert_rewrites_only_the_files_with_a_changed_row(table):
     assert data_files(table) == after
 
 
+def test_an_upsert_over_many_days_finds_its_one_changed_file_under_an_odd_path(spark, tmp_path):
+    table = Store(spark, str(tmp_path / "tills + 5% more")).cleaned
+    sales = [sale(time=str(AS_OF - timedelta(days=age))) for age in range(40)]
+    add(table, *sales)
+    corrections = staged(spark, *sales, sale(amount=7.0, run=2))
+
+    assert upsert(table, corrections, Rules(TRANSACTIONS, AS_OF)) == 1
+    assert values(table.read(), "amount") == [7.0] + [10.0] * 39
+
+
 def test_expiry_retires_old_days_and_leaves_the_other_files(table):
     add(table, sale(time="2023-05-26"), sale(time="2099-01-01"), sale(time=None))
     remaining = data_files(table)

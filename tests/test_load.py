@@ -2,6 +2,7 @@
 
 import contextlib
 import dataclasses
+import os
 from datetime import date
 from pathlib import Path
 
@@ -110,6 +111,16 @@ def test_a_negative_copy_costs_its_key_unless_rules_come_first(store, policy, lo
     assert values(store.quarantine.read(), "amount") == [-1.0]
 
 
+def test_bounded_runs_work_off_the_waiting_files_oldest_first(store):
+    for age, name in enumerate("abc"):
+        file = land(store, f"{name}.csv", HEADER, f"T{name},C1,P1,1,2025-05-20")
+        os.utime(file, (0, 1000 - age))
+
+    assert run_landing(store, RUN, max_files=2) == 2
+    assert set(files_below(store.landing)) == {"a.csv"}
+    assert run_landing(store, Run(2, AS_OF), max_files=2) == 1
+
+
 def test_a_batch_without_a_required_column_writes_nothing(store):
     with pytest.raises(MissingColumnsError, match="amount"):
         load(store, staged(store.spark, sale()).drop("amount"), RUN)
