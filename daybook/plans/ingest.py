@@ -153,13 +153,7 @@ def _stage(batch: Batch, check_headers: bool) -> None:
 
     storage.make_folder(accepted)
     with meanwhile(store.spark, set_rejected_aside):
-        try:
-            count = stage_accepted(landing.USUAL_FIELDS)
-        except Exception as error:
-            if not landing.met_too_many_fields(error):
-                raise
-            log.warning("a line has very many fields; reading %s again with more room", accepted)
-            count = stage_accepted(landing.MOST_FIELDS)
+        count = landing.with_room_for_fields(stage_accepted)
     log.info("staged %d rows in %s", count, batch.stage.path)
 
 

@@ -84,7 +84,11 @@ def rebuild(store: Store, as_of: date) -> int:
     """Fill the cleaned table from the archive, as after losing it. The archive is only read."""
     spark, feed = store.spark, store.feed
     files = landing.inspect_headers(landing.csv_files(spark, store.archive), feed)
-    rows = landing.read_rows(spark, store.archive, feed)
     with temporary_table(files.where(~F.col(ACCEPTED)).select(FILE_NAME)) as rejected:
-        accepted = look_up(rows, rejected, [FILE_NAME], "left_anti")
-        return merge_valid(store.cleaned, accepted, Rules(feed, as_of))
+
+        def merge_accepted(max_fields: int) -> int:
+            rows = landing.read_rows(spark, store.archive, feed, max_fields)
+            accepted = look_up(rows, rejected, [FILE_NAME], "left_anti")
+            return merge_valid(store.cleaned, accepted, Rules(feed, as_of))
+
+        return landing.with_room_for_fields(merge_accepted)

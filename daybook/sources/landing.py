@@ -1,6 +1,8 @@
 """Finding CSV files in a folder and reading them as typed rows or as raw lines."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +13,19 @@ from daybook.session import materialize
 from daybook.sources import storage
 from daybook.sources.files import FILE_NAME, FOLDER, PATH, first_line, list_files, scanned_path
 
+log = logging.getLogger(__name__)
+
+_Result = TypeVar("_Result")
+
 CSV_SUFFIX = ".csv"
 CSV_TYPES = ("string", "double", "timestamp")
 RUN_FOLDER_PREFIX = f"{RUN_ID}="
 LINE = "line"
 DAMAGED_LINE = "_damaged_line"
 
-# The parser fails on a line with more fields than it has room for, as in a file that has lost its
-# line ends. It sets up that room, and a buffer, anew for each file, which for a small file can
-# cost more than parsing it.
-USUAL_FIELDS = 1 << 12
-MOST_FIELDS = 1 << 18
+_USUAL_FIELDS = 1 << 12
+_MOST_FIELDS = 1 << 18
+# Each file gets a buffer of its own, which by default is far larger than most deliveries.
 _PARSER_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "inputBufferSize": str(1 << 15)}
 
 
@@ -55,34 +59,50 @@ def inspect_headers(files: DataFrame, feed: Feed) -> DataFrame:
     return check_headers(files.withColumn(HEADER, first_line(PATH)), list(feed.columns))
 
 
-def read_rows(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+def with_room_for_fields(job: Callable[[int], _Result]) -> _Result:
+    """Carry out a repeatable ``job`` that reads CSV files with the given ``max_fields``.
+
+    The parser sets up room for that many fields anew for each file, which for a small file can
+    cost more than parsing it. So the job gets little room first, and more only if a line needs
+    it, as in a file that has lost its line ends.
+    """
+    try:
+        return job(_USUAL_FIELDS)
+    except Exception as error:
+        if "MALFORMED_CSV_RECORD" not in str(error):
+            raise
+    log.warning("a line has more than %d fields; reading the files again", _USUAL_FIELDS)
+    return job(_MOST_FIELDS)
+
+
+def read_rows(
+    spark: SparkSession, folder: str, feed: Feed, max_fields: int = _MOST_FIELDS
+) -> DataFrame:
     """The data lines of all CSV files in ``folder`` as typed rows, with their ``file_name``.
 
     Fields bind by position, whatever the header says. Empty, missing and unreadable fields
-    become null and surplus ones are dropped, so every line gives a row.
+    become null and surplus ones are dropped, so every line of up to ``max_fields`` gives a row.
     """
-    return _scan(spark, folder, csv_schema(feed.columns))
+    return _scan(spark, folder, csv_schema(feed.columns), max_fields)
 
 
 def read_rows_by_run(
-    spark: SparkSession, folder: str, feed: Feed, max_fields: int = MOST_FIELDS
+    spark: SparkSession, folder: str, feed: Feed, max_fields: int = _MOST_FIELDS
 ) -> DataFrame:
     """Like ``read_rows`` for the ``run_id=N`` folders of ``folder``; each row gets its run."""
     return _scan(spark, folder, f"{csv_schema(feed.columns)}, {RUN_ID} bigint", max_fields)
 
 
-def met_too_many_fields(error: Exception) -> bool:
-    """Whether a job failed because a line had more fields than its reader had room for."""
-    return "MALFORMED_CSV_RECORD" in str(error)
-
-
 def read_malformed_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The lines with too many or too few fields or an unreadable value, beside their rows."""
-    rows = _scan(spark, folder, f"{csv_schema(feed.columns)}, {DAMAGED_LINE} string")
+    schema = f"{csv_schema(feed.columns)}, {DAMAGED_LINE} string"
+
     # Spark parses only the fields that a query uses and misses damage in the others. Writing the
     # lines out with all their fields keeps the result the same under any later projection.
-    damaged = materialize(rows.where(F.col(DAMAGED_LINE).isNotNull()))
-    return damaged.withColumnRenamed(DAMAGED_LINE, LINE)
+    def write_out(max_fields: int) -> DataFrame:
+        return materialize(_scan(spark, folder, schema, max_fields).dropna(subset=[DAMAGED_LINE]))
+
+    return with_room_for_fields(write_out).withColumnRenamed(DAMAGED_LINE, LINE)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,9 +123,7 @@ def _only_csv(files: DataFrame) -> DataFrame:
     return files.where(F.col(FILE_NAME).endswith(CSV_SUFFIX))
 
 
-def _scan(
-    spark: SparkSession, folder: str, schema: str, max_fields: int = MOST_FIELDS
-) -> DataFrame:
+def _scan(spark: SparkSession, folder: str, schema: str, max_fields: int) -> DataFrame:
     reader = spark.read.schema(schema).options(
         header=True,
         maxColumns=max_fields,
