@@ -6,14 +6,12 @@ allows that.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.amounts import is_finite
 from daybook.operators.joins import look_up
-
-# Medians come from a histogram of log amounts, in whose bins amounts differ by at most 0.01%.
-_BINS_PER_LOG_UNIT = 10_000
+from daybook.operators.sketches import estimate_medians
 
 
 @dataclass(frozen=True)
@@ -62,34 +60,10 @@ class ExpectedAmounts(_PerProduct):
 
     def fit(self, history: DataFrame) -> DataFrame:
         """The median amount per product, and under a null product that of all sales."""
-        product = F.col(self.product)
-        bins = (
-            self._priced(history)
-            .groupBy(product, F.floor(F.log(self.amount) * _BINS_PER_LOG_UNIT).alias("bin"))
-            .agg(F.count("*").alias("sales"), F.min(self.amount).alias("lowest"))
-        )
-        counted_under = F.explode(F.array_distinct(F.array(product, F.lit(None))))
-        histograms = (
-            bins.withColumn(self.product, counted_under)
-            .groupBy(product, "bin")
-            .agg(F.sum("sales").alias("sales"), F.min("lowest").alias("lowest"))
-        )
-        # A product has one row per bin however often it was sold, which bounds the windows.
-        histogram = Window.partitionBy(product)
-        placed = histograms.withColumns(
-            {
-                "total": F.sum("sales").over(histogram),
-                "up_to": F.sum("sales").over(histogram.orderBy("bin")),
-            }
-        )
-        # This is two bins if the middle falls between them.
-        holds_middle = (F.col("total") / 2).between(F.col("up_to") - F.col("sales"), F.col("up_to"))
-        median = F.min("lowest") + (F.max("lowest") - F.min("lowest")) / 2
-        return (
-            placed.where(holds_middle)
-            .groupBy(product)
-            .agg(F.max("total").alias("sales"), median.alias("median"))
-        )
+        counted_under = F.explode(F.array_distinct(F.array(self.product, F.lit(None))))
+        sales = self._priced(history).withColumn(self.product, counted_under)
+        medians = estimate_medians(sales, self.product, self.amount)
+        return medians.withColumnRenamed("row_count", "sales")
 
     def predict(self, rows: DataFrame, model: DataFrame) -> DataFrame:
         """Add ``expected_amount`` to every row. It is null only if the model saw no sale."""

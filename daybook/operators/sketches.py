@@ -15,6 +15,8 @@ _LOG_BUCKETS = 15
 # A KLL sketch of this size misses a rank by less than 0.04% of the rows, 99 times out of 100.
 _QUANTILE_SKETCH_SIZE = 8192
 _MERGE_LANES = 256
+# The amounts in one bin of a histogram differ by at most 1%.
+_BINS_PER_LOG_UNIT = 100
 # With this many buckets per possible frequent value, an ordinary bucket is far from frequent.
 _BUCKETS_PER_FREQUENT_VALUE = 16
 
@@ -64,6 +66,34 @@ def estimate_quantiles(rows: DataFrame, amount: str, quantiles: Mapping[str, flo
     return per_run.select(RUN_ID, amount_count, *estimates)
 
 
+def estimate_medians(rows: DataFrame, group: str, amount: str) -> DataFrame:
+    """The ``row_count`` and, to within 1%, the ``median`` of each group's positive amounts.
+
+    This is for many groups, of which a task sees too few rows each for a sketch to be smaller
+    than the rows. It counts log amounts in a histogram and interpolates within the middle bin.
+    """
+    bins = rows.groupBy(group, F.floor(F.log(amount) * _BINS_PER_LOG_UNIT).alias("bin")).agg(
+        F.count("*").alias("size"), F.min(amount).alias("low"), F.max(amount).alias("high")
+    )
+    size, low, high, total, before = map(F.col, ("size", "low", "high", "total", "before"))
+    # A group has one row per bin however large it is, which bounds the windows.
+    histogram = Window.partitionBy(group)
+    placed = bins.withColumns(
+        {
+            "total": F.sum(size).over(histogram),
+            "before": F.sum(size).over(histogram.orderBy("bin")) - size,
+        }
+    )
+    # If the middle falls between two bins, each of them offers its nearer end.
+    middle = placed.where((total / 2).between(before, before + size))
+    way_up = F.try_divide((total - 1) / 2 - before, size - 1)
+    offer = low + (high - low) * F.greatest(F.lit(0.0), F.least(F.lit(1.0), way_up))
+    return middle.groupBy(group).agg(
+        F.max(total).alias("row_count"),
+        (F.min(offer) + (F.max(offer) - F.min(offer)) / 2).alias("median"),
+    )
+
+
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The values that fill at least ``share`` of a column's non-null rows, with ``row_count``.
 

@@ -70,6 +70,21 @@ def test_quantiles_stay_accurate_when_many_full_sketches_are_merged(spark):
     assert estimates == pytest.approx([q * count for q in quantiles.values()], abs=0.001 * count)
 
 
+def test_medians_are_close_for_any_spread_and_exact_for_few_or_equal_amounts(spark):
+    rng = random.Random(5)
+    exact = {"one": [3.0], "two": [1.0, 900.0], "same": [0.1] * 9, None: [5e-324, 1e308, 1.7e308]}
+    wide = [rng.lognormvariate(3, 2) for _ in range(5000)]
+    narrow = [1000 + rng.random() for _ in range(5001)]
+    amounts = {**exact, "wide": wide, "narrow": narrow}
+    rows = staged(spark, *(sale(product=p, amount=a) for p, each in amounts.items() for a in each))
+
+    result = rows_of(sketches.estimate_medians(rows, "product_id", "amount"))
+    assert {product: count for product, count, _ in result} == {p: len(amounts[p]) for p in amounts}
+    for product, _, median in result:
+        tolerance = {"wide": 0.01, "narrow": 0.0001}.get(product, 0)
+        assert math.isclose(median, statistics.median(amounts[product]), rel_tol=tolerance)
+
+
 def test_frequent_values_are_found_exactly_at_the_threshold(spark):
     customers = [*["A"] * 100, *[""] * 99, *[None] * 5000, *(f"C{n}" for n in range(9801))]
     random.Random(1).shuffle(customers)
