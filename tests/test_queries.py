@@ -1,12 +1,15 @@
 """Every ready-made job against the SQL that states its result."""
 
+from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
-from daybook.queries import sql, streams
+from daybook.queries import profiles, sql, streams
 from daybook.queries.catalog import JOBS, MODULES
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests import awkward
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, values
 
 STATED_JOBS = [
     pytest.param(getattr(module, name.removesuffix("_SQL").lower()), text, id=name[:-4].lower())
@@ -52,3 +55,34 @@ def test_stream_keeps_one_of_the_rows_of_every_key(spark, awkward_recording, job
     assert_same_rows(rows_of(result.select(*sql.KEY.split(", "))), keys)
     _, allowed = run_sql(choices, awkward_recording)
     assert set(map(repr, rows_of(result))) <= set(map(repr, allowed))
+
+
+def test_the_timed_gate_loads_a_spotless_batch_and_stops_a_dirty_one(spark, tmp_path):
+    tables = awkward.tables()
+    spotless_first = [
+        {**file, "run_id": 0 if file["run_id"] == 4 else 1}
+        for file in tables["landing_files"].to_pylist()
+    ]
+    tables["landing_files"] = pa.Table.from_pylist(spotless_first, tables["landing_files"].schema)
+    folder = awkward.write_recording(tmp_path, tables)
+
+    run_log = streams.stream_timed_gate(spark, folder)
+
+    assert values(run_log, "run_id", "attempt", "status") == [(1, 1, "success"), (2, 3, "failed")]
+    counts = f"""WITH {sql.LANDED}
+    SELECT run_id + 1 AS run_id, count(*) AS total, count(*) FILTER ({sql.HAS_NULL}) AS null_count
+    FROM ({sql.kept_by_run("landed WHERE accepted")}) GROUP BY ALL"""
+    assert_matches_sql(run_log.select("run_id", "total", "null_count"), counts, folder)
+
+
+def test_the_preview_shows_five_of_the_staged_rows(spark, awkward_recording):
+    _, staged = run_sql(f"WITH {sql.STAGED} SELECT {sql.FIELDS} FROM staged", awkward_recording)
+    shown = rows_of(profiles.preview_rows(spark, awkward_recording))
+    assert len(shown) == 5
+    assert Counter(map(repr, shown)) <= Counter(map(repr, staged))
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {stated.id for stated in STATED_JOBS}))
+def test_a_job_without_sql_finds_nothing_in_an_empty_recording(spark, empty_recording, name):
+    overall_rows = [(None, 0, 0, 0)] if name == "approx_distinct_counts" else []
+    assert rows_of(JOBS[name](spark, empty_recording)) == overall_rows
