@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID, Feed
 from daybook.functions.rules import ALL_REASONS, GATE_REASONS, Rules
-from daybook.operators.audit import AS_OF, Runs, assign_runs, stopped_runs, summarize_runs
+from daybook.operators.audit import (
+    AS_OF,
+    FAILED,
+    STATUS,
+    Runs,
+    assign_runs,
+    stopped_runs,
+    summarize_runs,
+)
 from daybook.operators.columns import conform
 from daybook.operators.dedup import deduplicate
 from daybook.operators.joins import look_up
@@ -27,6 +35,11 @@ from daybook.sources.tables import Stage
 
 log = logging.getLogger(__name__)
 
+_AUDIT_LINE = (
+    "run %(run_id)d (%(run_date)s) from %(source_path)s: %(status)s; %(failed)d of %(total)d rows"
+    " invalid, %(null_count)d null, %(negative_count)d negative, %(stale_count)d stale"
+)
+
 
 class Policy(enum.StrEnum):
     """What bad input does to a run. Files with a bad header are set aside under every policy.
@@ -169,9 +182,11 @@ def _audited(
         with meanwhile(store.spark, lambda: store.quarantine.replace(bad, runs)):
             summary = summarize_runs(kept, runs, rules, files, policy.stops())
             run_log = held.enter_context(cached(summary))
-            stopped = sorted(run_id for (run_id,) in stopped_runs(run_log).collect())
-        yield kept, stopped
+            per_run = sorted(run_log.collect())
+        yield kept, [run[RUN_ID] for run in per_run if run[STATUS] == FAILED]
         store.run_log.replace(run_log, runs)
+    for run in per_run:
+        log.info(_AUDIT_LINE, run.asDict())
 
 
 def _kept(rows: DataFrame, feed: Feed, policy: Policy) -> DataFrame:

@@ -89,6 +89,14 @@ def test_the_gate_saves_the_evidence_and_leaves_the_table_alone(store):
     assert statuses == [(1, "partial_success"), (2, "failed")]
 
 
+def test_a_stopped_run_logs_its_audit_line_too(store, caplog):
+    caplog.set_level("INFO", "daybook")
+    rows = staged(store.spark, sale("T1"), sale("T2", amount=None))
+    with pytest.raises(RunStoppedError):
+        load(store, rows, Run(3, AS_OF, "monday", "/in"), Policy.GATED)
+    assert "run 3 (monday) from /in: failed; 1 of 2 rows invalid, 1 null, 0 negative" in caplog.text
+
+
 def test_a_run_that_passes_the_gate_is_loaded_in_full(store):
     land(store, "a.csv", HEADER, *DIRTY_LINES[12:15])
     assert run_landing(store, RUN, Policy.STRICT) == 3
