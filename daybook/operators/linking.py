@@ -1,26 +1,17 @@
 """Grouping records that were retried under new ids, over chains of any length.
 
-This is connected components. Records that share a row's content are linked to the lowest id
-among them, never pairwise. The links are cut into tasks of a fixed size, and each task labels
-the parts of groups that it sees. Parts that meet in an id are then linked in turn, and so on until
-one task is enough. Labels are drawn by lot, so each level is expected to leave at most three
-quarters of the ids, whatever the shape of the groups (Bögeholz, Brand and Todor, 2020).
+Records that share a row's content are linked to the lowest id among them, never pairwise, and the
+groups are the connected components of these links.
 """
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.feed import Feed
 from daybook.functions.amounts import is_finite
+from daybook.operators.components import LINKS_PER_TASK, connected_components
 from daybook.operators.joins import look_up
-from daybook.session import materialize
-
-LINKS_PER_TASK = 250_000
+from daybook.session import materialize, temporary_tables
 
 
 def link_retries(
@@ -34,86 +25,15 @@ def link_retries(
     """
     complete = rows.dropna(subset=list(feed.columns)).where(is_finite(F.col(feed.amount)))
     content = [name for name in feed.columns if name != record_id]
-    members = _label(_links(complete, content, owner, record_id), links_per_task)
-    groups = members.groupBy("owner", "label").agg(
-        F.min("id").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return look_up(members, materialize(groups), ["owner", "label"]).select(
-        F.col("owner").alias(owner), F.col("id").alias(record_id), "group_id", "group_size"
-    )
-
-
-def _links(rows: DataFrame, content: list[str], owner: str, record_id: str) -> DataFrame:
-    """Links ``(owner, hub, id)`` from the lowest id of each shared content to all of its ids."""
-    shared = materialize(
-        rows.groupBy(F.hash(*content), *content)
+    shared = (
+        complete.groupBy(F.hash(*content), *content)
         .agg(F.min(record_id).alias("hub"), F.max(record_id).alias("last"))
         .where(F.col("hub") != F.col("last"))
         .select(*content, "hub")
     )
-    return look_up(rows, shared, content).select(
-        F.col(owner).alias("owner"), "hub", F.col(record_id).alias("id")
-    )
-
-
-def _label(links: DataFrame, links_per_task: int, level: int = 0) -> DataFrame:
-    """A stored table ``(owner, id, label)`` in which connected ids share their label."""
-    links = materialize(links.where(F.col("hub") != F.col("id")).distinct())
-    tasks = math.ceil(links.count() / links_per_task)
-    if tasks <= 1:
-        return materialize(_label_within_tasks(links.coalesce(1), level))
-
-    # Ranges keep the links of an ordinary owner together, and split a large owner or group.
-    parts = _label_within_tasks(links.repartitionByRange(tasks, *links.columns), level)
-    # An id has at most one row per task, and a part lies in one task, which bounds the windows.
-    by_id = Window.partitionBy("owner", "id").orderBy(_lot("label", level), "label")
-    by_part = Window.partitionBy("owner", "part", "task")
-    chosen = materialize(
-        parts.withColumns({"part": F.col("label"), "task": F.spark_partition_id()}).withColumns(
-            {"label": F.first("label").over(by_id), "rank": F.row_number().over(by_id)}
+    with temporary_tables(rows.sparkSession) as keep:
+        links = look_up(complete, keep(shared), content).select(
+            F.col(owner).alias("scope"), "hub", F.col(record_id).alias("id")
         )
-    )
-    bridges = chosen.select(
-        "owner", F.min("label").over(by_part).alias("hub"), F.col("label").alias("id")
-    )
-    merged = _label(bridges, links_per_task, level + 1).toDF("owner", "label", "merged")
-    members = look_up(chosen.where(F.col("rank") == 1), merged, ["owner", "label"], "left")
-    return materialize(members.select("owner", "id", F.coalesce("merged", "label").alias("label")))
-
-
-def _lot(name: str, level: int) -> Column:
-    return F.xxhash64(F.lit(level), name)
-
-
-def _label_within_tasks(links: DataFrame, level: int) -> DataFrame:
-    """Label each id with the one that has the lowest lot among those its task connects it to."""
-
-    # Nested functions travel with the task, so executors need not have the package installed.
-    def numbered(values: pa.ChunkedArray) -> np.ndarray:
-        return values.combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
-
-    def lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        root = np.arange(count)
-        while (root[left] != root[right]).any():
-            lower, higher = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, higher, lower)
-            while (root != root[root]).any():
-                root = root[root]
-        return root
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (held := list(batches)):
-            return
-        ends = pa.Table.from_batches(held)
-        codes = numbered(ends["owner"]) * len(ends) + numbered(ends["id"])
-        _, first_end, node_of_end = np.unique(codes, return_index=True, return_inverse=True)
-        by_lot = np.argsort(ends["lot"].to_numpy()[first_end])
-        nodes = ends.select(["owner", "id"]).take(first_end[by_lot])
-        place = np.argsort(by_lot)[node_of_end]
-        root = lowest_connected(len(nodes), place[0::2], place[1::2])
-        yield from nodes.append_column("label", nodes["id"].take(root)).to_batches()
-
-    # The two ends of a link are consecutive rows.
-    ends = links.select("owner", F.explode(F.array("hub", "id")).alias("id"))
-    labelled = ends.withColumn("label", F.col("id")).schema
-    return ends.withColumn("lot", _lot("id", level)).mapInArrow(label, labelled)
+        groups = connected_components(links, keep, links_per_task)
+        return materialize(groups.toDF(owner, record_id, "group_id", "group_size"))

@@ -27,6 +27,9 @@ START_SETTINGS = {
 
 _MIN_LISTING_TASKS = 8
 
+# Stores rows in the shared folder and returns the stored table.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def session_builder(app_name: str = "daybook") -> SparkSession.Builder:
     """A session builder with the recommended settings; the master is left to the caller."""
@@ -94,11 +97,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _copy(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A function like ``materialize`` whose tables are removed at the end of the block."""
+    with storage.temporary_folder(_shared_folder(spark)) as folder:
+        yield lambda rows: _copy(rows, f"{folder}/table-{uuid.uuid4().hex}")
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are needed only within a block."""
-    with storage.temporary_folder(_shared_folder(rows.sparkSession)) as folder:
-        yield _copy(rows, f"{folder}/rows")
+    with temporary_tables(rows.sparkSession) as keep:
+        yield keep(rows)
 
 
 @contextmanager
