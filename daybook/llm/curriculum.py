@@ -85,7 +85,8 @@ def training_order(planned: DataFrame) -> DataFrame:
 
 def rotating_schedules(docs: DataFrame, shapes: Sequence[Sequence[float]]) -> DataFrame:
     """Schedules that hand out ``shapes`` in turn to the sources, by code point with null last."""
-    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    sources = docs.select(F.col("source").cast("string")).distinct()
+    ordered = sources.orderBy(F.asc_nulls_last("source"))
     marked = materialize(ordered.withColumn("mark", F.monotonically_increasing_id()))
     marked = marked.withColumn("range", F.shiftright("mark", _ROW_BITS))
     # There may be any number of sources, so only one row per sorted range is gathered.

@@ -62,7 +62,7 @@ def test_held_out_documents_of_the_sample_corpus_are_classified_well(spark, samp
     for doc_id, held_out, score, predicted in rows:
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= score <= 1 and predicted == (score >= 0.3)
-    right = [labels[n] == predicted for n, held_out, _, predicted in rows if held_out and n in labels]
+    right = [labels[n] == guess for n, held_out, _, guess in rows if held_out and n in labels]
     assert len(right) > 50 and np.mean(right) >= 0.97
 
 

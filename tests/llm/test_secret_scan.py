@@ -56,7 +56,8 @@ def test_the_sample_corpus_has_its_base_spans(spark, sample_corpus):
 
 def test_base_spans_follow_the_rules_on_random_and_very_long_texts(spark):
     draw = random.Random(2)
-    bits = [*"=: '\"é𝄞K\n", "Token", "API_key=", "secret:", "ſecret=", "AKIA", "XY12ZW", "0123abcd" * 2]
+    bits = [*"=: '\"é𝄞K\n", "Token", "API_key=", "secret:", "ſecret="]
+    bits += ["AKIA", "XY12ZW", "0123abcd" * 2]
     texts = ["".join(draw.choices(bits, k=60)) for _ in range(400)]
     texts += ["", "é passwd=12345678;" * 20_000, *keys("hex", 200_000, 1)]
     rows = [*enumerate(texts), (None, None), (0, texts[0])]

@@ -15,7 +15,7 @@ from daybook.llm.token_counts import count_tokens
 from tests.llm.support import documents, prose, sample_texts
 from tests.support import assert_same_rows, rows_of
 
-BITS = [*"ae ▁\t\r\n\0.;é𝄞漢字ﬁ①㍿Ａ ́​", "  ", "the", "ing", "<s>", "<|endoftext|>"]
+BITS = [*"ae ▁\t\r\n\0.;é𝄞漢字ﬁ①㍿Ａ\xa0\u0301\u200b", "  ", "the", "ing", "<s>", "<|endoftext|>"]
 ODD_TEXTS = ["", " ", "▁", "  a  ", "a" * 500, " " * 500] + [
     "".join(random.Random(n).choices(BITS, k=n)) for n in range(1, 200)
 ]
@@ -50,7 +50,8 @@ def model_bytes(request) -> bytes:
 
 
 def test_ids_and_byte_offsets_are_those_of_the_library_wherever_texts_are_cut(model_bytes):
-    library, texts = SentencePieceProcessor(model_proto=model_bytes), [t.encode() for t in ODD_TEXTS]
+    library = SentencePieceProcessor(model_proto=model_bytes)
+    texts = [text.encode() for text in ODD_TEXTS]
     encoded = pieces.encode_texts(PieceModel(model_bytes), texts, part_bytes=7)
     for text, (ids, offsets) in zip(texts, encoded, strict=True):
         expected = library.encode(text, return_type="offset_mapping", return_bytes=True)
