@@ -52,23 +52,19 @@ def calendar_gaps(history: DataFrame, feed: Feed, as_of: date) -> DataFrame:
     )
 
 
-def thin_days(
-    history: DataFrame, feed: Feed, as_of: date, share: float = 0.5, min_usual_rows: int = 20
-) -> DataFrame:
+def thin_days(history: DataFrame, feed: Feed, as_of: date, share: float = 0.5) -> DataFrame:
     """The days within the age limit that have less than ``share`` of their ``usual_rows``.
 
-    Usual is the median of the stored days from a week before to a week after. Where that is
-    below ``min_usual_rows``, days vary too much by chance to be judged.
+    Usual is the median of the stored days from a week before to a week after.
     """
     day = F.col(feed.day)
     in_date = history.where(day.between(Rules(feed, as_of).cutoff, as_of))
     # One row per day within the age limit, which bounds the window.
     around = Window.orderBy(F.unix_date(day)).rangeBetween(-7, 7)
-    usual = F.col("usual_rows")
     return (
         day_sizes(in_date, feed.day)
         .withColumn("usual_rows", F.percentile("row_count", 0.5).over(around))
-        .where((usual >= min_usual_rows) & (F.col("row_count") < usual * share))
+        .where(F.col("row_count") < F.col("usual_rows") * share)
     )
 
 

@@ -75,7 +75,7 @@ SELECT transaction_date, count(*) AS row_count,
         RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 7 DAY FOLLOWING
     ) AS usual_rows
 FROM cleaned_history WHERE transaction_date BETWEEN {sql.CUTOFF} AND DATE '2025-05-25'
-GROUP BY transaction_date QUALIFY usual_rows >= 20 AND row_count < usual_rows / 2
+GROUP BY transaction_date QUALIFY row_count < usual_rows / 2
 """
 
 

@@ -11,7 +11,7 @@ from daybook.operators.layout import to_stored_layout
 from tests.support import AS_OF, rows_of, sale, staged, values
 
 
-def test_a_day_is_thin_only_among_busy_days_within_the_age_limit(spark):
+def test_a_day_is_thin_against_its_neighbours_within_the_age_limit(spark):
     busy = {"2025-05-10": 40, "2025-05-11": 19, "2025-05-12": 40, "2025-05-13": 20}
     busy |= {"2025-05-14": 400}
     quiet = {"2025-01-01": 9, "2025-01-02": 1, "2025-01-03": 9}
@@ -20,7 +20,7 @@ def test_a_day_is_thin_only_among_busy_days_within_the_age_limit(spark):
     rows = staged(spark, *(sale(time=day) for day, size in sizes.items() for _ in range(size)))
 
     thin = thin_days(to_stored_layout(rows, TRANSACTIONS), TRANSACTIONS, AS_OF)
-    assert rows_of(thin) == [(date(2025, 5, 11), 19, 40.0)]
+    assert rows_of(thin) == [(date(2025, 1, 2), 1, 9.0), (date(2025, 5, 11), 19, 40.0)]
 
 
 def test_only_case_and_padding_make_another_spelling_of_a_key(spark):
