@@ -2,10 +2,11 @@
 
 from daybook.feed import TRANSACTIONS, Feed
 from daybook.functions.rules import Rules
-from daybook.operators.audit import Run
+from daybook.operators.audit import Run, RunConflictError
 from daybook.operators.columns import MissingColumnsError
 from daybook.plans.load import Policy, RunStoppedError, load
 from daybook.plans.runs import run_backlog, run_landing
+from daybook.plans.withdraw import withdraw
 from daybook.session import session_builder
 from daybook.sources.store import Store
 from daybook.streaming.landing import Watch, start_loading
@@ -17,6 +18,7 @@ __all__ = [
     "Policy",
     "Rules",
     "Run",
+    "RunConflictError",
     "RunStoppedError",
     "Store",
     "Watch",
@@ -25,4 +27,5 @@ __all__ = [
     "run_landing",
     "session_builder",
     "start_loading",
+    "withdraw",
 ]

@@ -1,6 +1,7 @@
 """The command line. Each command prints its report as one JSON object."""
 
 import argparse
+import contextlib
 import functools
 import json
 import logging
@@ -16,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.feed import TRANSACTIONS, Feed
 from daybook.functions.days import today
 from daybook.functions.rules import Rules
-from daybook.operators.audit import DEFAULT_RUN_DATE, FAILED, STATUS, SUCCESS, Run
+from daybook.operators.audit import DEFAULT_RUN_DATE, FAILED, STATUS, SUCCESS, Run, RunConflictError
 from daybook.operators.columns import MissingColumnsError, conform
 from daybook.plans import ingest, runs, upkeep
 from daybook.plans.load import Policy, RunStoppedError, check, load, rescue_stopped_runs
 from daybook.plans.merge import upsert
 from daybook.plans.reports import REPORTS
+from daybook.plans.withdraw import withdraw
 from daybook.queries.catalog import JOBS
 from daybook.session import session_builder
 from daybook.sources.store import Store
@@ -43,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("daybook").setLevel(logging.INFO)
     try:
         report = args.command(session_builder().getOrCreate(), args)
-    except MissingColumnsError as error:
+    except (MissingColumnsError, RunConflictError) as error:
         print(error, file=sys.stderr)
         return 1
     print(json.dumps(report, default=str))
@@ -59,12 +61,17 @@ def _run(store: Store, args: argparse.Namespace) -> _Report:
     """Take the CSV files in the landing folder through to the cleaned table."""
     if others := [run_id for run_id in runs.unfinished_runs(store) if run_id != args.run_id]:
         log.warning("runs %s broke off; the resume command finishes them", others)
-    return _run_landing(store, args, args.run_id, args.max_files)
+    run = Run(args.run_id, args.as_of or today(), args.run_date, store.landing)
+    take_files = functools.partial(runs.run_landing, store, run, args.policy, args.max_files)
+    return _report_run(store, run, take_files)
 
 
 def _resume(store: Store, args: argparse.Namespace) -> _Report:
-    """Finish the runs that took files from the landing folder and then broke off."""
-    reports = [_run_landing(store, args, run_id) for run_id in runs.unfinished_runs(store)]
+    """Finish the runs that took files and then broke off, each under its own policy."""
+    reports = []
+    for run_id in runs.unfinished_runs(store):
+        run = Run(run_id, args.as_of or today(), args.run_date, store.landing)
+        reports.append(_report_run(store, run, functools.partial(runs.resume, store, run)))
     stopped = any(report.get(STATUS) == FAILED for report in reports)
     return {"resumed": reports, STATUS: FAILED if stopped else SUCCESS}
 
@@ -81,7 +88,7 @@ def _check(store: Store, args: argparse.Namespace) -> _Report:
     """Write the quarantine and the run log for a staged batch, without loading it."""
     run = Run(args.run_id, args.as_of or today(), args.run_date, args.staged)
     check(store, store.spark.read.parquet(args.staged), run, args.policy)
-    return store.run_log.read_run(run.run_id).first().asDict()
+    return store.run_log.read_runs([run.run_id]).first().asDict()
 
 
 def _load(store: Store, args: argparse.Namespace) -> _Report:
@@ -101,7 +108,7 @@ def _watch(store: Store, args: argparse.Namespace) -> _Report:
         retry_delay=timedelta(seconds=args.retry_delay),
     )
     start_loading(store, watch, args.policy, args.as_of).awaitTermination()
-    return {"table_rows": store.cleaned.read().count()}
+    return {"table_rows": store.cleaned.size()}
 
 
 def _upsert(store: Store, args: argparse.Namespace) -> _Report:
@@ -116,6 +123,11 @@ def _rescue(store: Store, args: argparse.Namespace) -> _Report:
     return {"loaded_rows": rescued.read().count()}
 
 
+def _withdraw(store: Store, args: argparse.Namespace) -> _Report:
+    """Take a run's rows back out of the table, and let in the deliveries that they blocked."""
+    return {"withdrawn_rows": withdraw(store, args.run_id)}
+
+
 def _reorder(store: Store, args: argparse.Namespace) -> _Report:
     """Stage the rows of a run's rejected files whose columns are merely in another order."""
     stage = ingest.recover_reordered(ingest.Batch.of_run(store, args.run_id))
@@ -159,21 +171,11 @@ def _preview(rows: DataFrame) -> _Report:
     return {"row_count": rows.count(), "preview": [json.loads(row) for row in shown]}
 
 
-def _run_landing(
-    store: Store, args: argparse.Namespace, run_id: int, max_files: int | None = None
-) -> _Report:
-    run = Run(run_id, args.as_of or today(), args.run_date, store.landing)
-    return _report_run(store, run, lambda: runs.run_landing(store, run, args.policy, max_files))
-
-
 def _report_run(store: Store, run: Run, carry_out: Callable[[], int | None]) -> _Report:
-    try:
-        added = carry_out()
-    except RunStoppedError:
-        added = 0
-    if added is None:
-        return {"file_count": 0}
-    return runs.closing_report(store, run.run_id, added).first().asDict()
+    with contextlib.suppress(RunStoppedError):
+        if carry_out() is None:
+            return {"file_count": 0}
+    return store.run_log.read_runs([run.run_id]).first().asDict()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -197,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (checking, loading, add("upsert", _upsert)):
         sub.add_argument("staged", type=_folder, help="a Parquet file or folder of typed rows")
     add("rescue", _rescue)
+    add("withdraw", _withdraw).add_argument("run_id", type=int, help="the faulty run")
     add("reorder", _reorder).add_argument("run_id", type=int, help="the run that took the files")
     add("rebuild", _rebuild)
     add("expire", _expire)
@@ -215,8 +218,6 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--run-id", type=int, default=started, help="repeat one to retry its run")
     for sub in (running, checking, loading):
         sub.add_argument("--policy", type=Policy, choices=Policy, default=Policy.FILTER)
-    # A default here could load the rows of a run that was meant to be gated.
-    resuming.add_argument("--policy", type=Policy, choices=Policy, required=True)
     for sub in (running, resuming, checking, loading):
         sub.add_argument("--run-date", default=DEFAULT_RUN_DATE, help="a label for the run log")
     return parser
@@ -225,9 +226,9 @@ def _parser() -> argparse.ArgumentParser:
 def _add_watch_arguments(parser: argparse.ArgumentParser) -> None:
     every, retry_delay = Watch.every.total_seconds(), Watch.retry_delay.total_seconds()
     parser.add_argument("--policy", type=Policy, choices=Policy, default=Policy.RULES_FIRST)
-    parser.add_argument("--every", type=float, default=every, help="seconds between batches")
+    parser.add_argument("--every", type=float, default=every, help="seconds between runs")
     parser.add_argument("--drain", action="store_true", help="end once no file is waiting")
-    parser.add_argument("--max-files", type=int, help="about how many files a batch takes")
+    parser.add_argument("--max-files", type=int, help="how many files a run takes")
     parser.add_argument("--first-run-id", type=int, default=Watch.first_run_id)
     parser.add_argument("--retries", type=int, default=Watch.retries)
     parser.add_argument("--retry-delay", type=float, default=retry_delay, help="seconds")

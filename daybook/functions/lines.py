@@ -1,17 +1,48 @@
-"""Splitting lines of CSV text whose columns are not known in advance."""
+"""Splitting lines of CSV text into fields, and typing these."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD_AND_COMMA = r'("[^"]*"|[^,]*),'
 _QUOTED = r'(?s)\A"(.*)"\z'
+# The forms of numbers and times. Spark's casts accept more, such as a time of day without a date.
+_NUMBER = r"\A(?: *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+|NaN|-?Inf)\z"
+_DATE = r"\A\d{4}-\d\d-\d\d"
+_DATE_AND_CLOCK = rf"{_DATE}[ T]\d\d:\d\d:[0-5]\d(?:\.\d++)?"
 
 
 def raw_fields(line: Column) -> Column:
     """The comma-separated fields of a line, each with its enclosing quotes if it has any."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    respecting_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), respecting_quotes).otherwise(F.split(line, ","))
+
+
+def unquoted(field: Column) -> Column:
+    """A field without its enclosing quotes."""
+    return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTED, "$1")).otherwise(field)
 
 
 def header_names(header: Column) -> Column:
     """The column names in a header line. Enclosing quotes go; case and spaces stay."""
-    return F.transform(raw_fields(header), lambda field: F.regexp_replace(field, _QUOTED, "$1"))
+    return F.transform(raw_fields(header), unquoted)
+
+
+def _as_text(value: Column) -> Column:
+    return F.when(value != "", value)
+
+
+def _as_number(value: Column) -> Column:
+    return F.when(value.rlike(_NUMBER), value.try_cast("double"))
+
+
+def _as_instant(value: Column) -> Column:
+    with_offset = (
+        F.when(value.rlike(rf"{_DATE_AND_CLOCK}\z"), F.concat(value, F.lit("Z")))
+        .when(value.rlike(rf"{_DATE}\z"), F.concat(value, F.lit("T00:00:00Z")))
+        .when(value.rlike(rf"{_DATE_AND_CLOCK}(?:Z|[+-]\d\d:\d\d)\z"), value)
+    )
+    return with_offset.try_cast("timestamp")
+
+
+# The types that a CSV column can have. An empty or unreadable field becomes null in each.
+FIELD_READERS = {"string": _as_text, "double": _as_number, "timestamp": _as_instant}

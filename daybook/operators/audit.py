@@ -17,11 +17,15 @@ from daybook.operators.quality import rule_counts
 AS_OF = "as_of"
 STATUS = "status"
 
-# The label of a run that was given none, and the three audit statuses.
+# The label of a run that was given none, and the audit statuses.
 DEFAULT_RUN_DATE = "20250521"
 SUCCESS = "success"
 PARTIAL_SUCCESS = "partial_success"
 FAILED = "failed"
+WITHDRAWN = "withdrawn"
+
+# What a load did to the cleaned table. Both are null for a run that has only been checked.
+LEDGER_COLUMNS = {"rows_added": "bigint", "table_rows": "bigint"}
 
 RUN_LOG_COLUMNS = {
     RUN_ID: "bigint",
@@ -42,9 +46,14 @@ RUN_LOG_COLUMNS = {
     "fresh_count": "bigint",
     "passed": "boolean",
     STATUS: "string",
+    **LEDGER_COLUMNS,
 }
 
 
+class RunConflictError(ValueError):
+    """A run id stands for a run that cannot be repeated in the way that was asked for."""
+
+
 @dataclass(frozen=True)
 class Run:
     """The identity and labels of one run.
@@ -94,6 +103,13 @@ def assign_runs(rows: DataFrame, runs: Runs, feed: Feed) -> tuple[DataFrame, Dat
     return conform(rows, feed.columns).withColumns(labels), runs_like(runs, only_id)
 
 
+def ids_of(runs: Runs) -> list[int]:
+    """The ids of the runs of one call."""
+    if isinstance(runs, Run):
+        return [runs.run_id]
+    return [run_id for (run_id,) in runs.select(RUN_ID).collect()]
+
+
 def with_as_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows of the listed runs, each with the ``as_of`` day of its run."""
     return look_up(rows, runs.select(RUN_ID, AS_OF), [RUN_ID]).select(*rows.columns, AS_OF)
@@ -124,7 +140,8 @@ def summarize_runs(
         }
     )
     status = F.when(stopped, FAILED).when(valid > 0, SUCCESS).otherwise(PARTIAL_SUCCESS)
-    return metrics.withColumn(STATUS, status).select(*RUN_LOG_COLUMNS)
+    ledger = {name: F.lit(None).cast(kind) for name, kind in LEDGER_COLUMNS.items()}
+    return metrics.withColumns({STATUS: status, **ledger}).select(*RUN_LOG_COLUMNS)
 
 
 def stopped_runs(run_log: DataFrame) -> DataFrame:

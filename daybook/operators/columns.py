@@ -50,7 +50,7 @@ def check_headers(files: DataFrame, required: Sequence[str]) -> DataFrame:
     Fields bind by position, so a header is accepted only if it begins with the required names
     in their order.
     """
-    names = header_names(F.col(HEADER))
+    names = header_names(F.coalesce(HEADER, F.lit("")))
     expected = F.array(*map(F.lit, required))
     return files.withColumns(
         {

@@ -25,7 +25,7 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     columns = [name for name in rows.columns if name != COPIES]
     ranked = [*order, *(name for name in columns if name not in (*key, *order))]
     first = rows.groupBy(*packed_key(key)).agg(
-        _lowest(ranked).alias("_first"), F.count("*").alias(COPIES)
+        lowest(ranked).alias("_first"), F.count("*").alias(COPIES)
     )
     fields = unpacked(key) | {name: F.col(f"_first.`{name}`") for name in ranked}
     return first.select(*(fields[name] for name in columns), COPIES, *PACKED_KEY)
@@ -41,7 +41,7 @@ def deduplicate(rows: DataFrame, feed: Feed, within: Sequence[str] = ()) -> Data
     return keep_first(rows, [*within, *feed.key], order).drop(*PACKED_KEY)
 
 
-def _lowest(columns: Sequence[str]) -> Column:
+def lowest(columns: Sequence[str]) -> Column:
     """Aggregate: a struct with the ``columns`` of the row that ranks first by them."""
     if len(columns) == 1:
         # A plain minimum lets Spark aggregate by hashing; that of a struct needs sorted input.

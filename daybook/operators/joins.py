@@ -30,13 +30,18 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if fits_broadcast(side) else side
 
 
+def hashes_fit(count: int) -> bool:
+    """Whether the hashes of so many keys can be broadcast."""
+    return count * _BYTES_PER_HASH <= MAX_BROADCAST_BYTES
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     """Leave out, within their scan, ``rows`` whose key is not among the ``count`` wanted rows.
 
     This only saves shuffling. Rows of other keys may remain, and all do if the hashes of the
     wanted keys are too many to broadcast.
     """
-    if count * _BYTES_PER_HASH > MAX_BROADCAST_BYTES:
+    if not hashes_fit(count):
         return rows
     digest = key_hash(key)
     hashes = F.broadcast(wanted.select(digest.alias("_wanted")))

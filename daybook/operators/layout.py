@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.feed import Feed
 from daybook.functions.days import utc_day
+from daybook.functions.keys import packed_key, unpacked
 
 # The full time of a row whose day has been taken out; the day column may reuse the time's name.
 TIME = "_time"
@@ -17,6 +18,16 @@ def by_day(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.withColumnRenamed(feed.time, TIME).withColumn(feed.day, utc_day(TIME))
 
 
+def pack_day_key(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Rows with their day key as ``PACKED_KEY`` in place of their ids, and with ``TIME``."""
+    return by_day(rows, feed).select("*", *packed_key(feed.day_key)).drop(*feed.day_key)
+
+
+def unpack_day_key(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Give packed rows their ids and their time column back."""
+    return rows.withColumns(unpacked(feed.ids)).withColumnRenamed(TIME, feed.time)
+
+
 def with_year_and_month(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Derive the first two of the year, month and day ``levels`` from the third."""
     year, month, day = levels

@@ -54,6 +54,12 @@ def offenders(rows: DataFrame, rules: Rules, reasons: Sequence[str] = ALL_REASON
     return bad.withColumn(REASON, F.explode(rules.broken(reasons)))
 
 
+def with_offending_key(rows: DataFrame, rules: Rules, reasons: Sequence[str]) -> DataFrame:
+    """At least all copies of the keys that have a bad row; only these can leave a bad survivor."""
+    bad = rows.where(any_of(rules.breaks[name] for name in reasons))
+    return narrow_to(rows, bad, rules.feed.key, bad.count())
+
+
 def route_rows(rows: DataFrame, rules: Rules) -> DataFrame:
     """Give each row the ``route`` of every rule that it breaks, or else the route 'valid'."""
     routes = F.when(rules.is_valid, F.array(F.lit(VALID_ROUTE))).otherwise(rules.broken())

@@ -9,8 +9,10 @@ from daybook.functions.days import utc_day
 from daybook.functions.keys import PACKED_KEY, packed_key, unpacked
 from daybook.functions.rules import Rules, any_of
 from daybook.operators.joins import look_up, salted_join
-from daybook.operators.layout import TIME, by_day
-from daybook.operators.skew import SLICE, crowded_keys, mark_first
+from daybook.operators.layout import TIME, by_day, pack_day_key, unpack_day_key
+from daybook.operators.screen import screen_history
+from daybook.operators.skew import SLICE, crowded_keys, mark_first, with_group_min
+from daybook.session import meanwhile
 
 
 def row_outcomes(rows: DataFrame, history: DataFrame, rules: Rules) -> DataFrame:
@@ -20,10 +22,11 @@ def row_outcomes(rows: DataFrame, history: DataFrame, rules: Rules) -> DataFrame
     The rows of crowded keys stay spread over the cluster and are ranked slice by slice.
     """
     feed = rules.feed
-    keyed = _pack_day_key(rows.withColumn("_valid", rules.is_valid), feed)
-    stored = history.select(*packed_key(feed.day_key), F.lit(True).alias("_stored"))
+    keyed = pack_day_key(rows.withColumn("_valid", rules.is_valid), feed)
+    with meanwhile(rows.sparkSession, lambda: _stored_near(history, rows, feed)) as near:
+        is_crowded = crowded_keys(keyed, PACKED_KEY)
+    stored = near.result().select(*packed_key(feed.day_key), F.lit(True).alias("_stored"))
 
-    is_crowded = crowded_keys(keyed, PACKED_KEY)
     ordinary = keyed if is_crowded is None else keyed.where(~is_crowded)
     explained = _outcomes(ordinary.repartition(*PACKED_KEY), stored, feed)
     if is_crowded is not None:
@@ -31,7 +34,7 @@ def row_outcomes(rows: DataFrame, history: DataFrame, rules: Rules) -> DataFrame
         # The history has each key once, and the number of crowded keys is bounded.
         few_stored = F.broadcast(stored.where(is_crowded))
         explained = explained.unionByName(_outcomes(sliced, few_stored, feed))
-    return _unpack_day_key(explained, feed).select(*rows.columns, "outcome")
+    return unpack_day_key(explained, feed).select(*rows.columns, "outcome")
 
 
 def _outcomes(keyed: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
@@ -56,21 +59,25 @@ def balance_load(rows: DataFrame, history: DataFrame, rules: Rules) -> DataFrame
     feed = rules.feed
     amount = F.col(feed.amount)
     kept = rows.groupBy(*feed.key).agg(
-        F.min(amount).alias(feed.amount), finite_total(amount).alias("received")
+        F.min(amount).alias(feed.amount),
+        finite_total(amount).alias("received"),
+        finite_total(F.when(rules.is_non_negative, amount)).alias("positive"),
     )
     money = finite_or_zero(amount)
+    # Taking a survivor from a sum is accurate only if it is the smallest term in size.
+    positive_surplus = F.col("positive") - F.greatest(money, F.lit(0.0))
     per_key = kept.select(
         *feed.ids,
         utc_day(feed.time).alias(feed.day),
         "received",
-        (F.col("received") - money).alias("duplicate"),
+        positive_surplus.alias("duplicate"),
         F.when(rules.is_valid, 0.0).otherwise(money).alias("rejected"),
         F.when(rules.is_valid, money).otherwise(0.0).alias("valid"),
         F.when(rules.is_valid, F.col(feed.time)).alias("valid_at"),
     )
     per_day_key = _per_day_key(
-        per_key,
-        history,
+        per_key.unionByName(_surplus_negatives(rows, rules), allowMissingColumns=True),
+        _stored_near(history, rows, feed),
         feed,
         *(F.sum(name).alias(name) for name in ("received", "duplicate", "rejected", "valid")),
         F.min_by("valid", "valid_at").alias("earliest"),
@@ -101,8 +108,9 @@ def count_stages(rows: DataFrame, runs: DataFrame, history: DataFrame, feed: Fee
         F.sum("count").alias("input_rows"), F.count("*").alias("deduplicated_rows")
     )
     day_keys = by_day(listed, feed).select(*feed.day_key, RUN_ID)
+    near = _stored_near(history, listed, feed)
     added = (
-        _per_day_key(day_keys, history, feed, F.min(RUN_ID).alias(RUN_ID))
+        _per_day_key(day_keys, near, feed, F.min(RUN_ID).alias(RUN_ID))
         .where(~F.col("stored"))
         .groupBy(RUN_ID)
         .agg(F.count("*").alias("added_rows"))
@@ -117,21 +125,25 @@ def count_stages(rows: DataFrame, runs: DataFrame, history: DataFrame, feed: Fee
 def contradictions(rows: DataFrame, history: DataFrame, feed: Feed) -> DataFrame:
     """The distinct rows whose key is stored with other values, beside the ``stored_`` ones."""
     stored_names = {name: f"stored_{name}" for name in feed.columns if name in feed.payload}
-    stored = history.withColumnsRenamed(stored_names).select(
-        *packed_key(feed.day_key), *stored_names.values()
-    )
+    near = _stored_near(history, rows, feed).withColumnsRenamed(stored_names)
+    stored = near.select(*packed_key(feed.day_key), *stored_names.values())
     differs = any_of(~F.col(new).eqNullSafe(F.col(old)) for new, old in stored_names.items())
-    pairs = salted_join(_pack_day_key(rows, feed), stored, PACKED_KEY).where(differs)
-    return _unpack_day_key(pairs, feed).select(*rows.columns, *stored_names.values()).distinct()
+    pairs = salted_join(pack_day_key(rows, feed), stored, PACKED_KEY).where(differs)
+    return unpack_day_key(pairs, feed).select(*rows.columns, *stored_names.values()).distinct()
 
 
-def _pack_day_key(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Rows with ``PACKED_KEY`` in place of their ids, and with their time in ``TIME``."""
-    return by_day(rows, feed).select("*", *packed_key(feed.day_key)).drop(*feed.day_key)
+def _stored_near(history: DataFrame, rows: DataFrame, feed: Feed) -> DataFrame:
+    return screen_history(history, by_day(rows, feed), feed.day_key, feed.day)
 
 
-def _unpack_day_key(rows: DataFrame, feed: Feed) -> DataFrame:
-    return rows.withColumns(unpacked(feed.ids)).withColumnRenamed(TIME, feed.time)
+def _surplus_negatives(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The day key and, as ``duplicate``, the money of the negative copies that do not survive."""
+    feed, amount = rules.feed, F.col(rules.feed.amount)
+    negative = rows.where(rules.is_negative).groupBy(*packed_key(feed.key), amount).count()
+    ranked = with_group_min(negative, PACKED_KEY, feed.amount, amount, "lowest")
+    surplus = F.col("count") - (amount == F.col("lowest")).cast("int")
+    dated = by_day(ranked.withColumns(unpacked(feed.key)), feed)
+    return dated.select(*feed.day_key, (finite_or_zero(amount) * surplus).alias("duplicate"))
 
 
 def _per_day_key(rows: DataFrame, history: DataFrame, feed: Feed, *values: Column) -> DataFrame:

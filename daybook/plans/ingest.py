@@ -2,19 +2,30 @@
 
 import logging
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID
 from daybook.functions.lines import header_names, raw_fields
+from daybook.operators.audit import RunConflictError
 from daybook.operators.columns import ACCEPTED, HEADER, MISSING_COLUMNS
 from daybook.operators.joins import look_up
-from daybook.session import meanwhile
+from daybook.session import cached, meanwhile
 from daybook.sources import landing, storage
 from daybook.sources.archive import archive_files
-from daybook.sources.files import BYTE_COUNT, FILE_NAME, PATH, join_path, move_files, spread_files
-from daybook.sources.landing import LINE
+from daybook.sources.files import (
+    BYTE_COUNT,
+    FILE_NAME,
+    LINE,
+    MODIFIED_AT,
+    PATH,
+    join_path,
+    move_files,
+    read_lines,
+    spread_files,
+)
 from daybook.sources.store import Store
 from daybook.sources.tables import Stage, read_parquet
 
@@ -28,12 +39,21 @@ MANIFEST_COLUMNS = {
     HEADER: "string",
     MISSING_COLUMNS: "string",
     ACCEPTED: "boolean",
+    "owner": "string",
+    "policy": "string",
 }
 
 _PROCESSED = "processed"
 _RUN_PREFIX = "run-"
 
 
+class Terms(NamedTuple):
+    """Who takes a batch, and under which policy it is loaded; None if it is only staged."""
+
+    owner: str = "job"
+    policy: str | None = None
+
+
 @dataclass(frozen=True)
 class Batch:
     """The stored state of the files that are ingested together under one name.
@@ -44,16 +64,17 @@ class Batch:
 
     store: Store
     name: str
+    terms: Terms = Terms()
     shared_stage: str | None = None
 
     @classmethod
-    def of_run(cls, store: Store, run_id: int) -> "Batch":
+    def of_run(cls, store: Store, run_id: int, terms: Terms = Terms()) -> "Batch":
         """The batch of a run that is carried out on its own."""
-        return cls(store, f"{_RUN_PREFIX}{run_id}")
+        return cls(store, f"{_RUN_PREFIX}{run_id}", terms)
 
     @property
     def manifest(self) -> Stage:
-        """One row per file, with the verdict on its header."""
+        """One row per file, with the verdict on its header and the terms of the batch."""
         return self.store.stage(f"batches/{self.name}/manifest", MANIFEST_COLUMNS)
 
     @property
@@ -67,9 +88,16 @@ class Batch:
         """A file that exists once the rows are staged, so that the files may be archived."""
         return f"{self.store.batches}/{self.name}/staged"
 
-    def holding(self, accepted: bool) -> str:
-        """Where files wait between the landing folder and the archive."""
-        return f"{self.store.batches}/{self.name}/{'accepted' if accepted else 'rejected'}"
+    @property
+    def holding(self) -> str:
+        """Where files wait between the landing folder and the archive, out of senders' reach."""
+        return f"{self.store.batches}/{self.name}/files"
+
+    def recorded_terms(self) -> Terms | None:
+        """The terms under which the batch has claimed its files, if it has."""
+        if not self.manifest.exists():
+            return None
+        return Terms(*self.manifest.read().select(*Terms._fields).first())
 
 
 def staged_rows(store: Store) -> DataFrame:
@@ -95,9 +123,11 @@ def processed_stage(store: Store) -> Stage:
     return store.stage(_PROCESSED, _row_columns(store))
 
 
-def waiting_files(store: Store, run_id: int) -> DataFrame:
-    """The CSV files that are in the landing folder now, as the files of one run."""
+def waiting_files(store: Store, run_id: int, max_files: int | None = None) -> DataFrame:
+    """The CSV files in the landing folder, or the oldest of them, as the files of one run."""
     files = landing.csv_files(store.spark, store.landing)
+    if max_files:
+        files = files.orderBy(MODIFIED_AT, FILE_NAME).limit(max_files)
     return files.withColumn(RUN_ID, F.lit(run_id).cast("bigint"))
 
 
@@ -106,7 +136,8 @@ def ingest(batch: Batch, waiting: DataFrame, check_headers: bool = True) -> bool
 
     The files are first listed in a manifest and moved out of the landing folder. Files that land
     meanwhile are left for the next batch. A stopped ingest that is repeated under the same name
-    goes on with the files of its manifest.
+    goes on with the files of its manifest. A file that cannot be opened is moved to the invalid
+    zone and counts as rejected.
 
     Args:
         batch: Where to keep the manifest and the rows.
@@ -116,17 +147,29 @@ def ingest(batch: Batch, waiting: DataFrame, check_headers: bool = True) -> bool
 
     Returns:
         False if there was no file to take, in which case nothing is written.
+
+    Raises:
+        RunConflictError: The batch has claimed its files under other terms.
     """
     store = batch.store
     landing.csv_schema(store.feed.columns)
-    if not batch.manifest.exists():
-        if waiting.isEmpty():
-            return False
-        batch.manifest.replace(landing.inspect_headers(waiting, store.feed))
+    if (recorded := batch.recorded_terms()) is None:
+        with cached(waiting) as listed:
+            if listed.isEmpty():
+                return False
+            terms = {name: F.lit(v).cast("string") for name, v in batch.terms._asdict().items()}
+            batch.manifest.replace(landing.inspect_headers(listed, store.feed).withColumns(terms))
+    elif recorded != batch.terms:
+        raise RunConflictError(f"{batch.name} was started with {recorded}, not {batch.terms}")
+
+    manifest = batch.manifest.read()
+    held = manifest.where(F.isnotnull(HEADER)).withColumn(PATH, _place_in(batch.holding))
     if not storage.exists(batch.staged_mark):
-        _stage(batch, check_headers)
+        unreadable = F.when(F.isnull(HEADER), _place_in(store.unreadable))
+        target = unreadable.otherwise(_place_in(batch.holding))
+        move_files(spread_files(manifest, FILE_NAME), F.col(PATH), target)
+        _stage(batch, held, F.col(ACCEPTED) if check_headers else F.lit(True))
         storage.publish(batch.staged_mark)
-    held = batch.manifest.read().withColumn(PATH, _held_path(batch, check_headers))
     archive_files(held, store.archive, store.retired)
     return True
 
@@ -137,31 +180,21 @@ def stage_landing(store: Store, run_id: int, check_headers: bool = True) -> bool
     return ingest(batch, waiting_files(store, run_id), check_headers)
 
 
-def _stage(batch: Batch, check_headers: bool) -> None:
-    store, manifest = batch.store, batch.manifest.read()
-    accepted, rejected = batch.holding(True), batch.holding(False)
-    move_files(spread_files(manifest, FILE_NAME), F.col(PATH), _held_path(batch, check_headers))
+def _stage(batch: Batch, held: DataFrame, is_read: Column) -> None:
+    store, rejected = batch.store, held.where(~is_read)
 
     def set_rejected_aside() -> None:
-        if storage.exists(rejected):
-            runs = manifest.select(RUN_ID).distinct()
-            store.rejected_files.replace(landing.read_lines(store.spark, rejected), runs)
-
-    def stage_accepted(max_fields: int) -> int:
-        rows = landing.read_rows_by_run(store.spark, accepted, store.feed, max_fields)
-        return batch.stage.replace(rows)
+        if not rejected.isEmpty():
+            lines = read_lines(rejected, [RUN_ID, FILE_NAME])
+            store.rejected_files.replace(lines, held.select(RUN_ID).distinct())
 
-    storage.make_folder(accepted)
     with meanwhile(store.spark, set_rejected_aside):
-        count = landing.with_room_for_fields(stage_accepted)
+        count = batch.stage.replace(landing.read_rows(held.where(is_read), store.feed))
     log.info("staged %d rows in %s", count, batch.stage.path)
 
 
-def _held_path(batch: Batch, check_headers: bool) -> Column:
-    """Where each file of the manifest waits. Files that are not to be read wait apart."""
-    place = (landing.run_folder(), F.col(FILE_NAME))
-    accepted, rejected = (join_path(batch.holding(kind), *place) for kind in (True, False))
-    return F.when(F.col(ACCEPTED), accepted).otherwise(rejected) if check_headers else accepted
+def _place_in(folder: str) -> Column:
+    return join_path(folder, landing.run_folder(), F.col(FILE_NAME))
 
 
 def recover_reordered(batch: Batch) -> Stage:
@@ -188,9 +221,9 @@ def recover_reordered(batch: Batch) -> Stage:
 
     fields = data.withColumn("fields", raw_fields(F.col(LINE)))
     in_order = F.transform("positions", lambda position: F.try_element_at("fields", position))
-    row = landing.parse_line(F.array_join(in_order, ",", null_replacement=""), feed)
+    rows = fields.withColumn(landing.FIELDS, in_order).select(*landing.typed_fields(feed), *file)
     recovered = store.stage(f"batches/{batch.name}/recovered", batch.stage.columns)
-    recovered.replace(fields.select(*file, row.alias("row")).select("row.*", *file))
+    recovered.replace(rows)
     return recovered
 
 

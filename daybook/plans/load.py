@@ -6,30 +6,36 @@ the same result as running them in the order of their ids, and the stored days a
 
 import enum
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.feed import RUN_ID, Feed
+from daybook.feed import RUN_ID, Feed, ddl
 from daybook.functions.rules import ALL_REASONS, GATE_REASONS, Rules
 from daybook.operators.audit import (
     AS_OF,
     FAILED,
+    LEDGER_COLUMNS,
     STATUS,
+    WITHDRAWN,
+    RunConflictError,
     Runs,
     assign_runs,
+    ids_of,
     stopped_runs,
     summarize_runs,
 )
 from daybook.operators.columns import conform
+from daybook.operators.decisions import LOADABLE
 from daybook.operators.dedup import deduplicate
 from daybook.operators.joins import look_up
-from daybook.operators.quality import offenders
-from daybook.plans.merge import merge, new_rows
-from daybook.session import cached, meanwhile, temporary_table
+from daybook.operators.quality import offenders, with_offending_key
+from daybook.plans import journal
+from daybook.plans.merge import new_rows
+from daybook.session import meanwhile
 from daybook.sources.store import Store
 from daybook.sources.tables import Stage
 
@@ -40,6 +46,9 @@ _AUDIT_LINE = (
     " invalid, %(null_count)d null, %(negative_count)d negative, %(stale_count)d stale"
 )
 
+# The run-log rows of the runs of one call, by id.
+_Entries = dict[int, dict]
+
 
 class Policy(enum.StrEnum):
     """What bad input does to a run. Files with a bad header are set aside under every policy.
@@ -63,6 +72,11 @@ class Policy(enum.StrEnum):
         """Whether a run is loaded either in full or not at all."""
         return self in (Policy.GATED, Policy.STRICT)
 
+    @property
+    def reasons(self) -> Sequence[str]:
+        """The rules whose offenders are quarantined."""
+        return GATE_REASONS if self.is_gated else ALL_REASONS
+
     def stops(self) -> Column:
         """Whether a run is stopped, going by its counts in the run log."""
         bad_rows = F.lit(self.is_gated) & ~F.col("passed")
@@ -87,7 +101,8 @@ def load(
     """Carry out ``runs`` and return the number of rows that they add to the cleaned table.
 
     Each write can be repeated: the merge skips stored keys, and the quarantine and the run log
-    are replaced by run. A load that stopped anywhere is finished by calling it again.
+    are replaced by run. A load that stopped anywhere is finished by calling it again, and logs the
+    same ``rows_added`` and ``table_rows``. The run log is written last, so it lists finished runs.
 
     Args:
         store: Where to write.
@@ -99,17 +114,31 @@ def load(
 
     Raises:
         MissingColumnsError: ``rows`` lacks a required column; nothing was written.
+        RunConflictError: One of the runs has been withdrawn; nothing was written.
         RunStoppedError: Some runs were stopped; all others were loaded.
     """
-    with _audited(store, rows, runs, policy, files) as (kept, stopped):
-        if policy.is_gated:
-            loadable = kept.where(~F.col(RUN_ID).isin(stopped))
-        else:
-            loadable = kept.where(_rules_by_run(store.feed).is_valid)
-        added = merge(store.cleaned, loadable, store.feed, by_run=True)
-    if stopped:
+    run_ids = ids_of(runs)
+    rows, runs = assign_runs(rows, runs, store.feed)
+    logged = _logged(store, run_ids)
+    is_resumed = any(map(store.pending_load.has_run, run_ids))
+    recovered = journal.recover_load(store)
+
+    if policy.is_gated:
+        entries = _examine_input(store, rows, runs, policy, files)
+        passing = rows.where(~F.col(RUN_ID).isin(_stopped(entries)))
+        decided = journal.decisions(store, passing.withColumn(LOADABLE, F.lit(True)))
+        kept = journal.begin_load(store, decided, run_ids)
+    else:
+        judged = rows.withColumn(LOADABLE, _rules_by_run(store.feed).is_valid)
+        decided = journal.decisions(store, judged, rules_first=policy is Policy.RULES_FIRST)
+        kept = journal.begin_load(store, decided, run_ids)
+        entries = _examine(store, kept, kept, runs, policy, files)
+
+    appended, added = journal.complete_load(store, kept)
+    _write_log(store, entries, _ledger(run_ids, added, logged, store.cleaned.size()), runs)
+    if stopped := _stopped(entries):
         raise RunStoppedError(stopped)
-    return added
+    return appended + recovered * is_resumed
 
 
 def check(store: Store, rows: DataFrame, runs: Runs, policy: Policy = Policy.FILTER) -> list[int]:
@@ -117,8 +146,11 @@ def check(store: Store, rows: DataFrame, runs: Runs, policy: Policy = Policy.FIL
 
     Returns the ids of the runs that ``load`` would stop.
     """
-    with _audited(store, rows, runs, policy, None) as (_, stopped):
-        return stopped
+    logged = _logged(store, ids_of(runs))
+    rows, runs = assign_runs(rows, runs, store.feed)
+    entries = _examine_input(store, rows, runs, policy, None)
+    _write_log(store, entries, logged, runs)
+    return _stopped(entries)
 
 
 def audit(
@@ -129,15 +161,10 @@ def audit(
     files: DataFrame | None = None,
 ) -> None:
     """Write only the run log. This reads no more columns than the rules need."""
-    feed = store.feed
-    rows, runs = assign_runs(rows, runs, feed)
-    details = set(feed.payload) - {feed.amount}
-    # A critical detail is tested on the survivor, which all of the payload decides.
-    if details.isdisjoint(feed.critical):
-        rows = rows.drop(*details)
-    kept = _kept(rows, feed, policy)
-    run_log = summarize_runs(kept, runs, _rules_by_run(feed), files, policy.stops())
-    store.run_log.replace(run_log, runs)
+    logged = _logged(store, ids_of(runs))
+    rows, runs = assign_runs(rows, runs, store.feed)
+    counted = _kept(_without_details(rows, store.feed), store.feed, policy)
+    _write_log(store, _entries(counted, runs, store.feed, policy, files), logged, runs)
 
 
 def store_deduplicated(store: Store, rows: DataFrame) -> Stage:
@@ -155,6 +182,7 @@ def rescue_stopped_runs(store: Store, rows: DataFrame, as_of: date) -> Stage:
     records the added rows, each with its run.
     """
     feed, is_valid = store.feed, Rules(store.feed, as_of).is_valid
+    journal.recover_load(store)
     stopped = stopped_runs(store.run_log.read())
     blocked = look_up(conform(rows, feed.staged_columns), stopped, [RUN_ID], "left_semi")
     valid = deduplicate(blocked, feed, within=[RUN_ID]).where(is_valid)
@@ -166,27 +194,83 @@ def rescue_stopped_runs(store: Store, rows: DataFrame, as_of: date) -> Stage:
     return rescued
 
 
-@contextmanager
-def _audited(
-    store: Store, rows: DataFrame, runs: Runs, policy: Policy, files: DataFrame | None
-) -> Iterator[tuple[DataFrame, list[int]]]:
-    """Deduplicate once, save the quarantine, and offer the kept rows and the stopped runs' ids.
+def _examine_input(
+    store: Store, rows: DataFrame, runs: DataFrame, policy: Policy, files: DataFrame | None
+) -> _Entries:
+    """``_examine`` without a copy: whole rows are shuffled only for keys that have a bad one."""
+    feed = store.feed
+    counted = _kept(_without_details(rows, feed), feed, policy)
+    suspects = _kept(with_offending_key(rows, _rules_by_run(feed), policy.reasons), feed, policy)
+    return _examine(store, counted, suspects, runs, policy, files)
 
-    The run log is written last, and only if the block succeeds, so it lists finished runs only.
-    """
-    rows, runs = assign_runs(rows, runs, store.feed)
-    rules = _rules_by_run(store.feed)
-    with ExitStack() as held:
-        kept = held.enter_context(temporary_table(_kept(rows, store.feed, policy)))
-        bad = offenders(kept, rules, GATE_REASONS if policy.is_gated else ALL_REASONS)
-        with meanwhile(store.spark, lambda: store.quarantine.replace(bad, runs)):
-            summary = summarize_runs(kept, runs, rules, files, policy.stops())
-            run_log = held.enter_context(cached(summary))
-            per_run = sorted(run_log.collect())
-        yield kept, [run[RUN_ID] for run in per_run if run[STATUS] == FAILED]
-        store.run_log.replace(run_log, runs)
-    for run in per_run:
-        log.info(_AUDIT_LINE, run.asDict())
+
+def _examine(
+    store: Store,
+    counted: DataFrame,
+    suspects: DataFrame,
+    runs: DataFrame,
+    policy: Policy,
+    files: DataFrame | None,
+) -> _Entries:
+    """Quarantine the bad ones among the ``suspects``, and judge the runs by all survivors."""
+    bad = offenders(suspects, _rules_by_run(store.feed), policy.reasons)
+    with meanwhile(store.spark, lambda: store.quarantine.replace(bad, runs)):
+        return _entries(counted, runs, store.feed, policy, files)
+
+
+def _entries(
+    kept: DataFrame, runs: DataFrame, feed: Feed, policy: Policy, files: DataFrame | None
+) -> _Entries:
+    return _by_id(summarize_runs(kept, runs, _rules_by_run(feed), files, policy.stops()))
+
+
+def _logged(store: Store, run_ids: Sequence[int]) -> _Entries:
+    """What earlier attempts of some runs have left in the run log."""
+    logged = _by_id(store.run_log.read_runs(run_ids)) if store.run_log.exists() else {}
+    if withdrawn := [run_id for run_id, entry in logged.items() if entry[STATUS] == WITHDRAWN]:
+        raise RunConflictError(f"runs {withdrawn} have been withdrawn; use a new id")
+    return logged
+
+
+def _by_id(run_log: DataFrame) -> _Entries:
+    return {row[RUN_ID]: row.asDict() for row in sorted(run_log.collect())}
+
+
+def _stopped(entries: _Entries) -> list[int]:
+    return [run_id for run_id, entry in entries.items() if entry[STATUS] == FAILED]
+
+
+def _ledger(run_ids: Sequence[int], added: dict[int, int], logged: _Entries, size: int) -> _Entries:
+    """Each run's figures, counted back from the table's ``size``. A mere repeat keeps its own."""
+    ledger = {}
+    for run_id in sorted(run_ids, reverse=True):
+        total, before = added.get(run_id, 0), logged.get(run_id, {}).get("rows_added")
+        if before is not None and total <= before:
+            ledger[run_id] = logged[run_id]
+        else:
+            ledger[run_id] = {"rows_added": total, "table_rows": size}
+            size -= total - (before or 0)
+    return ledger
+
+
+def _write_log(store: Store, entries: _Entries, ledger: _Entries, runs: DataFrame) -> None:
+    if not entries:
+        return
+    rows = [
+        entry | {name: ledger.get(run_id, {}).get(name) for name in LEDGER_COLUMNS}
+        for run_id, entry in entries.items()
+    ]
+    table = pa.Table.from_pylist(rows)
+    store.run_log.replace(store.spark.createDataFrame(table, ddl(store.run_log.columns)), runs)
+    for row in rows:
+        log.info(_AUDIT_LINE, row)
+
+
+def _without_details(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Rows without the columns that no count depends on."""
+    details = set(feed.payload) - {feed.amount}
+    # A critical detail is tested on the survivor, which all of the payload decides.
+    return rows.drop(*details) if details.isdisjoint(feed.critical) else rows
 
 
 def _kept(rows: DataFrame, feed: Feed, policy: Policy) -> DataFrame:

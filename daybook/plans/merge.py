@@ -10,8 +10,9 @@ from daybook.feed import RUN_ID, Feed
 from daybook.functions.keys import PACKED_KEY, packed_key
 from daybook.functions.rules import Rules, any_of
 from daybook.operators.dedup import deduplicate, keep_first
-from daybook.operators.joins import broadcast_if_small, narrow_to
+from daybook.operators.joins import broadcast_if_small
 from daybook.operators.layout import TIME, by_day, to_stored_layout, with_year_and_month
+from daybook.operators.screen import rows_per_day, screen
 from daybook.session import temporary_table
 from daybook.sources.day_table import FILE_ID, DayTable
 
@@ -21,14 +22,15 @@ log = logging.getLogger(__name__)
 def stored_near(table: DayTable, rows: DataFrame, with_file: bool = False) -> DataFrame:
     """The stored rows that may share a key with ``rows``, whose keys are read for this.
 
-    Only the folders of the batch's days are read. A small batch also screens the stored rows
-    by key hash within the scan, so that a large day is not shuffled for a few late rows.
+    Only the folders of the batch's days are read, and these are screened by key hash within the
+    scan, so that a large day is not shuffled for a few late rows.
     """
     if not table.exists():
         return table.read_folders([], with_file)
-    rows_per_day = _rows_per_day(rows, table.day)
-    stored = table.read_folders(table.folders_of(rows_per_day), with_file)
-    return narrow_to(stored, rows, table.key, sum(rows_per_day.values()))
+    delivered = rows_per_day(rows, table.day)
+    folders = {folder: day for folder, day in table.day_folders().items() if day in delivered}
+    counts = {day: delivered[day] for day in folders.values()}
+    return screen(table.read_folders(folders, with_file), rows, table.key, table.day, counts)
 
 
 def unstored(
@@ -112,22 +114,29 @@ def upsert(table: DayTable, rows: DataFrame, rules: Rules) -> int:
     """
     table.recover()
     with temporary_table(_changes(table, rows, rules)) as changes:
-        updates = changes.where(F.col(FILE_ID).isNotNull())
-        folders = table.folders_of(_rows_per_day(updates, table.day))
-        touched = broadcast_if_small(updates.select(FILE_ID).distinct())
-        replaced = broadcast_if_small(updates.select(*packed_key(table.key)))
-        unchanged = (
-            table.read_folders(folders, with_file=True)
-            .join(touched, FILE_ID, "left_semi")
-            .select("*", *packed_key(table.key))
-            .join(replaced, PACKED_KEY, "left_anti")
-            .select(changes.columns)
-        )
-        old_files = table.files(folders).join(touched, FILE_ID, "left_semi")
-        table.rewrite(table.spread(changes.unionByName(unchanged)), old_files)
+        exchange_rows(table, changes.where(F.col(FILE_ID).isNotNull()), changes)
         return changes.count()
 
 
+def exchange_rows(table: DayTable, outgoing: DataFrame, incoming: DataFrame) -> None:
+    """Rewrite the files that hold the ``outgoing`` keys without them, and add ``incoming``.
+
+    ``outgoing`` is a stored table in which each key has the ``FILE_ID`` of its row.
+    """
+    folders = table.folders_of(rows_per_day(outgoing, table.day))
+    touched = broadcast_if_small(outgoing.select(FILE_ID).distinct())
+    replaced = broadcast_if_small(outgoing.select(*packed_key(table.key)))
+    unchanged = (
+        table.read_folders(folders, with_file=True)
+        .join(touched, FILE_ID, "left_semi")
+        .select("*", *packed_key(table.key))
+        .join(replaced, PACKED_KEY, "left_anti")
+        .select(*table.columns)
+    )
+    old_files = table.files(folders).join(touched, FILE_ID, "left_semi")
+    table.rewrite(table.spread(unchanged.unionByName(incoming.select(*table.columns))), old_files)
+
+
 def _changes(table: DayTable, rows: DataFrame, rules: Rules) -> DataFrame:
     """The rows that an upsert inserts or updates; an update names the file of the stored row."""
     feed = rules.feed
@@ -150,8 +159,3 @@ def _changes(table: DayTable, rows: DataFrame, rules: Rules) -> DataFrame:
         .withColumns(same_folder)
         .select(*table.columns, F.col("old")[FILE_ID].alias(FILE_ID))
     )
-
-
-def _rows_per_day(rows: DataFrame, day: str) -> dict[str | None, int]:
-    """Row counts by ISO date. The calendar bounds their number."""
-    return dict(rows.groupBy(day).count().withColumn(day, F.col(day).cast("string")).collect())

@@ -3,20 +3,20 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID
 from daybook.functions.rules import Rules
-from daybook.operators.audit import Run, Runs, runs_like
+from daybook.operators.audit import Run, RunConflictError, Runs, runs_like
 from daybook.operators.columns import ACCEPTED
 from daybook.operators.joins import look_up
-from daybook.plans.ingest import Batch, ingest, started_runs, waiting_files
+from daybook.plans.ingest import MANIFEST_COLUMNS, Batch, Terms, ingest, started_runs, waiting_files
 from daybook.plans.load import Policy, load
 from daybook.plans.merge import merge_valid
-from daybook.session import materialize, temporary_table
+from daybook.session import materialize, temporary_tables
 from daybook.sources import landing
-from daybook.sources.files import FILE_NAME, MODIFIED_AT, spread_files
+from daybook.sources.archive import archived_files
 from daybook.sources.store import Store
+from daybook.sources.tables import read_parquet
 
 
 def run_landing(
@@ -26,22 +26,35 @@ def run_landing(
 
     With ``max_files`` the run takes the oldest ones, and the others wait for the next run.
     Returns the number of rows added, or None if no file was waiting and nothing was written.
+
+    Raises:
+        RunConflictError: The id belongs to a run of another kind or under another policy.
     """
-    batch, files = Batch.of_run(store, run.run_id), waiting_files(store, run.run_id)
-    if max_files:
-        files = spread_files(files.orderBy(MODIFIED_AT, FILE_NAME).limit(max_files), FILE_NAME)
-    if not ingest(batch, files):
+    batch = Batch.of_run(store, run.run_id, Terms(policy=policy))
+    if store.run_log.has_run(run.run_id) and not batch.manifest.exists():
+        raise RunConflictError(f"run {run.run_id} has finished and has no files to take up again")
+    if not ingest(batch, waiting_files(store, run.run_id, max_files)):
         return None
-    return load_batch(batch, run, policy)
+    return load_batch(batch, run)
 
 
 def unfinished_runs(store: Store) -> list[int]:
-    """The runs that took files and broke off before their audit row, oldest first.
+    """The runs that took files to load them and broke off before their audit row, oldest first.
 
-    Later runs do not see those files. Repeating such a run under its id finishes it.
+    Later runs do not see those files, and ``resume`` finishes such a run.
     """
     broken_off = started_runs(store) - store.run_log.run_ids()
-    return sorted(run_id for run_id in broken_off if Batch.of_run(store, run_id).manifest.exists())
+    manifests = (Batch.of_run(store, run_id).manifest for run_id in broken_off)
+    files = read_parquet(store.spark, [m.path for m in manifests if m.exists()], MANIFEST_COLUMNS)
+    to_load = files.dropna(subset="policy").select(RUN_ID).distinct()
+    return sorted(run_id for (run_id,) in to_load.collect())
+
+
+def resume(store: Store, run: Run) -> int:
+    """Finish one of the ``unfinished_runs`` under the policy with which it was started."""
+    batch = Batch.of_run(store, run.run_id, Batch.of_run(store, run.run_id).recorded_terms())
+    ingest(batch, batch.manifest.read())
+    return load_batch(batch, run)
 
 
 def run_backlog(store: Store, runs: DataFrame, name: str, policy: Policy = Policy.FILTER) -> int:
@@ -49,19 +62,20 @@ def run_backlog(store: Store, runs: DataFrame, name: str, policy: Policy = Polic
 
     ``name`` identifies the backlog for a retry. Runs without files get their audit row too.
     """
-    return load_batch(ingest_backlog(store, runs, name), runs, policy)
+    return load_batch(ingest_backlog(store, runs, name, policy), runs)
 
 
-def ingest_backlog(store: Store, runs: DataFrame, name: str) -> Batch:
+def ingest_backlog(store: Store, runs: DataFrame, name: str, policy: Policy | None = None) -> Batch:
     """Ingest the ``run_id=N`` folders of ``runs`` as one batch; other runs' files stay."""
-    batch = Batch(store, name)
+    batch = Batch(store, name, Terms(policy=policy))
     waiting = landing.csv_files_by_run(store.spark, store.landing)
     ingest(batch, look_up(waiting, runs.select(RUN_ID), [RUN_ID], "left_semi"))
     return batch
 
 
-def load_batch(batch: Batch, runs: Runs, policy: Policy) -> int:
-    """Load a batch that has been ingested, and return the number of rows added."""
+def load_batch(batch: Batch, runs: Runs) -> int:
+    """Load an ingested batch under the policy of its terms, and return the number of rows added."""
+    policy = Policy(batch.terms.policy)
     return load(batch.store, batch.stage.read(), runs, policy, batch.manifest.read())
 
 
@@ -70,25 +84,10 @@ def runs_found_in(rows: DataFrame, as_of: date) -> DataFrame:
     return runs_like(Run(0, as_of), materialize(rows.select(RUN_ID).distinct()))
 
 
-def closing_report(store: Store, run_id: int, loaded_rows: int) -> DataFrame:
-    """The log row of a finished run, with the rows that it added and the table's size."""
-    return store.run_log.read_run(run_id).withColumns(
-        {
-            "loaded_rows": F.lit(loaded_rows).cast("bigint"),
-            "table_rows": store.cleaned.read().agg(F.count("*")).scalar(),
-        }
-    )
-
-
 def rebuild(store: Store, as_of: date) -> int:
     """Fill the cleaned table from the archive, as after losing it. The archive is only read."""
-    spark, feed = store.spark, store.feed
-    files = landing.inspect_headers(landing.csv_files(spark, store.archive), feed)
-    with temporary_table(files.where(~F.col(ACCEPTED)).select(FILE_NAME)) as rejected:
-
-        def merge_accepted(max_fields: int) -> int:
-            rows = landing.read_rows(spark, store.archive, feed, max_fields)
-            accepted = look_up(rows, rejected, [FILE_NAME], "left_anti")
-            return merge_valid(store.cleaned, accepted, Rules(feed, as_of))
-
-        return landing.with_room_for_fields(merge_accepted)
+    feed = store.feed
+    files = landing.inspect_headers(archived_files(store.spark, store.archive), feed)
+    with temporary_tables(store.spark) as keep:
+        rows = landing.read_rows(keep(files.where(ACCEPTED)), feed).select(*feed.columns)
+        return merge_valid(store.cleaned, keep(rows), Rules(feed, as_of))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from daybook.functions.keys import key_hash
 from daybook.session import materialize
-from daybook.sources import storage
 from daybook.sources.day_table import DayTable
 from daybook.sources.files import BYTE_COUNT, FOLDER
 
@@ -29,9 +28,7 @@ def expire(table: DayTable, as_of: date, max_age_days: int) -> int:
     cutoff = str(as_of - timedelta(days=max_age_days))
     expired = [folder for folder, day in table.day_folders().items() if _is_before(day, cutoff)]
     removed = table.read_folders(expired).count()
-    retired = storage.dated_folder(table.retired)
-    for folder in expired:
-        storage.move(f"{table.path}/{folder}", f"{retired}/{folder}")
+    table.retire(expired)
     log.info("expired %d rows in %d folders of %s", removed, len(expired), table.path)
     return removed
 

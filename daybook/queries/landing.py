@@ -20,10 +20,10 @@ from daybook.queries.recording import (
     land_by_name,
     land_by_run_and_id,
 )
-from daybook.sources import landing, storage
+from daybook.session import materialize
+from daybook.sources import landing
 from daybook.sources.archive import archive_files, describe_archive
-from daybook.sources.files import FILE_NAME
-from daybook.sources.landing import LINE
+from daybook.sources.files import FILE_NAME, LINE
 from daybook.sources.store import Store
 
 CSV_SCAN_TYPED_SQL = f"WITH {sql.LANDED} SELECT file_id, {sql.FIELDS} FROM landed"
@@ -35,7 +35,7 @@ def csv_scan_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
     This is for a look at what is waiting. Each data line gives a row with its ``file_id`` and its
     first five fields, whatever the file's header says.
     """
-    rows = landing.read_rows(spark, _landed(Recording(spark, sf_dir)).landing, TRANSACTIONS)
+    rows = landing.read_rows(_waiting(Recording(spark, sf_dir)), TRANSACTIONS)
     return rows.select(file_id(), *TRANSACTIONS.columns)
 
 
@@ -70,8 +70,7 @@ def malformed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     but unreadable. ``line`` is its text as delivered, which is what a sender needs in order to find
     the fault.
     """
-    store = _landed(Recording(spark, sf_dir))
-    damaged = landing.read_malformed_lines(spark, store.landing, TRANSACTIONS)
+    damaged = landing.read_malformed_lines(_waiting(Recording(spark, sf_dir)), TRANSACTIONS)
     return damaged.select(file_id(), LINE, *TRANSACTIONS.columns)
 
 
@@ -94,8 +93,7 @@ def validate_file_headers(spark: SparkSession, sf_dir: str) -> DataFrame:
     the declared order, because its fields would be read into the wrong columns.
     """
     recording = Recording(spark, sf_dir)
-    files = landing.csv_files(spark, _landed(recording).landing)
-    verdicts = _as_delivered(landing.inspect_headers(files, TRANSACTIONS), recording)
+    verdicts = _as_delivered(landing.inspect_headers(_waiting(recording), TRANSACTIONS), recording)
     return verdicts.select("file_id", FILE_NAME, MISSING_COLUMNS, ACCEPTED)
 
 
@@ -120,10 +118,9 @@ def file_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     with nothing but a good header gets zeros.
     """
     recording = Recording(spark, sf_dir)
-    folder = _landed(recording).landing
-    files = landing.inspect_headers(landing.csv_files(spark, folder), TRANSACTIONS)
-    rows = landing.read_rows(spark, folder, TRANSACTIONS)
-    report = count_by_file(rows, files.where(ACCEPTED).select(FILE_NAME), batch_rules())
+    files = materialize(landing.inspect_headers(_waiting(recording), TRANSACTIONS).where(ACCEPTED))
+    rows = landing.read_rows(files, TRANSACTIONS)
+    report = count_by_file(rows, files.select(FILE_NAME), batch_rules())
     counts = ["row_count", "null_count", "negative_count", "stale_count", "undated_count"]
     return _as_delivered(report, recording).select("file_id", RUN_ID, FILE_NAME, *counts)
 
@@ -262,11 +259,14 @@ def store_with_archive(recording: Recording) -> Store:
 def _landed(recording: Recording) -> Store:
     """A new store with all recorded deliveries waiting in its landing folder."""
     store = recording.empty_store()
-    storage.make_folder(store.landing)
     land_by_id(recording.deliveries(), store.landing)
     return store
 
 
+def _waiting(recording: Recording) -> DataFrame:
+    return landing.csv_files(recording.spark, _landed(recording).landing)
+
+
 def _ingested_by_run(
     recording: Recording, land: Callable[[DataFrame, str], None] = land_by_run_and_id
 ) -> Batch:

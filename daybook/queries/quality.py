@@ -166,7 +166,8 @@ def quarantine_invalid_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     recording = Recording(spark, sf_dir)
     staged, quarantine = recording.staged(), recording.empty_store().quarantine
-    kept = deduplicate(staged, TRANSACTIONS, within=[RUN_ID])
+    suspects = quality.with_offending_key(staged, batch_rules(), GATE_REASONS)
+    kept = deduplicate(suspects, TRANSACTIONS, within=[RUN_ID])
     bad = quality.offenders(kept, batch_rules(), GATE_REASONS)
     quarantine.replace(bad, runs=staged.select(RUN_ID).distinct())
     return quarantine.read()

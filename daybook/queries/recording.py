@@ -33,6 +33,8 @@ AS_OF_DAY = date(2025, 5, 25)
 # A stream of rows is replayed in this many waves, and is stopped and restarted between them.
 WAVES = 3
 
+_ESCAPES = {"%": "%25", "/": "%2F", "\0": "%00"}
+
 
 @dataclass(frozen=True)
 class Recording:
@@ -106,16 +108,20 @@ def file_id() -> Column:
 def land_by_name(deliveries: DataFrame, folder: str) -> None:
     """Write deliveries under their own names into one ``run_id=N`` folder per run.
 
-    Characters that would leave the folder or hide the file are percent-encoded.
+    Only what no file system allows in a name, a slash or a zero byte, is percent-encoded.
     """
-    name = F.url_encode(FILE_NAME)
-    visible = F.regexp_replace(F.regexp_replace(name, "^_", "%5F"), r"^\.", "%2E")
-    write_files(deliveries, join_path(folder, run_folder(), visible), F.col("content"))
+    name = F.col(FILE_NAME)
+    for character, code in _ESCAPES.items():
+        name = F.replace(name, F.lit(character), F.lit(code))
+    write_files(deliveries, join_path(folder, run_folder(), name), F.col("content"))
 
 
 def delivered_name() -> Column:
     """The name under which a file written by ``land_by_name`` was delivered."""
-    return F.url_decode(FILE_NAME).alias(FILE_NAME)
+    name = F.col(FILE_NAME)
+    for character, code in reversed(_ESCAPES.items()):
+        name = F.replace(name, F.lit(code), F.lit(character))
+    return name.alias(FILE_NAME)
 
 
 def stream_deliveries(

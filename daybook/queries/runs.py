@@ -4,14 +4,18 @@ import contextlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daybook.feed import RUN_ID, Feed
-from daybook.operators.audit import STATUS, Run
+from daybook.feed import RUN_ID, TRANSACTIONS, Feed
+from daybook.operators.audit import LEDGER_COLUMNS, STATUS, Run, ids_of
+from daybook.operators.joins import broadcast_if_small
 from daybook.plans import runs
 from daybook.plans.load import Policy, RunStoppedError, audit, load, rescue_stopped_runs
+from daybook.plans.withdraw import withdraw
 from daybook.queries import sql
 from daybook.queries.landing import store_with_archive
 from daybook.queries.recording import AS_OF_DAY, Recording, land_by_id, land_by_run_and_id
+from daybook.sources.store import Store
 
 LANDING_TO_CLEANED_SQL = f"""
 WITH {sql.LANDED}, kept AS ({sql.kept("landed WHERE accepted")})
@@ -96,10 +100,73 @@ def manual_run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     recording = Recording(spark, sf_dir)
     store = recording.store_with_history()
-    run = Run(1, AS_OF_DAY, run_date="20250525", source_path=sf_dir)
-    report = runs.closing_report(store, run.run_id, load(store, recording.batch(), run))
+    load(store, recording.batch(), Run(1, AS_OF_DAY, run_date="20250525", source_path=sf_dir))
     counts = ["valid_count", "null_count", "negative_count", "stale_count"]
-    return report.select("run_date", *counts, "loaded_rows", "table_rows")
+    loaded_rows = F.col("rows_added").alias("loaded_rows")
+    return store.run_log.read().select("run_date", *counts, loaded_rows, "table_rows")
+
+
+def _added_by_runs(condition: str = "true") -> str:
+    """The rows that the scheduled runs which meet ``condition`` add, each with its run."""
+    first = sql.first_of_day(f"valid WHERE {condition}", order="run_id, transaction_date")
+    return f"SELECT {sql.STORED_FIELDS}, run_id FROM ({first}) c WHERE NOT {sql.is_stored('c')}"
+
+
+_VALID_BY_RUN = f"""{sql.STAGED}, {sql.RUNS}, valid AS (
+    FROM ({sql.kept_by_run("staged JOIN runs USING (run_id)")}) WHERE {sql.is_valid("cutoff")}
+)"""
+
+LOAD_LEDGER_SQL = f"""
+WITH {_VALID_BY_RUN}, added AS ({_added_by_runs()})
+SELECT run_id, (SELECT count(*) FROM valid v WHERE v.run_id = r.run_id) AS valid_count,
+    (SELECT count(*) FROM added a WHERE a.run_id = r.run_id) AS rows_added,
+    (SELECT count(*) FROM added a WHERE a.run_id <= r.run_id)
+        + (SELECT count(*) FROM cleaned_history) AS table_rows
+FROM runs r
+"""
+
+
+def load_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load all runs, repeat the first, and give what each added and how large it left the table.
+
+    The figures come from the run log, where the load stores them. The repeat knows only what is
+    stored and finds all its keys there, yet its run keeps the figures of its first finish.
+    """
+    recording = Recording(spark, sf_dir)
+    root, schedule = recording.store_with_history().root, recording.runs()
+    for due in (schedule, schedule.orderBy(RUN_ID).limit(1)):
+        load(Store(spark, root), recording.staged(), due)
+    return Store(spark, root).run_log.read().select(RUN_ID, "valid_count", *LEDGER_COLUMNS)
+
+
+WITHDRAW_RUN_SQL = f"""
+WITH {_VALID_BY_RUN}, faulty AS (SELECT run_id FROM runs ORDER BY run_id LIMIT 1 OFFSET 1),
+withdrawn AS (FROM ({_added_by_runs()}) SEMI JOIN faulty USING (run_id))
+SELECT * EXCLUDE (run_id), 'withdrawn' AS state FROM withdrawn
+UNION ALL BY NAME SELECT *, 'unchanged' AS state FROM cleaned_history
+UNION ALL BY NAME
+SELECT * EXCLUDE (run_id),
+    if({sql.is_stored("a", "withdrawn")}, 'replacement', 'unchanged') AS state
+FROM ({_added_by_runs("run_id NOT IN (FROM faulty)")}) a
+"""
+
+
+def withdraw_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load all runs, then take the second one back out as the ``withdraw`` command does.
+
+    Returns the run's rows from the invalid zone with the ``state`` 'withdrawn', and the whole
+    table: 'replacement' for the later deliveries that those rows had blocked, else 'unchanged'.
+    """
+    recording = Recording(spark, sf_dir)
+    store, key = recording.store_with_history(), list(TRANSACTIONS.day_key)
+    load(store, recording.staged(), recording.runs())
+    for run_id in sorted(ids_of(recording.runs()))[1:2]:
+        withdraw(Store(spark, store.root), run_id)
+
+    withdrawn = store.withdrawn.read().drop(RUN_ID)
+    freed = broadcast_if_small(withdrawn.select(*key, F.lit("replacement").alias("state")))
+    table = store.cleaned.read().join(freed, key, "left").fillna({"state": "unchanged"})
+    return withdrawn.withColumn("state", F.lit("withdrawn")).unionByName(table)
 
 
 def _metrics(source: str) -> str:

@@ -4,7 +4,7 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 
@@ -40,7 +40,7 @@ def tune(spark: SparkSession) -> None:
     """Fit a session to many small files and uneven keys, keeping whatever its owner has set."""
     listing_tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
     defaults = {
-        # Spark reckons 4 MB per file, so a task would take only 32 deliveries of a few kilobytes.
+        # Spark reckons 4 MB per file, so a task would take only 32 small files of late rows.
         "spark.sql.files.openCostInBytes": "512k",
         # Spark would start one task per day folder, and one per file of a stream's batch.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
@@ -122,14 +122,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def meanwhile(spark: SparkSession, step: Callable[[], object]) -> Iterator[None]:
+def meanwhile(spark: SparkSession, step: Callable[[], object]) -> Iterator[Future]:
     """Carry out ``step`` beside a block, so that a small job does not leave the cluster idle.
 
     The block ends only when both are over, and fails if either does.
     """
     with ThreadPoolExecutor(max_workers=1) as thread:
         outcome = thread.submit(inheritable_thread_target(spark)(step))
-        yield
+        yield outcome
         outcome.result()
 
 

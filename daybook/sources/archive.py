@@ -1,12 +1,27 @@
-"""The raw archive: every ingested file, unchanged, under its own name."""
+"""The raw archive: every ingested file, unchanged, under its own name.
+
+A file lies in the folder named by the first three hex digits of the MD5 of its name. Each name thus
+has one place, no folder outgrows a file system's limits, and many tasks can list the archive.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID
 from daybook.sources import storage
-from daybook.sources.files import BYTE_COUNT, FILE_NAME, PATH, join_path, sha256, spread_files
-from daybook.sources.landing import csv_files, run_folder
+from daybook.sources.files import (
+    BYTE_COUNT,
+    FILE_NAME,
+    FOLDER,
+    PATH,
+    join_path,
+    list_files,
+    sha256,
+    spread_files,
+)
+from daybook.sources.landing import only_csv, run_folder
+
+_FOLDER_DIGITS = 3
 
 
 def archive_files(files: DataFrame, archive: str, retired: str) -> None:
@@ -17,11 +32,17 @@ def archive_files(files: DataFrame, archive: str, retired: str) -> None:
     """
     storage.make_folder(archive)
     in_order = spread_files(files, FILE_NAME).sortWithinPartitions(RUN_ID)
+    place = join_path(archive, F.md5(FILE_NAME).substr(1, _FOLDER_DIGITS), F.col(FILE_NAME))
     aside = join_path(storage.dated_folder(retired), run_folder())
-    moves = in_order.select(PATH, join_path(archive, F.col(FILE_NAME)), aside)
-    moves.foreach(lambda paths: storage.replace(*paths))
+    in_order.select(PATH, place, aside).foreach(lambda paths: storage.replace(*paths))
+
+
+def archived_files(spark: SparkSession, archive: str) -> DataFrame:
+    """The CSV files in the folders of the archive, and any that were put directly into it."""
+    return only_csv(list_files(spark, archive, ["", *storage.folders_in(archive)])).drop(FOLDER)
 
 
 def describe_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The name, size and SHA-256 of each archived file."""
-    return csv_files(spark, archive).select(FILE_NAME, BYTE_COUNT, sha256(PATH).alias("sha256"))
+    files = archived_files(spark, archive)
+    return files.select(FILE_NAME, BYTE_COUNT, sha256(PATH).alias("sha256"))

@@ -17,7 +17,7 @@ from daybook.sources.files import (
     scanned_path,
     spread_files,
 )
-from daybook.sources.tables import Table, no_rows
+from daybook.sources.tables import Mark, Table, no_rows
 
 # The path of a data file below the table's root, and a number that stands for it in its rows.
 FILE = "_file"
@@ -93,7 +93,26 @@ class DayTable(Table):
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` as they are and return their number."""
-        return self._write(self.spread(rows), self.path, self.levels)
+        before = self._size.read() if self.exists() else 0
+        self._size.write(None)
+        added = self._write(self.spread(rows), self.path, self.levels)
+        self._size.write(None if before is None else before + added)
+        return added
+
+    def size(self) -> int:
+        """The number of rows. Appends keep a running total, and other changes cause a count."""
+        if not self.exists():
+            return 0
+        if (size := self._size.read()) is None:
+            self._size.write(size := self.read().count())
+        return size
+
+    def retire(self, folders: Iterable[str]) -> None:
+        """Move whole day folders out of the table."""
+        retired = storage.dated_folder(self.retired)
+        self._size.write(None)
+        for folder in folders:
+            storage.move(f"{self.path}/{folder}", f"{retired}/{folder}")
 
     def rewrite(self, rows: DataFrame, old_files: DataFrame) -> None:
         """Exchange the data files listed in ``old_files`` for ``rows``.
@@ -111,6 +130,7 @@ class DayTable(Table):
         """Finish a rewrite that is ready, or abandon one that is not. Writers call this first."""
         ready = f"{self._pending}/ready"
         if storage.exists(ready):
+            self._size.write(None)
             incoming = f"{self._pending}/incoming"
             outgoing = self.spark.read.schema(f"{FILE} string").parquet(f"{self._pending}/outgoing")
             _move_between(self._list([incoming]), incoming, self.path)
@@ -120,6 +140,10 @@ class DayTable(Table):
             storage.set_aside(ready, self.retired)
         storage.set_aside(self._pending, self.retired)
 
+    @property
+    def _size(self) -> Mark:
+        return Mark(f"{self.path}/_size", self.retired)
+
     @property
     def _pending(self) -> str:
         return f"{self.path}/_rewrite"

@@ -1,10 +1,16 @@
-"""Files as rows of a DataFrame, so that work on many files is spread over the executors."""
+"""Files as rows of a DataFrame, so that work on many files is spread over the executors.
 
-from collections.abc import Iterable
+Spark's own readers do not suit deliveries: they index every file where the job starts, pass over
+empty files and names that begin with ``_`` or ``.``, and fail on a colon in a name.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from daybook.sources import storage
 
@@ -13,7 +19,12 @@ FOLDER = "folder"
 FILE_NAME = "file_name"
 BYTE_COUNT = "byte_count"
 MODIFIED_AT = "modified_at"
+LINE = "line"
+
+# A task reads about this much, and a larger file is shared between tasks.
+SPLIT_BYTES = 128 << 20
 
+_BATCH_BYTES = 1 << 20
 _LISTING = pa.schema(
     [
         (FOLDER, pa.string()),
@@ -25,31 +36,70 @@ _LISTING = pa.schema(
 
 
 def list_files(spark: SparkSession, root: str, folders: Iterable[str] = ("",)) -> DataFrame:
-    """One row per file, empty ones included, in the given ``folders`` below ``root``.
+    """One row per file, whatever its name or size, in the given ``folders`` below ``root``.
 
-    The listing is taken now and does not change when files move, so a retried task sees the
-    same rows. It holds one entry per file, like the index behind any Spark file scan.
+    Tasks list the folders whenever the result is used, so store it before moving the files.
     """
-    entries = [
-        dict(zip(_LISTING.names, (folder, *entry), strict=True))
-        for folder in folders
-        for entry in storage.files_in(f"{root}/{folder}")
-    ]
-    listing = spark.createDataFrame(pa.Table.from_pylist(entries, _LISTING))
+    names = list(folders)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            found = storage.files_in(f"{root}/{names[number]}")
+            rows = pa.array([(names[number], *entry) for entry in found], pa.struct(_LISTING))
+            yield pa.RecordBatch.from_struct_array(rows)
+
+    tasks = min(max(len(names), 1), spark.sparkContext.defaultParallelism)
+    listing = spark.range(0, len(names), 1, tasks).mapInArrow(entries, from_arrow_schema(_LISTING))
     return listing.withColumn(PATH, join_path(root, F.nullif(FOLDER, F.lit("")), F.col(FILE_NAME)))
 
 
+def read_lines(files: DataFrame, labels: Iterable[str], skip_header: bool = False) -> DataFrame:
+    """Every non-blank ``line`` of the listed files, with the columns ``labels`` of its file.
+
+    Lines end in LF or CRLF and may be of any length. Blank means empty or only spaces. A leading
+    byte-order mark is dropped, and on request the first line that is not blank.
+    """
+    labels, split_bytes = list(labels), SPLIT_BYTES
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, texts, size = [], [], 0
+            for row, split in enumerate(batch.select([PATH, "start", "end"]).to_pylist()):
+                for text in storage.whole_lines(*split.values(), skip_header):
+                    rows.append(row)
+                    texts.append(text)
+                    if (size := size + len(text)) >= _BATCH_BYTES:
+                        yield batch.select(labels).take(rows).append_column(LINE, pa.array(texts))
+                        rows, texts, size = [], [], 0
+            if rows:
+                yield batch.select(labels).take(rows).append_column(LINE, pa.array(texts))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.col(BYTE_COUNT) - 1, F.lit(0)), F.lit(split_bytes))
+    end = F.col("start") + split_bytes
+    splits = files.withColumn("start", F.explode(starts)).select(
+        *labels, PATH, "start", F.when(end < F.col(BYTE_COUNT), end).alias("end")
+    )
+    (total_bytes,) = files.agg(F.sum(BYTE_COUNT)).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil((total_bytes or 0) / split_bytes))
+    schema = files.select(*labels, F.lit(None).cast("binary").alias(LINE)).schema
+    text = splits.repartition(tasks, PATH, "start").mapInArrow(blocks, schema)
+
+    line = F.col(LINE)
+    lines = text.withColumn(LINE, F.explode(F.split(line.cast("string"), "\n")))
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.withColumn(LINE, without_return).where(F.trim(line) != "")
+
+
 def join_path(root: str, *parts: Column) -> Column:
     """The path of ``parts`` below ``root``; null parts are left out."""
     return F.concat_ws("/", F.lit(root), *parts)
 
 
-def scanned_path(levels: int = 1) -> Column:
+def scanned_path(levels: int) -> Column:
     """In a file scan, the last ``levels`` parts of the path that each row comes from."""
     encoded = F.substring_index("_metadata.file_path", "/", -levels)
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    # Decoding costs more than parsing the row, and few paths need it.
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
 def spread_files(files: DataFrame, by: str) -> DataFrame:
@@ -68,10 +118,17 @@ def write_files(files: DataFrame, path: Column, content: Column) -> None:
 
 
 def first_line(path: Column | str) -> Column:
-    """The first non-blank line of each file. Only the beginning of the file is read."""
-    return F.udf(storage.first_line, "string", useArrow=False).asNondeterministic()(path)
+    """The first non-blank line of each file, or null if it cannot be opened."""
+    return _of_each_file(storage.first_line, path)
 
 
 def sha256(path: Column | str) -> Column:
     """The SHA-256 of each file, which is streamed and so may be of any size."""
-    return F.udf(storage.sha256, "string", useArrow=False).asNondeterministic()(path)
+    return _of_each_file(storage.sha256, path)
+
+
+def _of_each_file(read: Callable[[str], str | None], path: Column | str) -> Column:
+    def texts(paths: pa.Array) -> pa.Array:
+        return pa.array([read(name) for name in paths.to_pylist()], pa.string())
+
+    return F.arrow_udf(texts, "string").asNondeterministic()(path)

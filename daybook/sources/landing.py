@@ -1,134 +1,107 @@
-"""Finding CSV files in a folder and reading them as typed rows or as raw lines."""
+"""Finding CSV files in a folder and reading them as typed rows."""
 
-import logging
-from collections.abc import Callable, Mapping
-from typing import TypeVar
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID, Feed, ddl
+from daybook.functions.lines import FIELD_READERS, raw_fields, unquoted
+from daybook.functions.rules import any_of
 from daybook.operators.columns import HEADER, check_headers
-from daybook.session import materialize
 from daybook.sources import storage
-from daybook.sources.files import FILE_NAME, FOLDER, PATH, first_line, list_files, scanned_path
-
-log = logging.getLogger(__name__)
-
-_Result = TypeVar("_Result")
+from daybook.sources.files import (
+    FILE_NAME,
+    FOLDER,
+    LINE,
+    PATH,
+    first_line,
+    list_files,
+    read_lines,
+    spread_files,
+)
 
 CSV_SUFFIX = ".csv"
-CSV_TYPES = ("string", "double", "timestamp")
 RUN_FOLDER_PREFIX = f"{RUN_ID}="
-LINE = "line"
-DAMAGED_LINE = "_damaged_line"
-
-_USUAL_FIELDS = 1 << 12
-_MOST_FIELDS = 1 << 18
-# Each file gets a buffer of its own, which by default is far larger than most deliveries.
-_PARSER_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "inputBufferSize": str(1 << 15)}
+FIELDS = "_fields"
 
 
 def csv_schema(columns: Mapping[str, str]) -> str:
     """The schema for CSV files with the given ordered, typed columns."""
-    refused = [f"{name} ({kind})" for name, kind in columns.items() if kind not in CSV_TYPES]
+    refused = [f"{name} ({kind})" for name, kind in columns.items() if kind not in FIELD_READERS]
     if refused:
-        raise ValueError(f"CSV columns must be {', '.join(CSV_TYPES)}: {', '.join(refused)}")
+        raise ValueError(f"CSV columns must be {', '.join(FIELD_READERS)}: {', '.join(refused)}")
     return ddl(columns)
 
 
 def csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files directly in ``folder``."""
-    return _only_csv(list_files(spark, folder)).drop(FOLDER)
+    return only_csv(list_files(spark, folder)).drop(FOLDER)
 
 
 def csv_files_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files in the ``run_id=N`` folders of ``folder``, each with its run."""
     runs = [name for name in storage.folders_in(folder) if name.startswith(RUN_FOLDER_PREFIX)]
-    files = _only_csv(list_files(spark, folder, runs))
+    files = only_csv(list_files(spark, folder, runs))
     return files.withColumn(RUN_ID, F.substring_index(FOLDER, "=", -1).cast("bigint")).drop(FOLDER)
 
 
+def only_csv(files: DataFrame) -> DataFrame:
+    """The files whose name ends in ``.csv``, in lower case."""
+    return files.where(F.col(FILE_NAME).endswith(CSV_SUFFIX))
+
+
 def run_folder() -> Column:
     """The name of the folder of each row's run."""
     return F.concat(F.lit(RUN_FOLDER_PREFIX), F.col(RUN_ID).cast("string"))
 
 
 def inspect_headers(files: DataFrame, feed: Feed) -> DataFrame:
-    """Add each listed file's ``header``, ``missing_columns`` and ``accepted``."""
-    return check_headers(files.withColumn(HEADER, first_line(PATH)), list(feed.columns))
-
-
-def with_room_for_fields(job: Callable[[int], _Result]) -> _Result:
-    """Carry out a repeatable ``job`` that reads CSV files with the given ``max_fields``.
+    """Add each listed file's ``header``, ``missing_columns`` and ``accepted``.
 
-    The parser sets up room for that many fields anew for each file, which for a small file can
-    cost more than parsing it. So the job gets little room first, and more only if a line needs
-    it, as in a file that has lost its line ends.
+    The header of a file that cannot be opened is null.
     """
-    try:
-        return job(_USUAL_FIELDS)
-    except Exception as error:
-        if "MALFORMED_CSV_RECORD" not in str(error):
-            raise
-    log.warning("a line has more than %d fields; reading the files again", _USUAL_FIELDS)
-    return job(_MOST_FIELDS)
+    with_header = spread_files(files, PATH).withColumn(HEADER, first_line(PATH))
+    return check_headers(with_header, list(feed.columns))
 
 
-def read_rows(
-    spark: SparkSession, folder: str, feed: Feed, max_fields: int = _MOST_FIELDS
-) -> DataFrame:
-    """The data lines of all CSV files in ``folder`` as typed rows, with their ``file_name``.
+def read_rows(files: DataFrame, feed: Feed) -> DataFrame:
+    """The data lines of the listed files as typed rows, with their ``file_name`` and any run.
 
     Fields bind by position, whatever the header says. Empty, missing and unreadable fields
-    become null and surplus ones are dropped, so every line of up to ``max_fields`` gives a row.
+    become null and surplus ones are dropped, so every data line gives a row.
     """
-    return _scan(spark, folder, csv_schema(feed.columns), max_fields)
+    return _split_lines(files).select(*typed_fields(feed), *_labels(files))
 
 
-def read_rows_by_run(
-    spark: SparkSession, folder: str, feed: Feed, max_fields: int = _MOST_FIELDS
-) -> DataFrame:
-    """Like ``read_rows`` for the ``run_id=N`` folders of ``folder``; each row gets its run."""
-    return _scan(spark, folder, f"{csv_schema(feed.columns)}, {RUN_ID} bigint", max_fields)
-
-
-def read_malformed_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+def read_malformed_lines(files: DataFrame, feed: Feed) -> DataFrame:
     """The lines with too many or too few fields or an unreadable value, beside their rows."""
-    schema = f"{csv_schema(feed.columns)}, {DAMAGED_LINE} string"
-
-    # Spark parses only the fields that a query uses and misses damage in the others. Writing the
-    # lines out with all their fields keeps the result the same under any later projection.
-    def write_out(max_fields: int) -> DataFrame:
-        return materialize(_scan(spark, folder, schema, max_fields).dropna(subset=[DAMAGED_LINE]))
-
-    return with_room_for_fields(write_out).withColumnRenamed(DAMAGED_LINE, LINE)
+    rows = _split_lines(files).select("*", *typed_fields(feed))
+    is_unreadable = any_of(
+        F.isnull(name) & (_field(place) != "")
+        for place, (name, kind) in enumerate(feed.columns.items())
+        if kind != "string"
+    )
+    return rows.where((F.size(FIELDS) != len(feed.columns)) | is_unreadable).drop(FIELDS)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-blank ``line`` of the CSV files in ``folder``, as text, with its ``file_name``."""
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{CSV_SUFFIX}")
-    lines = text.withColumns(
-        {FILE_NAME: scanned_path(), LINE: F.regexp_replace("value", r"\r\z", "")}
-    )
-    return lines.drop("value").where(F.trim(LINE) != "")
+def typed_fields(feed: Feed) -> list[Column]:
+    """The columns of a feed, read by position from the raw fields in the array ``FIELDS``."""
+    return [
+        FIELD_READERS[kind](_field(place)).alias(name)
+        for place, (name, kind) in enumerate(feed.columns.items())
+    ]
 
 
-def parse_line(line: Column, feed: Feed) -> Column:
-    """A line of text as a struct, typed exactly as ``read_rows`` would type it."""
-    return F.from_csv(line, csv_schema(feed.columns), _PARSER_OPTIONS)
+def _field(place: int) -> Column:
+    return unquoted(F.get(FIELDS, place))
 
 
-def _only_csv(files: DataFrame) -> DataFrame:
-    return files.where(F.col(FILE_NAME).endswith(CSV_SUFFIX))
+def _labels(files: DataFrame) -> list[str]:
+    return [name for name in (RUN_ID, FILE_NAME) if name in files.columns]
 
 
-def _scan(spark: SparkSession, folder: str, schema: str, max_fields: int) -> DataFrame:
-    reader = spark.read.schema(schema).options(
-        header=True,
-        maxColumns=max_fields,
-        pathGlobFilter=f"*{CSV_SUFFIX}",
-        columnNameOfCorruptRecord=DAMAGED_LINE,
-        **_PARSER_OPTIONS,
-    )
-    return reader.csv(folder).withColumn(FILE_NAME, scanned_path())
+def _split_lines(files: DataFrame) -> DataFrame:
+    lines = read_lines(files, _labels(files), skip_header=True)
+    # As a generated column, the split is not repeated within each later filter on a field.
+    return lines.withColumn(FIELDS, F.explode(F.array(raw_fields(F.col(LINE)))))

@@ -47,13 +47,14 @@ def exists(path: str) -> bool:
 
 
 def files_in(folder: str) -> list[Entry]:
-    """The files directly in ``folder`` that Spark would read; none if it is missing."""
-    return [Entry(i.base_name, i.size, i.mtime) for i in _visible_children(folder) if i.is_file]
+    """The files directly in ``folder``, whatever their names; none if it is missing."""
+    return [Entry(i.base_name, i.size, i.mtime) for i in _children(folder) if i.is_file]
 
 
 def folders_in(folder: str) -> list[str]:
-    """The names of the folders directly in ``folder`` that Spark would read."""
-    return sorted(info.base_name for info in _visible_children(folder) if not info.is_file)
+    """The names of the folders directly in ``folder``, apart from drafts and other hidden ones."""
+    names = (info.base_name for info in _children(folder) if not info.is_file)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def make_folder(folder: str) -> None:
@@ -98,8 +99,8 @@ def replace(source: str, target: str, aside: str) -> None:
 
 @contextmanager
 def temporary_folder(parent: str) -> Iterator[str]:
-    """Make a new folder in ``parent``, and remove that folder at the end of the block."""
-    own_folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    """Make a new hidden folder in ``parent``, and remove that folder at the end of the block."""
+    own_folder = f"{parent}/.temporary-{uuid.uuid4().hex}"
     system, inner = _resolve(own_folder)
     system.create_dir(inner)
     try:
@@ -127,14 +128,31 @@ def publish(path: str, content: bytes = b"") -> None:
     system.move(draft, inner)
 
 
-def first_line(path: str) -> str:
-    """The first non-blank line of a file, without byte-order mark or line end; '' if none."""
-    system, inner = _resolve(path)
-    with io.BufferedReader(system.open_input_stream(inner, compression=None)) as stream:
-        if stream.peek().startswith(codecs.BOM_UTF8):
-            stream.read(len(codecs.BOM_UTF8))
-        lines = (line.removesuffix(b"\n").removesuffix(b"\r") for line in stream)
-        return next((line for line in lines if line.strip(b" ")), b"").decode(errors="replace")
+def first_line(path: str) -> str | None:
+    """The first non-blank line of a file, without byte-order mark or line end; '' if none.
+
+    None means that the file is gone or forbidden. Faults that may pass are raised, for a retry.
+    """
+    try:
+        with _open_text(path) as stream:
+            return _next_filled_line(stream).decode(errors="replace")
+    except (FileNotFoundError, PermissionError):
+        return None
+
+
+def whole_lines(path: str, start: int, end: int | None, skip_header: bool) -> Iterator[bytes]:
+    """The lines of a file that begin from byte ``start`` and before any ``end``, many at a time."""
+    with _open_text(path) as stream:
+        if skip_header:
+            _next_filled_line(stream)
+        if start > stream.tell():
+            stream.seek(start - 1)
+            stream.readline()
+        while end is None or stream.tell() < end:
+            size = _CHUNK_BYTES if end is None else min(_CHUNK_BYTES, end - stream.tell())
+            if not (block := stream.read(size)):
+                return
+            yield block if block.endswith(b"\n") else block + stream.readline()
 
 
 def sha256(path: str) -> str:
@@ -147,10 +165,24 @@ def sha256(path: str) -> str:
     return digest.hexdigest()
 
 
-def _visible_children(folder: str) -> list[arrow_fs.FileInfo]:
+@contextmanager
+def _open_text(path: str) -> Iterator[io.BufferedReader]:
+    """A file, read up to the end of its byte-order mark if it has one."""
+    system, inner = _resolve(path)
+    with io.BufferedReader(system.open_input_file(inner)) as stream:
+        if stream.peek().startswith(codecs.BOM_UTF8):
+            stream.read(len(codecs.BOM_UTF8))
+        yield stream
+
+
+def _next_filled_line(stream: io.BufferedReader) -> bytes:
+    lines = (line.removesuffix(b"\n").removesuffix(b"\r") for line in stream)
+    return next((line for line in lines if line.strip(b" ")), b"")
+
+
+def _children(folder: str) -> list[arrow_fs.FileInfo]:
     system, inner = _resolve(folder)
-    children = system.get_file_info(arrow_fs.FileSelector(inner, allow_not_found=True))
-    return [info for info in children if not info.base_name.startswith(("_", "."))]
+    return system.get_file_info(arrow_fs.FileSelector(inner, allow_not_found=True))
 
 
 def _resolve(path: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -6,13 +6,16 @@ from pyspark.sql import SparkSession
 
 from daybook.feed import RUN_ID, TRANSACTIONS, Feed
 from daybook.operators.audit import RUN_LOG_COLUMNS
+from daybook.operators.decisions import decision_columns
 from daybook.operators.quality import REASON
 from daybook.session import qualify, tune
 from daybook.sources.day_table import DayTable
-from daybook.sources.files import FILE_NAME
-from daybook.sources.landing import LINE
+from daybook.sources.files import FILE_NAME, LINE
 from daybook.sources.tables import RunTable, Snapshots, Stage
 
+# The run that delivered a row which came in when another run was withdrawn.
+SOURCE_RUN = "source_run_id"
+
 
 class Store:
     """All zones of a feed. Each lies below ``root`` unless it is given a folder of its own.
@@ -25,7 +28,12 @@ class Store:
         cleaned: The table in year/month/day folders that the jobs maintain.
         quarantine: Rows that break a rule, by run and rule.
         rejected_files: The lines of files with a bad header, by run.
+        unreadable: Where files go that could not be opened, by run.
         run_log: One row of metrics and audit status per run.
+        journal: The surviving rows of each loaded run, and which of them it added.
+        pending_load: The same for the load that is under way.
+        withdrawn: The rows that were taken back out of the cleaned table, by their run.
+        replacements: The rows that came in for them, by the withdrawn run.
     """
 
     def __init__(
@@ -58,13 +66,17 @@ class Store:
             self.retired,
             split_by=(REASON,),
         )
-        self.rejected_files = RunTable(
-            spark,
-            f"{invalid}/files",
-            {FILE_NAME: "string", LINE: "string", RUN_ID: "bigint"},
-            self.retired,
+        self.rejected_files = self._by_run(
+            f"{invalid}/files", {FILE_NAME: "string", LINE: "string"}
+        )
+        self.unreadable = f"{invalid}/unreadable"
+        self.run_log = self._by_run(self._zone("run_log"), RUN_LOG_COLUMNS)
+        self.journal = self._by_run(self._zone("journal/loaded"), decision_columns(feed))
+        self.pending_load = self._by_run(self._zone("journal/pending"), decision_columns(feed))
+        self.withdrawn = self._by_run(f"{invalid}/withdrawn", feed.stored_columns)
+        self.replacements = self._by_run(
+            self._zone("journal/replacements"), {**feed.stored_columns, SOURCE_RUN: "bigint"}
         )
-        self.run_log = RunTable(spark, self._zone("run_log"), RUN_LOG_COLUMNS, self.retired)
 
     def stage(self, name: str, columns: Mapping[str, str]) -> Stage:
         """The stored result of one step, such as a typed batch or a learned model."""
@@ -84,5 +96,8 @@ class Store:
         """The folder in which a stream records its progress."""
         return self._zone(f"checkpoints/{stream}")
 
+    def _by_run(self, path: str, columns: Mapping[str, str]) -> RunTable:
+        return RunTable(self.spark, path, {**columns, RUN_ID: "bigint"}, self.retired)
+
     def _zone(self, name: str, folder: str | None = None) -> str:
         return qualify(self.spark, folder) if folder else f"{self.root}/{name}"

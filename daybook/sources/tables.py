@@ -3,7 +3,7 @@
 What a write replaces is moved to a ``retired`` folder and kept there.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -85,18 +85,44 @@ class RunTable(Table):
         """The runs that have rows."""
         return {int(name.removeprefix(f"{RUN_ID}=")) for name in storage.folders_in(self.path)}
 
-    def read_run(self, run_id: int) -> DataFrame:
-        """The rows of one run, without listing the folders of the others."""
-        folder = self._folder(run_id)
-        return self._scan([folder] if storage.exists(folder) else [])
+    def has_run(self, run_id: int) -> bool:
+        """Whether a run has rows."""
+        return storage.exists(self._folder(run_id))
+
+    def read_runs(self, run_ids: Iterable[int]) -> DataFrame:
+        """The rows of some runs, without listing the folders of the others."""
+        return self._scan([self._folder(run_id) for run_id in run_ids if self.has_run(run_id)])
+
+    def create(self, rows: DataFrame) -> None:
+        """Fill a table that has no runs, all at once and without shuffling ``rows``."""
+        draft = storage.draft_of(self.path)
+        storage.move(self.path, draft)
+        self._write(rows, draft, (RUN_ID, *self.split_by))
+        storage.move(draft, self.path)
 
     def replace(self, rows: DataFrame, runs: DataFrame) -> None:
-        """Make ``rows`` the content of ``runs``, even of those that now have no rows."""
-        if self.exists():
-            for (run_id,) in runs.select(RUN_ID).collect():
-                storage.set_aside(self._folder(run_id), self.retired)
+        """Make ``rows`` the content of ``runs``, even of those that now have no rows.
+
+        The old content stays until the new one is complete, so ``rows`` may be read from it.
+        """
         levels = (RUN_ID, *self.split_by)
-        self._write(rows.hint("rebalance", *levels), self.path, levels)
+        spread = rows.hint("rebalance", *levels)
+        if not self.exists():
+            return self.create(spread)
+        run_ids = [run_id for (run_id,) in runs.select(RUN_ID).collect()]
+        with storage.temporary_folder(self.path) as folder:
+            draft = RunTable(self.spark, f"{folder}/rows", self.columns, self.retired)
+            self._write(spread, draft.path, levels)
+            self._exchange(draft, run_ids)
+
+    def take_over(self, other: "RunTable") -> None:
+        """Move the runs of ``other`` here, in place of their old rows. This can be repeated."""
+        self._exchange(other, other.run_ids())
+
+    def _exchange(self, other: "RunTable", run_ids: Iterable[int]) -> None:
+        for run_id in run_ids:
+            storage.set_aside(self._folder(run_id), self.retired)
+            storage.move(other._folder(run_id), self._folder(run_id))
 
     def _folder(self, run_id: int) -> str:
         return f"{self.path}/{RUN_ID}={run_id}"
@@ -129,3 +155,27 @@ class Snapshots(Table):
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_ID}={batch_id}"
+
+
+@dataclass(frozen=True)
+class Mark:
+    """A number that is kept as the name of the only file in a folder, and changed by renaming."""
+
+    folder: str
+    retired: str
+
+    def read(self) -> int | None:
+        """The number, if there is one."""
+        names = [entry.name for entry in storage.files_in(self.folder)]
+        return int(names[0]) if len(names) == 1 and names[0].lstrip("-").isdigit() else None
+
+    def write(self, number: int | None) -> None:
+        """Set the number, or with None declare it unknown."""
+        target = f"{self.folder}/{'unknown' if number is None else number}"
+        paths = [f"{self.folder}/{entry.name}" for entry in storage.files_in(self.folder)]
+        for surplus in paths[1:]:
+            storage.set_aside(surplus, self.retired)
+        if paths:
+            storage.move(paths[0], target)
+        elif number is not None:
+            storage.publish(target)

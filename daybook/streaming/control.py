@@ -4,22 +4,18 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from daybook.feed import Feed, ddl
 
 
-def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
-    """A reader that takes up to ``max_files`` new files per batch."""
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
-
-
 def staged_stream(
     spark: SparkSession, folder: str, feed: Feed, max_files: int | None = None
 ) -> DataFrame:
     """The typed rows of the Parquet files that arrive in or below ``folder``, however old."""
-    reader = file_stream(spark, max_files).schema(ddl(feed.staged_columns))
+    reader = spark.readStream.schema(ddl(feed.staged_columns))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     # By default Spark ignores files that are a week older than the newest one.
     return reader.option("maxFileAge", "365000d").parquet(folder, recursiveFileLookup=True)
 

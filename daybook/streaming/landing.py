@@ -1,8 +1,9 @@
 """Watching the landing folder.
 
-The stream reports arriving files, not their rows, and each of its batches is a run like any
-other. Files without rows thus get their header checked and are archived too, and a batch that
-was cut off is finished from its manifest after the restart.
+The stream supplies the clock, and each of its ticks lists the folder once and starts a run like any
+other. Spark's file source would never report an empty file, a name that it has seen before or a
+file that is a week older than the newest. The id of the current run is kept beside the checkpoint,
+so a run that was cut off is finished from its manifest after the restart.
 """
 
 import dataclasses
@@ -13,24 +14,21 @@ from datetime import date, timedelta
 from time import sleep
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.days import today
 from daybook.operators.audit import Run
-from daybook.plans.ingest import Batch, ingest, waiting_files
+from daybook.plans.ingest import Batch, Terms, ingest, started_runs, waiting_files
 from daybook.plans.load import Policy, RunStoppedError
 from daybook.plans.runs import load_batch
 from daybook.sources import storage
-from daybook.sources.files import MODIFIED_AT
-from daybook.sources.landing import CSV_SUFFIX
 from daybook.sources.store import Store
-from daybook.streaming.control import file_stream, for_each_batch
+from daybook.sources.tables import Mark
+from daybook.streaming.control import for_each_batch
 
 log = logging.getLogger(__name__)
 
-_LANDED = "modificationTime"
-_ARRIVAL_COLUMNS = f"path string, {_LANDED} timestamp, length bigint, content binary"
+_OWNER = "stream"
 
 
 @dataclass(frozen=True)
@@ -38,10 +36,10 @@ class Watch:
     """How to watch the landing folder.
 
     Attributes:
-        every: The time between batches. None takes what is waiting and then ends.
-        max_files: About how many files a batch takes; the others wait for the next batch.
-        first_run_id: The run id of the stream's first batch. Each later batch, also one that
-            finds no file, counts up from it.
+        every: The time between runs. None goes on until no file is waiting and then ends.
+        max_files: How many files a run takes, oldest first; the others wait for the next run.
+        first_run_id: The lowest id for the stream's runs. It begins above all runs of the store
+            and passes over ids that others take later.
         retries: How often a run that fails is tried again.
         retry_delay: The wait before the first retry. It doubles with each further one.
     """
@@ -56,10 +54,10 @@ class Watch:
 def start_ingesting(store: Store, watch: Watch) -> StreamingQuery:
     """Stage and archive CSV files as they land, each once and whatever its header says."""
 
-    def ingest_files(run_id: int, files: DataFrame) -> None:
-        ingest(Batch.of_run(store, run_id), files, check_headers=False)
+    def ingest_files(batch: Batch, _: int, files: DataFrame) -> bool:
+        return ingest(batch, files, check_headers=False)
 
-    return _on_arrival(store, watch, ingest_files)
+    return _on_tick(store, watch, Terms(_OWNER), ingest_files)
 
 
 def start_loading(
@@ -67,62 +65,60 @@ def start_loading(
 ) -> StreamingQuery:
     """Take CSV files through to the cleaned table as they land.
 
-    Without ``as_of`` each batch is checked as of its own day. A run that a gate stops in every
+    Without ``as_of`` each run is checked as of its own day. A run that a gate stops in every
     attempt stays in the run log as failed, and the stream goes on. Any other error that outlasts
-    the retries ends the stream, and a restart takes up the same batch.
+    the retries ends the stream, and a restart under the same policy takes up the same run.
     """
 
-    def attempt(run: Run, files: DataFrame) -> None:
-        batch = Batch.of_run(store, run.run_id)
-        if ingest(batch, files):
-            load_batch(batch, run, policy)
-
-    def run_files(run_id: int, files: DataFrame) -> None:
+    def run_files(batch: Batch, run_id: int, files: DataFrame) -> bool:
         run = Run(run_id, as_of or today(), source_path=store.landing)
+
+        def attempt(number: int) -> bool:
+            if found := ingest(batch, files):
+                load_batch(batch, dataclasses.replace(run, attempt=number))
+            return found
+
         try:
-            _retry(watch, lambda number: attempt(dataclasses.replace(run, attempt=number), files))
+            return _retry(watch, attempt)
         except RunStoppedError as stopped:
             log.error("%s", stopped)
+            return True
 
-    return _on_arrival(store, watch, run_files)
+    return _on_tick(store, watch, Terms(_OWNER, policy), run_files)
 
 
-def _on_arrival(
-    store: Store, watch: Watch, handle: Callable[[int, DataFrame], None]
+def _on_tick(
+    store: Store, watch: Watch, terms: Terms, take: Callable[[Batch, int, DataFrame], bool]
 ) -> StreamingQuery:
-    """Call ``handle`` with a run id and the files that are due, once per batch."""
-
-    def handle_batch(arrivals: DataFrame, batch_id: int) -> None:
-        run_id = watch.first_run_id + batch_id
-        files = waiting_files(store, run_id)
-        reported, newest = arrivals.agg(F.count(_LANDED), F.max(F.unix_millis(_LANDED))).first()
-        if reported == watch.max_files:
-            files = files.where(F.unix_millis(MODIFIED_AT) <= newest)
-        handle(run_id, files)
+    """Call ``take`` with a run's batch, its id and the waiting files; it says if there were any."""
+    current = Mark(f"{store.checkpoint('landing')}/run", store.retired)
+
+    def handle_tick(*_: object) -> None:
+        while True:
+            run_id = _usable_id(store, current.read(), terms, watch.first_run_id)
+            current.write(run_id)
+            batch = Batch.of_run(store, run_id, terms)
+            may_leave_files = watch.max_files or batch.manifest.exists()
+            if not take(batch, run_id, waiting_files(store, run_id, watch.max_files)):
+                return
+            current.write(run_id + 1)
+            if watch.every is not None or not may_leave_files:
+                return
 
     storage.make_folder(store.landing)
-    arrivals = _arrivals(store, watch.max_files)
-    return for_each_batch(arrivals, handle_batch, store.checkpoint("landing"), watch.every)
-
+    ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(ticks, handle_tick, f"{store.checkpoint('landing')}/ticks", watch.every)
 
-def _arrivals(store: Store, max_files: int | None) -> DataFrame:
-    """A stream with the time of each new file, and with one null per trigger.
 
-    Spark never reports an empty file, a name that it has seen before or a file that is a week
-    older than the newest. The null starts a batch all the same, which then finds such files.
-    """
-    files = (
-        file_stream(store.spark, max_files)
-        .format("binaryFile")
-        .schema(_ARRIVAL_COLUMNS)
-        .options(pathGlobFilter=f"*{CSV_SUFFIX}", ignoreMissingFiles=True, maxCachedFiles=0)
-        .load(store.landing)
-    )
-    ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    return files.select(_LANDED).union(ticks.select(F.lit(None)))
+def _usable_id(store: Store, current: int | None, terms: Terms, lowest: int) -> int:
+    """``current`` if it is free or the stream's own unfinished run; else an id above all others."""
+    if current is not None and not store.run_log.has_run(current):
+        if Batch.of_run(store, current).recorded_terms() in (None, terms):
+            return current
+    return max([lowest - 1, *started_runs(store), *store.run_log.run_ids()]) + 1
 
 
-def _retry(watch: Watch, attempt: Callable[[int], None]) -> None:
+def _retry(watch: Watch, attempt: Callable[[int], bool]) -> bool:
     """Call ``attempt`` with 1, 2, ... until it succeeds or the retries are used up."""
     for number in range(1, watch.retries + 1):
         try:

@@ -27,7 +27,9 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 @pytest.fixture(scope="session")
 def sample_recording() -> str:
     """A recording of realistic deliveries."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return str(Path(folder) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -28,11 +28,16 @@ STAGED_SCHEMA = pa.schema(
 # Plans as they would be for inputs too large to broadcast or to coalesce.
 LARGE_INPUT = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
+# Short jobs end before the optimising compiler or a parallel collector would pay off.
+_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn256m"
+
 
 def local_session(shared_folder: Path) -> SparkSession:
     """A session that retries a failed task, in a time zone far from UTC, which must not matter."""
     settings = {
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(shared_folder),
+        "spark.driver.extraJavaOptions": _JAVA_OPTIONS,
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
@@ -42,7 +47,7 @@ def local_session(shared_folder: Path) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.master("local[3,2]").config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -88,6 +93,11 @@ def files_below(folder: str, pattern: str = "*") -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
 
 
+def archived(store: Store) -> dict[str, bytes]:
+    """The content of each archived file, by its name."""
+    return {Path(path).name: content for path, content in files_below(store.archive).items()}
+
+
 def values(frame: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several."""
     rows = sorted(rows_of(frame.select(*columns)), key=_sort_key)

@@ -30,6 +30,7 @@ def test_a_stopped_run_fails_the_command_and_can_be_rescued(store, command):
     assert (status, report["status"], report["run_date"]) == (1, "failed", "20250521")
     assert (report["negative_count"], report["table_rows"]) == (1, 0)
 
+    assert command("run", "--run-id", report["run_id"]) == (1, {})
     assert command("rescue") == (0, {"loaded_rows": 1})
     assert command("rebuild") == (0, {"loaded_rows": 0})
 
@@ -45,9 +46,9 @@ def test_a_run_that_broke_off_is_noticed_and_can_be_resumed(store, command, monk
     assert command("run") == (0, {"file_count": 0})
     assert "runs [7] broke off" in caplog.text
 
-    status, report = command("resume", "--policy", "filter")
-    assert (status, [(r["run_id"], r["loaded_rows"]) for r in report["resumed"]]) == (0, [(7, 1)])
-    assert command("resume", "--policy", "filter")[1]["resumed"] == []
+    status, report = command("resume")
+    assert (status, [(r["run_id"], r["rows_added"]) for r in report["resumed"]]) == (0, [(7, 1)])
+    assert command("resume")[1]["resumed"] == []
 
 
 def test_a_file_in_another_column_order_is_rejected_and_can_be_loaded_later(store, command):
@@ -58,6 +59,7 @@ def test_a_file_in_another_column_order_is_rejected_and_can_be_loaded_later(stor
     _, reordered = command("reorder", 1)
     command("load", reordered["staged"], "--run-id", 2)
     assert values(store.cleaned.read(), "transaction_id", "amount") == [("T1", 5.0)]
+    assert command("withdraw", 2) == (0, {"withdrawn_rows": 1})
 
 
 def test_every_report_can_be_made_of_a_store(store, command, tmp_path):
@@ -92,7 +94,7 @@ def test_a_table_is_loaded_corrected_compacted_and_expired(store, command, tmp_p
 
     status, report = command("load", batch, "--run-date", "by hand")
     assert (status, report["run_date"]) == (0, "by hand")
-    assert (report["valid_count"], report["stale_count"], report["loaded_rows"]) == (1, 1, 1)
+    assert (report["valid_count"], report["stale_count"], report["rows_added"]) == (1, 1, 1)
 
     land(store, "a.csv", HEADER, "T3,C1,P1,5,2025-05-20")
     assert command("watch", "--drain") == (0, {"table_rows": 2})
@@ -115,7 +117,7 @@ def test_the_steps_can_be_run_one_by_one(store, command):
     assert [row["transaction_id"] for row in second["preview"]] == ["T1"]
     assert command("check", second["staged"], "--policy", "gated", "--run-id", 2)[0] == 0
     assert not store.cleaned.exists()
-    assert command("load", second["staged"], "--run-id", 2)[1]["loaded_rows"] == 1
+    assert command("load", second["staged"], "--run-id", 2)[1]["rows_added"] == 1
 
 
 def test_a_ready_made_job_stores_its_result(command, awkward_recording, tmp_path, capsys):
@@ -144,5 +146,5 @@ def test_another_feed_needs_only_a_settings_file(store, command, tmp_path):
 
     _, report = command("run", "--feed", tmp_path / "refunds.json", "--cleaned", tmp_path / "out")
 
-    assert (report["loaded_rows"], report["stale_count"]) == (1, 1)
+    assert (report["rows_added"], report["stale_count"]) == (1, 1)
     assert (tmp_path / "out/y=2025/m=5/d=2025-05-18").is_dir()

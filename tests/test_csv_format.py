@@ -9,10 +9,10 @@ from datetime import UTC, datetime
 
 import pytest
 
-from daybook import TRANSACTIONS
+from daybook import TRANSACTIONS, Policy, Run, RunStoppedError, run_landing
 from daybook.plans.ingest import processed_stage, stage_landing
 from daybook.sources import landing
-from tests.support import HEADER, assert_same_rows, land, rows_of
+from tests.support import AS_OF, HEADER, assert_same_rows, land, rows_of
 
 FIELD = re.compile(r'(?:"([^"]*)"|([^,]*)),')
 NUMBER = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *|NaN|-?Inf")
@@ -24,9 +24,13 @@ AMOUNTS = ["", *DECIMALS, "NaN", "Inf", "-Inf"]
 UNREADABLE = [" ", "n/a", "NULL", "$9.5", "9,50", "1 000", "--1", "1e", "20/05/2025", "12.5%"]
 REAL_DAYS = ["2025-05-20", "2024-02-29", "1970-01-01", "2099-12-31"]
 DAYS = [*REAL_DAYS, "2025-02-29", "2025-02-30", "2025-13-01"]
-CLOCKS = ["00:00:00", "23:59:59", "24:00:00", "25:00:00", "10:60:00", "10:00:61"]
+CLOCKS = ["00:00:00", "23:59:59", "24:00:00", "25:00:00", "10:60:00", "10:00:60", "10:00:61"]
 FRACTIONS = ["", "", ".5", ".123", ".000001", ".123456789"]
-OFFSETS = ["", "", "Z", "+00:00", "+14:00", "-09:30"]
+OFFSETS = ["", "", "Z", "+00:00", "+14:00", "-09:30", " PST"]
+ODD_LINES = [
+    *("\t", "\x1a", "\0", "T1,C\r1,P1,5,2025-05-20"),
+    *(f"T1,C1,P1,5,{time}" for time in ("10:30:00", "250520", "2025-05-20 10:00:00 PST")),
+]
 
 
 def fields_of(line: str) -> list[str]:
@@ -63,10 +67,11 @@ def random_line(rng: random.Random) -> str:
 
 @pytest.fixture
 def data_lines(store) -> list[str]:
-    """Land files of random lines, and of lines about as long as the parser's buffer."""
+    """Land files of random lines, of odd ones and of very long ones."""
     rng = random.Random(11)
     files = [[random_line(rng) for _ in range(1500)] for _ in range(8)]
-    files.append([f"T1,C1,{'p' * (size - 13)},n/a,  " for size in range(32_764, 32_773)])
+    files.append([f"T1,C1,{'p' * size},n/a,  " for size in (10**5, 10**6, 2 * 10**6)])
+    files.append(ODD_LINES)
     for number, lines in enumerate(files):
         start, end = rng.choice(["", "\ufeff", "\ufeff \n"]), rng.choice(["", "\r"])
         land(store, f"{number}.csv", *(line + end for line in [start + HEADER, *lines]), "")
@@ -80,6 +85,15 @@ def test_every_data_line_is_staged_as_the_format_says(store, data_lines):
 
 
 def test_damaged_lines_are_shown_as_delivered(store, data_lines):
-    damaged = landing.read_malformed_lines(store.spark, store.landing, TRANSACTIONS)
+    files = landing.csv_files(store.spark, store.landing)
+    damaged = landing.read_malformed_lines(files, TRANSACTIONS)
     expected = [(line, *typed(line)) for line in data_lines if is_damaged(line)]
     assert_same_rows(rows_of(damaged.select("line", *TRANSACTIONS.columns)), expected)
+
+
+@pytest.mark.parametrize("line", ["\t", "\x1a"])
+def test_a_line_of_one_control_character_is_a_row_and_stops_a_strict_run(store, line):
+    land(store, "a.csv", HEADER, "T1,C1,P1,5,2025-05-20", line)
+    with pytest.raises(RunStoppedError):
+        run_landing(store, Run(1, AS_OF), Policy.STRICT)
+    assert not store.cleaned.exists()

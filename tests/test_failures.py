@@ -4,14 +4,16 @@ from collections.abc import Callable
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from daybook import Run, run_landing
+from daybook.plans.load import audit
 from daybook.plans.runs import unfinished_runs
 from daybook.plans.upkeep import compact
 from daybook.session import meanwhile
 from daybook.sources import storage
 from daybook.sources.tables import RunTable
-from tests.support import AS_OF, HEADER, files_below, land, values
+from tests.support import AS_OF, HEADER, archived, files_below, land, sale, staged, values
 
 
 def dying_after(step: Callable, witness: str) -> Callable:
@@ -40,7 +42,7 @@ def test_tasks_that_die_between_two_moves_lose_and_double_nothing(store, monkeyp
     assert len(storage.folders_in(witness)) == 6
     assert counts == [(2, 1)] * 30
     assert values(store.cleaned.read(), "transaction_id") == ["T1"] * 30 + ["T2"] * 30
-    assert files_below(store.archive) == delivered
+    assert archived(store) == delivered
     assert len(files_below(store.retired, "*.csv")) == 30
 
 
@@ -62,6 +64,14 @@ def test_a_run_whose_evidence_cannot_be_saved_loads_nothing(store, monkeypatch,
     assert unfinished_runs(store) == []
 
 
+def test_a_repeat_that_fails_in_mid_write_leaves_the_old_audit_row(store):
+    audit(store, staged(store.spark, sale()), Run(1, AS_OF))
+    doomed = store.run_log.read().withColumn("status", F.raise_error("disk full").cast("string"))
+    with pytest.raises(Exception, match="disk full"):
+        store.run_log.replace(doomed, store.run_log.read())
+    assert values(store.run_log.read(), "run_id", "status") == [(1, "success")]
+
+
 def test_a_side_step_keeps_the_job_group_and_ends_before_a_failure_is_passed_on(spark):
     context, seen = spark.sparkContext, []
 

@@ -162,6 +162,7 @@ def test_a_run_that_stopped_within_its_load_is_finished_by_a_retry(store, monkey
     assert load(store, rows, RUN) == 1
     assert values(store.cleaned.read(), "transaction_id") == ["T1", "T2"]
     assert (store.quarantine.read().count(), store.run_log.read().count()) == (1, 1)
+    assert values(store.run_log.read(), "rows_added", "table_rows") == [(2, 2)]
 
 
 def test_a_backlog_gives_what_its_runs_give_one_after_another(spark, awkward_recording):

@@ -9,9 +9,10 @@ from daybook.operators import joins, skew
 from daybook.operators.dedup import deduplicate
 from daybook.operators.layout import by_day
 from daybook.operators.reconcile import row_outcomes
+from daybook.operators.screen import screen_history
 from daybook.operators.skew import with_group_min
-from daybook.plans import merge
-from daybook.queries import quality
+from daybook.plans import journal, merge
+from daybook.queries import quality, runs
 from daybook.queries.reconciliation import ROW_DISPOSITION_SQL
 from daybook.queries.recording import Recording, batch_rules
 from daybook.session import settings
@@ -69,6 +70,39 @@ def test_a_large_batch_is_not_broadcast_and_is_shuffled_once(store, plan_of, mon
     assert plan.count("Exchange") == 2
 
 
+def test_late_rows_in_a_large_batch_send_only_their_stored_keys_to_the_shuffle(store, monkeypatch):
+    def day(number: int, keys: int) -> list[tuple]:
+        return [sale(f"T{n}", time=f"2025-05-{number:02}") for n in range(keys)]
+
+    history = [row for number in range(1, 7) for row in day(number, 50)]
+    merge.merge(store.cleaned, staged(store.spark, *history), TRANSACTIONS)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 16 * 20)
+    late = [row for number in range(1, 6) for row in day(number, 2) * 30]
+    batch = by_day(staged(store.spark, *late, *day(6, 40), *day(7, 500)), TRANSACTIONS)
+
+    table = store.cleaned
+    of_any_history = screen_history(table.read(), batch, table.key, table.day)
+    for near in (merge.stored_near(table, batch), of_any_history):
+        assert values(near.groupBy(table.day).count(), "count") == [2] * 5 + [50]
+
+
+def test_a_load_shuffles_its_batch_once_to_decide_on_it(store, plan_of):
+    rows = staged(store.spark, sale("T1"), sale("T2"))
+    merge.merge(store.cleaned, rows, TRANSACTIONS)
+    judged = rows.withColumns({"as_of": F.current_date(), "loadable": batch_rules().is_valid})
+    with settings(store.spark, LARGE_INPUT):
+        plan = plan_of(journal.decisions(store, judged))
+    # The other one is that of the stored keys.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_crowded_keys_are_loaded_like_ordinary_ones(spark, awkward_recording, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_CROWDED_ROWS", 3)
+    monkeypatch.setattr(skew, "task_count", lambda _: 250)
+    table = runs.scheduled_loads(spark, awkward_recording)
+    assert_matches_sql(table, runs.SCHEDULED_LOADS_SQL, awkward_recording)
+
+
 def test_a_day_with_most_rows_is_written_by_many_tasks_and_a_small_day_by_one(store):
     day = F.when(F.col("id") % 100 == 0, "2025-05-19").otherwise("2025-05-20")
     rows = store.spark.range(40_000, numPartitions=16).select(

@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from daybook import Policy, Store, Watch, start_loading
+from daybook import Policy, Run, RunStoppedError, Store, Watch, run_landing, start_loading
 from daybook.functions.days import today
 from daybook.plans import ingest
 from daybook.plans.ingest import staged_rows
@@ -20,7 +20,7 @@ from daybook.sources import storage, tables
 from daybook.sources.tables import Snapshots
 from daybook.streaming import landing, rows, totals
 from daybook.streaming.control import staged_stream
-from tests.support import AS_OF, HEADER, files_below, land, sale, staged, values
+from tests.support import AS_OF, HEADER, archived, files_below, land, sale, staged, values
 
 DRAIN = Watch(every=None, retry_delay=timedelta(0))
 
@@ -57,7 +57,7 @@ def test_every_delivery_is_ingested_once_however_old_and_whatever_its_name(store
         landing.start_ingesting(store, DRAIN).awaitTermination()
 
     assert values(staged_rows(store), "transaction_id") == ["T1", "T2", "T3", "T4"]
-    assert set(files_below(store.archive)) == {"a.csv", "ancient.csv", "b.csv", "empty.csv"}
+    assert set(archived(store)) == {"a.csv", "ancient.csv", "b.csv", "empty.csv"}
     assert not files_below(store.landing)
 
 
@@ -84,6 +84,33 @@ def test_a_batch_that_was_cut_off_after_archiving_is_not_ingested_again(store, m
     assert values(staged_rows(store), "run_id", "transaction_id") == [(1, "T1"), (2, "T2")]
     assert values(store.cleaned.read(), "transaction_id") == ["T1", "T2"]
     assert values(store.run_log.read(), "run_id", "file_count") == [(1, 1), (2, 1)]
+    assert values(store.run_log.read(), "rows_added", "table_rows") == [(1, 1), (1, 2)]
+
+
+def test_a_drain_in_bounded_runs_leaves_no_file_behind(store):
+    one_by_one = dataclasses.replace(DRAIN, max_files=1)
+    land(store, "a.csv", HEADER, line("T1"))
+    landing.start_ingesting(store, one_by_one).awaitTermination()
+    os.utime(land(store, "b.csv", HEADER, line("T2")), (0, time.time() - 60))
+    land(store, "a.csv", HEADER, line("T3"))
+
+    landing.start_ingesting(store, one_by_one).awaitTermination()
+
+    taken = values(staged_rows(store), "run_id", "transaction_id")
+    assert taken == [(1, "T1"), (2, "T2"), (3, "T3")] and not files_below(store.landing)
+
+
+def test_the_stream_passes_over_a_run_that_the_gate_has_stopped(store):
+    start_loading(store, DRAIN, as_of=AS_OF).awaitTermination()
+    land(store, "bad.csv", HEADER, line("T1"), line("T2", "-1"))
+    with pytest.raises(RunStoppedError):
+        run_landing(store, Run(1, AS_OF), Policy.STRICT)
+    land(store, "new.csv", HEADER, line("T3"))
+
+    start_loading(store, DRAIN, as_of=AS_OF).awaitTermination()
+
+    assert values(store.run_log.read(), "run_id", "status") == [(1, "failed"), (2, "success")]
+    assert values(store.cleaned.read(), "transaction_id") == ["T3"]
 
 
 def test_the_timed_gate_retries_a_bad_batch_twice_and_goes_on(store, monkeypatch):
