@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.expressions import let, text_or_empty
 from daybook.llm.randomness import battery, combined_p_value, infer_encoding
-from daybook.llm.spans import matches, only_if, span_of
+from daybook.llm.spans import find_all, span_of
 from daybook.session import materialize
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -82,45 +82,39 @@ def dismissal_grades(tokens: DataFrame, false_discovery_rate: float) -> dict[str
 
 def _findings(text: Column) -> Column:
     """The base spans and the tested tokens of a text, in order."""
-    assignments = F.filter(
-        only_if(text.contains("=") | text.contains(":"), matches(text, _ASSIGN)),
-        lambda match: F.length(F.regexp_extract(match["text"], _ASSIGN, 2)) >= _SHORTEST_VALUE,
-    )
-    access_keys = only_if(text.contains("AKIA"), matches(text, _ACCESS))
-
-    def with_tokens(tokens: Column) -> Column:
-        # A long hex number always lies within a token.
-        numbers = only_if(F.exists(tokens, lambda t: t["text"].rlike(_HEX)), matches(text, _HEX))
-        return F.concat(
-            F.transform(assignments, lambda match: _finding(match, "assign")),
-            F.transform(access_keys, lambda match: _finding(match, "access")),
-            F.transform(numbers, lambda match: _finding(match, "hex")),
-            F.filter(F.transform(tokens, _tested), lambda finding: finding.isNotNull()),
-        )
 
-    return F.sort_array(let(matches(text, _TOKEN), with_tokens))
+    def found(has_token: Column) -> Column:
+        searches = [
+            (_ASSIGN, text.contains("=") | text.contains(":")),
+            (_ACCESS, text.contains("AKIA")),
+            (_HEX, has_token),
+            (_TOKEN, has_token),
+        ]
+        return find_all(text, searches)
+
+    judged = F.transform(F.sort_array(let(text.rlike(_TOKEN), found)), _judged)
+    return F.filter(judged, lambda finding: finding.isNotNull())
 
 
-def _tested(match: Column) -> Column:
+def _judged(match: Column) -> Column:
+    """A match as a span, with the ``stratum`` and ``grade`` of a token; null if it is neither."""
+    kind = F.lit([*BASE_KINDS, RANDOM])[match["rank"]]
     token = F.substring_index(match["text"], "=", 1)
+    is_long_enough = F.length(F.regexp_extract(match["text"], _ASSIGN, 2)) >= _SHORTEST_VALUE
 
-    def graded(encoding: Column) -> Column:
+    def finding(encoding: Column) -> Column:
+        is_tested = encoding.isNotNull()
         stratum = F.concat_ws(" ", encoding, F.floor(F.log2(F.length(token))))
         grade = grade_of(combined_p_value(let(token, lambda bare: battery(bare, encoding))))
-        return F.when(encoding.isNotNull(), _finding(match, RANDOM, stratum, grade))
-
-    return let(infer_encoding(token), graded)
-
-
-def _finding(
-    match: Column, kind: str, stratum: Column | None = None, grade: Column | None = None
-) -> Column:
-    return F.struct(
-        match["start"].alias("start"),
-        F.lit((*BASE_KINDS, RANDOM).index(kind)).alias("rank"),
-        match["end"].alias("end"),
-        F.lit(kind).alias("kind"),
-        F.lit(kind in BASE_KINDS).alias("base"),
-        F.lit(stratum).cast("string").alias("stratum"),
-        F.lit(grade).cast("int").alias("grade"),
-    )
+        span = F.struct(
+            match["start"].alias("start"),
+            match["end"].alias("end"),
+            kind.alias("kind"),
+            (~is_tested).alias("base"),
+            F.when(is_tested, stratum).alias("stratum"),
+            F.when(is_tested, grade).alias("grade"),
+        )
+        counts = F.when(kind == RANDOM, is_tested).otherwise((kind != "assign") | is_long_enough)
+        return F.when(counts, span)
+
+    return let(F.when(kind == RANDOM, infer_encoding(token)), finding)

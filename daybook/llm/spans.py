@@ -4,6 +4,8 @@ A *span* is a struct with ``start``, ``end``, ``kind`` and ``base``. Places coun
 0 and the end is exclusive. A base span follows from a fixed rule; the others are found by a model.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,44 @@ def matches(text: Column, pattern: str) -> Column:
     )
 
 
+def find_all(text: Column, searches: Iterable[tuple[str, Column]]) -> Column:
+    """The leftmost non-overlapping matches of each of several patterns, pattern by pattern.
+
+    A search is a pattern that cannot match the empty text, and a cheap condition without which it
+    cannot match at all. A match is a struct ``(start, rank, end, text, before, after)``, with the
+    number of its search and with some context, up to the pattern's next match. Places are added up
+    from the lengths of matches and gaps, because looking for each would read the text every time.
+    """
+
+    def search(pattern: str) -> Column:
+        gaps = F.split(text, pattern).alias("gaps")
+        return let(
+            F.regexp_extract_all(text, F.lit(pattern), 0),
+            lambda found: F.when(F.size(found) > 0, F.struct(found.alias("found"), gaps)),
+        )
+
+    def placed(result: Column, rank: Column) -> Column:
+        found, gaps = result["found"], result["gaps"]
+
+        def described(end: Column, at: Column) -> Column:
+            return F.struct(
+                (end - F.length(found[at])).alias("start"),
+                rank.alias("rank"),
+                end.alias("end"),
+                found[at].alias("text"),
+                F.substring(gaps[at], -_CONTEXT_CHARS, _CONTEXT_CHARS).alias("before"),
+                F.substring(gaps[at + 1], 1, _CONTEXT_CHARS).alias("after"),
+            )
+
+        steps = F.transform(found, lambda match, at: F.length(gaps[at]) + F.length(match))
+        return F.when(result.isNull(), F.array()).otherwise(
+            F.transform(running_sums(steps), described)
+        )
+
+    results = F.array(*(F.when(may_match, search(pattern)) for pattern, may_match in searches))
+    return F.flatten(F.transform(results, placed))
+
+
 def only_if(condition: Column, items: Column) -> Column:
     """The array ``items``, or an empty one without computing them."""
     return F.when(condition, items).otherwise(F.array())
