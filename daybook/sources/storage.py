@@ -8,6 +8,7 @@ atomically. Object stores cannot rename, so there it moves file by file.
 import codecs
 import hashlib
 import io
+import logging
 import posixpath
 import re
 import sys
@@ -20,6 +21,8 @@ from typing import NamedTuple
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 
+log = logging.getLogger(__name__)
+
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -182,7 +185,16 @@ def _next_filled_line(stream: io.BufferedReader) -> bytes:
 
 def _children(folder: str) -> list[arrow_fs.FileInfo]:
     system, inner = _resolve(folder)
-    return system.get_file_info(arrow_fs.FileSelector(inner, allow_not_found=True))
+    children = system.get_file_info(arrow_fs.FileSelector(inner, allow_not_found=True))
+    return [info for info in children if _has_text_name(info)]
+
+
+def _has_text_name(info: arrow_fs.FileInfo) -> bool:
+    try:
+        return bool(info.base_name)
+    except UnicodeDecodeError as error:
+        log.warning("passing over %r, which cannot be opened: its name is not UTF-8", error.object)
+        return False
 
 
 def _resolve(path: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -39,6 +39,13 @@ def test_on_an_object_store_a_half_moved_folder_is_finished_file_by_file(tmp_pat
     assert files_below(str(tmp_path)) == {"to/a": b"moved", "to/deep/b": b"left"}
 
 
+def test_a_name_that_is_not_text_is_reported_and_hides_no_other(tmp_path, caplog):
+    for name in ("caf\udce9.csv", "plain.csv"):
+        (tmp_path / name).touch()
+    assert [entry.name for entry in storage.files_in(str(tmp_path))] == ["plain.csv"]
+    assert "not UTF-8" in caplog.text
+
+
 def test_a_temporary_table_takes_only_its_own_files_with_it(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     storage.publish(f"{shared}/of another job")
