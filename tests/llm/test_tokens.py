@@ -49,9 +49,9 @@ def model_bytes(request) -> bytes:
     return queries.piece_model_file().read_bytes() + field(3, specs[request.param])
 
 
-def test_ids_and_byte_offsets_are_those_of_the_library_wherever_texts_are_cut(model_bytes):
+def assert_encoded_like_the_library(model_bytes: bytes, strings: list[str]) -> None:
     library = SentencePieceProcessor(model_proto=model_bytes)
-    texts = [text.encode() for text in ODD_TEXTS]
+    texts = [text.encode() for text in strings]
     encoded = pieces.encode_texts(PieceModel(model_bytes), texts, part_bytes=7)
     for text, (ids, offsets) in zip(texts, encoded, strict=True):
         expected = library.encode(text, return_type="offset_mapping", return_bytes=True)
@@ -59,6 +59,18 @@ def test_ids_and_byte_offsets_are_those_of_the_library_wherever_texts_are_cut(mo
         assert list(pairwise(offsets.tolist())) == expected["offsets"]
 
 
+def test_ids_and_byte_offsets_are_those_of_the_library_wherever_texts_are_cut(model_bytes):
+    assert_encoded_like_the_library(model_bytes, ODD_TEXTS)
+
+
+@pytest.mark.parametrize("model_type", ["1801", "1802"], ids=["unigram", "bpe"])
+def test_a_run_of_unknown_characters_stays_one_piece_with_its_span(model_type):
+    unknown = field(1, field(1, b"<unk>") + bytes.fromhex("1802"))
+    known = b"".join(field(1, field(1, text.encode())) for text in ("▁a", "ae", "▁", "a", "e"))
+    model_bytes = unknown + known + field(2, bytes.fromhex(model_type))
+    assert_encoded_like_the_library(model_bytes, ["a 漢字漢字漢字 e", "𝄞𝄞e𝄞 xyz"])
+
+
 def test_a_model_that_marks_the_space_after_words_is_refused():
     with pytest.raises(ValueError, match="space before a word"):
         PieceModel(queries.piece_model_file().read_bytes() + field(2, bytes.fromhex("c00101")))
