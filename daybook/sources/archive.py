@@ -14,6 +14,7 @@ from daybook.sources.files import (
     FILE_NAME,
     FOLDER,
     PATH,
+    for_each_file,
     join_path,
     list_files,
     sha256,
@@ -34,7 +35,7 @@ def archive_files(files: DataFrame, archive: str, retired: str) -> None:
     in_order = spread_files(files, FILE_NAME).sortWithinPartitions(RUN_ID)
     place = join_path(archive, F.md5(FILE_NAME).substr(1, _FOLDER_DIGITS), F.col(FILE_NAME))
     aside = join_path(storage.dated_folder(retired), run_folder())
-    in_order.select(PATH, place, aside).foreach(lambda paths: storage.replace(*paths))
+    for_each_file(in_order, storage.replace, F.col(PATH), place, aside)
 
 
 def archived_files(spark: SparkSession, archive: str) -> DataFrame:

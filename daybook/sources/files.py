@@ -107,14 +107,27 @@ def spread_files(files: DataFrame, by: str) -> DataFrame:
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, by)
 
 
+def for_each_file(files: DataFrame, step: Callable[..., None], *arguments: Column) -> None:
+    """Call a repeatable ``step`` with each row's ``arguments``, in order within each task."""
+
+    def carry_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for values in zip(*batch.columns, strict=True):
+                step(*(value.as_py() for value in values))
+        yield from ()
+
+    named = (argument.alias(f"argument_{n}") for n, argument in enumerate(arguments))
+    files.select(*named).mapInArrow(carry_out, "nothing boolean").collect()
+
+
 def move_files(files: DataFrame, source: Column, target: Column) -> None:
     """Move one file or folder per row, on the executors. Finished moves are skipped."""
-    files.select(source, target).foreach(lambda pair: storage.move(*pair))
+    for_each_file(files, storage.move, source, target)
 
 
 def write_files(files: DataFrame, path: Column, content: Column) -> None:
     """Write one new file per row, on the executors; text is stored as UTF-8."""
-    files.select(path, content.cast("binary")).foreach(lambda pair: storage.publish(*pair))
+    for_each_file(files, storage.publish, path, content.cast("binary"))
 
 
 def first_line(path: Column | str) -> Column:
