@@ -117,14 +117,13 @@ def load(
         RunConflictError: One of the runs has been withdrawn; nothing was written.
         RunStoppedError: Some runs were stopped; all others were loaded.
     """
-    run_ids = ids_of(runs)
+    run_ids, logged = ids_of(runs), _logged(store, runs)
     rows, runs = assign_runs(rows, runs, store.feed)
-    logged = _logged(store, run_ids)
     is_resumed = any(map(store.pending_load.has_run, run_ids))
     recovered = journal.recover_load(store)
 
     if policy.is_gated:
-        entries = _examine_input(store, rows, runs, policy, files)
+        entries = _examine(store, rows, runs, policy, files)
         passing = rows.where(~F.col(RUN_ID).isin(_stopped(entries)))
         decided = journal.decisions(store, passing.withColumn(LOADABLE, F.lit(True)))
         kept = journal.begin_load(store, decided, run_ids)
@@ -132,13 +131,14 @@ def load(
         judged = rows.withColumn(LOADABLE, _rules_by_run(store.feed).is_valid)
         decided = journal.decisions(store, judged, rules_first=policy is Policy.RULES_FIRST)
         kept = journal.begin_load(store, decided, run_ids)
-        entries = _examine(store, kept, kept, runs, policy, files)
+        with meanwhile(store.spark, lambda: _quarantine(store, kept, runs, policy)):
+            entries = _entries(kept, runs, store.feed, policy, files)
 
     appended, added = journal.complete_load(store, kept)
     _write_log(store, entries, _ledger(run_ids, added, logged, store.cleaned.size()), runs)
     if stopped := _stopped(entries):
         raise RunStoppedError(stopped)
-    return appended + recovered * is_resumed
+    return appended + recovered if is_resumed else appended
 
 
 def check(store: Store, rows: DataFrame, runs: Runs, policy: Policy = Policy.FILTER) -> list[int]:
@@ -146,9 +146,9 @@ def check(store: Store, rows: DataFrame, runs: Runs, policy: Policy = Policy.FIL
 
     Returns the ids of the runs that ``load`` would stop.
     """
-    logged = _logged(store, ids_of(runs))
+    logged = _logged(store, runs)
     rows, runs = assign_runs(rows, runs, store.feed)
-    entries = _examine_input(store, rows, runs, policy, None)
+    entries = _examine(store, rows, runs, policy, None)
     _write_log(store, entries, logged, runs)
     return _stopped(entries)
 
@@ -161,7 +161,7 @@ def audit(
     files: DataFrame | None = None,
 ) -> None:
     """Write only the run log. This reads no more columns than the rules need."""
-    logged = _logged(store, ids_of(runs))
+    logged = _logged(store, runs)
     rows, runs = assign_runs(rows, runs, store.feed)
     counted = _kept(_without_details(rows, store.feed), store.feed, policy)
     _write_log(store, _entries(counted, runs, store.feed, policy, files), logged, runs)
@@ -194,28 +194,23 @@ def rescue_stopped_runs(store: Store, rows: DataFrame, as_of: date) -> Stage:
     return rescued
 
 
-def _examine_input(
+def _examine(
     store: Store, rows: DataFrame, runs: DataFrame, policy: Policy, files: DataFrame | None
 ) -> _Entries:
-    """``_examine`` without a copy: whole rows are shuffled only for keys that have a bad one."""
+    """Quarantine and count without a copy. Only keys with a bad row are shuffled with details."""
     feed = store.feed
-    counted = _kept(_without_details(rows, feed), feed, policy)
-    suspects = _kept(with_offending_key(rows, _rules_by_run(feed), policy.reasons), feed, policy)
-    return _examine(store, counted, suspects, runs, policy, files)
 
+    def save_offenders() -> None:
+        suspects = with_offending_key(rows, _rules_by_run(feed), policy.reasons)
+        _quarantine(store, _kept(suspects, feed, policy), runs, policy)
 
-def _examine(
-    store: Store,
-    counted: DataFrame,
-    suspects: DataFrame,
-    runs: DataFrame,
-    policy: Policy,
-    files: DataFrame | None,
-) -> _Entries:
-    """Quarantine the bad ones among the ``suspects``, and judge the runs by all survivors."""
-    bad = offenders(suspects, _rules_by_run(store.feed), policy.reasons)
-    with meanwhile(store.spark, lambda: store.quarantine.replace(bad, runs)):
-        return _entries(counted, runs, store.feed, policy, files)
+    with meanwhile(store.spark, save_offenders):
+        counted = _kept(_without_details(rows, feed), feed, policy)
+        return _entries(counted, runs, feed, policy, files)
+
+
+def _quarantine(store: Store, kept: DataFrame, runs: DataFrame, policy: Policy) -> None:
+    store.quarantine.replace(offenders(kept, _rules_by_run(store.feed), policy.reasons), runs)
 
 
 def _entries(
@@ -224,9 +219,9 @@ def _entries(
     return _by_id(summarize_runs(kept, runs, _rules_by_run(feed), files, policy.stops()))
 
 
-def _logged(store: Store, run_ids: Sequence[int]) -> _Entries:
+def _logged(store: Store, runs: Runs) -> _Entries:
     """What earlier attempts of some runs have left in the run log."""
-    logged = _by_id(store.run_log.read_runs(run_ids)) if store.run_log.exists() else {}
+    logged = _by_id(store.run_log.read_runs(ids_of(runs))) if store.run_log.exists() else {}
     if withdrawn := [run_id for run_id, entry in logged.items() if entry[STATUS] == WITHDRAWN]:
         raise RunConflictError(f"runs {withdrawn} have been withdrawn; use a new id")
     return logged

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID
 from daybook.functions.keys import PACKED_KEY, packed_key
-from daybook.operators.audit import STATUS, WITHDRAWN
+from daybook.operators.audit import STATUS, WITHDRAWN, ids_of
 from daybook.operators.decisions import ADDED, LOADABLE
 from daybook.operators.dedup import keep_first
 from daybook.operators.joins import narrow_to
@@ -66,8 +66,8 @@ def _own_rows(store: Store, run_id: int) -> DataFrame:
 def _next_deliveries(store: Store, withdrawn: DataFrame, count: int, run_id: int) -> DataFrame:
     """For each withdrawn key, the row that the runs which still stand would have loaded."""
     feed, key = store.feed, store.cleaned.key
-    gone = store.run_log.read().where(F.col(STATUS) == WITHDRAWN).select(RUN_ID).collect()
-    stands = ~F.col(RUN_ID).isin(run_id, *(row[RUN_ID] for row in gone))
+    gone = store.run_log.read().where(F.col(STATUS) == WITHDRAWN)
+    stands = ~F.col(RUN_ID).isin(run_id, *store.withdrawn.run_ids(), *ids_of(gone))
     delivered = by_day(store.journal.read().where(stands & F.col(LOADABLE)), feed)
     near = narrow_to(delivered, withdrawn, key, count).select(*key, RUN_ID, TIME, *feed.payload)
     first = keep_first(near, key, [RUN_ID, TIME, *feed.payload]).drop(*PACKED_KEY)
