@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -12,6 +12,8 @@ BATCH_BYTES = 1 << 20
 
 # What an item costs besides its content, so that empty ones fill a batch too.
 _ITEM_BYTES = 256
+# Spark would hand over 64 MB at a time, which both sides then hold twice outside the heap.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 BatchFunction = Callable[[list[bytes]], Iterable]
 
@@ -39,20 +41,22 @@ def utf8(text: Column) -> Column:
 
 
 def map_texts(
-    text: Column,
+    docs: DataFrame,
     prepare: Callable[[], BatchFunction],
     result_type: pa.DataType,
     batch_bytes: int = BATCH_BYTES,
 ) -> Column:
-    """Apply a function that turns a list of UTF-8 texts into as many values.
+    """A column from ``text``, by a function that turns a list of UTF-8 texts into as many values.
 
     Each task calls ``prepare`` once to get that function, so it can load a model there.
     """
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
-        for column in columns:
-            for _, texts in by_bytes(([value.as_py()] for value in column), batch_bytes):
-                yield pa.array(compute(texts), result_type)
+        values = ([value.as_py()] for column in columns for value in column)
+        for _, texts in by_bytes(values, batch_bytes):
+            yield pa.array(compute(texts), result_type)
 
-    return F.arrow_udf(apply, from_arrow_type(result_type))(utf8(text))
+    if docs.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        docs.sparkSession.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    return F.arrow_udf(apply, from_arrow_type(result_type))(utf8(F.col("text")))

@@ -87,7 +87,7 @@ def near_duplicates(
     """
     doc_id, row_hash = F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("id")
     texts = docs.select(doc_id, row_hash, "text")
-    signature = map_texts(F.col("text"), lambda: _banding(settings), _SIGNED).alias("signature")
+    signature = map_texts(docs, lambda: _banding(settings), _SIGNED).alias("signature")
 
     with temporary_tables(docs.sparkSession) as keep:
         signed = keep(texts.select("doc_id", "id", signature).select("doc_id", "id", "signature.*"))

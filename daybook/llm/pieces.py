@@ -44,7 +44,7 @@ def encode(docs: DataFrame, model_file: str | Path, decoded: bool = False) -> Da
             for ids, offsets in encode_texts(model, texts)
         ]
 
-    rows = pack(docs, result=map_texts(F.col("text"), prepare, pa.struct(fields), BATCH_BYTES))
+    rows = pack(docs, result=map_texts(docs, prepare, pa.struct(fields), BATCH_BYTES))
     return unpack(rows, **{name: F.col("result")[name] for name in fields})
 
 

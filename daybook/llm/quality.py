@@ -71,7 +71,7 @@ def score_quality(docs: DataFrame, model: GatedAttention) -> DataFrame:
     Equal texts and repeated rows get equal scores. Other columns pass through, with their nulls,
     and no rows give no rows.
     """
-    score = map_texts(F.col("text"), lambda: partial(score_texts, model), pa.float64())
+    score = map_texts(docs, lambda: partial(score_texts, model), pa.float64())
     return docs.withColumn("score", score)
 
 

@@ -13,7 +13,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
 from daybook.llm.batches import BatchFunction, by_bytes, map_texts
@@ -98,5 +97,5 @@ def count_tokens(
 
         return count
 
-    counts = map_texts(F.col("text"), prepare, pa.int64(), counter_type.batch_bytes)
+    counts = map_texts(docs, prepare, pa.int64(), counter_type.batch_bytes)
     return docs.withColumn("n_tokens", counts)
