@@ -113,12 +113,16 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns.
 
-    Of rows that agree in both id and text, one stays.
+    Of rows that agree in both id and text one stays, the same on every run.
     """
-    surplus = near_duplicates(docs, settings).where(~F.col("kept")).select("doc_id")
-    rows = pack(docs, doc_id=F.col("doc_id"), digest=F.sha2(utf8(F.col("text")), 256))
-    survivors = rows.join(broadcast_if_small(surplus), "doc_id", "left_anti")
-    return unpack(survivors.dropDuplicates(["doc_id", "digest"]))
+    groups = near_duplicates(docs, settings)
+    surplus = broadcast_if_small(groups.where(~F.col("kept")).select("doc_id"))
+    survivors = pack(docs, doc_id=F.col("doc_id")).join(surplus, "doc_id", "left_anti")
+    # Only repeated ids make it necessary to shuffle the texts.
+    if not groups.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        alike = survivors.groupBy("doc_id", F.sha2(utf8(F.col("row.text")), 256))
+        survivors = alike.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return unpack(survivors)
 
 
 def _banding(settings: MinHash) -> BatchFunction:
