@@ -74,10 +74,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and reread."""
+    """Apply all stages to the folder's documents. Each hands its result to the next as Parquet."""
+    *earlier, last = (stage for _, stage in STAGES)
     docs = queries.read_table(spark, sf_dir, "documents")
     with temporary_tables(spark) as keep:
-        for number, (_, stage) in enumerate(STAGES, start=1):
-            store = keep if number < len(STAGES) else materialize
+        for stage in earlier:
+            store = materialize if stage is earlier[-1] else keep
             docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
