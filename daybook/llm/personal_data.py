@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from daybook.llm.expressions import let, text_or_empty, total
-from daybook.llm.labelers import KINDS, LABELERS, Kind
-from daybook.llm.spans import matches, only_if, span_of
+from daybook.llm.labelers import KINDS, LABELERS
+from daybook.llm.spans import find_all, span_of
 from daybook.llm.weak_supervision import fit_label_model, fit_logistic
 from daybook.session import materialize
 
@@ -61,24 +61,16 @@ def candidates(text: Column) -> Column:
     """The candidate spans of a text, in order, with their kind's ``rank``, votes and features."""
     needs = sorted({kind.needs for kind in KINDS})
 
-    def of_kind(kind: Kind, present: Column) -> Column:
-        found = only_if(present[needs.index(kind.needs)], matches(text, kind.pattern))
-        if kind.base:
-            found = F.filter(found, lambda match: kind.well_formed(match["text"]))
-        return F.transform(
-            found,
-            lambda match: F.struct(
-                match.alias("match"),
-                F.lit(KINDS.index(kind)).alias("rank"),
-                kind.votes(match).alias("votes"),
-            ),
-        )
-
-    voted = let(
-        F.array(*map(text.rlike, needs)),
-        lambda present: F.concat(*(of_kind(kind, present) for kind in KINDS)),
-    )
-    return F.sort_array(F.transform(voted, _with_features))
+    def found(present: Column) -> Column:
+        return find_all(text, ((kind.pattern, present[needs.index(kind.needs)]) for kind in KINDS))
+
+    def voted(match: Column) -> Column:
+        votes = (F.when(match["rank"] == n, kind.votes(match)) for n, kind in enumerate(KINDS))
+        return let(F.coalesce(*votes), lambda cast: _candidate(match, cast))
+
+    described = F.transform(let(F.array(*map(text.rlike, needs)), found), voted)
+    # The first labeler says whether a match is well formed.
+    return F.sort_array(F.filter(described, lambda span: ~span["base"] | span["votes"][0]))
 
 
 def fit_span_classifier(found: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanClassifier:
@@ -109,8 +101,8 @@ def fit_span_classifier(found: DataFrame, max_examples: int = MAX_EXAMPLES) -> S
     return SpanClassifier(reliabilities, weights)
 
 
-def _with_features(voted: Column) -> Column:
-    match, rank, votes = voted["match"], voted["rank"], voted["votes"]
+def _candidate(match: Column, votes: Column) -> Column:
+    rank = match["rank"]
     traits = (
         F.regexp_replace(F.regexp_replace(match["text"], r"\p{L}+", "a"), "[0-9]", "9"),
         F.lower(F.regexp_extract(match["before"], r"(\p{L}++)\P{L}*+$", 1)),

@@ -14,35 +14,6 @@ from daybook.llm.expressions import let, running_sums
 _CONTEXT_CHARS = 40
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches as structs ``(start, end, text, before, after)``.
-
-    ``before`` and ``after`` hold some context, up to the next match. The places are added up from
-    the lengths of matches and gaps, because a search for each would read the text once per match.
-    The pattern must not match the empty text.
-    """
-
-    def placed(found: Column, gaps: Column) -> Column:
-        def described(end: Column, at: Column) -> Column:
-            return F.struct(
-                (end - F.length(found[at])).alias("start"),
-                end.alias("end"),
-                found[at].alias("text"),
-                F.substring(gaps[at], -_CONTEXT_CHARS, _CONTEXT_CHARS).alias("before"),
-                F.substring(gaps[at + 1], 1, _CONTEXT_CHARS).alias("after"),
-            )
-
-        steps = F.transform(found, lambda match, at: F.length(gaps[at]) + F.length(match))
-        return F.transform(running_sums(steps), described)
-
-    return let(
-        F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda found: only_if(
-            F.size(found) > 0, let(F.split(text, pattern), lambda gaps: placed(found, gaps))
-        ),
-    )
-
-
 def find_all(text: Column, searches: Iterable[tuple[str, Column]]) -> Column:
     """The leftmost non-overlapping matches of each of several patterns, pattern by pattern.
 
@@ -81,11 +52,6 @@ def find_all(text: Column, searches: Iterable[tuple[str, Column]]) -> Column:
     return F.flatten(F.transform(results, placed))
 
 
-def only_if(condition: Column, items: Column) -> Column:
-    """The array ``items``, or an empty one without computing them."""
-    return F.when(condition, items).otherwise(F.array())
-
-
 def span_of(found: Column) -> Column:
     """The span within a struct that has further fields."""
     return F.struct(*(found[name].alias(name) for name in ("start", "end", "kind", "base")))
