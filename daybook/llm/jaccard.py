@@ -47,14 +47,15 @@ def confirmed_links(
             F.max(F.struct("centrality", "id"))["id"].alias("centre"),
         )
     )
-    placed = look_up(members, layout, ["hood"])
     is_centre, blocks = F.col("id") == F.col("centre"), F.col("blocks")
     tiles = F.when(is_centre, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
-    in_blocks = placed.withColumns({"tile": F.explode(tiles), "settled": is_centre})
-    compared = keep(_compare(in_blocks, width, percent))
+    in_blocks = look_up(members, layout, ["hood"]).withColumn("tile", F.explode(tiles))
+    compared = keep(_compare(in_blocks.withColumn("settled", is_centre), width, percent))
 
-    if not layout.where(blocks > 1).isEmpty():
-        crowds = placed.where(blocks > 1)
+    unsettled = compared.where(~F.col("settled")).select("hood").distinct()
+    unfinished = keep(layout.where(blocks > 1).join(unsettled, "hood"))
+    if not unfinished.isEmpty():
+        crowds = look_up(members, unfinished, ["hood"])
         states = compared.select("hood", "id", "settled").distinct()
         linkable = _linkable(crowds, width, percent).join(states, ["hood", "id"])
         remaining = keep(crowds.join(linkable, ["hood", "id"]))
