@@ -2,8 +2,16 @@
 
 import pytest
 
+from daybook.operators import joins
+
 
 @pytest.fixture(scope="session")
 def sample_corpus(sample_recording: str) -> str:
     """A folder with realistic documents, labels and embeddings."""
     return sample_recording
+
+
+@pytest.fixture(params=[joins.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def either_join(request, monkeypatch) -> None:
+    """Run a test as it is, and again with the joins that a large corpus gets."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", request.param)

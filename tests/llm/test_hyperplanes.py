@@ -35,7 +35,7 @@ def grouped(spark, rows: list[tuple], **options) -> list[tuple]:
     return rows_of(near_duplicate_vectors(vectors, within="label", **options))
 
 
-def test_links_are_counted_once_across_tables_blocks_and_copies(spark):
+def test_links_are_counted_once_across_tables_blocks_and_copies(spark, either_join):
     draw = np.random.default_rng(0)
     centres = draw.standard_normal((40, 16))
     crowd = centres[0] + draw.standard_normal((200, 16)) * draw.uniform(0.02, 0.2, (200, 1))

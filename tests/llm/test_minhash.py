@@ -65,7 +65,7 @@ def test_the_sample_corpus_is_grouped_like_brute_force(spark, sample_corpus):
     assert_same_rows(rows_of(minhash_near_duplicates(spark, sample_corpus)), expected)
 
 
-def test_odd_rows_and_crowds_that_no_block_holds_lose_no_link(spark):
+def test_odd_rows_and_crowds_that_no_block_holds_lose_no_link(spark, either_join):
     base, stream, very_long = prose("base", 150), prose("chain", 400), prose("very long", 60_000)
     distinct = [f"w{n}" for n in range(104)]
     texts = [
