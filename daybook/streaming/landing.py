@@ -69,6 +69,7 @@ def start_loading(
     attempt stays in the run log as failed, and the stream goes on. Any other error that outlasts
     the retries ends the stream, and a restart under the same policy takes up the same run.
     """
+    started: list[StreamingQuery] = []
 
     def run_files(batch: Batch, run_id: int, files: DataFrame) -> bool:
         run = Run(run_id, as_of or today(), source_path=store.landing)
@@ -79,12 +80,13 @@ def start_loading(
             return found
 
         try:
-            return _retry(watch, attempt)
+            return _retry(watch, attempt, lambda: all(stream.isActive for stream in started))
         except RunStoppedError as stopped:
             log.error("%s", stopped)
             return True
 
-    return _on_tick(store, watch, Terms(_OWNER, policy), run_files)
+    started.append(_on_tick(store, watch, Terms(_OWNER, policy), run_files))
+    return started[0]
 
 
 def _on_tick(
@@ -118,12 +120,18 @@ def _usable_id(store: Store, current: int | None, terms: Terms, lowest: int) ->
     return max([lowest - 1, *started_runs(store), *store.run_log.run_ids()]) + 1
 
 
-def _retry(watch: Watch, attempt: Callable[[int], bool]) -> bool:
-    """Call ``attempt`` with 1, 2, ... until it succeeds or the retries are used up."""
+def _retry(watch: Watch, attempt: Callable[[int], bool], is_active: Callable[[], bool]) -> bool:
+    """Call ``attempt`` with 1, 2, ... until it succeeds or the retries are used up.
+
+    Stopping the stream cancels its jobs, and that failure must not start another attempt.
+    """
     for number in range(1, watch.retries + 1):
         try:
             return attempt(number)
         except Exception as error:
-            log.warning("attempt %d failed: %s", number, error)
-            sleep(watch.retry_delay.total_seconds() * 2 ** (number - 1))
+            if is_active():
+                log.warning("attempt %d failed: %s", number, error)
+                sleep(watch.retry_delay.total_seconds() * 2 ** (number - 1))
+            if not is_active():
+                raise
     return attempt(watch.retries + 1)

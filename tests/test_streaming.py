@@ -3,6 +3,7 @@
 import dataclasses
 import math
 import os
+import threading
 import time
 from collections.abc import Callable
 from datetime import date, timedelta
@@ -135,6 +136,27 @@ def test_the_timed_gate_retries_a_bad_batch_twice_and_goes_on(store, monkeypatch
     assert values(store.quarantine.read(), "transaction_id") == ["T2"]
 
 
+def test_an_attempt_that_a_stop_cuts_short_is_not_retried(store, monkeypatch):
+    waits, streams, under_way, cut_short = [], [], threading.Event(), threading.Event()
+
+    def work_until_stopped(*_):
+        under_way.set()
+        while all(stream.isActive for stream in streams):
+            time.sleep(0.05)
+        cut_short.set()
+        raise InterruptedError
+
+    monkeypatch.setattr(landing, "sleep", waits.append)
+    monkeypatch.setattr(landing, "ingest", work_until_stopped)
+    streams.append(start_loading(store, Watch()))
+    assert under_way.wait(60)
+    streams[0].stop()
+
+    assert cut_short.wait(60)
+    time.sleep(0.5)
+    assert waits == []
+
+
 def test_a_stream_without_files_writes_no_table(store):
     land(store, "notes.txt", "hello")
     start_loading(store, DRAIN).awaitTermination()
