@@ -34,7 +34,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     agree in id and text are cut alike.
     """
     cleaned = remove_repeated_chunks(docs.select(DOCUMENT_COLUMNS))
-    is_cut = F.col("n_removed_chunks") > 0
+    is_cut = F.col("n_removed_lines") > 0
     n_chars = F.when(is_cut, F.length("text")).otherwise(F.col("n_chars"))
     remaining = cleaned.where(~is_cut | F.col("text").rlike(r"\S"))
     return remaining.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
