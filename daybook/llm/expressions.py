@@ -45,6 +45,17 @@ def running_sums(values: Column) -> Column:
     return let(values, summed)
 
 
+def count_at_most(ordered: Column, value: Column) -> Column:
+    """How many entries of an ascending array are at most ``value``, by binary search."""
+
+    def further(count: Column, step: Column) -> Column:
+        ahead = count + F.call_function("shiftleft", F.lit(1), step)
+        return F.when(F.get(ordered, ahead - 1) <= value, ahead).otherwise(count)
+
+    first_step = F.log2(F.size(ordered) + 1).cast("int")
+    return F.aggregate(F.sequence(first_step, F.lit(0)), F.lit(0), further)
+
+
 def pack(docs: DataFrame, **working: Column) -> DataFrame:
     """The working columns beside ``row``, which holds all input columns out of their way."""
     return docs.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in working.items()))

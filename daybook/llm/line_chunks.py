@@ -1,9 +1,12 @@
 """Removing runs of lines that a corpus repeats, such as menus, footers and licence blocks.
 
-Texts are cut between lines wherever a rolling hash over the hashes of the lines has a local
+Texts are cut into *chunks* wherever a rolling hash over the hashes of the lines has a local
 minimum. A cut depends only on the lines around it, so a repeated run is cut alike wherever it
-stands, apart from its first and last few lines. Hashes single out the chunks that may be repeated.
-Only these are fetched and compared byte for byte.
+stands, apart from its first and last few lines. Those are reached by *passages*: from each line,
+forwards and backwards, the fewest lines that have more than a given number of words.
+
+Hashes single out the runs that may be repeated. Only these are fetched and compared byte for byte,
+and a passage only where no chunk covers its lines.
 """
 
 from functools import reduce
@@ -12,12 +15,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.expressions import let, pack, unpack
+from daybook.llm.expressions import count_at_most, let, pack, running_sums, unpack, words
 from daybook.operators.joins import broadcast_if_small, look_up
-from daybook.session import materialize, temporary_tables
+from daybook.session import Keep, materialize, temporary_tables
 
-# The first line with content, and the start of another.
-_SEVERAL_LINES = r"\A\s*+[^\n]*+\n\s*+\S"
+# A run is one number, with its start above this many bits and its end below. Spark's set functions
+# take linear time on numbers, but quadratic time on structs.
+_END_BITS = 32
 
 
 def line_chunks(text: Column, window: int = 2, radius: int = 1) -> Column:
@@ -28,13 +32,58 @@ def line_chunks(text: Column, window: int = 2, radius: int = 1) -> Column:
     ``radius`` lines unless the whole text is shorter.
     """
 
-    def rolling(hashes: Column) -> Column:
-        def ending_at(own: Column, line: Column) -> Column:
+    def texts(lines: Column) -> Column:
+        return F.transform(_chunks(_hashes(lines), window, radius), lambda run: _text(lines, run))
+
+    return let(F.split(text, "\n"), texts)
+
+
+def remove_repeated_chunks(
+    docs: DataFrame, window: int = 2, radius: int = 1, passage_words: int | None = 50
+) -> DataFrame:
+    """``docs`` with repeats cut out of ``text``, in ``n_cuts`` places and ``n_removed_lines``.
+
+    A chunk is removed if it has at least two lines that are not blank and the same bytes are a
+    chunk earlier in the corpus: in a document with a lower id, or further up in the same one. So is
+    every run of whole lines with more than ``passage_words`` words that began earlier, unless that
+    is None. All else stays as it is, so a text becomes empty only if it consisted of repeats.
+
+    Every row is returned, and no rows give no rows. Null and empty texts stay, and long ones are
+    cut whole. Null ids come last, and a hash of the text decides between equal ids. Rows that agree
+    in id and text are one document, and each gets its result. Other columns pass through.
+    """
+    text, removed = F.col("row.text").cast("string"), F.col("removed")
+    key = F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.xxhash64("text").alias("hash"))
+    rows, lines = pack(docs, key=key), F.split(F.coalesce(text, F.lit("")), "\n")
+
+    with temporary_tables(docs.sparkSession) as keep:
+        runs = _hashed_runs(lines, window, radius, passage_words)
+        suspects = _suspects(keep(rows.select("key", F.inline(runs))), keep)
+        repeats = materialize(_confirmed(suspects, rows, lines))
+
+    def rest(own: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), removed)
+        return F.array_join(F.transform(staying, lambda line: own[line]), "\n")
+
+    cuts = F.filter(removed, lambda line, at: (at == 0) | (F.get(removed, at - 1) < line - 1))
+    return unpack(
+        rows.join(broadcast_if_small(repeats), "key", "left"),
+        text=F.when(removed.isNull(), text).otherwise(let(lines, rest)),
+        n_cuts=F.zeroifnull(F.array_size(cuts)).cast("long"),
+        n_removed_lines=F.zeroifnull(F.array_size(removed)).cast("long"),
+    )
+
+
+def _chunks(hashes: Column, window: int, radius: int) -> Column:
+    """The runs between the local minima of the rolling hash."""
+
+    def rolling(own: Column) -> Column:
+        def ending_at(value: Column, line: Column) -> Column:
             for age in range(1, window):
-                own = own.bitwiseXOR(_rotated(F.get(hashes, line - age), age))
-            return own
+                value = value.bitwiseXOR(_rotated(F.get(own, line - age), age))
+            return value
 
-        return F.transform(hashes, ending_at)
+        return F.transform(own, ending_at)
 
     def cuts(rolled: Column) -> Column:
         def is_cut(line: Column) -> Column:
@@ -44,85 +93,124 @@ def line_chunks(text: Column, window: int = 2, radius: int = 1) -> Column:
 
         return F.filter(F.sequence(F.lit(0), F.array_size(rolled)), is_cut)
 
-    def chunks(lines: Column) -> Column:
-        def joined(start: Column, end: Column) -> Column:
-            return F.array_join(F.transform(F.sequence(start, end - 1), lambda i: lines[i]), "\n")
+    return let(
+        let(let(hashes, rolling), cuts),
+        lambda at: F.transform(F.slice(at, 2, F.size(at)), lambda end, k: _run(at[k], end)),
+    )
 
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(
-            let(let(hashes, rolling), cuts),
-            lambda at: F.transform(F.slice(at, 2, F.size(at)), lambda end, k: joined(at[k], end)),
-        )
 
-    return let(F.split(text, "\n"), chunks)
+def _passages(sizes: Column, limit: int) -> Column:
+    """The shortest runs of over ``limit`` words that begin or end at a line that is not blank."""
 
+    def runs(before: Column) -> Column:
+        def forwards(line: Column) -> Column:
+            end = count_at_most(before, before[line] + limit)
+            return F.when(F.element_at(before, -1) - before[line] > limit, _run(line, end))
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """``docs`` with repeats cut out of ``text``, and ``n_removed_chunks`` and ``n_removed_lines``.
+        def backwards(line: Column) -> Column:
+            # A run that needs its last line to be long enough has been found forwards.
+            return let(
+                count_at_most(before, before[line + 1] - limit - 1) - 1,
+                lambda at: F.when(before[line] - F.get(before, at) > limit, _run(at, line + 1)),
+            )
 
-    A chunk is removed if it has at least two lines that are not blank and the same bytes are a
-    chunk earlier in the corpus: in a document with a lower id, or further up in the same one. All
-    else stays as it is, so a text becomes empty only if it consisted of repeats.
+        filled = F.filter(F.sequence(F.lit(0), F.size(sizes) - 1), lambda line: sizes[line] > 0)
+        both = F.transform(filled, lambda line: F.array(forwards(line), backwards(line)))
+        return F.array_compact(F.flatten(both))
 
-    Every row is returned, and no rows give no rows. Null and empty texts stay, and long ones are
-    cut whole. Null ids come last, and a hash of the text decides between equal ids. Rows that agree
-    in id and text are one document, and each gets its result. Other columns pass through.
-    """
-    text = F.col("row.text").cast("string")
-    key = F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.xxhash64("text").alias("hash"))
-    rows, chunks = pack(docs, key=key), line_chunks(text, window, radius)
-
-    def without_repeats(parts: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "repeats")
-        kept = F.array_join(F.transform(staying, lambda place: parts[place]), "\n")
-        lines = F.aggregate(
-            "repeats", F.lit(0), lambda n, place: n + F.size(F.split(parts[place], "\n"))
-        )
-        return F.struct(kept.alias("text"), lines.alias("lines"))
-
-    marked = rows.join(broadcast_if_small(_repeats(rows, chunks)), "key", "left")
-    cut = F.when(F.col("repeats").isNotNull(), let(chunks, without_repeats))
-    return unpack(
-        marked.withColumn("cut", cut),
-        text=F.coalesce("cut.text", text),
-        n_removed_chunks=F.coalesce(F.array_size("repeats"), F.lit(0)).cast("long"),
-        n_removed_lines=F.coalesce("cut.lines", F.lit(0)).cast("long"),
+    return let(F.concat(F.lit([0]), running_sums(sizes)), runs)
+
+
+def _hashed_runs(lines: Column, window: int, radius: int, passage_words: int | None) -> Column:
+    """``(run, is_chunk, hash)`` for the passages and the chunks of several lines."""
+
+    def measured(own: Column) -> Column:
+        sizes = F.transform(own, lambda line: F.size(words(line)))
+        return F.struct(_hashes(own).alias("hashes"), sizes.alias("sizes"))
+
+    def described(measures: Column) -> Column:
+        hashes, sizes = measures["hashes"], measures["sizes"]
+
+        def hashed(runs: Column, is_chunk: Column) -> Column:
+            def entry(run: Column) -> Column:
+                digest = F.xxhash64(is_chunk, _within(hashes, run))
+                return F.struct(run.alias("run"), is_chunk.alias("is_chunk"), digest.alias("hash"))
+
+            return F.transform(runs, entry)
+
+        def has_several_lines(run: Column) -> Column:
+            return F.size(F.array_remove(_within(sizes, run), 0)) > 1
+
+        chunks = hashed(F.filter(_chunks(hashes, window, radius), has_several_lines), F.lit(True))
+        if passage_words is None:
+            return chunks
+        return F.concat(chunks, hashed(_passages(sizes, passage_words), F.lit(False)))
+
+    return let(let(lines, measured), described)
+
+
+def _suspects(hashed: DataFrame, keep: Keep) -> DataFrame:
+    """A stored table ``(key, runs)``: the runs whose hash came earlier, and where it came first."""
+    shared = keep(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    placed = hashed.select("hash", "is_chunk", F.struct("key", "run").alias("place"))
+    met = keep(look_up(placed, shared, ["hash"]))
+    firsts = keep(met.groupBy("hash").agg(F.min("place").alias("first")))
+    # Passages overlap, so each line names one run that speaks for it, its chunk if it can.
+    return keep(
+        look_up(met, firsts, ["hash"])
+        .where(F.col("place") > F.col("first"))
+        .withColumn("line", F.explode(_line_numbers(F.col("place.run"))))
+        .groupBy("place.key", "line")
+        .agg(F.max(F.struct("is_chunk", "place", "first")).alias("claim"))
+        .select(F.inline(F.array("claim.place", "claim.first")))
+        .distinct()
+        .groupBy("key")
+        .agg(F.collect_list("run").alias("runs"))
     )
 
 
+def _confirmed(suspects: DataFrame, rows: DataFrame, lines: Column) -> DataFrame:
+    """``(key, removed)``, with the numbers of the lines in the runs whose bytes came earlier."""
+
+    def fetched(own: Column) -> Column:
+        return F.transform("runs", lambda r: F.struct(r.alias("run"), _text(own, r).alias("bytes")))
+
+    # Grouping by the bytes is the comparison. It aggregates before it shuffles, so a run may
+    # occur any number of times.
+    firsts = (
+        rows.join(broadcast_if_small(suspects), "key")
+        .select("key", F.inline(let(lines, fetched)))
+        .groupBy(F.hash("bytes"), "bytes")
+        .agg(F.min(F.struct("key", "run")).alias("first"))
+        .groupBy("first.key")
+        .agg(F.collect_list("first.run").alias("firsts"))
+    )
+    repeats = F.array_except("runs", F.coalesce("firsts", F.array()))
+    removed = F.sort_array(F.array_distinct(F.flatten(F.transform(repeats, _line_numbers))))
+    compared = suspects.join(firsts, "key", "left")
+    return compared.where(F.size(repeats) > 0).select("key", removed.alias("removed"))
+
+
+def _hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.xxhash64(line))
+
+
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
 
-def _repeats(rows: DataFrame, chunks: Column) -> DataFrame:
-    """A stored table ``(key, repeats)`` with the places of the chunks that each document loses."""
-
-    def suspected(parts: Column) -> Column:
-        return F.transform("places", lambda p: F.struct(p.alias("place"), parts[p].alias("chunk")))
-
-    with temporary_tables(rows.sparkSession) as keep:
-        hashed = keep(
-            rows.select("key", F.posexplode(chunks).alias("place", "chunk"))
-            .where(F.col("chunk").rlike(_SEVERAL_LINES))
-            .select("key", "place", F.xxhash64("chunk").alias("hash"))
-        )
-        shared = keep(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-        suspects = keep(
-            look_up(hashed, shared, ["hash"])
-            .groupBy("key")
-            .agg(F.collect_set("place").alias("places"))
-        )
-        # Grouping by the bytes is the comparison. It aggregates before it shuffles, so a chunk
-        # may occur any number of times.
-        firsts = (
-            rows.join(broadcast_if_small(suspects), "key")
-            .select("key", F.inline(let(chunks, suspected)))
-            .groupBy(F.hash("chunk"), "chunk")
-            .agg(F.min(F.struct("key", "place")).alias("first"))
-            .groupBy("first.key")
-            .agg(F.collect_list("first.place").alias("firsts"))
-        )
-        repeats = F.array_except("places", F.coalesce("firsts", F.array())).alias("repeats")
-        return materialize(
-            suspects.join(firsts, "key", "left").select("key", repeats).where(F.size("repeats") > 0)
-        )
+def _run(start: Column, end: Column) -> Column:
+    return F.shiftleft(start.cast("long"), _END_BITS) + end
+
+
+def _line_numbers(run: Column) -> Column:
+    start, end = F.shiftright(run, _END_BITS), run % (1 << _END_BITS)
+    return F.sequence(start.cast("int"), end.cast("int") - 1)
+
+
+def _within(per_line: Column, run: Column) -> Column:
+    return F.transform(_line_numbers(run), lambda line: per_line[line])
+
+
+def _text(lines: Column, run: Column) -> Column:
+    return F.array_join(_within(lines, run), "\n")

@@ -1,5 +1,9 @@
 """Content-defined chunks of lines, and their removal against a walk through the corpus."""
 
+import random
+from itertools import product
+
+import pytest
 from pyspark.sql import functions as F
 
 from daybook.llm.line_chunks import line_chunks, remove_repeated_chunks
@@ -13,18 +17,36 @@ def lines(seed: object, count: int) -> list[str]:
     return [" ".join(prose((seed, n), 6)) for n in range(count)]
 
 
-def brute_force(docs) -> list[tuple]:
+def long_runs(own: list[str], limit: int) -> list[tuple[int, int]]:
+    """From each line with words, in both directions, the first run of over ``limit`` words."""
+    sizes, runs = [len(line.encode().split()) for line in own], set()
+    for origin, step in product((n for n, size in enumerate(sizes) if size), (1, -1)):
+        line, count = origin, 0
+        while 0 <= line < len(own) and (count := count + sizes[line]) <= limit:
+            line += step
+        if count > limit:
+            runs.add((min(origin, line), max(origin, line) + 1))
+    return sorted(runs)
+
+
+def brute_force(docs, passage_words: int | None = 50) -> list[tuple]:
     in_order = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     rows = rows_of(in_order.select("doc_id", "text", line_chunks(F.col("text"))))
     seen, results = set(), {}
     for doc_id, text, chunks in rows:
-        kept, removed = [], []
+        own, removed, end = (text or "").split("\n"), set(), 0
         for chunk in chunks or []:
-            is_multi_line = sum(bool(line.strip()) for line in chunk.split("\n")) > 1
-            (removed if is_multi_line and chunk in seen else kept).append(chunk)
+            start, end = end, end + chunk.count("\n") + 1
+            if sum(bool(line.strip()) for line in own[start:end]) > 1 and chunk in seen:
+                removed.update(range(start, end))
             seen.add(chunk)
-        counts = len(removed), sum(chunk.count("\n") + 1 for chunk in removed)
-        results.setdefault((doc_id, text), (doc_id, text and "\n".join(kept), *counts))
+        for start, end in [] if passage_words is None else long_runs(own, passage_words):
+            if (passage := tuple(own[start:end])) in seen:
+                removed.update(range(start, end))
+            seen.add(passage)
+        kept = "\n".join(line for n, line in enumerate(own) if n not in removed)
+        counts = sum(n - 1 not in removed for n in removed), len(removed)
+        results.setdefault((doc_id, text), (doc_id, text and kept, *counts))
     return [results[doc_id, text] for doc_id, text, _ in rows]
 
 
@@ -44,7 +66,8 @@ def test_the_sample_corpus_is_cut_like_brute_force(spark, sample_corpus):
     assert_same_rows(rows_of(line_chunk_dedup(spark, sample_corpus)), expected)
 
 
-def test_repeats_go_and_all_else_stays_even_if_nothing_is_broadcast(spark, monkeypatch):
+@pytest.mark.parametrize("limit", [50, None])
+def test_repeats_go_and_all_else_stays_even_if_nothing_is_broadcast(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     footer, very_long = lines("footer", 40), lines("very long", 20_000)
     texts = [
@@ -55,16 +78,44 @@ def test_repeats_go_and_all_else_stays_even_if_nothing_is_broadcast(spark, monke
     ]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[0]), (99, texts[1]), (99, texts[2])]
     docs = documents(spark, rows)
-    cleaned = remove_repeated_chunks(docs)
-    assert cleaned.columns == [*docs.columns, "n_removed_chunks", "n_removed_lines"]
+    cleaned = remove_repeated_chunks(docs, passage_words=limit)
+    assert cleaned.columns == [*docs.columns, "n_cuts", "n_removed_lines"]
 
     result = rows_of(cleaned.drop("source", *CLASHING))
-    assert_same_rows(result, brute_force(docs))
+    assert_same_rows(result, brute_force(docs, limit))
     text_of = {doc_id: text for doc_id, text, *_ in result}
     assert [text_of[n] for n in (0, *range(60, 67), 68)] == [texts[0], *texts[60:67], texts[68]]
     assert text_of[67] == text_of[None] == ""
     assert all(text_of[n].count("\n") < 15 for n in range(1, 60))
-    assert 20_000 <= text_of[69].count("\n") < 20_020
+    if limit is None:
+        assert 20_000 <= text_of[69].count("\n") < 20_020
+    else:
+        assert text_of[69] == "\n".join(very_long)
+        assert all(text_of[n] == "\n".join(lines(n, 3 + n % 5)) for n in range(1, 60))
+
+
+def test_a_passage_of_over_fifty_words_goes_whole_however_it_is_wrapped(spark):
+    rows, expected = [], []
+    for width, copy in product((1, 4, 13, 30, 50, 51), range(8)):
+        words = prose(("passage", width), 51)
+        passage = [" ".join(words[at : at + width]) for at in range(0, len(words), width)]
+        above, below = lines(("above", width, copy), copy), lines(("below", width, copy), 7 - copy)
+        rows.append("\n".join(above + passage + below))
+        expected.append("\n".join(above + below) if copy else rows[-1])
+    too_short = [f"{n}\n{' '.join(prose('quotation', 50))}\n{n}" for n in range(3)]
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(rows + too_short)))
+    result = sorted(rows_of(cleaned.select("doc_id", "text")))
+    assert result == list(enumerate(expected + too_short))
+
+
+def test_overlapping_repeats_amid_blank_lines_are_cut_like_brute_force(spark):
+    draw = random.Random(0)
+    stock = ["", " ", "\r", *(" ".join(prose(n, 1 + n % 7)) for n in range(12))]
+    texts = ["\n".join(draw.choices(stock, k=draw.randint(1, 17))) for _ in range(200)]
+    texts += ["again\n" * 3000, "far" + "\n" * 50_000 + "apart by many blank lines"]
+    docs = documents(spark, enumerate(texts))
+    cleaned = remove_repeated_chunks(docs, passage_words=5)
+    assert_same_rows(rows_of(cleaned.drop("source", *CLASHING)), brute_force(docs, 5))
 
 
 def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, monkeypatch):
