@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.expressions import let, pack, text_or_empty, unpack, words
+from daybook.operators.skew import task_count
 from daybook.session import materialize, temporary_tables
 
-# A source's shuffled order is cut into 2 ** _SLICE_BITS slices, so no task sorts a whole source.
-_SLICE_BITS = 12
+# A source's shuffled order is cut into at least this many slices per task, so that even a source
+# that fills the corpus is spread evenly. Their number does not change the result.
+_SLICES_PER_TASK = 16
 # Spark's increasing ids hold the partition above this many bits, and the row within it below.
 _ROW_BITS = 33
 
@@ -49,12 +51,13 @@ def plan_curriculum(
     source is a hash of ``shuffle_by``, so reruns agree, and repeated rows follow one another as
     documents of their own. Other columns pass through.
     """
+    slice_bits = (_SLICES_PER_TASK * task_count(docs)).bit_length()
     rows = pack(
         docs,
         source=_source(),
         size=word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0)),
         lot=F.xxhash64(F.lit(seed), *shuffle_by),
-    ).withColumn("slice", F.shiftright("lot", 64 - _SLICE_BITS))
+    ).withColumn("slice", F.shiftright("lot", 64 - slice_bits))
 
     with temporary_tables(docs.sparkSession) as keep:
         slices = keep(rows.groupBy("source", "slice").agg(F.sum("size").alias("size")))

@@ -77,6 +77,18 @@ def test_positions_invert_the_integrated_schedules(spark):
         assert np.allclose(positions[[source == name for _, source in order]], expected)
 
 
+def test_one_source_is_spread_over_all_tasks_and_their_number_changes_nothing(spark):
+    docs = documents(spark, ((n, "w " * (1 + n % 9), "all") for n in range(6000)))
+    schedules, plans = rotating_schedules(docs, SCHEDULES), []
+    for tasks in (1, 12):
+        with settings(spark, LARGE_INPUT | {"spark.sql.shuffle.partitions": str(tasks)}):
+            planned = plan_curriculum(docs, schedules, budget=1.5)
+            rows = rows_of(planned.selectExpr("doc_id", "positions", "spark_partition_id()"))
+        assert np.bincount([task for *_, task in rows]).max() < 2 * len(rows) / tasks
+        plans.append(sorted(row[:2] for row in rows))
+    assert plans[0] == plans[1]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "", "a"), (2, None, None)]])
 def test_without_words_nothing_is_taken(spark, rows):
     docs = documents(spark, rows)
