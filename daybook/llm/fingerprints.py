@@ -52,6 +52,17 @@ class Sketcher:
         hashes = sketched.select(*group, F.explode_outer("sketch").alias("hash"))
         return hashes.where(F.col("hash") <= self.highest_hash).distinct()
 
+    def containment(self, part: Column, whole: Column) -> Column:
+        """The estimated share of the shingles behind the sketch ``part`` that lie in ``whole``.
+
+        An empty text is contained only in an empty one. The share is null if the sketches cannot
+        tell: ``part`` is so short that its one hash is higher than any that ``whole`` retains.
+        """
+        reach = F.greatest(F.get(whole, 0), F.lit(self.highest_hash))
+        share = F.size(F.array_intersect(part, whole)) / F.size(part)
+        is_any_empty = (F.size(part) == 0) | (F.size(whole) == 0)
+        return F.when(is_any_empty, (part == whole).cast("double")).when(part[0] <= reach, share)
+
     def _retained(self, hashes: Column) -> Column:
         return let(
             F.greatest(F.array_min(hashes), F.lit(self.highest_hash)),
@@ -69,15 +80,6 @@ def with_sketches(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame
     return docs.withColumn("sketch", sketcher.sketch(text_or_empty()))
 
 
-def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of the shingles behind the sketch ``part`` that lie in ``whole``.
-
-    An empty text is contained only in an empty one.
-    """
-    common = F.size(F.array_intersect(part, whole))
-    return F.when(F.size(part) > 0, common / F.size(part)).otherwise((part == whole).cast("double"))
-
-
 def resemblance(one: Column, other: Column) -> Column:
     """The estimated Jaccard similarity of the texts behind two sketches; 1 if both are empty."""
     common = F.size(F.array_intersect(one, other))

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.llm.fingerprints import Sketcher, containment, resemblance, with_sketches
+from daybook.llm.fingerprints import Sketcher, resemblance, with_sketches
 from tests.llm.support import documents, prose, runs_python, shingle_set
 from tests.support import rows_of, values
 
+containment = Sketcher().containment
+
 
 def test_a_sketch_is_every_hash_below_the_threshold(spark):
     texts = [" ".join(prose(n, n)) for n in (1, 4, 5, 6, 300, 200_000)] + ["a b " * 500]
@@ -28,6 +30,14 @@ def test_containment_finds_a_short_text_in_one_a_hundred_times_as_long(spark):
     assert estimates == (1, pytest.approx(0.5, abs=0.1), 0, pytest.approx(0.01, abs=0.003))
 
 
+def test_a_quotation_is_contained_or_too_short_to_tell_but_never_absent(spark):
+    book = prose("book", 3000)
+    quotations = [(at, " ".join(book[at : at + 8])) for at in range(0, 2000, 20)]
+    share = containment(F.col("sketch"), Sketcher().sketch(F.lit(" ".join(book))))
+    result = rows_of(with_sketches(documents(spark, quotations)).select("sketch", share))
+    assert {(sketch[0] < 2**60, found) for sketch, found in result} == {(True, 1), (False, None)}
+
+
 def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
     words, sketcher = prose("whole", 3000), Sketcher()
     parts = [" ".join(words[start:end]) for start, end in ((0, 5), (1, 1504), (1500, 3000))]
