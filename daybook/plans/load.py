@@ -29,12 +29,11 @@ from daybook.operators.audit import (
     summarize_runs,
 )
 from daybook.operators.columns import conform
-from daybook.operators.decisions import LOADABLE
+from daybook.operators.decisions import ADDED, LOADABLE
 from daybook.operators.dedup import deduplicate
-from daybook.operators.joins import look_up
+from daybook.operators.layout import by_day, with_year_and_month
 from daybook.operators.quality import offenders, with_offending_key
 from daybook.plans import journal
-from daybook.plans.merge import new_rows
 from daybook.session import meanwhile
 from daybook.sources.store import Store
 from daybook.sources.tables import Stage
@@ -178,19 +177,23 @@ def store_deduplicated(store: Store, rows: DataFrame) -> Stage:
 def rescue_stopped_runs(store: Store, rows: DataFrame, as_of: date) -> Stage:
     """Load the valid ``rows`` of the runs that the run log shows as stopped.
 
-    Keys that other runs have loaded in the meantime are not doubled. Returns the stage that
-    records the added rows, each with its run.
+    Keys that other runs have loaded in the meantime are not doubled. The runs keep their status,
+    but their rows are journalled and counted in the run log, so they can be withdrawn like any
+    others. Returns the stage that records the rows that this call added, each with its run.
     """
     feed, is_valid = store.feed, Rules(store.feed, as_of).is_valid
     journal.recover_load(store)
-    stopped = stopped_runs(store.run_log.read())
-    blocked = look_up(conform(rows, feed.staged_columns), stopped, [RUN_ID], "left_semi")
-    valid = deduplicate(blocked, feed, within=[RUN_ID]).where(is_valid)
+    stopped = stopped_runs(store.run_log.read()).withColumn(AS_OF, F.lit(as_of))
+    logged = _logged(store, stopped)
+    blocked, _ = assign_runs(rows, stopped, feed)
+    decided = journal.decisions(store, blocked.withColumn(LOADABLE, is_valid))
+    kept = journal.begin_load(store, decided, list(logged))
 
     rescued = store.stage("rescued", {**feed.stored_columns, RUN_ID: "bigint"})
-    source = blocked.where(is_valid)
-    rescued.replace(new_rows(store.cleaned, valid, feed, by_run=True, source=source))
-    log.info("rescued %d rows", store.cleaned.append(rescued.read()))
+    rescued.replace(with_year_and_month(by_day(kept.where(ADDED), feed), feed.folders))
+    appended, added = journal.complete_load(store, kept)
+    _write_log(store, logged, _ledger(list(logged), added, logged, store.cleaned.size()), stopped)
+    log.info("rescued %d rows", appended)
     return rescued
 
 

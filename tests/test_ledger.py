@@ -3,9 +3,10 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook import Run, RunConflictError, Store, load, withdraw
-from daybook.plans.load import check
+from daybook.plans.load import Policy, RunStoppedError, check, rescue_stopped_runs
 from daybook.plans.upkeep import expire
 from daybook.sources.day_table import DayTable
 from tests.support import AS_OF, files_below, sale, staged, values
@@ -76,3 +77,21 @@ def test_a_withdrawal_that_stopped_after_its_rewrite_is_finished_by_a_repeat(sto
     assert withdraw(store, 1) == 2
     assert values(store.cleaned.read(), "transaction_id") == ["T1", "T3"]
     assert values(store.withdrawn.read(), "transaction_id") == ["T1", "T2"]
+
+
+def test_rescued_rows_are_counted_once_and_can_be_withdrawn(store):
+    blocked = staged(store.spark, sale("T1"), sale("T2"), sale("T3", amount=-1.0))
+    blocked = blocked.withColumn("run_id", F.lit(1))
+    assert rescue_stopped_runs(store, blocked, AS_OF).read().isEmpty()
+    with pytest.raises(RunStoppedError):
+        load(store, blocked, Run(1, AS_OF), Policy.GATED)
+    run(store, 2, sale("T2", amount=2.0))
+
+    for expected in (["T1"], []):
+        rescued = rescue_stopped_runs(store, blocked, AS_OF).read()
+        assert values(rescued, "transaction_id") == expected
+        assert ledger(store) == [(1, 1, 2), (2, 1, 1)]
+    assert values(store.run_log.read(), "status") == ["failed", "success"]
+
+    assert withdraw(store, 1) == 1
+    assert values(store.cleaned.read(), "transaction_id", "amount") == [("T2", 2.0)]
