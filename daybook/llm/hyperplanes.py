@@ -4,6 +4,9 @@ In each of several tables, a vector's bucket is given by the sides of random hyp
 lies. Vectors that meet in a bucket are compared by their exact cosine, tile by tile. A tile returns
 only counts and a spanning forest, so no table of pairs ever exists. Equal vectors are first reduced
 to one, which then counts for all of them.
+
+In a crowd of near copies, the vectors within half the allowed angle of its centre form a *core*.
+The triangle inequality links any two of them, so they are counted instead of compared.
 """
 
 import math
@@ -15,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.neighbourhoods import neighbourhoods, overlaps, tiles_of, with_components
+from daybook.llm.neighbourhoods import across_blocks, neighbourhoods, overlaps, with_components
 from daybook.operators.components import lowest_connected, numbered
 from daybook.operators.joins import broadcast_if_small, look_up
 from daybook.operators.skew import task_count
@@ -26,6 +29,8 @@ BLOCK_VECTORS = 1024
 # With this many bits beyond those that number the vectors, few buckets are shared by chance.
 _SPARE_BITS = 6
 _VECTORS_PER_STEP = 512
+# Far more than the rounding error of a cosine, so that no core holds a pair at the threshold.
+_CORE_MARGIN = 1e-9
 
 
 def near_duplicate_vectors(
@@ -76,7 +81,7 @@ def near_duplicate_vectors(
         originals = members.where(F.col("id") == F.col("hub")).drop("hub", "digest")
         hashed = keep(originals.select("id", _buckets(bits, tables, seed).alias("buckets")))
         candidates = keep(originals.join(broadcast_if_small(neighbourhoods(hashed, keep)), "id"))
-        compared = keep(_compare(_tiles(candidates, block_vectors, keep), threshold))
+        compared = keep(_verify(candidates, threshold, block_vectors, keep))
 
         link_counts = keep(
             compared.select(F.col("id").alias("hub"), "n_links")
@@ -134,21 +139,59 @@ def _buckets(bits: int, tables: int, seed: int) -> Column:
     return F.transform(codes, lambda code, table: F.xxhash64("scope", table, code))
 
 
-def _tiles(candidates: DataFrame, block_vectors: int, keep: Keep) -> DataFrame:
-    """Candidates in the tiles in which each meets all of its neighbours."""
-    members = candidates.withColumn("hood", F.explode("hoods"))
-    layout = keep(members.groupBy("hood").agg(F.ceil(F.count("*") / block_vectors).alias("blocks")))
-    block = F.pmod(F.xxhash64("id"), "blocks")
-    return look_up(members, layout, ["hood"]).select(
-        "hood",
-        F.explode(tiles_of(block, F.col("blocks"))).alias("tile"),
-        "scope",
-        F.size("vector").alias("length"),
-        block.alias("block"),
-        F.filter("hoods", lambda other: other < F.col("hood")).alias("earlier"),
-        "id",
-        "vector",
-        "copies",
+def _verify(candidates: DataFrame, threshold: float, block_vectors: int, keep: Keep) -> DataFrame:
+    """Rows ``(id, hub, n_links)`` that connect linked candidates and add up to their links."""
+    members = candidates.withColumns({"hood": F.explode("hoods"), "length": F.size("vector")})
+    sizes = members.groupBy("hood", "scope", "length").count()
+    crowds = keep(sizes.where(F.col("count") > block_vectors))
+    if crowds.isEmpty():
+        coreless = members.withColumn("core", F.lit(None).cast("long"))
+        return _compare(_tiles(coreless, block_vectors, keep), threshold)
+
+    cores, key = _cores(members, crowds, threshold, keep), ["core", "scope", "length"]
+    totals = keep(cores.groupBy(*key).agg(F.min("id").alias("hub"), F.sum("copies").alias("all")))
+    within = look_up(cores, totals, key).select("id", "hub", F.col("all") - F.col("copies"))
+    marked = members.join(cores.select("id", "core"), "id", "left")
+    return _compare(_tiles(marked, block_vectors, keep), threshold).union(within)
+
+
+def _cores(members: DataFrame, crowds: DataFrame, threshold: float, keep: Keep) -> DataFrame:
+    """A stored table of the vectors in a ``core``, named after the largest crowd that fits.
+
+    Any centre gives the same links, so the mean direction of a few members serves as one.
+    """
+
+    def centre(vectors: pa.Array) -> list:
+        rows = _matrix(vectors)
+        return (rows / np.linalg.norm(rows, axis=1, keepdims=True)).sum(axis=0).tolist()
+
+    def is_close(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        lengths, close = vectors.value_lengths().to_numpy(), np.zeros(len(vectors), bool)
+        for alike in (np.flatnonzero(lengths == length) for length in np.unique(lengths)):
+            rows, middles = _matrix(vectors.take(alike)), _matrix(centres.take(alike))
+            norms = np.linalg.norm(rows, axis=1) * np.linalg.norm(middles, axis=1)
+            close[alike] = (rows * middles).sum(axis=1) > lowest_cosine * norms
+        return pa.array(close)
+
+    lowest_cosine = math.cos(math.acos(threshold) / 2) + _CORE_MARGIN
+    key, is_drawn = ["hood", "scope", "length"], F.pmod(F.hash("id"), "count") < _VECTORS_PER_STEP
+    drawn = look_up(members, crowds, key).where(is_drawn).groupBy(*key, "count")
+    centres = keep(drawn.agg(F.arrow_udf(centre, "array<double>")("vector").alias("centre")))
+    return keep(
+        look_up(members, centres, key)
+        .where(F.arrow_udf(is_close, "boolean")("vector", "centre"))
+        .groupBy("id", "scope", "length", "copies")
+        .agg(F.max(F.struct("count", "hood"))["hood"].alias("core"))
+    )
+
+
+def _tiles(members: DataFrame, block_vectors: int, keep: Keep) -> DataFrame:
+    """Members in the tiles in which each meets all of its neighbours outside its core."""
+    hood = F.col("hood")
+    states = {"settled": hood.eqNullSafe(F.col("core")), "weight": F.lit(1 / block_vectors)}
+    earlier = F.filter("hoods", lambda other: other < hood).alias("earlier")
+    return across_blocks(members.withColumns(states), keep).select(
+        "hood", "tile", "scope", "length", "block", earlier, "core", "id", "vector", "copies"
     )
 
 
@@ -165,6 +208,9 @@ def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
         linked |= linked.T
         np.fill_diagonal(linked, False)
 
+        in_core = np.flatnonzero(tile["core"].is_valid().to_numpy())
+        cores = tile["core"].drop_null().to_numpy()
+        linked[np.ix_(in_core, in_core)] &= np.not_equal.outer(cores, cores)
         earlier = tile["earlier"].combine_chunks()
         if len(owners := earlier.value_parent_indices().to_numpy()):
             linked &= overlaps(owners, numbered(earlier.flatten()), len(tile)) == 0

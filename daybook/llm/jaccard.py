@@ -13,11 +13,11 @@ No step loses a link, and a task holds at most two blocks.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from daybook.llm.neighbourhoods import overlaps, tiles_of
+from daybook.llm.neighbourhoods import across_blocks, block_among, overlaps
 from daybook.llm.shingles import shingle_hashes, shingle_sets
 from daybook.operators.components import lowest_connected, numbered
 from daybook.operators.joins import look_up
@@ -48,7 +48,8 @@ def confirmed_links(
         )
     )
     is_centre, blocks = F.col("id") == F.col("centre"), F.col("blocks")
-    tiles = F.when(is_centre, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
+    own_block = F.array(block_among(blocks))
+    tiles = F.when(is_centre, F.sequence(F.lit(0), blocks - 1)).otherwise(own_block)
     in_blocks = look_up(members, layout, ["hood"]).withColumn("tile", F.explode(tiles))
     compared = keep(_compare(in_blocks.withColumn("settled", is_centre), width, percent))
 
@@ -59,28 +60,10 @@ def confirmed_links(
         states = compared.select("hood", "id", "settled").distinct()
         linkable = _linkable(crowds, width, percent).join(states, ["hood", "id"])
         remaining = keep(crowds.join(linkable, ["hood", "id"]))
-        compared = compared.union(_compare(_across_blocks(remaining, keep), width, percent))
+        compared = compared.union(_compare(across_blocks(remaining, keep), width, percent))
     return compared.select("hub", F.col("doc_id").alias("id"))
 
 
-def _block(blocks: Column) -> Column:
-    return F.pmod("id", blocks)
-
-
-def _across_blocks(members: DataFrame, keep: Keep) -> DataFrame:
-    """Members in the tiles in which each unsettled one meets every other member."""
-    settled, open_blocks, closed_blocks = F.col("settled"), F.col("open"), F.col("closed")
-    layout = members.groupBy("hood").agg(
-        F.ceil(F.sum(F.when(settled, 0).otherwise(F.col("weight")))).alias("open"),
-        F.ceil(F.sum(F.when(settled, F.col("weight")).otherwise(0))).alias("closed"),
-    )
-    tiles = F.when(settled, tiles_of(open_blocks + _block(closed_blocks), open_blocks)).otherwise(
-        tiles_of(_block(open_blocks), open_blocks + closed_blocks)
-    )
-    placed = look_up(members, keep(layout.where(open_blocks > 0)), ["hood"])
-    return placed.withColumn("tile", F.explode(tiles))
-
-
 def _compare(tiles: DataFrame, width: int, percent: int) -> DataFrame:
     """Give each member of a tile the ``hub`` of all it reaches there, and spread ``settled``."""
 

@@ -54,13 +54,29 @@ def neighbourhoods(hashed: DataFrame, keep: Keep) -> DataFrame:
     )
 
 
-def tiles_of(block: Column, partner_blocks: Column) -> Column:
-    """The tiles in which a block meets each of the first ``partner_blocks`` blocks."""
-    return F.transform(
-        F.sequence(F.lit(0), partner_blocks - 1),
-        lambda other: F.struct(
-            F.least(block, other).alias("low"), F.greatest(block, other).alias("high")
-        ),
+def block_among(blocks: Column) -> Column:
+    """The block to which a member's ``id`` is dealt."""
+    return F.pmod(F.xxhash64("id"), blocks)
+
+
+def across_blocks(members: DataFrame, keep: Keep) -> DataFrame:
+    """Members with their ``block``, in each ``tile`` that lets the unsettled ones meet all others.
+
+    Two ``settled`` members need not meet. A member's ``weight`` is its share of a block.
+    """
+    settled, open_blocks, closed_blocks = F.col("settled"), F.col("open"), F.col("closed")
+    layout = members.groupBy("hood").agg(
+        F.ceil(F.sum(F.when(settled, 0).otherwise(F.col("weight")))).alias("open"),
+        F.ceil(F.sum(F.when(settled, F.col("weight")).otherwise(0))).alias("closed"),
+    )
+    closed_block = open_blocks + block_among(closed_blocks)
+    block = F.when(settled, closed_block).otherwise(block_among(open_blocks))
+    partners = F.sequence(F.lit(0), open_blocks + F.when(settled, 0).otherwise(closed_blocks) - 1)
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    return (
+        look_up(members, keep(layout.where(open_blocks > 0)), ["hood"])
+        .withColumns({"block": block, "partner": F.explode(partners)})
+        .withColumn("tile", F.struct(low.alias("low"), high.alias("high")))
     )
 
 

@@ -7,7 +7,9 @@ from itertools import chain, combinations
 import numpy as np
 import pyarrow as pa
 
+from daybook.llm import hyperplanes
 from daybook.llm.hyperplanes import near_duplicate_vectors, table_shape
+from daybook.llm.neighbourhoods import across_blocks
 from tests.llm.support import lowest_reachable, with_clashing_columns
 from tests.support import arrow_table, assert_same_rows, rows_of
 
@@ -54,6 +56,22 @@ def test_links_are_counted_once_across_tables_blocks_and_copies(spark, either_jo
     assert_same_rows(grouped(spark, rows, block_vectors=32), expected)
 
 
+def test_a_tight_crowd_is_counted_and_compared_only_with_its_fringe(spark, monkeypatch):
+    draw, tile_rows = np.random.default_rng(1), []
+    spread = np.repeat([0.02, 0.19], [600, 6])[:, None]
+    crowd = draw.standard_normal(32) + spread * draw.standard_normal((606, 32))
+    rows = [(n, vector, 1) for n, vector in enumerate(crowd.tolist() + crowd[:5].tolist())]
+
+    def counted(*arguments):
+        tiles = across_blocks(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(hyperplanes, "across_blocks", counted)
+    assert_same_rows(grouped(spark, rows, block_vectors=16), brute_force(rows))
+    assert 0 < sum(tile_rows) < 2 * len(rows)
+
+
 def test_more_vectors_get_more_bits_at_the_same_recall():
     agreement = 1 - math.acos(0.98) / math.pi
     shapes = [table_shape(count, 0.98, 1e-6) for count in (10**3, 10**6, 10**10)]
