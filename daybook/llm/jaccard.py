@@ -28,7 +28,9 @@ BLOCK_BYTES = 2 << 20
 
 # A member also costs a row and a column of the tile's matrix, however short its text is.
 _MEMBER_BYTES = 2048
-_HASH_RANGES = pa.list_(pa.struct({"part": pa.int64(), "hashes": pa.list_(pa.int64())}))
+_HASH_RANGES = pa.list_(
+    pa.struct({"size": pa.int64(), "part": pa.int64(), "hashes": pa.list_(pa.int64())})
+)
 
 
 def confirmed_links(
@@ -58,12 +60,38 @@ def confirmed_links(
     if not unfinished.isEmpty():
         crowds = look_up(members, unfinished, ["hood"])
         states = compared.select("hood", "id", "settled").distinct()
-        linkable = _linkable(crowds, width, percent).join(states, ["hood", "id"])
+        linkable = states.join(_isolated(crowds, width, percent), ["hood", "id"], "left_anti")
         remaining = keep(crowds.join(linkable, ["hood", "id"]))
         compared = compared.union(_compare(across_blocks(remaining, keep), width, percent))
     return compared.select("hub", F.col("doc_id").alias("id"))
 
 
+def hash_ranges(members: DataFrame, width: int) -> DataFrame:
+    """``(hood, id, size, part, hashes)``: the shingles of members, in one range per block.
+
+    Two holders prove that a shingle is shared, so each batch of members passes on no more than two.
+    A range therefore stays small even if a whole crowd has one of its shingles.
+    """
+
+    def ranges(hashes: np.ndarray, is_surplus: np.ndarray, blocks: int) -> list[tuple]:
+        needed = hashes[~is_surplus]
+        parts, starts = np.unique((needed >> 32) * blocks >> 32, return_index=True)
+        cut = np.split(needed.view(np.int64), starts)[1:]
+        return [(len(hashes), *pair) for pair in zip(parts.tolist(), cut, strict=True)]
+
+    def split(texts: pa.Array, hoods: pa.Array, blocks: pa.Array) -> pa.Array:
+        sets = [shingle_hashes(text.as_py(), width) for text in texts]
+        sizes = [len(hashes) for hashes in sets]
+        keys = np.concatenate(sets).view(np.int64) ^ np.repeat(hoods.to_numpy(), sizes)
+        order, is_surplus = np.argsort(keys), np.zeros(len(keys), bool)
+        is_surplus[order[2:]] = keys[order[2:]] == keys[order[:-2]]
+        marks = np.split(is_surplus, np.cumsum(sizes))
+        return pa.array(map(ranges, sets, marks, blocks.to_pylist()), _HASH_RANGES)
+
+    parts = F.arrow_udf(split, from_arrow_type(_HASH_RANGES))("text", "hood", "blocks")
+    return members.select("hood", "id", F.inline(parts))
+
+
 def _compare(tiles: DataFrame, width: int, percent: int) -> DataFrame:
     """Give each member of a tile the ``hub`` of all it reaches there, and spread ``settled``."""
 
@@ -85,33 +113,21 @@ def _compare(tiles: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def _linkable(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(hood, id)`` of the members that have ``percent`` of their shingles in common with anyone.
-
-    Shingles are counted in as many ranges of their hashes as the neighbourhood has blocks.
-    """
-
-    def ranges(text: pa.Scalar, blocks: pa.Scalar) -> list[tuple]:
-        hashes = shingle_hashes(text.as_py(), width)
-        parts, starts = np.unique((hashes >> 32) * blocks.as_py() >> 32, return_index=True)
-        return list(zip(parts.tolist(), np.split(hashes.view(np.int64), starts[1:]), strict=True))
-
-    def split(texts: pa.Array, blocks: pa.Array) -> pa.Array:
-        return pa.array(map(ranges, texts, blocks), _HASH_RANGES)
+def _isolated(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(hood, id)`` of the members that share under ``percent`` of their shingles with anyone."""
 
     def count(part: pa.Table) -> pa.Table:
         hashes = part["hashes"].combine_chunks()
         numbers, owners = numbered(hashes.flatten()), hashes.value_parent_indices().to_numpy()
-        margin = np.where(np.bincount(numbers)[numbers] > 1, 100 - percent, -percent)
-        return part.select(["hood", "id"]).append_column("margin", [np.bincount(owners, margin)])
+        unshared = np.bincount(owners, np.bincount(numbers)[numbers] == 1)
+        return part.select(["hood", "id", "size"]).append_column("unshared", [unshared])
 
-    parts = F.arrow_udf(split, from_arrow_type(_HASH_RANGES))("text", "blocks")
     return (
-        members.select("hood", "id", F.inline(parts))
+        hash_ranges(members, width)
         .groupBy("hood", "part")
-        .applyInArrow(count, "hood long, id long, margin double")
-        .groupBy("hood", "id")
-        .agg(F.sum("margin").alias("margin"))
-        .where(F.col("margin") >= 0)
-        .drop("margin")
+        .applyInArrow(count, "hood long, id long, size long, unshared double")
+        .groupBy("hood", "id", "size")
+        .agg(F.sum("unshared").alias("unshared"))
+        .where(100 * F.col("unshared") > (100 - percent) * F.col("size"))
+        .select("hood", "id")
     )

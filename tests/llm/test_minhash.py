@@ -1,10 +1,12 @@
 """Near-duplicate documents against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from daybook.llm.jaccard import hash_ranges
 from daybook.llm.minhash import CirculantSigner, MinHash, near_duplicates
 from daybook.llm.neighbourhoods import overlaps
 from daybook.llm.queries import minhash_near_duplicates
@@ -86,5 +88,13 @@ def test_odd_rows_and_crowds_that_no_block_holds_lose_no_link(spark, either_join
     assert_same_rows(rows_of(grouped), brute_force(rows, 5))
 
 
+def test_a_shingle_that_a_whole_crowd_has_is_shuffled_twice_per_batch(spark):
+    common = " ".join(prose("common", 20))
+    docs = documents(spark, ((n, f"{common} own{n}") for n in range(3000)))
+    members = docs.selectExpr("doc_id % 2 hood", "doc_id id", "binary(text) text", "9L blocks")
+    shuffled = rows_of(hash_ranges(members, 5).selectExpr("hood", "explode(hashes)"))
+    assert Counter(Counter(shuffled).values()) == {1: 3000, 2 * 3: 2 * 16}
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(near_duplicates(documents(spark, []))) == []
