@@ -28,7 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each run of lines only where it first occurs, by id, and count ``n_chars`` anew.
+    """Leave chunks and long passages only where they first occur, by id; recount ``n_chars``.
 
     A document goes if that leaves it blank. One that was null or blank before stays, and rows that
     agree in id and text are cut alike.
