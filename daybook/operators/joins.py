@@ -8,12 +8,17 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from daybook.functions.keys import key_hash
 from daybook.operators.columns import conform
+from daybook.operators.key_screen import key_bits, key_word
 from daybook.operators.skew import SLICE, crowded_keys, task_count
 
 MAX_BROADCAST_BYTES = 16 << 20
 
 _BYTES_PER_FIELD = 8
 _BYTES_PER_HASH = 16
+# A key sets three bits in one 64-bit word of a Bloom filter. Of other keys, about 1% then pass a
+# filter with 4 keys per word, 15% one with 16, and half one with 32, which is the last that pays.
+_BITS_PER_KEY = 3
+_MAX_KEYS_PER_WORD = 32
 
 
 def fits_broadcast(side: DataFrame) -> bool:
@@ -38,14 +43,27 @@ def hashes_fit(count: int) -> bool:
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     """Leave out, within their scan, ``rows`` whose key is not among the ``count`` wanted rows.
 
-    This only saves shuffling. Rows of other keys may remain, and all do if the hashes of the
-    wanted keys are too many to broadcast.
+    This only saves shuffling. Rows of other keys may remain, and all do if the wanted keys are too
+    many even for a Bloom filter that can be broadcast.
     """
-    if not hashes_fit(count):
-        return rows
-    digest = key_hash(key)
-    hashes = F.broadcast(wanted.select(digest.alias("_wanted")))
-    return rows.join(hashes, digest == F.col("_wanted"), "left_semi")
+    summary = _key_summary(wanted, key, count)
+    return rows.join(*summary, "left_semi") if summary else rows
+
+
+def sparse_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Join ``rows`` with a ``table`` of any size, shuffling only those that may have a match.
+
+    Both sides are read more than once, and their keys must have the same types. No key may be
+    crowded, and ``how`` must be 'inner', 'left', 'left_semi' or 'left_anti'.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+    if not (summary := _key_summary(table, on, table.count())):
+        return rows.join(table, on, how)
+    joined = rows.join(*summary, "left_semi").join(table, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(*summary, "left_anti"), allowMissingColumns=True)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -72,6 +90,25 @@ def look_up(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner"
     return salted_join(rows, table, on, how)
 
 
+def _key_summary(
+    wanted: DataFrame, key: Sequence[str], count: int
+) -> tuple[DataFrame, Column] | None:
+    """A broadcast that stands for ``count`` wanted keys, and a join condition that they all meet.
+
+    It holds their hashes or, if these are too many, a Bloom filter with a word for each that fits.
+    """
+    if hashes_fit(count):
+        digest = key_hash(key)
+        return F.broadcast(wanted.select(digest.alias("_wanted"))), digest == F.col("_wanted")
+    word_count = MAX_BROADCAST_BYTES // _BYTES_PER_HASH
+    if count > word_count * _MAX_KEYS_PER_WORD:
+        return None
+    word, bits = key_word(key, word_count), key_bits(key, _BITS_PER_KEY)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    lacking = bits.bitwiseAND(F.bitwise_not("_bits"))
+    return F.broadcast(bloom), (word == F.col("_word")) & (lacking == 0)
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     """About how much room a value takes in a broadcast row."""
     slot = F.lit(_BYTES_PER_FIELD)

@@ -23,8 +23,8 @@ def summarize_keys(stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The filter for the keys of ``stored``, sized to their number."""
     word_count = max(1, math.ceil(stored.count() / _KEYS_PER_WORD))
     return (
-        stored.groupBy(_word(key, word_count).alias("word"))
-        .agg(F.bit_or(_bits(key)).alias("bits"))
+        stored.groupBy(key_word(key, word_count).alias("word"))
+        .agg(F.bit_or(key_bits(key)).alias("bits"))
         .withColumn("word_count", F.lit(word_count).cast("bigint"))
         .sortWithinPartitions("word")
     )
@@ -35,17 +35,19 @@ def screen_keys(rows: DataFrame, key: Sequence[str], summary: DataFrame) -> Data
     sized = summary.select("word_count").first()
     word_count = sized.word_count if sized else 1
     keys = rows.select(*key).distinct()
-    probes = keys.withColumns({"word": _word(key, word_count), "wanted": _bits(key)})
+    probes = keys.withColumns({"word": key_word(key, word_count), "wanted": key_bits(key)})
     found = F.col("bits").bitwiseAND(F.col("wanted")).eqNullSafe(F.col("wanted"))
     return probes.join(summary, "word", "left").select(*key, found.alias("maybe_stored"))
 
 
-def _word(key: Sequence[str], word_count: int) -> Column:
+def key_word(key: Sequence[str], word_count: int) -> Column:
+    """The number of the word that holds a key's bits."""
     return F.pmod(key_hash(key, seed=1), F.lit(word_count))
 
 
-def _bits(key: Sequence[str]) -> Column:
+def key_bits(key: Sequence[str], bit_count: int = _BITS_PER_KEY) -> Column:
+    """The bits that a key sets in its word."""
     digest, one = key_hash(key, seed=2), F.lit(1).cast("bigint")
-    positions = (F.shiftright(digest, 6 * i).bitwiseAND(63) for i in range(_BITS_PER_KEY))
+    positions = (F.shiftright(digest, 6 * i).bitwiseAND(63) for i in range(bit_count))
     bits = (F.call_function("shiftleft", one, position.cast("int")) for position in positions)
     return functools.reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

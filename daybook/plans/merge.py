@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID, Feed
-from daybook.functions.keys import PACKED_KEY, packed_key
+from daybook.functions.keys import PACKED_KEY, packed_key, unpacked
 from daybook.functions.rules import Rules, any_of
 from daybook.operators.dedup import deduplicate, keep_first
-from daybook.operators.joins import broadcast_if_small
+from daybook.operators.joins import broadcast_if_small, sparse_join
 from daybook.operators.layout import TIME, by_day, to_stored_layout, with_year_and_month
 from daybook.operators.screen import rows_per_day, screen
 from daybook.session import temporary_table
@@ -125,14 +125,14 @@ def exchange_rows(table: DayTable, outgoing: DataFrame, incoming: DataFrame) ->
     """
     folders = table.folders_of(rows_per_day(outgoing, table.day))
     touched = broadcast_if_small(outgoing.select(FILE_ID).distinct())
-    replaced = broadcast_if_small(outgoing.select(*packed_key(table.key)))
-    unchanged = (
+    stored = (
         table.read_folders(folders, with_file=True)
         .join(touched, FILE_ID, "left_semi")
-        .select("*", *packed_key(table.key))
-        .join(replaced, PACKED_KEY, "left_anti")
-        .select(*table.columns)
+        .select(*table.columns, *packed_key(table.key))
+        .drop(*table.key)
     )
+    staying = sparse_join(stored, outgoing.select(*packed_key(table.key)), PACKED_KEY, "left_anti")
+    unchanged = staying.withColumns(unpacked(table.key)).select(*table.columns)
     old_files = table.files(folders).join(touched, FILE_ID, "left_semi")
     table.rewrite(table.spread(unchanged.unionByName(incoming.select(*table.columns))), old_files)
 

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID
-from daybook.functions.keys import PACKED_KEY, packed_key
+from daybook.functions.keys import PACKED_KEY, packed_key, unpacked
 from daybook.operators.audit import STATUS, WITHDRAWN, ids_of
 from daybook.operators.decisions import ADDED, LOADABLE
 from daybook.operators.dedup import keep_first
-from daybook.operators.joins import narrow_to
+from daybook.operators.joins import narrow_to, sparse_join
 from daybook.operators.layout import TIME, by_day, to_stored_layout, with_year_and_month
 from daybook.plans.journal import recover_load
 from daybook.plans.merge import exchange_rows, stored_near
 from daybook.session import temporary_table
+from daybook.sources.day_table import FILE_ID
 from daybook.sources.store import SOURCE_RUN, Store
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,7 @@ def withdraw(store: Store, run_id: int) -> int:
         heirs = _next_deliveries(store, withdrawn, count, run_id)
         store.replacements.replace(heirs.withColumn(RUN_ID, as_run), entry)
         located = _matching(stored_near(table, withdrawn, with_file=True), withdrawn, table.key)
-        with temporary_table(located) as outgoing:
+        with temporary_table(located.select(*table.key, FILE_ID)) as outgoing:
             exchange_rows(table, outgoing, store.replacements.read_runs([run_id]))
     store.run_log.replace(entry.withColumn(STATUS, F.lit(WITHDRAWN)), entry)
     log.info("withdrew %d rows of run %d", count, run_id)
@@ -70,12 +71,14 @@ def _next_deliveries(store: Store, withdrawn: DataFrame, count: int, run_id: int
     stands = ~F.col(RUN_ID).isin(run_id, *store.withdrawn.run_ids(), *ids_of(gone))
     delivered = by_day(store.journal.read().where(stands & F.col(LOADABLE)), feed)
     near = narrow_to(delivered, withdrawn, key, count).select(*key, RUN_ID, TIME, *feed.payload)
-    first = keep_first(near, key, [RUN_ID, TIME, *feed.payload]).drop(*PACKED_KEY)
-    heirs = _matching(first, withdrawn, key).withColumnRenamed(RUN_ID, SOURCE_RUN)
-    return with_year_and_month(heirs, feed.folders)
+    first = keep_first(near, key, [RUN_ID, TIME, *feed.payload])
+    heirs = first.join(withdrawn.select(*packed_key(key)), PACKED_KEY, "left_semi")
+    with_source = heirs.select(*key, *feed.payload, F.col(RUN_ID).alias(SOURCE_RUN))
+    return with_year_and_month(with_source, feed.folders)
 
 
 def _matching(rows: DataFrame, wanted: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     packed = packed_key(columns)
-    matching = rows.select("*", *packed).join(wanted.select(*packed), PACKED_KEY, "left_semi")
-    return matching.drop(*PACKED_KEY)
+    keyed = rows.select("*", *packed).drop(*columns)
+    matching = sparse_join(keyed, wanted.select(*packed), PACKED_KEY, "left_semi")
+    return matching.withColumns(unpacked(columns)).select(*rows.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID, TRANSACTIONS, Feed
 from daybook.operators.audit import LEDGER_COLUMNS, STATUS, Run, ids_of
-from daybook.operators.joins import broadcast_if_small
+from daybook.operators.joins import sparse_join
 from daybook.plans import runs
 from daybook.plans.load import Policy, RunStoppedError, audit, load, rescue_stopped_runs
 from daybook.plans.withdraw import withdraw
@@ -164,8 +164,8 @@ def withdraw_run(spark: SparkSession, sf_dir: str) -> DataFrame:
         withdraw(Store(spark, store.root), run_id)
 
     withdrawn = store.withdrawn.read().drop(RUN_ID)
-    freed = broadcast_if_small(withdrawn.select(*key, F.lit("replacement").alias("state")))
-    table = store.cleaned.read().join(freed, key, "left").fillna({"state": "unchanged"})
+    freed = withdrawn.select(*key, F.lit("replacement").alias("state"))
+    table = sparse_join(store.cleaned.read(), freed, key, "left").fillna({"state": "unchanged"})
     return withdrawn.withColumn("state", F.lit("withdrawn")).unionByName(table)
 
 

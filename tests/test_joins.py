@@ -60,3 +60,41 @@ def test_results_stay_the_same_when_no_side_fits_a_broadcast(
     monkeypatch.setattr(skew, "MIN_CROWDED_ROWS", 1)
     with settings(spark, {**LARGE_INPUT, "spark.sql.shuffle.partitions": "24"}):
         assert_matches_sql(job(spark, awkward_recording), statement, awkward_recording)
+
+
+def test_keys_too_many_for_a_broadcast_of_hashes_still_narrow_a_scan(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 16 * 100)
+    near = joins.narrow_to(spark.range(20_000), spark.range(0, 20_000, 50), ["id"], 400)
+    assert set(values(near, "id")) >= set(range(0, 20_000, 50))
+    assert near.count() < 1000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hashes", [0, 5, 101, 1000], ids=["plain", "bloom", "hashes", "whole"])
+def test_a_sparse_join_equals_a_plain_one_whatever_is_broadcast(spark, monkeypatch, hashes, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 16 * hashes)
+    # Both sides have null keys and repeated ones.
+    rows = spark.range(2000).withColumn("key", F.expr("nullif(id % 1000, 0)"))
+    table = spark.range(100).selectExpr("nullif(id % 80 * 20, 0) AS key", "string(id) AS label")
+
+    joined, plain = joins.sparse_join(rows, table, ["key"], how), rows.join(table, "key", how)
+    assert joined.columns == plain.columns
+    assert values(joined, *plain.columns) == values(plain, *plain.columns)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (runs.withdraw_run, runs.WITHDRAW_RUN_SQL),
+        (merges.upsert_corrections, merges.UPSERT_CORRECTIONS_SQL),
+        (quality.quarantine_resolution, quality.QUARANTINE_RESOLUTION_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_results_stay_the_same_behind_a_bloom_filter(
+    spark, awkward_recording, monkeypatch, job, statement
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 32)
+    monkeypatch.setattr(joins, "_MAX_KEYS_PER_WORD", 1_000_000)
+    with settings(spark, LARGE_INPUT):
+        assert_matches_sql(job(spark, awkward_recording), statement, awkward_recording)

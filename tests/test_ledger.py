@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook import Run, RunConflictError, Store, load, withdraw
+from daybook.operators import joins
+from daybook.operators.dedup import keep_first
 from daybook.plans.load import Policy, RunStoppedError, check, rescue_stopped_runs
 from daybook.plans.upkeep import expire
 from daybook.sources.day_table import DayTable
@@ -79,6 +81,22 @@ def test_a_withdrawal_that_stopped_after_its_rewrite_is_finished_by_a_repeat(sto
     assert values(store.withdrawn.read(), "transaction_id") == ["T1", "T2"]
 
 
+def test_a_large_withdrawal_ranks_little_more_than_the_rows_that_it_blocked(store, monkeypatch):
+    def counting(rows, *arguments):
+        ranked.append(rows.count())
+        return keep_first(rows, *arguments)
+
+    ranked = []
+    run(store, 1, *(sale(f"T{n}") for n in range(100)))
+    run(store, 2, *(sale(f"T{n}", amount=2.0) for n in range(90, 2000)))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 16 * 50)
+    monkeypatch.setattr("daybook.plans.withdraw.keep_first", counting)
+
+    assert withdraw(store, 1) == 100
+    assert values(store.cleaned.read(), "amount") == [2.0] * 1910
+    assert 10 <= sum(ranked) < 50
+
+
 def test_rescued_rows_are_counted_once_and_can_be_withdrawn(store):
     blocked = staged(store.spark, sale("T1"), sale("T2"), sale("T3", amount=-1.0))
     blocked = blocked.withColumn("run_id", F.lit(1))
