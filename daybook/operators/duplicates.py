@@ -1,6 +1,6 @@
 """Reports on repeated rows, repeated ids and repeated files.
 
-They all reduce their input in steps of partial aggregates, so no group is ever gathered whole.
+They all reduce large groups in steps of partial aggregates, so none is ever gathered whole.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +12,7 @@ from daybook.functions.keys import key_hash
 from daybook.functions.rules import Rules
 from daybook.operators.joins import look_up
 from daybook.operators.layout import TIME, by_day, combine
-from daybook.operators.skew import with_group_min
+from daybook.operators.skew import crowded_keys, tasks_for, with_group_min
 from daybook.session import materialize
 
 
@@ -88,18 +88,26 @@ def respelled_keys(rows: DataFrame, feed: Feed) -> DataFrame:
 def shared_ids(
     history: DataFrame, batch: DataFrame, feed: Feed, record_id: str, owner: str
 ) -> DataFrame:
-    """The values of ``record_id`` that occur under several owners, stored or newly delivered."""
-    return (
-        combine(history, batch, feed)
-        .dropna(subset=[record_id, owner])
-        .groupBy(record_id)
-        .agg(
+    """The values of ``record_id`` that occur under several owners, stored or newly delivered.
+
+    Most ids occur once, so aggregating them before the shuffle would only fill memory. They are
+    dealt to tasks of a fixed size and counted there; only crowded ids are reduced beforehand.
+    """
+
+    def shared(some: DataFrame) -> DataFrame:
+        per_id = some.groupBy(record_id).agg(
             F.count_distinct(owner).alias("owner_count"),
             F.min(feed.day).alias("first_day"),
             F.max(feed.day).alias("last_day"),
         )
-        .where(F.col("owner_count") > 1)
-    )
+        return per_id.where(F.col("owner_count") > 1)
+
+    rows = combine(history, batch, feed)
+    tasks, uses = tasks_for(rows), rows.dropna(subset=[record_id, owner])
+    is_crowded = crowded_keys(uses, [record_id], tasks)
+    ordinary = uses if is_crowded is None else uses.where(~is_crowded)
+    found = shared(ordinary.repartition(tasks, record_id))
+    return found if is_crowded is None else found.unionByName(shared(uses.where(is_crowded)))
 
 
 def resent_deliveries(deliveries: DataFrame) -> DataFrame:

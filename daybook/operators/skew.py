@@ -4,6 +4,7 @@ A plain window sends a whole group to one task. These helpers first work on slic
 and then on one row per slice.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,8 @@ SLICES_PER_GROUP = 4096
 # A key with fewer rows, or with a lower share of all rows, is never worth splitting.
 MIN_CROWDED_ROWS = 5_000
 LOWEST_SHARE = 0.0002
+# So many narrow rows make a hash table of a few dozen megabytes.
+ROWS_PER_TASK = 250_000
 
 
 def task_count(rows: DataFrame) -> int:
@@ -24,13 +27,19 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def crowded_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
+def tasks_for(rows: DataFrame) -> int:
+    """Like ``task_count``, but enough for ``ROWS_PER_TASK`` in each. This counts ``rows``."""
+    return max(task_count(rows), math.ceil(rows.count() / ROWS_PER_TASK))
+
+
+def crowded_keys(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> Column | None:
     """A test for the keys that would each fill half a task or more; None if there is none.
 
+    ``tasks`` is the width of the shuffle, if it is not the session's.
     Only the hashes of these keys are collected, at most ``1 / LOWEST_SHARE`` of them.
     """
     digest = key_hash(key)
-    share = max(0.5 / task_count(rows), LOWEST_SHARE)
+    share = max(0.5 / (tasks or task_count(rows)), LOWEST_SHARE)
     frequent = frequent_values(rows.select(digest.alias("digest")), "digest", share)
     crowded = [value for value, count in frequent.collect() if count >= MIN_CROWDED_ROWS]
     return digest.isin(crowded) if crowded else None

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from daybook import TRANSACTIONS
 from daybook.operators import joins, skew
 from daybook.operators.dedup import deduplicate
+from daybook.operators.duplicates import shared_ids
 from daybook.operators.layout import by_day
 from daybook.operators.reconcile import row_outcomes
 from daybook.operators.screen import screen_history
 from daybook.operators.skew import with_group_min
 from daybook.plans import journal, merge
-from daybook.queries import quality, runs
+from daybook.queries import duplicates, quality, runs
 from daybook.queries.reconciliation import ROW_DISPOSITION_SQL
 from daybook.queries.recording import Recording, batch_rules
 from daybook.session import settings
@@ -142,3 +143,22 @@ def test_crowded_keys_get_the_same_outcomes_as_ordinary_ones(spark, awkward_reco
     with settings(spark, {"spark.sql.shuffle.partitions": "250"}):
         outcomes = row_outcomes(rows, recording.history(), batch_rules())
     assert_matches_sql(outcomes, ROW_DISPOSITION_SQL, awkward_recording)
+
+
+@pytest.mark.parametrize("ids", [500, 2000])
+def test_more_ids_are_compared_by_more_tasks_and_not_by_larger_ones(store, monkeypatch, ids):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    sales = (sale(f"T{n}", customer) for n in range(ids) for customer in ("C1", "C2"))
+    rows = staged(store.spark, *sales)
+    shared = shared_ids(store.cleaned.read(), rows, TRANSACTIONS, "transaction_id", "customer_id")
+    assert values(shared, "owner_count") == [2] * ids
+    assert largest_share(shared) * ids < 100
+
+
+def test_crowded_ids_get_the_same_owner_counts_as_ordinary_ones(
+    spark, awkward_recording, monkeypatch
+):
+    monkeypatch.setattr(skew, "MIN_CROWDED_ROWS", 3)
+    monkeypatch.setattr(skew, "task_count", lambda _: 250)
+    reused = duplicates.reused_transaction_ids(spark, awkward_recording)
+    assert_matches_sql(reused, duplicates.REUSED_TRANSACTION_IDS_SQL, awkward_recording)
