@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.keys import key_hash
 from daybook.operators.joins import hashes_fit, narrow_to
 
 # An ISO date, or None for undated rows. The calendar bounds how many there are.
@@ -14,7 +15,7 @@ Day = str | None
 
 def rows_per_day(rows: DataFrame, day: str) -> dict[Day, int]:
     """The number of rows on each day."""
-    return dict(rows.groupBy(day).count().withColumn(day, F.col(day).cast("string")).collect())
+    return _per_day(rows, day, F.count("*"))
 
 
 def is_on(day: str, days: Collection[Day]) -> Column:
@@ -33,14 +34,15 @@ def screen(
     take no room. The key hashes of as many days as fit a broadcast, thinnest first, screen those
     days within the scan. Only the days that the batch fills heavily are passed on whole.
     """
-    wanted = rows.where(is_on(day, counts)).select(*{*key, day})
+    wanted, sizes = rows.where(is_on(day, counts)).select(*{*key, day}), counts
     if not hashes_fit(sum(counts.values())):
-        wanted = wanted.distinct()
-        counts = rows_per_day(wanted, day)
-    days = sorted(counts, key=counts.get)
-    totals = [total for total in accumulate(map(counts.get, days)) if hashes_fit(total)]
-    is_thin, is_heavy = is_on(day, days[: len(totals)]), is_on(day, days[len(totals) :])
-    screened = narrow_to(stored.where(is_thin), wanted.where(is_thin), key, max(totals, default=0))
+        # An estimate rules out the heavy days, so that only the others are counted exactly.
+        estimates = _per_day(wanted, day, F.approx_count_distinct(key_hash(key)))
+        wanted = wanted.where(is_on(day, _thinnest(estimates))).distinct()
+        sizes = rows_per_day(wanted, day)
+    thin = _thinnest(sizes)
+    is_thin, is_heavy = is_on(day, thin), is_on(day, counts.keys() - thin)
+    screened = narrow_to(stored.where(is_thin), wanted.where(is_thin), key, sum(thin.values()))
     return screened.unionByName(stored.where(is_heavy))
 
 
@@ -52,3 +54,14 @@ def screen_history(history: DataFrame, rows: DataFrame, key: Sequence[str], day:
     )
     shared = days.where("stored AND rows > 0").select(F.col(day).cast("string"), "rows")
     return screen(history, rows, key, day, dict(shared.collect()))
+
+
+def _per_day(rows: DataFrame, day: str, count: Column) -> dict[Day, int]:
+    return dict(rows.groupBy(day).agg(count).withColumn(day, F.col(day).cast("string")).collect())
+
+
+def _thinnest(counts: Mapping[Day, int]) -> dict[Day, int]:
+    """As many days as have room for their key hashes in a broadcast, thinnest first."""
+    days = sorted(counts, key=counts.get)
+    totals = accumulate(map(counts.get, days))
+    return {day: counts[day] for day, total in zip(days, totals, strict=True) if hashes_fit(total)}

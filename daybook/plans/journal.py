@@ -1,15 +1,19 @@
 """The journal: each run's surviving rows, with a mark on those that it put into the cleaned table.
 
-A load writes its decisions down before it acts on them. A retry therefore knows which stored rows
-are the run's own, and a withdrawal knows which later deliveries they have blocked.
+A load writes its decisions down before it acts on them. A retry therefore need not make them again
+and knows which stored rows are the run's own, and a withdrawal knows which later deliveries they
+have blocked.
 """
 
+import hashlib
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.feed import RUN_ID
+from daybook.functions.keys import key_hash
 from daybook.operators.decisions import ADDED, LOADABLE, crowded_day_keys, decide
 from daybook.operators.dedup import COPIES
 from daybook.operators.layout import by_day, to_stored_layout
@@ -18,6 +22,20 @@ from daybook.session import meanwhile
 from daybook.sources.store import Store
 
 
+class Begun(NamedTuple):
+    """A load whose decisions are pending.
+
+    Attributes:
+        kept: The stored decisions.
+        is_taken_up: An attempt that broke off has made them, and may have added some of the rows.
+        recovered: The rows that were added first, to finish an attempt with other input.
+    """
+
+    kept: DataFrame
+    is_taken_up: bool = False
+    recovered: int = 0
+
+
 def decisions(store: Store, rows: DataFrame, rules_first: bool = False) -> DataFrame:
     """What ``decide`` makes of ``rows`` against the cleaned table as it is."""
     feed = store.feed
@@ -26,22 +44,43 @@ def decisions(store: Store, rows: DataFrame, rules_first: bool = False) -> DataF
     return decide(rows, stored, feed, is_crowded.result(), rules_first)
 
 
-def begin_load(store: Store, decided: DataFrame, run_ids: Sequence[int]) -> DataFrame:
-    """Write the decisions of some runs down as pending, and return the stored copy.
+def begin_or_take_up(
+    store: Store, rows: DataFrame, run_ids: Sequence[int], rules_first: bool = False
+) -> Begun:
+    """Decide on ``rows`` and begin their load, unless one with the same input has broken off.
+
+    Any other load that broke off is recovered first.
+    """
+    is_retry = any(map(store.pending_load.has_run, run_ids))
+    with meanwhile(store.spark, lambda: _checksum(store, rows, run_ids, rules_first)) as checksum:
+        if is_retry and store.pending_input.read() == checksum.result():
+            return Begun(_pending_decisions(store), is_taken_up=True)
+        recovered = recover_load(store)
+        begun = begin_load(store, decisions(store, rows, rules_first), run_ids)
+    store.pending_input.write(checksum.result())
+    return begun._replace(recovered=recovered) if is_retry else begun
+
+
+def begin_load(store: Store, decided: DataFrame, run_ids: Sequence[int]) -> Begun:
+    """Write the decisions of some runs down as pending.
 
     What earlier attempts of these runs have added stays on record, as rows without copies.
     """
     earlier = store.journal.read_runs(run_ids).where(ADDED).withColumn(COPIES, F.lit(0))
+    store.pending_input.write(None)
     store.pending_load.create(decided.unionByName(earlier))
-    return store.pending_load.read().where(F.col(COPIES) > 0)
+    return Begun(_pending_decisions(store))
 
 
-def complete_load(store: Store, begun: DataFrame) -> tuple[int, dict[int, int]]:
+def complete_load(store: Store, begun: Begun) -> tuple[int, dict[int, int]]:
     """Append the rows that were ``begun``. Returns their number, and each run's total so far."""
-    totals = store.pending_load.read().where(ADDED).groupBy(RUN_ID).count()
-    with meanwhile(store.spark, totals.collect) as counted:
-        appended = store.cleaned.append(to_stored_layout(begun.where(ADDED), store.feed))
-    store.journal.take_over(store.pending_load)
+    added = store.pending_load.read().where(ADDED)
+    with meanwhile(store.spark, added.groupBy(RUN_ID).count().collect) as counted:
+        if begun.is_taken_up:
+            appended = merge(store.cleaned, added, store.feed)
+        else:
+            appended = store.cleaned.append(to_stored_layout(begun.kept.where(ADDED), store.feed))
+    _close_load(store)
     return appended, dict(counted.result())
 
 
@@ -51,5 +90,22 @@ def recover_load(store: Store) -> int:
     if not store.pending_load.run_ids():
         return 0
     appended = merge(store.cleaned, store.pending_load.read().where(ADDED), store.feed)
-    store.journal.take_over(store.pending_load)
+    _close_load(store)
     return appended
+
+
+def _pending_decisions(store: Store) -> DataFrame:
+    return store.pending_load.read().where(F.col(COPIES) > 0)
+
+
+def _close_load(store: Store) -> None:
+    # The checksum goes first, because the runs move one by one.
+    store.pending_input.write(None)
+    store.journal.take_over(store.pending_load)
+
+
+def _checksum(store: Store, rows: DataFrame, run_ids: Sequence[int], rules_first: bool) -> int:
+    """A number that stands for a load's terms and rows, in whatever order these come."""
+    totals = rows.agg(F.count("*"), F.sum(key_hash(rows.columns).cast("decimal(20)"))).first()
+    terms = (store.feed, sorted(run_ids), rules_first, *totals)
+    return int.from_bytes(hashlib.blake2b(repr(terms).encode(), digest_size=16).digest())

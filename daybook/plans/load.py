@@ -118,26 +118,22 @@ def load(
     """
     run_ids, logged = ids_of(runs), _logged(store, runs)
     rows, runs = assign_runs(rows, runs, store.feed)
-    is_resumed = any(map(store.pending_load.has_run, run_ids))
-    recovered = journal.recover_load(store)
 
     if policy.is_gated:
         entries = _examine(store, rows, runs, policy, files)
         passing = rows.where(~F.col(RUN_ID).isin(_stopped(entries)))
-        decided = journal.decisions(store, passing.withColumn(LOADABLE, F.lit(True)))
-        kept = journal.begin_load(store, decided, run_ids)
+        begun = journal.begin_or_take_up(store, passing.withColumn(LOADABLE, F.lit(True)), run_ids)
     else:
         judged = rows.withColumn(LOADABLE, _rules_by_run(store.feed).is_valid)
-        decided = journal.decisions(store, judged, rules_first=policy is Policy.RULES_FIRST)
-        kept = journal.begin_load(store, decided, run_ids)
-        with meanwhile(store.spark, lambda: _quarantine(store, kept, runs, policy)):
-            entries = _entries(kept, runs, store.feed, policy, files)
+        begun = journal.begin_or_take_up(store, judged, run_ids, policy is Policy.RULES_FIRST)
+        with meanwhile(store.spark, lambda: _quarantine(store, begun.kept, runs, policy)):
+            entries = _entries(begun.kept, runs, store.feed, policy, files)
 
-    appended, added = journal.complete_load(store, kept)
+    appended, added = journal.complete_load(store, begun)
     _write_log(store, entries, _ledger(run_ids, added, logged, store.cleaned.size()), runs)
     if stopped := _stopped(entries):
         raise RunStoppedError(stopped)
-    return appended + recovered if is_resumed else appended
+    return appended + begun.recovered
 
 
 def check(store: Store, rows: DataFrame, runs: Runs, policy: Policy = Policy.FILTER) -> list[int]:
@@ -187,11 +183,11 @@ def rescue_stopped_runs(store: Store, rows: DataFrame, as_of: date) -> Stage:
     logged = _logged(store, stopped)
     blocked, _ = assign_runs(rows, stopped, feed)
     decided = journal.decisions(store, blocked.withColumn(LOADABLE, is_valid))
-    kept = journal.begin_load(store, decided, list(logged))
+    begun = journal.begin_load(store, decided, list(logged))
 
     rescued = store.stage("rescued", {**feed.stored_columns, RUN_ID: "bigint"})
-    rescued.replace(with_year_and_month(by_day(kept.where(ADDED), feed), feed.folders))
-    appended, added = journal.complete_load(store, kept)
+    rescued.replace(with_year_and_month(by_day(begun.kept.where(ADDED), feed), feed.folders))
+    appended, added = journal.complete_load(store, begun)
     _write_log(store, logged, _ledger(list(logged), added, logged, store.cleaned.size()), stopped)
     log.info("rescued %d rows", appended)
     return rescued

@@ -11,7 +11,7 @@ from daybook.operators.quality import REASON
 from daybook.session import qualify, tune
 from daybook.sources.day_table import DayTable
 from daybook.sources.files import FILE_NAME, LINE
-from daybook.sources.tables import RunTable, Snapshots, Stage
+from daybook.sources.tables import Mark, RunTable, Snapshots, Stage
 
 # The run that delivered a row which came in when another run was withdrawn.
 SOURCE_RUN = "source_run_id"
@@ -32,6 +32,7 @@ class Store:
         run_log: One row of metrics and audit status per run.
         journal: The surviving rows of each loaded run, and which of them it added.
         pending_load: The same for the load that is under way.
+        pending_input: A checksum of that load's input, while all its decisions are pending.
         withdrawn: The rows that were taken back out of the cleaned table, by their run.
         replacements: The rows that came in for them, by the withdrawn run.
     """
@@ -73,6 +74,7 @@ class Store:
         self.run_log = self._by_run(self._zone("run_log"), RUN_LOG_COLUMNS)
         self.journal = self._by_run(self._zone("journal/loaded"), decision_columns(feed))
         self.pending_load = self._by_run(self._zone("journal/pending"), decision_columns(feed))
+        self.pending_input = Mark(f"{self.pending_load.path}/_input", self.retired)
         self.withdrawn = self._by_run(f"{invalid}/withdrawn", feed.stored_columns)
         self.replacements = self._by_run(
             self._zone("journal/replacements"), {**feed.stored_columns, SOURCE_RUN: "bigint"}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook import Run, RunConflictError, Store, load, withdraw
 from daybook.operators import joins
 from daybook.operators.dedup import keep_first
+from daybook.plans import journal
 from daybook.plans.load import Policy, RunStoppedError, check, rescue_stopped_runs
 from daybook.plans.upkeep import expire
 from daybook.sources.day_table import DayTable
@@ -26,6 +27,42 @@ def stop(*_):
     raise InterruptedError
 
 
+def run_halfway(store: Store, monkeypatch, *sales: tuple) -> None:
+    """Run 1, which stops when it has stored T1."""
+    append, is_first = DayTable.append, F.col("transaction_id") == "T1"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DayTable, "append", lambda to, rows: stop(append(to, rows.where(is_first))))
+        run(store, 1, *sales)
+
+
+def test_a_retry_with_the_same_rows_finishes_from_the_journal(store, monkeypatch):
+    sales = [sale("T1"), sale("T2"), sale("T2"), sale("T3", amount=-1.0)]
+    run_halfway(store, monkeypatch, *sales)
+    monkeypatch.setattr(journal, "decide", stop)
+
+    assert run(Store(store.spark, store.root), 1, *reversed(sales)) == 1
+    assert values(store.cleaned.read(), "transaction_id") == ["T1", "T2"]
+    assert values(store.quarantine.read(), "transaction_id") == ["T3"]
+    assert values(store.journal.read(), "transaction_id") == ["T1", "T2", "T3"]
+    assert values(store.run_log.read(), "input_rows", "total", "rows_added") == [(4, 3, 2)]
+    assert withdraw(store, 1) == 2
+
+
+def test_a_retry_with_a_corrected_row_is_decided_anew(store, monkeypatch):
+    run_halfway(store, monkeypatch, sale("T1"), sale("T2"), sale("T3", amount=-1.0))
+    assert run(store, 1, sale("T1"), sale("T2"), sale("T3", amount=1.0)) == 2
+    assert values(store.cleaned.read(), "transaction_id") == ["T1", "T2", "T3"]
+    assert store.quarantine.read().isEmpty()
+    assert ledger(store) == [(1, 3, 3)]
+
+
+def test_a_retry_under_another_policy_is_decided_anew(store, monkeypatch):
+    sales = [sale("T1"), sale("T2"), sale("T2", amount=-1.0)]
+    run_halfway(store, monkeypatch, *sales)
+    assert load(store, staged(store.spark, *sales), Run(1, AS_OF), Policy.RULES_FIRST) == 1
+    assert values(store.cleaned.read(), "transaction_id") == ["T1", "T2"]
+
+
 def test_figures_survive_a_stop_with_another_run_in_between_and_a_later_check(store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DayTable, "append", stop)
